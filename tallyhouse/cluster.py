@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 
+_SMALLEST_WORTH_SPREADING = 384 << 10
+_BYTES_TO_OCCUPY_A_CORE = 2 << 20
+
 
 def build_session(app_name: str = "tallyhouse") -> SparkSession:
     """A session for the command line; master and sizing are left to ``spark-submit``."""
@@ -53,6 +56,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to set up, yet prunable and of known size.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""
@@ -74,6 +87,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def spread(rows: DataFrame, keys: Sequence[str], size_bytes: int | None = None) -> DataFrame:
+    """Share rows out over all cores if their files are too small to be read by more than a few.
+
+    This pays ahead of work that costs more per row than a shuffle. Large input is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size_bytes = estimated_bytes(rows) if size_bytes is None else size_bytes
+    if _SMALLEST_WORTH_SPREADING <= size_bytes < cores * _BYTES_TO_OCCUPY_A_CORE:
+        return rows.repartition(cores, *keys)
+    return rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import ColumnOrName, column, matches, trimmed
+from tallyhouse.functions.text import NO_BREAK_SPACE, ColumnOrName, column, matches
 
 # Spark's own cast is too generous for cells: it also takes "1d", "5f", "inf" and hexadecimal.
-NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-INTEGER_PATTERN = r"[+-]?+\d++"
+NUMBER_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+INTEGER_PATTERN = r"[+-]?\d+"
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -23,7 +23,9 @@ def finite(number: ColumnOrName) -> Column:
 
 def plain_number(cell: ColumnOrName) -> Column:
     """Read ``1234.56``; anything else is null."""
-    return finite(F.when(matches(cell, NUMBER_PATTERN), trimmed(cell)).cast("double"))
+    # The cast skips all other padding itself.
+    digits = F.replace(cell, F.lit(NO_BREAK_SPACE))
+    return finite(F.when(matches(cell, NUMBER_PATTERN), digits).cast("double"))
 
 
 def _comma_to_point(text: ColumnOrName) -> Column:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Exports pad cells with spaces, tabs, line breaks and no-break spaces.
-PADDING = " \t\n\r\N{NO-BREAK SPACE}"
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+PADDING = f" \t\n\r{NO_BREAK_SPACE}"
 
 # What spreadsheet and data tools write into a cell that has no value.
 BLANK_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "None", "nan", "NaN")
+_BLANK_INITIALS = PADDING + "".join(word[:1] for word in BLANK_WORDS)
 
 # Beyond Unicode's first two planes nothing decomposes into ASCII.
 _FOLDABLE_CODE_POINTS = range(0x80, 0x20000)
@@ -27,7 +29,7 @@ def column(value: ColumnOrName) -> Column:
 
 def padded(pattern: str) -> str:
     """A regular expression for text that is exactly ``pattern`` once it is trimmed."""
-    return rf"\A[{PADDING}]*+(?:{pattern})[{PADDING}]*+\z"
+    return rf"\A[{PADDING}]*(?:{pattern})[{PADDING}]*\z"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -40,19 +42,20 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def _null_if_blank(core: Column, value: Column) -> Column:
-    return F.when(F.array_contains(F.expr(f"array{BLANK_WORDS}"), core), None).otherwise(value)
+def _is_blank_word(cell: ColumnOrName) -> Column:
+    # Trimming reads the whole text, so the first character decides wherever it can.
+    may_be_blank = F.contains(F.lit(_BLANK_INITIALS), F.substring(F.ltrim(cell), 1, 1))
+    return may_be_blank & (F.find_in_set(trimmed(cell), F.lit(",".join(BLANK_WORDS))) > 0)
 
 
 def as_text(cell: ColumnOrName) -> Column:
     """A text cell: unchanged, or null if it is blank."""
-    return _null_if_blank(trimmed(cell), column(cell))
+    return F.when(_is_blank_word(cell), None).otherwise(column(cell))
 
 
 def as_code(cell: ColumnOrName) -> Column:
     """A code cell: trimmed, with its case and leading zeros, or null if it is blank."""
-    core = trimmed(cell)
-    return _null_if_blank(core, core)
+    return trimmed(as_text(cell))
 
 
 def is_filled(cell: ColumnOrName) -> Column:
@@ -107,8 +110,8 @@ def wording(cell: ColumnOrName) -> Column:
 def row_digest(columns: Sequence[str]) -> list[Column]:
     """A 128-bit digest of the columns' exact values, as ``digest_a`` and ``digest_b``.
 
-    Spark's hash skips nulls. Hashing each name along with its value keeps a value that moved to an
-    otherwise empty column from going unnoticed.
+    Spark's hash skips nulls. Hashing whether each value is null as well keeps a value that moved to
+    an otherwise empty column from going unnoticed.
     """
-    labelled = ", ".join(f"'{name}', `{name}`" for name in columns)
-    return [F.expr(f"xxhash64('{half}', {labelled}) AS digest_{half}") for half in "ab"]
+    flagged = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    return [F.expr(f"xxhash64('{half}', {flagged}) AS digest_{half}") for half in "ab"]

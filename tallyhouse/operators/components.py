@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, stage
 from tallyhouse.operators.joins import attach
 
 # How many links a task merges at a time; this bounds its memory, not the result.
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """
     stars = checkpoint(_merge_within_tasks(links, scope))
     while not _is_settled(stars, scope):
-        stars = checkpoint(_merge_within_tasks(_small_star(_large_star(stars, scope), scope), scope))
+        stars = stage(_merge_within_tasks(_small_star(_large_star(stars, scope), scope), scope))
     members = stars.withColumnRenamed("peer", "root").distinct()
     sizes = members.groupBy(*scope, "root").agg(F.count("*").alias("size"))
     return attach(members, sizes, [*scope, "root"])

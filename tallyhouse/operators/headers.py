@@ -21,6 +21,7 @@ from tallyhouse.functions.text import (
     trimmed,
 )
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.records import parse_once
 from tallyhouse.schemas import ROW_ID, SHEET_MAX_COLUMNS
 
 HEADER_SEARCH_ROWS = 30
@@ -86,7 +87,7 @@ def pattern_names(headings: ColumnOrName) -> Column:
 def _with_names(headers: DataFrame, naming: Callable[[str], Column]) -> DataFrame:
     """Name the headings; of equal names only the leftmost stays."""
     leftmost = "transform(names, (name, i) -> if(array_position(names, name) = i + 1, name, null))"
-    return headers.withColumn("names", naming("headings")).withColumn("names", F.expr(leftmost))
+    return parse_once(headers, {"names": naming("headings")}).withColumn("names", F.expr(leftmost))
 
 
 def is_header_row() -> Column:

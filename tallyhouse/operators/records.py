@@ -1,5 +1,6 @@
 """From text records to typed rows."""
 
+import functools
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -25,15 +26,19 @@ def parse_once(lines: DataFrame, readings: Mapping[str, Column]) -> DataFrame:
     return lines.withColumns(dict(readings)).observe(metric, F.expr("count(*) AS row_count"))
 
 
-def _readings(columns: Sequence[str], number_rule: NumberRule) -> dict[str, Column]:
-    """How each column is read: as a number, as a code, or as text that may be blank."""
-    rules = {**dict.fromkeys(NUMBER_COLUMNS, number_rule), **dict.fromkeys(CODE_COLUMNS, as_code)}
-    return {name: rules.get(name, as_text)(name) for name in columns}
+@functools.cache
+def _reading(name: str, number_rule: NumberRule) -> Column:
+    """How a column is read. Cached, as building one takes about a hundred calls into the JVM."""
+    if name == "data_contagem":
+        return count_time(name)
+    if name in NUMBER_COLUMNS:
+        return number_rule(name)
+    return as_code(name) if name in CODE_COLUMNS else as_text(name)
 
 
 def count_readings(columns: Sequence[str]) -> dict[str, Column]:
     """The typed value of each of a count sheet's text columns."""
-    return {**_readings(columns, local_number), "data_contagem": count_time("data_contagem")}
+    return {name: _reading(name, local_number) for name in columns}
 
 
 def type_count_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def valid_counts(lines: DataFrame) -> DataFrame:
 
 def type_recon_lines(lines: DataFrame, number_rule: NumberRule = comma_number) -> DataFrame:
     """Type reconciliation records, reading their numbers by ``number_rule``."""
-    return parse_once(lines, _readings(RECON_COLUMNS, number_rule))
+    return parse_once(lines, {name: _reading(name, number_rule) for name in RECON_COLUMNS})
 
 
 def filled_recon_lines(lines: DataFrame) -> DataFrame:

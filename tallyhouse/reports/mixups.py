@@ -40,7 +40,8 @@ def misplaced_pairs(counts: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) ->
     tiles instead: its shortages are dealt out over them, and its surpluses are copied to each.
     """
     tiles = f"least(shortages, ceil(shortages / {pairs_per_tile} * surpluses))"
-    differences = _offsetting_differences(counts)
+    # Spark shuffles again to join on a double; the quantity's text is just as exact a key.
+    differences = _offsetting_differences(counts).withColumn("quantity", F.expr("string(quantity)"))
     short = differences.where("is_short").selectExpr(
         *_MATCH, "endereco AS short_address", f"pmod(xxhash64(endereco), {tiles}) AS tile"
     )
@@ -49,11 +50,13 @@ def misplaced_pairs(counts: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) ->
     )
     # Tiles are small going in and large coming out; a fixed count keeps Spark from merging them.
     tasks = counts.sparkSession.sparkContext.defaultParallelism
+    tile = [*_MATCH, "tile"]
     return (
-        short.repartition(tasks, *_MATCH, "tile")
-        .join(over, [*_MATCH, "tile"])
+        short.repartition(tasks, *tile)
+        .join(over.repartition(tasks, *tile).hint("merge"), tile)
         .where("short_address != over_address")
         .select("almox", "count_day", "item_id", "short_address", "over_address", "quantity")
+        .withColumn("quantity", F.expr("double(quantity)"))
     )
 
 

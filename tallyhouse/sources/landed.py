@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cluster import estimated_bytes
+from tallyhouse.cluster import estimated_bytes, spread
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import count_files, dated_recon_rows, legacy_files, recon_files
 from tallyhouse.operators.records import finite_history, valid_counts
@@ -29,11 +29,10 @@ TABLE_SCHEMAS = {
 # The tables that cost far more to parse than to shuffle, with the columns to spread them by.
 _SPREAD_BY = {
     "count_lines": schemas.ROW_ID,
+    "sheet_rows": schemas.ROW_ID,
     "legacy_workbooks": ("file_id",),
     "xlsx_workbooks": ("file_id",),
 }
-_SMALLEST_WORTH_SPREADING = 384 << 10
-_BYTES_TO_OCCUPY_A_CORE = 2 << 20
 
 
 class LandedTables:
@@ -52,7 +51,7 @@ class LandedTables:
     def read(self, table: str) -> DataFrame:
         """One of the tables as it is stored."""
         stored = self._scan(table)
-        return self._spread(stored, table, stored)
+        return spread(stored, _SPREAD_BY[table]) if table in _SPREAD_BY else stored
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One of the tables as a stream of its files, those present and those yet to arrive."""
@@ -61,20 +60,13 @@ class LandedTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; as a pattern it may also be a single file.
         arriving = reader.parquet(f"{self.root}/{{{table}.parquet}}")
-        return self._spread(arriving, table, self._scan(table))
+        if table not in _SPREAD_BY:
+            return arriving
+        return spread(arriving, _SPREAD_BY[table], estimated_bytes(self._scan(table)))
 
     def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
-    def _spread(self, rows: DataFrame, table: str, stored: DataFrame) -> DataFrame:
-        """Share a table out over all cores if it is too small to be read by more than a few."""
-        if table not in _SPREAD_BY:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        if _SMALLEST_WORTH_SPREADING <= estimated_bytes(stored) < cores * _BYTES_TO_OCCUPY_A_CORE:
-            return rows.repartition(cores, *_SPREAD_BY[table])
-        return rows
-
     def files(self, folder: str | None = None) -> DataFrame:
         """The files that aren't trashed, of one folder or of all."""
         live = self.read("folder_files").where("NOT trashed")
