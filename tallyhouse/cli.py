@@ -15,14 +15,22 @@ from tallyhouse.schemas import RETENTION_MONTHS
 
 logger = logging.getLogger(__name__)
 
+
+def folder(argument: str) -> str:
+    """A folder argument. A blank one would make a job write at the root of the file system."""
+    if not argument.strip():
+        raise argparse.ArgumentTypeError("a folder must not be blank")
+    return argument
+
+
 # The options, by the name of the parameter through which a command asks for one.
 OPTIONS = {
-    "source": {"required": True, "help": "the input folder"},
+    "source": {"type": folder, "required": True, "help": "the input folder"},
     "landed": {"action": "store_true", "help": "the input folder holds landed tables, not files"},
-    "output": {"required": True, "help": "the folder for the job's outputs"},
-    "history": {"required": True, "help": "the folder of the stored history"},
-    "table": {"required": True, "help": "the folder of a stored table"},
-    "published": {"help": "the folder of the dashboard's table"},
+    "output": {"type": folder, "required": True, "help": "the folder for the job's outputs"},
+    "history": {"type": folder, "required": True, "help": "the folder of the stored history"},
+    "table": {"type": folder, "required": True, "help": "the folder of a stored table"},
+    "published": {"type": folder, "help": "the folder of the dashboard's table"},
     "destination": {
         "choices": ("published", "csv"),
         "default": "published",
@@ -37,6 +45,9 @@ OPTIONS = {
     },
     "fail_fast": {"action": "store_true", "help": "stop at an unreadable or headerless workbook"},
     "ignore_unreadable": {"action": "store_true", "help": "go on without a damaged history"},
+    "xlsx_only": {"action": "store_true", "help": "take only the workbooks kept as XLSX bytes"},
+    "extension": {"required": True, "choices": tuple(commands.SHEET_READERS)},
+    "max_files": {"type": int, "help": "take only this many of the earliest files, as a trial"},
     "rows": {"type": int, "default": 5, "help": "how many rows to show"},
     "every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
     "job": {"required": True, "choices": tuple(commands.STREAMS)},

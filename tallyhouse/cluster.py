@@ -9,23 +9,33 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.errors import TallyhouseError
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SMALLEST_WORTH_SPREADING = 384 << 10
-_BYTES_TO_OCCUPY_A_CORE = 2 << 20
+_BYTES_TO_OCCUPY_A_CORE = 1 << 20
+_BATCH_BYTES_PER_CORE = 64 << 20
 
 
-def build_session(app_name: str = "tallyhouse") -> SparkSession:
+def build_session() -> SparkSession:
     """A session for the command line; master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("tallyhouse").config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches that the cluster can hold."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
 def scratch_root(spark: SparkSession) -> str:

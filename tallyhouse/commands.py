@@ -1,12 +1,22 @@
 """The jobs' entry points: each takes folders and settings, and returns a summary of its run."""
 
+import inspect
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.functions.numbers import comma_number, local_number, plain_number
-from tallyhouse.operators.listing import UPLOAD_ORDER
-from tallyhouse.plans import consolidation, ingestion, legacy, quarantine, recon_sheets, refresh
+from tallyhouse.operators.listing import first_uploads
+from tallyhouse.plans import (
+    consolidation,
+    ingestion,
+    legacy,
+    quarantine,
+    recon_sheets,
+    refresh,
+    unpacking,
+)
 from tallyhouse.plans import history as stored_history
 from tallyhouse.plans.replay import replay
 from tallyhouse.queries.catalog import all_queries
@@ -17,6 +27,7 @@ from tallyhouse.sources.landed import LandedTables
 from tallyhouse.streaming import counts, intake, recon, sessions
 
 NUMBER_RULES = {"plain": plain_number, "comma": comma_number, "local": local_number}
+SHEET_READERS = {"xls": xml_spreadsheet.read_first_sheet, "xlsx": xlsx.read_first_sheet}
 
 # Each streaming job with the landed table that it follows.
 STREAMS = {
@@ -47,13 +58,23 @@ def _preview(frame: DataFrame, rows: int) -> list[dict]:
 def list_files(spark: SparkSession, source: str, landed: bool, rows: int) -> dict:
     """Count a folder's files by reader and show the first uploads, without opening any."""
     files = _open(spark, source, landed).files()
-    first = classify(files.orderBy(*UPLOAD_ORDER))
+    first = classify(first_uploads(files, rows))
     return {"files": _tally(classify(files), "kind"), "first": _preview(first, rows)}
 
 
-def ingest(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
+def unpack(spark: SparkSession, source: str, extension: str, output: str) -> dict:
+    """Store the cell grids of a folder's workbooks, and record the unreadable ones."""
+    contents = FileFolder(spark, source).contents(extension)
+    grids, errors = unpacking.unpack(contents, SHEET_READERS[extension], output)
+    return {"rows": grids.count(), "unreadable_files": errors.count()}
+
+
+def ingest(
+    spark: SparkSession, source: str, landed: bool, output: str, max_files: int | None
+) -> dict:
     """Unite a count folder's sheets into one raw table."""
-    result = ingestion.ingest(_open(spark, source, landed).count_sheets(), output)
+    delivery = _open(spark, source, landed).count_sheets()
+    result = ingestion.ingest(delivery.first_uploads(max_files), output)
     return {
         "files": _tally(result.files),
         "rows": result.rows.count(),
@@ -70,10 +91,14 @@ def consolidate(
     run_time: datetime,
     months: int,
     fail_fast: bool,
+    xlsx_only: bool,
+    max_files: int | None,
 ) -> dict:
     """Build the typed count base from a count folder, export it as CSV and publish it."""
+    folder = _open(spark, source, landed)
+    delivery = folder.converted_sheets() if xlsx_only else folder.count_sheets()
     result = consolidation.consolidate(
-        _open(spark, source, landed).count_sheets(),
+        delivery.first_uploads(max_files),
         output,
         run_time=run_time,
         published_path=published,
@@ -92,9 +117,12 @@ def backfill(
     return {"files": _tally(result.files), **result.audit}
 
 
-def convert(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
+def convert(
+    spark: SparkSession, source: str, landed: bool, output: str, max_files: int | None
+) -> dict:
     """Convert old .xls exports to XLSX workbooks, keeping a raw copy of each."""
-    return legacy.convert(*_open(spark, source, landed).legacy_exports(), output).totals
+    files, contents = _open(spark, source, landed).legacy_exports()
+    return legacy.convert(first_uploads(files, max_files), contents, output).totals
 
 
 def land(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
@@ -175,7 +203,8 @@ def replace_days(spark: SparkSession, source: str, history: str) -> dict:
 def replay_history(spark: SparkSession, source: str, history: str, months: int) -> dict:
     """Rebuild the stored history from all landed reconciliation records."""
     runs = replay(LandedTables(spark, source).dated_recon_rows(), history, months)
-    return runs.selectExpr("count(*) AS runs", "max_by(base_rows, run_day) AS rows").first().asDict()
+    totals = runs.selectExpr("count(*) AS runs", "max_by(base_rows, run_day) AS rows")
+    return totals.first().asDict()
 
 
 def compact_history(spark: SparkSession, history: str) -> dict:
@@ -213,9 +242,13 @@ def watch_legacy(spark: SparkSession, source: str, output: str, every: str | Non
     return {"output": output}
 
 
-def query(spark: SparkSession, name: str, source: str, output: str) -> dict:
-    """Run one of the ready-made queries on landed tables and store its result."""
-    table = StoredTable(spark, output).replace(all_queries()[name](spark, source))
+def query(spark: SparkSession, name: str, source: str, output: str, run_time: datetime) -> dict:
+    """Run a ready-made query on landed tables, storing its result and whatever else it writes."""
+    run = all_queries()[name]
+    settings = {"output": f"{output}/job", "run_time": run_time}
+    taken = settings.keys() & inspect.signature(run).parameters
+    result = run(spark, source, **{key: settings[key] for key in taken})
+    table = StoredTable(spark, f"{output}/result").replace(result)
     return {"rows": table.read().count(), "folders": table.folders()}
 
 
@@ -231,6 +264,7 @@ def show(spark: SparkSession, table: str, rows: int) -> dict:
 
 COMMANDS = (
     list_files,
+    unpack,
     ingest,
     consolidate,
     backfill,

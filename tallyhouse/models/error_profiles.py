@@ -61,8 +61,8 @@ def _nearest(centres: np.ndarray) -> Column:
         " + ".join(f"pow({rate} - {value}D, 2)" for rate, value in zip(RATES, centre))
         for centre in centres
     )
-    options = (f"struct({distance} AS d, {number} AS no)" for number, distance in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(options)})).no")
+    choices = (f"struct({to} AS distance, {i} AS number)" for i, to in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(choices)})).number")
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

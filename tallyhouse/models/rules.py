@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
 
+FeatureSets = Sequence[Sequence[str]]
+
 # The normal quantile of the 95% confidence bound by which rules are ranked.
 _Z = 1.96
 
 
-def _contexts(feature_sets: Sequence[Sequence[str]]) -> Column:
+def _contexts(feature_sets: FeatureSets) -> Column:
     """One row per feature set, and one for the context that all cases share."""
     keys = (
         F.to_json(F.struct(*features), {"ignoreNullFields": "false"}) for features in feature_sets
@@ -23,7 +25,7 @@ def _contexts(feature_sets: Sequence[Sequence[str]]) -> Column:
     return F.explode(F.array(F.lit("any"), *keys)).alias("context")
 
 
-def learn_rules(examples: DataFrame, label: str, feature_sets: Sequence[Sequence[str]]) -> DataFrame:
+def learn_rules(examples: DataFrame, label: str, feature_sets: FeatureSets) -> DataFrame:
     """Per context, its most frequent label as ``suggestion``, with its confidence and strength.
 
     The strength is the Wilson lower bound of the label's share, so a rule that was right twice out
@@ -50,7 +52,7 @@ def learn_rules(examples: DataFrame, label: str, feature_sets: Sequence[Sequence
 
 
 def apply_rules(
-    cases: DataFrame, rules: DataFrame, keys: Sequence[str], feature_sets: Sequence[Sequence[str]]
+    cases: DataFrame, rules: DataFrame, keys: Sequence[str], feature_sets: FeatureSets
 ) -> DataFrame:
     """Per case, the ``suggestion`` and ``confidence`` of its strongest rule; null without rules."""
     strongest = F.max(F.struct("strength", "suggestion", "confidence")).alias("rule")

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.text import (
     ColumnOrName,
     as_text,
@@ -22,7 +21,7 @@ from tallyhouse.functions.text import (
 )
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.records import parse_once
-from tallyhouse.schemas import ROW_ID, SHEET_MAX_COLUMNS
+from tallyhouse.schemas import ROW_ID
 
 HEADER_SEARCH_ROWS = 30
 FIXED_HEADER_ROW = 1
@@ -46,6 +45,10 @@ HEADING_PATTERNS = {
 # The columns that jobs add themselves. A sheet's column of such a name gets a trailing underscore.
 RESERVED_NAMES = (*ROW_ID, "data_contagem_raw", "last_update")
 
+# Beyond this many unusual names, the rarer ones share one JSON column, so the schema stays bounded.
+EXTRA_COLUMNS = 200
+OTHER_CELLS = "other_cells_"
+
 _HEADER_COLUMNS = ("header_row", "headings", "names")
 
 
@@ -124,13 +127,30 @@ def lacking(names: ColumnOrName, wanted: Sequence[str]) -> Column:
     return F.array_except(F.lit(sorted(wanted)), F.coalesce(names, F.array()))
 
 
-def column_names(headers: DataFrame) -> list[str]:
-    """Every name that some header gives, sorted: the columns of the files' union."""
-    distinct = headers.selectExpr("explode(names) AS name").dropna().distinct()
-    names = sorted(row.name for row in distinct.take(SHEET_MAX_COLUMNS + 1))
-    if len(names) > SHEET_MAX_COLUMNS:
-        raise TallyhouseError(f"the files have over {SHEET_MAX_COLUMNS} different column names")
-    return names
+def column_names(headers: DataFrame, usual: Sequence[str]) -> list[str]:
+    """The columns of the files' union: the ``usual`` ones, then the others by frequency."""
+    others = (
+        headers.select(F.explode(_names_besides(usual)).alias("name"))
+        .groupBy("name")
+        .count()
+        .orderBy(F.desc("count"), "name")
+    )
+    names = [row.name for row in others.take(EXTRA_COLUMNS + 1)]
+    if len(names) > EXTRA_COLUMNS:
+        names[-1] = OTHER_CELLS
+    return [*usual, *names]
+
+
+def _names_besides(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_except(names, array(null, {', '.join(map(repr, columns))}))")
+
+
+def with_column_names(rows: DataFrame) -> DataFrame:
+    """Name the columns of a frame that has raw headings, dropping unnamed and doubled ones."""
+    header = rows.sparkSession.range(1).select(F.lit(rows.columns).alias("headings"))
+    names = _with_names(header, slug_names).first().names
+    by_place = rows.toDF(*map(str, range(len(names))))
+    return by_place.select(*(by_place[i].alias(name) for i, name in enumerate(names) if name))
 
 
 def has_values() -> Column:
@@ -145,12 +165,23 @@ def promote(grids: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Dat
     """
     passed_on = [name for name in headers.columns if name not in ("file_id", *_HEADER_COLUMNS)]
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
-    layouts = headers.selectExpr("file_id", "header_row", f"array({places}) AS places", *passed_on)
-    aliases = (f"{name}_" if name in RESERVED_NAMES else name for name in columns)
-    cells = (f"get(cells, places[{i}]) AS `{alias}`" for i, alias in enumerate(aliases))
-    return attach(
-        grids.where(has_values()), layouts, ["file_id"], condition="row_idx > header_row"
-    ).selectExpr("file_id", "row_idx", *cells, *passed_on)
+    layouts = headers.selectExpr("* EXCEPT (headings)", f"array({places}) AS places")
+    rows = attach(grids.where(has_values()), layouts, ["file_id"], condition="row_idx > header_row")
+    cells = {
+        f"{name}_" if name in RESERVED_NAMES else name: f"get(cells, places[{i}])"
+        for i, name in enumerate(columns)
+    }
+    if OTHER_CELLS in columns:
+        rows = rows.withColumn(OTHER_CELLS, _cells_as_json(_names_besides(columns)))
+        cells[OTHER_CELLS] = f"nullif({OTHER_CELLS}, '{{}}')"
+    return rows.selectExpr(
+        *ROW_ID, *(f"{cell} AS `{name}`" for name, cell in cells.items()), *passed_on
+    )
+
+
+def _cells_as_json(names: Column) -> Column:
+    texts = F.transform(names, lambda name: F.get("cells", F.array_position("names", name) - 1))
+    return F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: is_filled(text)))
 
 
 def named_cells(grids: DataFrame, headers: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """The rules by which new rows join saved ones: replace whole days, keep the latest, expire."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import months_before
+from tallyhouse.functions.dates import months_before, time_literal
 from tallyhouse.functions.text import ColumnOrName
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schemas import BASE_KEY, RECON_QUANTITIES, RETENTION_MONTHS
@@ -52,3 +52,15 @@ def window_start(rows: DataFrame, moment: ColumnOrName, months: int = RETENTION_
     Anchoring on the data keeps a folder that got no sheets for a while from emptying the base.
     """
     return rows.agg(F.add_months(F.to_date(F.max(moment)), -months)).scalar()
+
+
+def latest_months(counts: DataFrame, months: int = RETENTION_MONTHS) -> DataFrame:
+    """The counts from the start of that window on, for a result that is read more than once.
+
+    The window's start is looked up at once, so every reader gets a plain filter on the scan.
+    """
+    (last_day,) = counts.agg(F.to_date(F.max("data_contagem"))).first()
+    if last_day is None:
+        return counts.limit(0)
+    start = datetime.combine(months_before(last_day, months), time.min)
+    return counts.where(F.col("data_contagem") >= time_literal(start))

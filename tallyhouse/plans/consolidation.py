@@ -1,18 +1,20 @@
 """From a folder of count sheets to the typed twelve-month count base."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, run_together
-from tallyhouse.errors import EmptyOutputError, RejectedFileError
-from tallyhouse.functions.dates import time_literal
-from tallyhouse.operators.history import window_start
+from tallyhouse.errors import RejectedFileError
+from tallyhouse.operators.headers import column_names
+from tallyhouse.operators.history import latest_months, window_start
 from tallyhouse.operators.records import drop_empty_columns, type_count_lines
-from tallyhouse.plans.ingestion import all_columns, file_outcomes, unite_sheets, workbook_headers
+from tallyhouse.plans.ingestion import file_outcomes, unite_sheets, workbook_headers
 from tallyhouse.reports.sheets import structure_check
 from tallyhouse.schemas import COUNT_COLUMNS, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sinks.publish import export_csv, publish_counts
@@ -51,53 +53,63 @@ def consolidate(
     empty base replaces neither. With ``fail_fast``, nor does a run that meets an unreadable or
     headerless workbook; otherwise such files are only logged in ``<output>/files``.
     """
-    result = _build_base(delivery, output, months, fail_fast)
-    if not result.audit["linhas_finais"]:
-        raise EmptyOutputError(f"no counts to export; {output}/files says why")
-    target = f"{output}/published" if published_path is None else published_path
-    run_together(
-        result.base.sparkSession,
-        lambda: export_csv(result.base, f"{output}/counts_csv"),
-        lambda: publish_counts(result.base, target, run_time),
+    published_path = f"{output}/published" if published_path is None else published_path
+    return _run(
+        delivery,
+        output,
+        months,
+        fail_fast,
+        lambda base: export_csv(base, f"{output}/counts_csv"),
+        lambda base: publish_counts(base, published_path, run_time),
     )
-    return result
 
 
 def backfill(
     delivery: Delivery, output: str, *, months: int = RETENTION_MONTHS, fail_fast: bool = False
 ) -> Consolidation:
     """Build the base and store it, typed, as ``<output>/counts``; a rerun replaces the table."""
-    result = _build_base(delivery, output, months, fail_fast)
-    base = save(result.base, f"{output}/counts")
-    return Consolidation(base, result.files, result.structure, result.audit)
+    return _run(delivery, output, months, fail_fast, lambda base: save(base, f"{output}/counts"))
 
 
-def _build_base(delivery: Delivery, output: str, months: int, fail_fast: bool) -> Consolidation:
-    """Parse the sheets once, into ``<output>/typed_rows``, which also keeps the dropped rows."""
+def _run(
+    delivery: Delivery, output: str, months: int, fail_fast: bool, *writers: Callable
+) -> Consolidation:
+    """Build the base and hand it to the ``writers``, while the run's three reports are stored.
+
+    The sheets are parsed once, into ``<output>/typed_rows``, which also keeps the dropped rows.
+    """
     headers = checkpoint(workbook_headers(delivery))
-    raw = unite_sheets(delivery, headers, all_columns(headers, SHEET_COLUMNS))
+    raw = unite_sheets(delivery, headers, column_names(headers, SHEET_COLUMNS))
     typed, structure = run_together(
         raw.sparkSession,
         lambda: save(type_count_lines(raw), f"{output}/typed_rows"),
-        lambda: save(structure_check(headers), f"{output}/structure"),
+        lambda: _check_structure(headers, f"{output}/structure"),
     )
-    extra_columns = [name for name in typed.columns if name not in COUNT_BASE_COLUMNS]
-    files, audit, rows, odd_files = run_together(
+    outcomes = file_outcomes(delivery, headers, typed)
+    if fail_fast and (bad := outcomes.where("status IN ('unreadable', 'no_header')").first()):
+        raise RejectedFileError(f"{bad.file_name}: {bad.error or 'no header found'}")
+
+    def write_base() -> DataFrame:
+        extra_columns = [name for name in typed.columns if name not in COUNT_BASE_COLUMNS]
+        base = latest_months(drop_empty_columns(typed, extra_columns), months)
+        run_together(base.sparkSession, *(partial(write, base) for write in writers))
+        return base
+
+    base, files, audit = run_together(
         raw.sparkSession,
-        lambda: save(file_outcomes(delivery, headers, typed), f"{output}/files"),
-        lambda: row_audit(typed, months).first().asDict(),
-        lambda: drop_empty_columns(typed, extra_columns),
-        lambda: structure.where("NOT conforms").count(),
+        write_base,
+        lambda: save(outcomes, f"{output}/files"),
+        lambda: save(row_audit(typed, months), f"{output}/audit").first().asDict(),
     )
     logger.info("row audit: %s", audit)
-    if odd_files:
-        logger.warning("%d workbooks have an unusual structure; see %s/structure", odd_files, output)
-    if fail_fast and (bad := files.where("status IN ('unreadable', 'no_header')").first()):
-        raise RejectedFileError(f"{bad.file_name}: {bad.error or 'no header found'}")
+    return Consolidation(base, files, structure, audit)
+
 
-    first_kept = audit["data_min"]
-    kept = F.col("data_contagem") >= time_literal(first_kept) if first_kept else F.lit(False)
-    return Consolidation(rows.where(kept), files, structure, audit)
+def _check_structure(headers: DataFrame, path: str) -> DataFrame:
+    structure = save(structure_check(headers), path)
+    if odd_files := structure.where("NOT conforms").count():
+        logger.warning("workbooks with an unusual structure: %d; see %s", odd_files, path)
+    return structure
 
 
 def row_audit(typed: DataFrame, months: int = RETENTION_MONTHS) -> DataFrame:

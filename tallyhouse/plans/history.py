@@ -78,7 +78,7 @@ def load_history(spark: SparkSession, path: str, *, ignore_unreadable: bool = Fa
 
 
 def deliver(base: DataFrame, destination: Destination) -> StoredTable | None:
-    """Save the CSV history and then, if the destination asks for it, replace the published table."""
+    """Save the CSV history first; then publish the base if the destination asks for it."""
     save_history(base, destination.history_path)
     if not destination.publish:
         return None

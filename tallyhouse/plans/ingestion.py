@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, run_together
 from tallyhouse.functions.text import as_text
-from tallyhouse.operators.headers import column_names, found_headers, promote
+from tallyhouse.operators.headers import OTHER_CELLS, column_names, found_headers, promote
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import of_files
 from tallyhouse.schemas import COUNT_COLUMNS, ROW_ID
@@ -28,7 +28,8 @@ class Ingestion:
 def ingest(delivery: Delivery, output: str) -> Ingestion:
     """Replace ``<output>/raw_rows`` and the file log ``<output>/files``."""
     headers = checkpoint(workbook_headers(delivery))
-    rows = save(unite_sheets(delivery, headers, all_columns(headers)), f"{output}/raw_rows")
+    united = unite_sheets(delivery, headers, column_names(headers, COUNT_COLUMNS))
+    rows = save(united, f"{output}/raw_rows")
     files, shape = run_together(
         rows.sparkSession,
         lambda: save(file_outcomes(delivery, headers, rows), f"{output}/files"),
@@ -42,11 +43,6 @@ def workbook_headers(delivery: Delivery) -> DataFrame:
     return of_files(found_headers(delivery.grids), delivery.files.where("kind IN ('xlsx', 'xls')"))
 
 
-def all_columns(headers: DataFrame, usual: Sequence[str] = COUNT_COLUMNS) -> list[str]:
-    """The usual columns in their order, then whichever others the headers name."""
-    return list(dict.fromkeys([*usual, *column_names(headers)]))
-
-
 def unite_sheets(delivery: Delivery, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The workbooks' data rows and the online sheets' records, united by column name.
 
@@ -86,14 +82,18 @@ def file_outcomes(delivery: Delivery, headers: DataFrame, rows: DataFrame) -> Da
 
 def table_shape(rows: DataFrame) -> DataFrame:
     """For each column with values, its files and cells, beside the totals of the whole table."""
-    columns = [name for name in rows.columns if name not in ROW_ID]
+    columns = [name for name in rows.columns if name not in (*ROW_ID, OTHER_CELLS)]
     # Every row has a row_idx, so that column's figures are those of the whole table.
-    per_file = rows.groupBy("file_id").agg(
-        F.count("*").alias("row_idx"), *(F.count(as_text(name)).alias(name) for name in columns)
+    per_file = (
+        rows.groupBy("file_id")
+        .agg(F.count("*").alias("row_idx"), *(F.count(as_text(c)).alias(c) for c in columns))
+        .unpivot(["file_id"], None, "column_name", "filled_cells")
     )
+    if OTHER_CELLS in rows.columns:
+        others = rows.select("file_id", F.explode(F.json_object_keys(OTHER_CELLS)).alias("name"))
+        per_file = per_file.union(others.groupBy("file_id", "name").count())
     per_column = checkpoint(
-        per_file.unpivot([], ["row_idx", *columns], "column_name", "filled_cells")
-        .where("filled_cells > 0")
+        per_file.where("filled_cells > 0")
         .groupBy("column_name")
         .agg(F.count("*").alias("files"), F.sum("filled_cells").alias("filled_cells"))
     )

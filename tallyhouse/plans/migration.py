@@ -15,18 +15,14 @@ from pandas.tseries.api import guess_datetime_format
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
-from tallyhouse.functions.numbers import (
-    INTEGER_PATTERN,
-    NUMBER_PATTERN,
-    local_number,
-    plain_number,
-)
+from tallyhouse.cluster import checkpoint, stage
+from tallyhouse.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, plain_number
 from tallyhouse.functions.text import matches, trimmed
 from tallyhouse.operators.headers import found_headers, slug_names
-from tallyhouse.operators.history import window_start
+from tallyhouse.operators.history import latest_months
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import UPLOAD_ORDER
+from tallyhouse.operators.records import count_readings, parse_once
 from tallyhouse.plans.consolidation import COUNT_BASE_COLUMNS, SHEET_COLUMNS
 from tallyhouse.schemas import DELIVERY_ORDER, NUMBER_COLUMNS, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sources.delivery import Delivery
@@ -53,32 +49,28 @@ PANDAS_MISSING_WORDS = (
 )
 
 
-def old_count_base(
-    delivery: Delivery, *, months: int = RETENTION_MONTHS, max_files: int | None = None
-) -> DataFrame:
+def old_count_base(delivery: Delivery, months: int = RETENTION_MONTHS) -> DataFrame:
     """The base with the former job's losses, taking the files in upload order.
 
-    ``max_files`` reproduces its cap on the listing. A workbook without a header aborted that job;
-    here it is left out.
+    To reproduce its cap on the listing as well, pass ``delivery.first_uploads(450)``. A workbook
+    without a header aborted that job; here it is left out.
     """
     files = delivery.files.select(*UPLOAD_ORDER, "kind")
-    if max_files is not None:
-        files = files.orderBy(*UPLOAD_ORDER).limit(max_files)
     online = attach(delivery.lines, files.where("kind = 'gsheet'"), ["file_id"])
     columns = checkpoint(_workbook_columns(delivery.grids, files.where("kind = 'xlsx'")))
     spellings = _first_spellings(columns, online)
-    rows = checkpoint(
+    rows = stage(
         unite(_workbook_rows(delivery.grids, columns, spellings), _online_rows(online, spellings))
     )
-    dated = rows.withColumns(
+    dated = parse_once(
+        rows,
         {
-            **{name: local_number(name) for name in NUMBER_COLUMNS},
+            **count_readings(NUMBER_COLUMNS),
             "data_contagem": _time_in_first_format(rows),
             "data_contagem_raw": F.col("data_contagem"),
-        }
+        },
     )
-    in_window = F.to_date("data_contagem") >= window_start(dated, "data_contagem", months)
-    return dated.where(in_window).select(*COUNT_BASE_COLUMNS)
+    return latest_months(dated, months).select(*COUNT_BASE_COLUMNS)
 
 
 def _workbook_columns(grids: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -120,7 +112,7 @@ def _first_spellings(columns: DataFrame, online: DataFrame) -> dict[str, str]:
 
 
 def _as_guessed(name: str, value: Column, guess: Column) -> Column:
-    """How a cell was printed after its type had been guessed; quantities are parsed later anyway."""
+    """How a cell was printed after its type had been guessed; quantities are parsed later."""
     if name in NUMBER_COLUMNS:
         return value
     number = F.when(guess == "integer", trimmed(value).try_cast("bigint").cast("string")).when(

@@ -1,10 +1,23 @@
 """Every job and report as a ready-made function of ``(spark, data_dir)`` over the landed tables.
 
-A query that is a job does all of the job's writing, into a fresh folder of the shared scratch
-space; the landed tables are never changed. To choose the output places, call the job itself.
+A query that is a job also does all of the job's writing, to the folder ``output``, where it
+replaces or resumes an earlier run. The landed tables are never changed.
 """
 
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
+from tallyhouse.cluster import scratch_folder
+
 # The run time of queries that aren't given one. It is fixed so that their results are repeatable.
 RUN_TIME = datetime(2026, 1, 1, 6)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller named, or else a fresh one in the shared scratch space."""
+    if output is None:
+        return scratch_folder(spark, "output")
+    if not output.strip():
+        raise ValueError("the output folder must not be blank")
+    return output

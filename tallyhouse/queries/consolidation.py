@@ -3,13 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.cluster import scratch_folder
-from tallyhouse.operators.history import window_start
+from tallyhouse.operators.history import latest_months
 from tallyhouse.operators.records import type_count_lines
 from tallyhouse.plans import consolidation, ingestion, migration
-from tallyhouse.queries import RUN_TIME
+from tallyhouse.queries import RUN_TIME, output_folder
 from tallyhouse.schemas import COUNT_COLUMNS, ROW_ID
 from tallyhouse.sinks.publish import cell_matrix, export_csv, publish_counts
 from tallyhouse.sources.landed import LandedTables
@@ -18,40 +16,42 @@ _COUNT_ROW = (*ROW_ID, *COUNT_COLUMNS)
 
 
 def consolidate_count_folder(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The typed twelve-month base of the count folder's sheets, exported and published."""
     result = consolidation.consolidate(
         LandedTables(spark, data_dir).count_sheets(),
-        scratch_folder(spark, "consolidation"),
+        output_folder(spark, output),
         run_time=run_time,
     )
     return result.base.select(*consolidation.COUNT_BASE_COLUMNS)
 
 
 def consolidate_xlsx_folder(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The same consolidation, straight from the bytes of XLSX files."""
     result = consolidation.consolidate(
         LandedTables(spark, data_dir).converted_sheets(),
-        scratch_folder(spark, "consolidation"),
+        output_folder(spark, output),
         run_time=run_time,
     )
     return result.base.select(*_COUNT_ROW, "data_contagem_raw")
 
 
-def backfill_legacy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_legacy_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The typed twelve-month base of the old ``.xls`` exports, stored as a table."""
     delivery = LandedTables(spark, data_dir).legacy_sheets()
-    result = consolidation.backfill(delivery, scratch_folder(spark, "backfill"))
+    result = consolidation.backfill(delivery, output_folder(spark, output))
     return result.base.select(*_COUNT_ROW, "data_contagem_raw")
 
 
-def ingest_count_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_count_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the count folder's sheets as one raw table, and report how full each column is."""
     delivery = LandedTables(spark, data_dir).count_sheets()
-    return ingestion.ingest(delivery, scratch_folder(spark, "ingestion")).shape
+    return ingestion.ingest(delivery, output_folder(spark, output)).shape
 
 
 def count_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,33 +80,29 @@ def reproduce_old_consolidation(spark: SparkSession, data_dir: str) -> DataFrame
     return migration.old_count_base(LandedTables(spark, data_dir).count_sheets())
 
 
-def _last_twelve_months(counts: DataFrame) -> DataFrame:
-    return counts.where(F.to_date("data_contagem") >= window_start(counts, "data_contagem"))
-
-
 def compare_old_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the rows and values that the former job lost or changed."""
     return migration.compare_bases(
         old=reproduce_old_consolidation(spark, data_dir),
-        new=_last_twelve_months(_typed_count_folder(spark, data_dir)),
+        new=latest_months(_typed_count_folder(spark, data_dir)),
     )
 
 
-def export_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_counts_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all typed counts as CSV for spreadsheet programs, and read the export back."""
     counts = LandedTables(spark, data_dir).counts().select(*_COUNT_ROW)
-    return export_csv(counts, f"{scratch_folder(spark, 'export')}/counts_csv").read()
+    return export_csv(counts, output_folder(spark, output)).read()
 
 
 def publish_counts_table(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the last twelve months of counts for the dashboard, and read the table back."""
-    counts = _last_twelve_months(LandedTables(spark, data_dir).counts()).select(*_COUNT_ROW)
-    return publish_counts(counts, scratch_folder(spark, "published"), run_time).read()
+    counts = latest_months(LandedTables(spark, data_dir).counts()).select(*_COUNT_ROW)
+    return publish_counts(counts, output_folder(spark, output), run_time).read()
 
 
 def count_sheet_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve months of counts as numbered sheet rows of text, below a header row."""
-    counts = _last_twelve_months(LandedTables(spark, data_dir).counts()).select(*_COUNT_ROW)
+    counts = latest_months(LandedTables(spark, data_dir).counts()).select(*_COUNT_ROW)
     return cell_matrix(counts, order=ROW_ID)

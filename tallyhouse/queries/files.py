@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import scratch_folder
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import with_batch_numbers
 from tallyhouse.plans import legacy
-from tallyhouse.queries import RUN_TIME
+from tallyhouse.plans.unpacking import unpack
+from tallyhouse.queries import RUN_TIME, output_folder
 from tallyhouse.reports import files
 from tallyhouse.sinks.tables import save
 from tallyhouse.sources.landed import LandedTables
-from tallyhouse.sources.workbooks import cells_of, decode
+from tallyhouse.sources.workbooks import cells_of
 
 
 def classify_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,10 @@ def classify_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.classify(LandedTables(spark, data_dir).files())
 
 
-def folder_file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_file_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each file's run of at most 450 files, and describe those runs."""
     listing = LandedTables(spark, data_dir).files().select("folder", "file_id", "modified_at")
-    return files.batch_bounds(save(with_batch_numbers(listing), scratch_folder(spark, "batches")))
+    return files.batch_bounds(save(with_batch_numbers(listing), output_folder(spark, output)))
 
 
 def file_name_day_store(
@@ -44,30 +44,35 @@ def late_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.row_lags(tables.counts(), tables.files())
 
 
-def read_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the old XML exports; they are stored along with each unreadable file's error."""
+def read_legacy_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The positioned cells of the old XML exports; unreadable files are recorded."""
     contents = LandedTables(spark, data_dir).read("legacy_workbooks")
-    decoded = decode(contents, xml_spreadsheet.read_first_sheet)
-    return cells_of(save(decoded, scratch_folder(spark, "grids")))
+    grids, _ = unpack(contents, xml_spreadsheet.read_first_sheet, output_folder(spark, output))
+    return cells_of(grids)
 
 
-def read_xlsx_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the XLSX workbooks; they are stored along with each unreadable file's error."""
-    decoded = decode(LandedTables(spark, data_dir).read("xlsx_workbooks"), xlsx.read_first_sheet)
-    return cells_of(save(decoded, scratch_folder(spark, "grids")))
+def read_xlsx_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The positioned cells of the XLSX workbooks; unreadable files are recorded."""
+    contents = LandedTables(spark, data_dir).read("xlsx_workbooks")
+    grids, _ = unpack(contents, xlsx.read_first_sheet, output_folder(spark, output))
+    return cells_of(grids)
 
 
-def land_raw_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep an untouched copy of every legacy file, and list sizes, checksums and twins."""
     tables = LandedTables(spark, data_dir)
     manifest = legacy.land(
-        tables.files(), tables.read("legacy_workbooks"), scratch_folder(spark, "landing")
+        tables.files(), tables.read("legacy_workbooks"), output_folder(spark, output)
     )
     return manifest.select("file_id", "file_name", "size_bytes", "sha256", "first_file_id")
 
 
-def convert_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_legacy_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Convert the legacy folder to XLSX workbooks, with an outcome for every file."""
     listing, contents = LandedTables(spark, data_dir).legacy_exports()
-    conversion = legacy.convert(listing, contents, scratch_folder(spark, "conversion"))
+    conversion = legacy.convert(listing, contents, output_folder(spark, output))
     return conversion.files.select("file_id", "status", "output_name", "row_count", "cell_count")

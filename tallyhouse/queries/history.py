@@ -4,50 +4,52 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import scratch_folder
 from tallyhouse.functions.measures import accuracy_columns
 from tallyhouse.operators.history import is_retained
 from tallyhouse.plans import history
-from tallyhouse.queries import RUN_TIME
-from tallyhouse.schemas import RECON_QUANTITIES, RETENTION_MONTHS, ROW_ID
+from tallyhouse.queries import RUN_TIME, output_folder
+from tallyhouse.schemas import HISTORY_SCHEMA, RECON_QUANTITIES, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.landed import LandedTables
 
 
-def _stored_history(tables: LandedTables) -> StoredTable:
-    """A table that starts out as the landed history, whose own files stay as they are."""
-    table = history.history_table(tables.spark, scratch_folder(tables.spark, "history"))
-    return table.adopt(tables.path("base_history"), tables.read("base_history").schema)
+def _stored_history(tables: LandedTables, output: str | None) -> StoredTable:
+    """The history at ``output``; a new one starts as the landed history, which stays as it is."""
+    table = history.history_table(tables.spark, output_folder(tables.spark, output))
+    return table if table.exists() else table.adopt(tables.path("base_history"), HISTORY_SCHEMA)
 
 
-def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed rows of other saved bases' CSV files; a broken file is rejected whole."""
     exports = LandedTables(spark, data_dir).history_exports()
-    rows, _ = history.import_exports(exports, f"{scratch_folder(spark, 'import')}/history")
+    rows, _ = history.import_exports(exports, f"{output_folder(spark, output)}/history")
     return rows.withColumnRenamed("line_no", "record_no")
 
 
-def save_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the history as CSV, and return what the next run would read back."""
     saved = history.save_history(
-        LandedTables(spark, data_dir).read("base_history"), scratch_folder(spark, "history")
+        LandedTables(spark, data_dir).read("base_history"), output_folder(spark, output)
     )
     return history.read_history(saved)
 
 
 def publish_history_table(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Save the last twelve months as CSV, publish them, and read the published table back."""
     base = LandedTables(spark, data_dir).history().where(is_retained(run_time.date()))
-    destination = history.Destination.within(scratch_folder(spark, "publication"))
+    destination = history.Destination.within(output_folder(spark, output))
     return history.deliver(base.withColumns(accuracy_columns()), destination).read()
 
 
-def replace_history_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_history_days(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored history after every re-delivered day has been replaced whole."""
     tables = LandedTables(spark, data_dir)
-    return history.replace_days(_stored_history(tables), tables.dated_recon_rows()).selectExpr(
+    rows = history.replace_days(_stored_history(tables, output), tables.dated_recon_rows())
+    return rows.selectExpr(
         "if(line_no IS NULL, 'new', 'saved') AS origin",
         "line_no",
         *ROW_ID,
@@ -59,17 +61,19 @@ def replace_history_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the stored history to the latest row per key, and show where versions disagreed."""
-    survivors, _ = history.compact(_stored_history(LandedTables(spark, data_dir)))
+    survivors, _ = history.compact(_stored_history(LandedTables(spark, data_dir), output))
     return survivors
 
 
 def expire_history(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     run_time: datetime = RUN_TIME,
     months: int = RETENTION_MONTHS,
 ) -> DataFrame:
     """Apply the retention to the stored history, and report per store what stays and goes."""
-    return history.expire(_stored_history(LandedTables(spark, data_dir)), run_time.date(), months)
+    table = _stored_history(LandedTables(spark, data_dir), output)
+    return history.expire(table, run_time.date(), months)

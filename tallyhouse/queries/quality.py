@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import scratch_folder
 from tallyhouse.functions.numbers import plain_number
 from tallyhouse.functions.text import as_code
 from tallyhouse.operators import records
 from tallyhouse.plans.quarantine import quarantine
+from tallyhouse.queries import output_folder
 from tallyhouse.reports import quality
 from tallyhouse.schemas import RECON_QUANTITIES, ROW_ID
 from tallyhouse.sources.landed import LandedTables
@@ -27,10 +27,12 @@ def count_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_quality(LandedTables(spark, data_dir).read("count_lines"))
 
 
-def quarantine_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_count_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store sound and faulty count rows apart, and list the faulty ones with their reasons."""
     lines = LandedTables(spark, data_dir).read("count_lines")
-    faulty = quarantine(lines, scratch_folder(spark, "quarantine")).faulty
+    faulty = quarantine(lines, output_folder(spark, output)).faulty
     return faulty.select(*ROW_ID, as_code("item_id").alias("item_id"), "reasons")
 
 

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import checkpoint, run_together, scratch_folder
+from tallyhouse.cluster import checkpoint, run_together
 from tallyhouse.plans import recon_sheets, refresh, replay
 from tallyhouse.plans.history import Destination
-from tallyhouse.queries import RUN_TIME
+from tallyhouse.queries import RUN_TIME, output_folder
 from tallyhouse.reports import changes
 from tallyhouse.schemas import BASE_COLUMNS, BASE_KEY, ROW_ID
 from tallyhouse.sources.landed import LandedTables
@@ -21,20 +21,20 @@ def recon_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_recon_sheets(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The typed, gap-filled rows of the daily workbooks; bad files are set aside."""
     delivery = LandedTables(spark, data_dir).recon_sheets()
-    loaded = recon_sheets.load_sheets(delivery, scratch_folder(spark, "recon"), run_time=run_time)
+    loaded = recon_sheets.load_sheets(delivery, output_folder(spark, output), run_time=run_time)
     return loaded.rows.select(*ROW_ID, *BASE_COLUMNS)
 
 
 def refresh_rolling_base(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The twelve-month base after the daily workbooks have replaced their days in the history."""
     tables = LandedTables(spark, data_dir)
-    destination = Destination.within(scratch_folder(spark, "refresh"))
+    destination = Destination.within(output_folder(spark, output))
     return refresh.refresh(
         tables.recon_sheets(), tables.history(), destination, run_time=run_time
     ).base
@@ -55,11 +55,11 @@ def refresh_run_summary(
 
 
 def upsert_rolling_base(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The twelve-month base after the ISO-dated sheets have been merged in key by key."""
     tables = LandedTables(spark, data_dir)
-    destination = Destination.within(scratch_folder(spark, "upsert"))
+    destination = Destination.within(output_folder(spark, output))
     return refresh.upsert(
         tables.iso_sheets(), tables.history(), destination, run_time=run_time
     ).base
@@ -77,7 +77,7 @@ def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_log(tables.history(), tables.dated_recon_rows())
 
 
-def replay_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_refresh_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the base as one refresh per upload day would, and report every run's changes."""
     delivered = LandedTables(spark, data_dir).dated_recon_rows()
-    return replay.replay(delivered, scratch_folder(spark, "replay"))
+    return replay.replay(delivered, output_folder(spark, output))

@@ -11,5 +11,6 @@ SELECT
     END AS status,
     coalesce(n, 0) AS data_rows
 FROM live_files
-LEFT JOIN (SELECT file_id, kind, count(*) AS n FROM count_records GROUP BY ALL) USING (file_id, kind)
+LEFT JOIN (SELECT file_id, kind, count(*) AS n FROM count_records GROUP BY ALL)
+    USING (file_id, kind)
 WHERE folder = 'counts'

@@ -14,7 +14,8 @@ expected AS (
 ),
 missing AS (
     SELECT
-        *, dt_inventario - (row_number() OVER (PARTITION BY loja ORDER BY dt_inventario))::INT AS run
+        *,
+        dt_inventario - (row_number() OVER (PARTITION BY loja ORDER BY dt_inventario))::INT AS run
     FROM expected ANTI JOIN delivered USING (loja, dt_inventario)
 )
 SELECT

@@ -120,7 +120,7 @@ def accuracy_by_aisle(counts: DataFrame) -> DataFrame:
 
 
 def stock_positions(counts: DataFrame) -> DataFrame:
-    """Each item's stock per warehouse, from the newest count of every slot that wasn't discarded."""
+    """Each item's stock per warehouse, from every slot's newest count that wasn't discarded."""
     usable = counts.dropna(subset=["almox", "item_id", "qtd_fisico"]).where(~_is_discarded())
     return (
         latest_per_key(usable, SLOT, COUNT_ORDER, only=[*SLOT, "qtd_fisico", "data_contagem"])

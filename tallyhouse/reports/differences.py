@@ -33,7 +33,9 @@ def top_items(base: DataFrame, shown: int = TOP_ITEMS) -> DataFrame:
     return (
         base.where("item_id IS NOT NULL AND valor_dif != 0")
         .groupBy("loja", "item_id")
-        .agg(_value_gap(), F.count("*").alias("row_count"), F.max("dt_inventario").alias("last_day"))
+        .agg(
+            _value_gap(), F.count("*").alias("row_count"), F.max("dt_inventario").alias("last_day")
+        )
         .withColumn("item_rank", F.row_number().over(costliest))
         .where(F.col("item_rank") <= shown)
         .select("loja", "item_rank", "item_id", "value_gap", "row_count", "last_day")

@@ -86,6 +86,7 @@ def number_census(lines: DataFrame) -> DataFrame:
             F.expr("count_if(style = 'suspect') AS suspect_cells"),
         )
         .selectExpr(
-            "*", "if(local_cells > 0, 'local', if(comma_cells > 0, 'comma', 'plain')) AS rule_needed"
+            "*",
+            "if(local_cells > 0, 'local', if(comma_cells > 0, 'comma', 'plain')) AS rule_needed",
         )
     )

@@ -184,24 +184,23 @@ def column_profiles(grids: DataFrame, headers: DataFrame, shown: int = PROFILE_V
 
 def type_drift(grids: DataFrame, headers: DataFrame) -> DataFrame:
     """The type that each column would be guessed as per file, and where that loses zeros."""
-    cell_type = (
-        F.when(F.isnull("cell_text"), "empty")
-        .when(matches("cell_text", INTEGER_PATTERN), "integer")
-        .when(F.isnotnull(plain_number("cell_text")), "decimal")
-        .when(F.isnotnull(count_time("cell_text")), "time")
-        .otherwise("text")
-    )
+    readings = {
+        "is_integer": matches("cell_text", INTEGER_PATTERN),
+        "number": plain_number("cell_text"),
+        "time": count_time("cell_text"),
+        "zero_led": matches("cell_text", r"0\d.*"),
+    }
     guess = """
-        CASE
-            WHEN every(cell_type = 'empty') THEN 'empty'
-            WHEN every(cell_type IN ('empty', 'integer')) THEN 'integer'
-            WHEN every(cell_type IN ('empty', 'integer', 'decimal')) THEN 'decimal'
-            WHEN every(cell_type IN ('empty', 'time')) THEN 'time'
+        CASE count(cell_text)
+            WHEN 0 THEN 'empty'
+            WHEN count_if(is_integer) THEN 'integer'
+            WHEN count(number) THEN 'decimal'
+            WHEN count(time) THEN 'time'
             ELSE 'text'
         END AS guessed_type"""
     guesses = (
         named_cells(grids, headers)
-        .withColumns({"cell_type": cell_type, "zero_led": matches("cell_text", r"0\d.*")})
+        .withColumns(readings)
         .groupBy("file_id", "column_name")
         .agg(F.expr(guess), F.bool_or("zero_led").alias("zero_led"))
     )

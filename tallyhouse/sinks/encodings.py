@@ -1,9 +1,6 @@
 """How rows are laid down in files: as Parquet, or as CSV that spreadsheet programs open."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import SHEET_MAX_ROWS
 
@@ -33,11 +30,9 @@ def write_folder(rows: DataFrame, folder: str, encoding: str) -> None:
     marked.write.options(**_CSV_DIALECT, maxRecordsPerFile=SHEET_MAX_ROWS - 1).csv(folder)
 
 
-def read_folders(
-    spark: SparkSession, folders: Sequence[str], encoding: str, schema: StructType
-) -> DataFrame:
+def read_folders(spark: SparkSession, folders: list[str], encoding: str, schema: str) -> DataFrame:
     """Read what ``write_folder`` wrote; a damaged CSV record fails the job instead of vanishing."""
     reader = spark.read.schema(schema)
     if encoding == "csv":
         reader = reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.load(list(folders), encoding)
+    return reader.load(folders, encoding)

@@ -20,7 +20,6 @@ from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.cluster import cached
 from tallyhouse.errors import ConcurrentWriteError, EmptyOutputError, UnreadableTableError
@@ -113,10 +112,10 @@ class StoredTable:
             raise EmptyOutputError(f"refusing to replace {self.path} with an empty result")
         return self._commit([folder])
 
-    def adopt(self, parquet_path: str, schema: StructType) -> Self:
+    def adopt(self, parquet_path: str, schema: str) -> Self:
         """Make existing Parquet files the whole table; they are neither copied nor ever changed."""
         location = Storage(self.spark, parquet_path).uri()
-        return self._commit([_Folder(location, "parquet", schema.json(), adopted=True)])
+        return self._commit([_Folder(location, "parquet", schema, adopted=True)])
 
     def append(
         self, rows: DataFrame, batch_id: int, expired: Callable[[Slices], Slices] | None = None
@@ -191,13 +190,12 @@ class StoredTable:
             # Sorted files let a reader of one slice skip the others by their statistics.
             rows = rows.sortWithinPartitions(self.slice_by)
         write_folder(rows, f"{self.path}/{name}", encoding)
-        return _Folder(name, encoding, rows.schema.json())
+        return _Folder(name, encoding, rows.schema.toDDL())
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         """One scan over folders of one kind, less the slices that they no longer supply."""
-        schema = StructType.fromJson(json.loads(folders[0].schema))
         paths = [self._location(folder) for folder in folders]
-        rows = read_folders(self.spark, paths, folders[0].encoding, schema)
+        rows = read_folders(self.spark, paths, folders[0].encoding, folders[0].schema)
         if folders[0].whole:
             return rows
         rows = rows.where(self._in({value for folder in folders for value in folder.slices}))

@@ -1,9 +1,12 @@
 """The shape in which every source hands a folder to a job."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.listing import first_uploads
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -24,6 +27,10 @@ class Delivery:
     lines: DataFrame | None = None
     errors: DataFrame | None = None
 
+    def first_uploads(self, max_files: int | None) -> Self:
+        """The delivery with only its earliest files, for a trial run; all of them for None."""
+        return replace(self, files=first_uploads(self.files, max_files))
+
     def files_with_errors(self) -> DataFrame:
         """The listing with an ``error`` column, which is null unless the file was unreadable."""
         if self.errors is None:

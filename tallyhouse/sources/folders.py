@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, stream_reader
 from tallyhouse.formats import csv_text, xlsx, xml_spreadsheet
 from tallyhouse.functions.files import LEGACY_TYPE, ONLINE_SHEET_TYPE, XLSX_TYPE, has_extension
 from tallyhouse.operators.headers import (
@@ -15,7 +15,7 @@ from tallyhouse.operators.headers import (
 )
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import count_files, legacy_files, recon_files
-from tallyhouse.schemas import RECON_COLUMNS
+from tallyhouse.schemas import COUNT_COLUMNS, RECON_COLUMNS
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.workbooks import SheetReader, decode, errors_of, grids_of, outcomes_of
 
@@ -60,7 +60,7 @@ class FileFolder:
     def contents(self, extension: str, *, streaming: bool = False) -> DataFrame:
         """``file_id, content`` of the files with an extension; other files are never opened."""
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        reader = self.spark.readStream if streaming else self.spark.read
+        reader = stream_reader(self.spark) if streaming else self.spark.read
         return reader.load(
             self.path,
             "binaryFile",
@@ -80,7 +80,7 @@ class FileFolder:
         return Delivery(
             count_files(self.files()),
             grids_of(workbooks),
-            lines=promote(grids_of(online), headers, column_names(headers)),
+            lines=promote(grids_of(online), headers, column_names(headers, COUNT_COLUMNS)),
             errors=errors_of(unite(workbooks, online)),
         )
 

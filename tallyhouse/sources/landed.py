@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cluster import estimated_bytes, spread
+from tallyhouse.cluster import estimated_bytes, spread, stream_reader
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import count_files, dated_recon_rows, legacy_files, recon_files
 from tallyhouse.operators.records import finite_history, valid_counts
@@ -30,8 +30,10 @@ TABLE_SCHEMAS = {
 _SPREAD_BY = {
     "count_lines": schemas.ROW_ID,
     "sheet_rows": schemas.ROW_ID,
+    "recon_lines": schemas.ROW_ID,
     "legacy_workbooks": ("file_id",),
     "xlsx_workbooks": ("file_id",),
+    "history_exports": ("file_id",),
 }
 
 
@@ -55,9 +57,7 @@ class LandedTables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One of the tables as a stream of its files, those present and those yet to arrive."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = stream_reader(self.spark, files_per_batch).schema(TABLE_SCHEMAS[table])
         # A plain path would have to be a folder; as a pattern it may also be a single file.
         arriving = reader.parquet(f"{self.root}/{{{table}.parquet}}")
         if table not in _SPREAD_BY:

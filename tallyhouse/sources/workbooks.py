@@ -70,11 +70,10 @@ def errors_of(decoded: DataFrame) -> DataFrame:
     return outcomes_of(decoded).where("error IS NOT NULL")
 
 
-def cells_of(decoded: DataFrame) -> DataFrame:
+def cells_of(grids: DataFrame) -> DataFrame:
     """One row per cell with text: ``file_id, row_idx, col_idx, cell_text``."""
-    return decoded.selectExpr(
-        "file_id", "row_idx", "posexplode(cells) AS (col_idx, cell_text)"
-    ).where("cell_text IS NOT NULL")
+    cells = grids.selectExpr("file_id", "row_idx", "posexplode(cells) AS (col_idx, cell_text)")
+    return cells.where("cell_text IS NOT NULL")
 
 
 def decoded_delivery(files: DataFrame, contents: DataFrame, reader: SheetReader) -> Delivery:

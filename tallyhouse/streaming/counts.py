@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cluster import cached, run_together
-from tallyhouse.functions.dates import months_before
+from tallyhouse.functions.dates import count_time, months_before
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.records import type_count_lines, valid_counts
+from tallyhouse.operators.records import valid_counts
 from tallyhouse.reports.counts import aisle, daily_accuracy, slot_readings
 from tallyhouse.schemas import COUNT_QUANTITIES, RETENTION_MONTHS, ROW_ID, SLOT
 from tallyhouse.sinks.tables import Slices, StoredTable
@@ -27,7 +27,7 @@ _ZONES = 1024
 def keep_count_base(
     lines: DataFrame, output: str, *, months: int = RETENTION_MONTHS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the typed base in ``<output>/counts`` and rows without a time in ``<output>/undated``.
+    """Keep the typed base in ``<output>/counts`` and undated raw rows in ``<output>/undated``.
 
     A batch is appended, and the days that its newest count pushes out of the window are dropped in
     the same commit; no stored row is rewritten.
@@ -43,16 +43,13 @@ def keep_count_base(
         spark = batch.sparkSession
         base = StoredTable(spark, f"{output}/counts", slice_by="count_day")
         undated = StoredTable(spark, f"{output}/undated")
-        with cached(batch):
-            counts = batch.where("count_day IS NOT NULL")
-            run_together(
-                spark,
-                lambda: base.append(counts, batch_id, expired=outside_window),
-                lambda: undated.append(batch.where("count_day IS NULL"), batch_id),
-            )
-
-    typed = type_count_lines(lines).withColumn("count_day", F.to_date("data_contagem"))
-    return start(typed, apply_batch, output, every)
+        run_together(
+            spark,
+            lambda: base.append(valid_counts(batch), batch_id, expired=outside_window),
+            lambda: undated.append(batch.where(F.isnull(count_time("data_contagem"))), batch_id),
+        )
+
+    return start(lines, apply_batch, output, every)
 
 
 def keep_daily_accuracy(

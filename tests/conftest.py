@@ -1,12 +1,19 @@
 """One Spark session for all tests, and the data sets that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.cluster import SESSION_SETTINGS
+from tallyhouse.queries.catalog import all_queries
 from tests.awkward import write_awkward_tables
+from tests.support import rows_of
+
+# The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_JVM)
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     )
@@ -46,6 +54,22 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_queries(spark, request):
+    """Start the queries that a module's selected tests name, a few at a time, on some data."""
+    names = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module
+    )
+
+    def run(name, data_dir):
+        return rows_of(all_queries()[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda data_dir: {name: pool.submit(run, name, data_dir) for name in names}
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -98,6 +98,6 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if actual:
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
-    ordered = (sorted((tuple(row.values()) for row in rows), key=_order) for rows in (actual, expected))
+    ordered = (sorted((row.values() for row in rows), key=_order) for rows in (actual, expected))
     for found, wanted in zip(*ordered):
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"

@@ -16,16 +16,16 @@ ALWAYS_ONE_ROW = {"consolidation_audit", "refresh_run_summary", "count_sheet_mat
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(start_queries, tmp_path_factory):
+    return start_queries(write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", sorted(REFUSING))
-def test_empty_exports_are_refused(spark, empty_dir, name):
+def test_empty_exports_are_refused(results, name):
     with pytest.raises(EmptyOutputError):
-        all_queries()[name](spark, empty_dir)
+        results[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(all_queries()) - REFUSING))
-def test_nothing_comes_from_nothing(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == (name in ALWAYS_ONE_ROW)
+def test_nothing_comes_from_nothing(results, name):
+    assert len(results[name].result()) == (name in ALWAYS_ONE_ROW)

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tallyhouse.queries import counts as queries
@@ -30,7 +29,8 @@ def in_warehouse(frame, almox):
 def test_coverage(spark, data_dir, counts):
     known = counts.dropna(subset="almox")
     rows = queries.approx_count_coverage(spark, data_dir).collect()
-    assert len(rows) == known.groupby(["almox", "month_start"]).ngroups + known.month_start.nunique()
+    warehouse_months = known.groupby(["almox", "month_start"]).ngroups
+    assert len(rows) == warehouse_months + known.month_start.nunique()
     for row in rows:
         group = known[known.month_start == row.month_start]
         group = group if row.almox is None else in_warehouse(group, row.almox)

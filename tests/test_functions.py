@@ -67,10 +67,8 @@ NUMBERS = {
     "1.234,56": (None, None, 1234.56),
     "1.234.567,8": (None, None, 1234567.8),
     "1,234.56": (None, None, 1.23456),
-    **dict.fromkeys(
-        ["1.234.567", "1,2,3", "1d", "5f", "1_000", "0x1p3", "inf", "NaN", "1e999", "R$ 5", "", "٣"],
-        (None, None, None),
-    ),
+    **dict.fromkeys(["1.234.567", "1,2,3", "1d", "5f", "1_000", "0x1p3", "\x0b1"], (None,) * 3),
+    **dict.fromkeys(["inf", "NaN", "1e999", "R$ 5", "", "٣", f"1{NBSP}000"], (None,) * 3),
 }
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.formats import xlsx, xml_spreadsheet
+from tallyhouse.operators.headers import EXTRA_COLUMNS, OTHER_CELLS
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.folders import FileFolder
 from tests.support import assert_same_rows, rows_of, values
@@ -66,7 +67,19 @@ def test_listing_opens_no_file(spark, run, folder):
     assert run("list-files", source=source)["files"] == {"gsheet": 1, "unknown": 1, "xlsx": 1}
     plan = FileFolder(spark, str(source)).files()._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan
-    assert run("list-files", source=" ") is None
+
+
+def test_blank_folders_are_refused(spark, run):
+    with pytest.raises(SystemExit):
+        run("list-files", source=" ")
+    with pytest.raises(ValueError, match="blank"):
+        FileFolder(spark, "")
+
+
+def test_unpacking_records_unreadable_files(run, folder, tmp_path):
+    source = folder({"good.xls": legacy_bytes(COUNT_SHEET), "bad.xls": b"<html/>"})
+    summary = run("unpack", source=source, extension="xls", output=tmp_path / "grids")
+    assert summary == {"rows": len(COUNT_SHEET), "unreadable_files": 1}
 
 
 def test_consolidation_accounts_for_every_file_and_row(run, folder, table, tmp_path):
@@ -116,6 +129,17 @@ def test_ingestion_replaces_its_raw_table(run, folder, table, tmp_path):
     assert values(table(tmp_path / "out/raw_rows"), "qtd_wms") == ["1.234,5", "2", "3"]
 
 
+def test_no_value_is_lost_among_very_many_column_names(run, folder, table, tmp_path):
+    headings = [f"Nota {number:03}" for number in range(EXTRA_COLUMNS + 2)]
+    rows = [["Item", "Descrição", *headings], ["7", "Piso", *headings]]
+    sheet = {row_idx: dict(enumerate(cells)) for row_idx, cells in enumerate(rows)}
+    source = folder({"wide.xlsx": xlsx.write_workbook([("wide", sheet)])})
+    summary = run("ingest", source=source, output=tmp_path / "out")
+    assert len(summary["filled_cells"]) == len(rows[0])
+    (others,) = values(table(tmp_path / "out/raw_rows"), OTHER_CELLS)
+    assert list(json.loads(others).values()) == headings[-2:]
+
+
 def test_conversion_restarts_and_feeds_the_consolidation(run, folder, table, tmp_path):
     sheet = legacy_bytes(COUNT_SHEET)
     source = folder({"a/c.xls": sheet, "b/c.xls": sheet, "cut.XLS": sheet[:99], "new.xlsx": b"x"})
@@ -249,7 +273,7 @@ def test_history_upkeep_is_safe_to_repeat(run, table, awkward_dir, tmp_path):
 def test_quarantine_puts_each_filled_row_in_one_table(run, table, awkward_dir, tmp_path):
     totals = run("quarantine-counts", source=awkward_dir, output=tmp_path)
     run("query", name="count_file_quality", source=awkward_dir, output=tmp_path / "quality")
-    (filled,) = table(tmp_path / "quality").selectExpr("sum(row_count - blank_rows)").first()
+    (filled,) = table(tmp_path / "quality/result").selectExpr("sum(row_count - blank_rows)").first()
     ids = [values(table(tmp_path / side), "file_id", "row_idx") for side in ("sound", "faulty")]
     assert len({*ids[0], *ids[1]}) == len(ids[0]) + len(ids[1]) == filled
     assert sum(totals.values()) == sum(map(len, values(table(tmp_path / "faulty"), "reasons")))

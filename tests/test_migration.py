@@ -74,4 +74,4 @@ def test_the_first_time_sets_the_format_for_all(spark, tmp_path):
 def test_the_cap_on_files_applies_only_on_request(spark, tmp_path):
     data_dir = count_folder(tmp_path, *([HEADER, [item, "x", "1", "L", NOON]] for item in "abc"))
     delivery = LandedTables(spark, data_dir).count_sheets()
-    assert values(old_count_base(delivery, max_files=2), "item_id") == ["a", "b"]
+    assert values(old_count_base(delivery.first_uploads(2)), "item_id") == ["a", "b"]

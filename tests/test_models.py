@@ -60,10 +60,10 @@ def test_suggested_reasons_beat_the_commonest_one(spark, sample_dir, tables):
 def test_suggested_reasons_ignore_later_reasons(tables):
     blinded = hidden_from("dt_inventario", tables.history(), motivo="outro")
     plain, blind = (
-        values(reasons.suggest_reasons(rows, LAST_QUARTER), "line_no", "suggested_reason", "confidence")
+        reasons.suggest_reasons(rows, LAST_QUARTER).drop("given_reason").collect()
         for rows in (tables.history(), blinded)
     )
-    assert plain == blind
+    assert sorted(plain) == sorted(blind)
 
 
 def test_forecast_is_no_worse_than_the_past_rate(spark, sample_dir, tables):

@@ -2,14 +2,19 @@
 
 import pytest
 
-from tallyhouse.queries.catalog import all_queries, stated_in_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tallyhouse.queries.catalog import stated_in_sql
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = stated_in_sql()
 
 
+@pytest.fixture(scope="module")
+def results(start_queries, data_dir):
+    return start_queries(data_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
+def test_query_matches_sql(results, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected, "the data must give the query something to find"
-    assert_same_rows(rows_of(all_queries()[name](spark, data_dir)), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -37,7 +37,7 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(days, reopen):
 
 def test_a_failed_write_leaves_the_table_as_it_was(days, reopen):
     reopen().replace(days((MONDAY, 1)))
-    failing = days((MONDAY, 2), (MONDAY, 3)).selectExpr("day", "if(n < 3, n, raise_error('stop')) n")
+    failing = days((MONDAY, 2), (MONDAY, 3)).where("if(n < 3, true, raise_error('stop'))")
     with pytest.raises(Exception, match="stop"):
         reopen().replace_slices(failing)
     assert values(reopen().read(), "n") == [1]
@@ -64,7 +64,7 @@ def test_a_table_without_any_slice_keeps_its_columns(days, reopen):
 def test_slices_work_on_csv_and_on_adopted_files(days, reopen, tmp_path):
     rows = days((MONDAY, 1), (TUESDAY, 2))
     rows.write.parquet(str(tmp_path / "existing"))
-    reopen().adopt(str(tmp_path / "existing"), rows.schema).replace_slices(days((MONDAY, 10)))
+    reopen().adopt(str(tmp_path / "existing"), "day date, n int").replace_slices(days((MONDAY, 10)))
     assert values(reopen().read(), "n") == [2, 10]
     reopen().replace(rows, encoding="csv").replace_slices(days((TUESDAY, 20)))
     assert values(reopen().read(), "n") == [1, 20]

@@ -95,7 +95,7 @@ def test_the_window_moves_with_the_newest_count(spark, tmp_path):
     ]
     assert after_each(spark, "count-base", tmp_path, batches, "row_idx") == [[1], [3], [3, 4]]
     undated = StoredTable(spark, f"{tmp_path}/out/undated").read()
-    assert values(undated, "data_contagem_raw") == ["ontem"]
+    assert values(undated, "data_contagem") == ["ontem"]
 
 
 def test_a_late_count_joins_two_sessions_across_midnight(spark, tmp_path):
