@@ -165,7 +165,7 @@ def promote(grids: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Dat
     """
     passed_on = [name for name in headers.columns if name not in ("file_id", *_HEADER_COLUMNS)]
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
-    layouts = headers.selectExpr("* EXCEPT (headings)", f"array({places}) AS places")
+    layouts = headers.drop("headings").selectExpr("*", f"array({places}) AS places")
     rows = attach(grids.where(has_values()), layouts, ["file_id"], condition="row_idx > header_row")
     cells = {
         f"{name}_" if name in RESERVED_NAMES else name: f"get(cells, places[{i}])"

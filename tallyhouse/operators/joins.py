@@ -18,15 +18,14 @@ def attach(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with few rows per key; null keys match each other.
 
-    The lookup is broadcast only if its size is within the session's limit. Otherwise both sides are
-    shuffled, and adaptive execution splits the partitions of hot keys. The null-safe comparison
-    makes sure that it can: Spark skips the split when a join shares its partitioning with an
-    aggregation before or after it, and a null-safe join never does.
+    The lookup is broadcast only if its size is within the session's limit. Otherwise adaptive
+    execution splits the partitions of hot keys, which it does only for a join that has shuffles of
+    its own on both sides. Null-safe keys never match an aggregation's partitioning, and the
+    rebalance keeps a lookup that comes out of another join from passing its partitioning on.
     """
+    lookup = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance", *keys)
     aliases = {key: f"lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
     same_keys = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return rows.join(lookup, F.expr(f"{same_keys} AND ({condition})"), how).drop(*aliases.values())
 

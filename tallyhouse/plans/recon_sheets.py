@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import run_together
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.functions.files import iso_day, short_day, store
 from tallyhouse.functions.numbers import comma_number, plain_number
@@ -48,13 +47,9 @@ def load_sheets(
     delivery: Delivery, output: str, *, run_time: datetime, number_rule: NumberRule = comma_number
 ) -> ReconLoad:
     """Replace ``<output>/rows`` and ``<output>/files``; a rejected file stops no other."""
-    return ReconLoad(
-        *run_together(
-            delivery.files.sparkSession,
-            lambda: save(daily_rows(delivery, run_time, number_rule), f"{output}/rows"),
-            lambda: save(check_files(delivery), f"{output}/files"),
-        )
-    )
+    files = save(check_files(delivery), f"{output}/files")
+    rows = save(daily_rows(delivery.grids, files, run_time, number_rule), f"{output}/rows")
+    return ReconLoad(rows, files)
 
 
 def check_files(delivery: Delivery) -> DataFrame:
@@ -77,10 +72,11 @@ def check_files(delivery: Delivery) -> DataFrame:
         .selectExpr(
             "file_id",
             "file_name",
+            "modified_at",
             status,
             "missing_required",
             "absent_optional",
-            "array_compact(names) AS found_columns",
+            "names AS found_columns",
             "error",
         )
     )
@@ -96,27 +92,31 @@ def with_row_counts(files: DataFrame, grids: DataFrame) -> DataFrame:
     return attach(files, counts, ["file_id"], "left").fillna({"data_rows": 0})
 
 
-def _labelled(files: DataFrame, day: Column, loja: Column, run_time: datetime) -> DataFrame:
-    return files.select(
-        "file_id",
-        "modified_at",
+def _labels(day: Column, loja: Column, run_time: datetime) -> list[Column]:
+    """What a file passes on to each of its rows."""
+    return [
+        F.col("modified_at"),
         day.alias("dt_inventario"),
         loja.alias("loja"),
         time_literal(run_time).alias("ingestion_ts"),
-    )
+    ]
 
 
 def daily_rows(
-    delivery: Delivery, run_time: datetime, number_rule: NumberRule = comma_number
+    grids: DataFrame, checked: DataFrame, run_time: datetime, number_rule: NumberRule = comma_number
 ) -> DataFrame:
-    """The rows of the accepted daily workbooks, with missing quantities filled from the others.
+    """The rows of the workbooks that ``check_files`` accepted, with missing quantities filled.
 
     The run day stands in where a name has no valid day.
     """
     day = F.coalesce(short_day(), F.to_date(time_literal(run_time)))
-    files = _labelled(delivery.files, day, store(), run_time)
-    complete = fixed_headers(delivery.grids).where(F.size(lacking("names", REQUIRED_COLUMNS)) == 0)
-    lines = promote(delivery.grids, attach(complete, files, ["file_id"]), RECON_COLUMNS)
+    headers = checked.where("status = 'accepted'").select(
+        "file_id",
+        F.lit(FIXED_HEADER_ROW).alias("header_row"),
+        F.col("found_columns").alias("names"),
+        *_labels(day, store(), run_time),
+    )
+    lines = promote(grids, headers, RECON_COLUMNS)
     return fill_quantities(type_recon_lines(lines, number_rule)).select(
         *DELIVERY_ORDER, *BASE_COLUMNS
     )
@@ -140,9 +140,8 @@ def check_iso_files(delivery: Delivery, run_time: datetime) -> DataFrame:
 
 def iso_rows(delivery: Delivery, run_time: datetime) -> DataFrame:
     """The rows of the ISO-dated sheets, whose own difference isn't trusted but recomputed."""
-    files = _labelled(
-        delivery.files, _iso_day_or_run_day(run_time), store(any_case=False), run_time
-    ).where("dt_inventario IS NOT NULL")
+    labels = _labels(_iso_day_or_run_day(run_time), store(any_case=False), run_time)
+    files = delivery.files.select("file_id", *labels).where("dt_inventario IS NOT NULL")
     lines = attach(filled_recon_lines(delivery.lines), files, ["file_id"])
     return recompute_difference(type_recon_lines(lines, plain_number)).select(
         *DELIVERY_ORDER, *BASE_COLUMNS

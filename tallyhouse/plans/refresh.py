@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, run_together
+from tallyhouse.cluster import checkpoint, run_together, stage
 from tallyhouse.functions.measures import accuracy_columns
 from tallyhouse.functions.numbers import comma_number
 from tallyhouse.operators.history import is_retained, latest_versions, mark_replaced
@@ -45,11 +45,8 @@ def refresh(
     If no file is accepted, the base comes back empty and nothing is written.
     """
     spark, run_day = saved.sparkSession, run_time.date()
-    files, new = run_together(
-        spark,
-        lambda: checkpoint(check_files(delivery)),
-        lambda: checkpoint(daily_rows(delivery, run_time, number_rule)),
-    )
+    files = stage(check_files(delivery))
+    new = stage(daily_rows(delivery.grids, files, run_time, number_rule))
     remaining = mark_replaced(saved, new).where("NOT replaced").drop("replaced")
     base = rolling_base(unite(remaining, new), run_day, months)
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import checkpoint, run_together
+from tallyhouse.cluster import stage
 from tallyhouse.plans import recon_sheets, refresh, replay
 from tallyhouse.plans.history import Destination
 from tallyhouse.queries import RUN_TIME, output_folder
@@ -46,11 +46,8 @@ def refresh_run_summary(
     """The figures of that refresh, without running it: files, rows per stage and period."""
     tables = LandedTables(spark, data_dir)
     delivery = tables.recon_sheets()
-    files, new_keys = run_together(
-        spark,
-        lambda: checkpoint(recon_sheets.check_files(delivery).select("status")),
-        lambda: checkpoint(recon_sheets.daily_rows(delivery, run_time).select(*BASE_KEY)),
-    )
+    files = stage(recon_sheets.check_files(delivery))
+    new_keys = stage(recon_sheets.daily_rows(delivery.grids, files, run_time).select(*BASE_KEY))
     return refresh.refresh_summary(files, tables.history(), new_keys, run_time.date())
 
 

@@ -26,11 +26,11 @@ TABLE_SCHEMAS = {
     "history_exports": schemas.CONTENT_SCHEMA,
 }
 
-# The tables that cost far more to parse than to shuffle, with the columns to spread them by.
+# The tables that cost far more to parse than to shuffle, with the unique key to spread each by.
 _SPREAD_BY = {
     "count_lines": schemas.ROW_ID,
     "sheet_rows": schemas.ROW_ID,
-    "recon_lines": schemas.ROW_ID,
+    "recon_lines": (),
     "legacy_workbooks": ("file_id",),
     "xlsx_workbooks": ("file_id",),
     "history_exports": ("file_id",),

@@ -112,7 +112,8 @@ def test_a_hot_match_is_tiled_without_losing_or_doubling_pairs(spark):
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, settings):
+@pytest.mark.parametrize("joined_before", [False, True])
+def test_a_hot_key_is_split_when_the_lookup_is_not_broadcast(spark, settings, joined_before):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -124,7 +125,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, set
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, null, id % 100) AS key")
     largest = rows.groupBy("key").agg(F.max("id").alias("largest"))
-    result = attach(rows, largest, ["key"]).groupBy("key").agg(F.expr("count_if(id <= largest) n"))
+    lookup = attach(largest, rows.groupBy("key").count(), ["key"]) if joined_before else largest
+    result = attach(rows, lookup, ["key"]).groupBy("key").agg(F.expr("count_if(id <= largest) n"))
     assert dict(result.collect())[None] == 20_000
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "skew=true" in plan
