@@ -7,30 +7,25 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse import commands
-from tallyhouse.cluster import build_session
+from tallyhouse.cluster import build_session, folder_name
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.schemas import RETENTION_MONTHS
 
 logger = logging.getLogger(__name__)
 
-
-def folder(argument: str) -> str:
-    """A folder argument. A blank one would make a job write at the root of the file system."""
-    if not argument.strip():
-        raise argparse.ArgumentTypeError("a folder must not be blank")
-    return argument
-
-
 # The options, by the name of the parameter through which a command asks for one.
 OPTIONS = {
-    "source": {"type": folder, "required": True, "help": "the input folder"},
+    "source": {"type": folder_name, "required": True, "help": "the input folder"},
     "landed": {"action": "store_true", "help": "the input folder holds landed tables, not files"},
-    "output": {"type": folder, "required": True, "help": "the folder for the job's outputs"},
-    "history": {"type": folder, "required": True, "help": "the folder of the stored history"},
-    "table": {"type": folder, "required": True, "help": "the folder of a stored table"},
-    "published": {"type": folder, "help": "the folder of the dashboard's table"},
+    "output": {"type": folder_name, "required": True, "help": "the folder for the job's outputs"},
+    "history": {"type": folder_name, "required": True, "help": "the folder of the stored history"},
+    "table": {"type": folder_name, "required": True, "help": "the folder of a stored table"},
+    "published": {"type": folder_name, "help": "the folder of the dashboard's table"},
+    "view": {"required": True, "help": "the name of a view in the catalog"},
     "destination": {
         "choices": ("published", "csv"),
         "default": "published",
@@ -81,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         summary = command(build_session(), **options)
-    except (TallyhouseError, ValueError) as error:
+    except (TallyhouseError, AnalysisException, ValueError) as error:
         logger.error("%s", error)
         return 1
     print(json.dumps(summary, default=str, ensure_ascii=False))

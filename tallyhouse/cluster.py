@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a session, shared scratch space and size estimates."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With thousands of partitions, Spark otherwise averages block sizes and can't see the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,6 +41,14 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
 
+def folder_name(path: str | os.PathLike) -> str:
+    """A folder argument as text without a closing slash; a blank one would mean the root."""
+    name = os.fspath(path)
+    if not name.strip():
+        raise ValueError("a folder's name must not be blank")
+    return name.rstrip("/")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -55,7 +66,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a fresh folder in the shared scratch space."""
-    return f"{scratch_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    return f"{folder_name(scratch_root(spark))}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

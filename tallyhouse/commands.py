@@ -21,13 +21,14 @@ from tallyhouse.plans import history as stored_history
 from tallyhouse.plans.replay import replay
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.reports.files import classify
+from tallyhouse.sinks.publish import point_view_at
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.folders import FileFolder
 from tallyhouse.sources.landed import LandedTables
 from tallyhouse.streaming import counts, intake, recon, sessions
 
 NUMBER_RULES = {"plain": plain_number, "comma": comma_number, "local": local_number}
-SHEET_READERS = {"xls": xml_spreadsheet.read_first_sheet, "xlsx": xlsx.read_first_sheet}
+SHEET_READERS = {"xls": xml_spreadsheet.read_rows, "xlsx": xlsx.read_rows}
 
 # Each streaming job with the landed table that it follows.
 STREAMS = {
@@ -262,6 +263,18 @@ def show(spark: SparkSession, table: str, rows: int) -> dict:
     }
 
 
+def repack(spark: SparkSession, table: str) -> dict:
+    """Rewrite a stream's table, which gains a subfolder with every batch, as a single one."""
+    stored = StoredTable(spark, table)
+    return {"folders": stored.replace(stored.read().hint("rebalance")).folders()}
+
+
+def expose(spark: SparkSession, table: str, view: str) -> dict:
+    """Point a catalog view at a published table's current rows."""
+    point_view_at(StoredTable(spark, table), view)
+    return {"view": view}
+
+
 COMMANDS = (
     list_files,
     unpack,
@@ -283,4 +296,6 @@ COMMANDS = (
     watch_legacy,
     query,
     show,
+    repack,
+    expose,
 )

@@ -1,8 +1,22 @@
-"""Unpackers for single files that arrive as bytes; they run inside tasks and only yield text."""
+"""Unpackers for single files that arrive as bytes; they run inside tasks and only yield text.
+
+Each has a ``read_rows`` that checks the whole file first, so a damaged file gives no row at all.
+"""
+
+from collections.abc import Iterator
 
 # A sheet's non-empty cells by row and column, both counted from 0.
 Sheet = dict[int, dict[int, str]]
 
+# Rows as their place and their cells from column 0 on.
+Rows = Iterator[tuple[int, list[str | None]]]
+
 
 class UnreadableFileError(ValueError):
     """The bytes aren't a complete file of the expected format."""
+
+
+def dense_rows(sheet: Sheet) -> Rows:
+    """A sheet's rows, with nulls in the places of skipped cells."""
+    for row_idx, cells in sheet.items():
+        yield row_idx, list(map(cells.get, range(max(cells, default=-1) + 1)))

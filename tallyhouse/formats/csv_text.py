@@ -2,30 +2,38 @@
 
 import csv
 import io
+from collections.abc import Iterator
+from itertools import chain
 
-from tallyhouse.formats import Sheet, UnreadableFileError
+from tallyhouse.formats import Rows, UnreadableFileError
 
-_END_MARK = "end of file"
+_END_RECORD = ["end", "of", "file"]
 
 
-def read_sheet(content: bytes | None) -> Sheet:
-    """The records of a UTF-8 CSV file with a header; empty lines don't count."""
+def read_rows(content: bytes | None) -> Rows:
+    """The records of a UTF-8 CSV file, the header first; empty lines don't count.
+
+    The bytes are read twice, so that no more than one record is ever held as text.
+    """
     if content is None:
         raise UnreadableFileError("no content")
+    csv.field_size_limit(max(csv.field_size_limit(), 2 * len(content)))
     try:
-        text = content.decode("utf-8-sig")
+        widths = map(len, _records(content))
+        if next(widths, 0) < max(widths, default=0):
+            raise UnreadableFileError("a record is longer than the header")
     except UnicodeDecodeError as error:
         raise UnreadableFileError("not UTF-8") from error
+    return enumerate(_records(content))
+
 
+def _records(content: bytes) -> Iterator[list[str]]:
     # An unclosed quote swallows the extra line, which is how a cut-off file shows.
-    marked = f"{text}\n{_END_MARK}"
-    csv.field_size_limit(max(csv.field_size_limit(), len(marked)))
-    *records, last = filter(None, csv.reader(io.StringIO(marked, newline="")))
-    if last != [_END_MARK]:
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+    records = filter(None, csv.reader(chain(lines, [",".join(_END_RECORD)])))
+    record = next(records)
+    for following in records:
+        yield record
+        record = following
+    if record != _END_RECORD:
         raise UnreadableFileError("ends inside quotes")
-    if any(len(record) > len(records[0]) for record in records):
-        raise UnreadableFileError("a record is longer than the header")
-    return {
-        row_idx: {col_idx: field for col_idx, field in enumerate(record) if field}
-        for row_idx, record in enumerate(records)
-    }

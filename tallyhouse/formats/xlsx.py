@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
-from tallyhouse.formats import Sheet, UnreadableFileError
+from tallyhouse.formats import Rows, Sheet, UnreadableFileError, dense_rows
 
 # Built-in number formats that show a date or a time, and the day from which they count.
 DATE_FORMAT_IDS = range(14, 23)
@@ -37,6 +37,11 @@ _DAMAGE = (
 )
 
 
+def read_rows(content: bytes | None) -> Rows:
+    """The rows of the first sheet."""
+    return dense_rows(read_first_sheet(content))
+
+
 def read_first_sheet(content: bytes | None) -> Sheet:
     """The cells of the first tab in workbook order, as text."""
     if content is None:

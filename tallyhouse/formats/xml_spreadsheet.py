@@ -3,7 +3,7 @@
 import io
 from xml.etree import ElementTree
 
-from tallyhouse.formats import Sheet, UnreadableFileError
+from tallyhouse.formats import Rows, Sheet, UnreadableFileError, dense_rows
 from tallyhouse.schemas import SHEET_MAX_COLUMNS
 
 
@@ -20,6 +20,11 @@ def read_sheets(content: bytes | None) -> list[tuple[str, Sheet]]:
     return sheets
 
 
+def read_rows(content: bytes | None) -> Rows:
+    """The rows of the first sheet."""
+    return dense_rows(read_first_sheet(content))
+
+
 def read_first_sheet(content: bytes | None) -> Sheet:
     """The cells of the first worksheet."""
     _, sheet = read_sheets(content)[0]

@@ -71,16 +71,20 @@ def finite_history(history: DataFrame) -> DataFrame:
     return history.withColumns({name: finite(name) for name in RECON_NUMBERS})
 
 
-def fill_quantities(rows: DataFrame) -> DataFrame:
-    """Complete ``qtd_wms = qtd_erp + qtd_dif`` from the left, with 0 where too little is known.
+def filled_quantities(erp: str, wms: str, dif: str) -> dict[str, Column]:
+    """Complete ``qtd_wms = qtd_erp + qtd_dif`` in turn, with 0 where too little is known.
 
     Given values never change, even if they contradict each other.
     """
-    return (
-        rows.withColumn("qtd_erp", F.expr("coalesce(qtd_erp, qtd_wms - qtd_dif, 0)"))
-        .withColumn("qtd_wms", F.expr("coalesce(qtd_wms, qtd_erp + qtd_dif, 0)"))
-        .withColumn("qtd_dif", F.expr("coalesce(qtd_dif, qtd_wms - qtd_erp)"))
-    )
+    filled_erp = F.coalesce(erp, F.col(wms) - F.col(dif), F.lit(0.0))
+    filled_wms = F.coalesce(wms, filled_erp + F.col(dif), F.lit(0.0))
+    filled_dif = F.coalesce(dif, filled_wms - filled_erp)
+    return {"qtd_erp": filled_erp, "qtd_wms": filled_wms, "qtd_dif": filled_dif}
+
+
+def fill_quantities(rows: DataFrame) -> DataFrame:
+    """Fill each row's missing quantities from its other ones."""
+    return rows.withColumns(filled_quantities("qtd_erp", "qtd_wms", "qtd_dif"))
 
 
 def quantity_sources(rows: DataFrame) -> DataFrame:

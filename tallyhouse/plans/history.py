@@ -10,9 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, run_together
+from tallyhouse.cluster import checkpoint, run_together, stage
 from tallyhouse.errors import UnreadableTableError
-from tallyhouse.functions.dates import months_before
 from tallyhouse.functions.text import as_text
 from tallyhouse.operators.history import compacted, is_retained
 from tallyhouse.operators.records import finite_history
@@ -68,7 +67,7 @@ def load_history(spark: SparkSession, path: str, *, ignore_unreadable: bool = Fa
     try:
         table = history_table(spark, path)
         if table.exists():
-            return checkpoint(read_history(table))
+            return stage(read_history(table))
         logger.info("no history at %s; starting with an empty base", path)
     except (Py4JJavaError, PySparkException) as error:
         if not ignore_unreadable:
@@ -123,10 +122,8 @@ def compact(table: StoredTable) -> tuple[DataFrame, int]:
 def expire(table: StoredTable, run_day: date, months: int = RETENTION_MONTHS) -> DataFrame:
     """Drop undated rows and days beyond the retention; report per store what stays and goes."""
     before = table.read()
-    first_kept = months_before(run_day, months).isoformat()
-    table.drop_slices({day for day in table.slices() if day is None or day < first_kept})
-
     kept_day = F.when(is_retained(run_day, months), F.col("dt_inventario"))
+    table.drop_slices(table.slices_of(before.where(F.isnull(kept_day))))
     return before.groupBy("loja").agg(
         F.count(kept_day).alias("kept_rows"),
         F.count_if(F.isnull(kept_day)).alias("expired_rows"),

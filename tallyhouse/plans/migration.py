@@ -88,8 +88,8 @@ def _workbook_columns(grids: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
     # A column of integers with a gap became a column of floats.
     has_no_gap = F.count("value") == F.max("row_idx") - F.col("header_row")
-    guess = F.when(F.bool_and(matches("value", INTEGER_PATTERN)) & has_no_gap, "integer").when(
-        F.bool_and(matches("value", NUMBER_PATTERN)), "float"
+    guess = F.when(_all_values_are(INTEGER_PATTERN) & has_no_gap, "integer").when(
+        _all_values_are(NUMBER_PATTERN), "float"
     )
     return (
         cells.groupBy(*UPLOAD_ORDER, "header_row", "col_idx", "name", "heading")
@@ -98,6 +98,11 @@ def _workbook_columns(grids: DataFrame, workbooks: DataFrame) -> DataFrame:
     )
 
 
+def _all_values_are(pattern: str) -> Column:
+    """Aggregate. pandas skips ASCII white space around a number, but no no-break space."""
+    return F.bool_and(F.rlike("value", F.lit(rf"\A\s*{pattern}\s*\z")))
+
+
 def _value_at(place: str) -> str:
     return f"if(get(cells, {place}) IN {PANDAS_MISSING_WORDS}, null, get(cells, {place}))"
 
@@ -149,7 +154,7 @@ def _online_rows(online: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
 
 def _time_in_first_format(rows: DataFrame) -> Column:
     """Parse with pandas itself, which reads each value on its own if it can't guess the format."""
-    first = rows.where("data_contagem IS NOT NULL").orderBy(*DELIVERY_ORDER).first()
+    first = rows.select(*DELIVERY_ORDER, "data_contagem").dropna().orderBy(*DELIVERY_ORDER).first()
     time_format = (first and guess_datetime_format(first.data_contagem, dayfirst=True)) or "mixed"
 
     @F.pandas_udf("timestamp_ntz")

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cluster import scratch_folder
+from tallyhouse.cluster import folder_name, scratch_folder
 
 # The run time of queries that aren't given one. It is fixed so that their results are repeatable.
 RUN_TIME = datetime(2026, 1, 1, 6)
@@ -16,8 +16,4 @@ RUN_TIME = datetime(2026, 1, 1, 6)
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller named, or else a fresh one in the shared scratch space."""
-    if output is None:
-        return scratch_folder(spark, "output")
-    if not output.strip():
-        raise ValueError("the output folder must not be blank")
-    return output
+    return scratch_folder(spark, "output") if output is None else folder_name(output)

@@ -20,6 +20,11 @@ def classify_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.classify(LandedTables(spark, data_dir).files())
 
 
+def preview_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five files of each folder, to check that a job is pointed at the right one."""
+    return files.first_files(LandedTables(spark, data_dir).files())
+
+
 def folder_file_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each file's run of at most 450 files, and describe those runs."""
     listing = LandedTables(spark, data_dir).files().select("folder", "file_id", "modified_at")
@@ -49,14 +54,14 @@ def read_legacy_workbooks(
 ) -> DataFrame:
     """The positioned cells of the old XML exports; unreadable files are recorded."""
     contents = LandedTables(spark, data_dir).read("legacy_workbooks")
-    grids, _ = unpack(contents, xml_spreadsheet.read_first_sheet, output_folder(spark, output))
+    grids, _ = unpack(contents, xml_spreadsheet.read_rows, output_folder(spark, output))
     return cells_of(grids)
 
 
 def read_xlsx_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The positioned cells of the XLSX workbooks; unreadable files are recorded."""
     contents = LandedTables(spark, data_dir).read("xlsx_workbooks")
-    grids, _ = unpack(contents, xlsx.read_first_sheet, output_folder(spark, output))
+    grids, _ = unpack(contents, xlsx.read_rows, output_folder(spark, output))
     return cells_of(grids)
 
 

@@ -57,3 +57,8 @@ def flag_inconsistent_differences(spark: SparkSession, data_dir: str) -> DataFra
 def number_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number style of each reconciliation sheet, and so what each number rule would lose."""
     return quality.number_census(LandedTables(spark, data_dir).read("recon_lines"))
+
+
+def misread_recon_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantities that a refresh loads wrongly because they have a thousands separator."""
+    return quality.misread_quantities(LandedTables(spark, data_dir).read("recon_lines"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.files import (
@@ -18,6 +18,8 @@ from tallyhouse.operators.joins import attach, with_group_stats
 from tallyhouse.operators.listing import UPLOAD_ORDER
 from tallyhouse.schemas import COUNT_COLUMNS
 
+PREVIEW_FILES = 5
+
 
 def classify(files: DataFrame) -> DataFrame:
     """For each file, which readers take it."""
@@ -31,6 +33,13 @@ def classify(files: DataFrame) -> DataFrame:
     )
 
 
+def first_files(files: DataFrame, shown: int = PREVIEW_FILES) -> DataFrame:
+    """The earliest uploads of each folder."""
+    place = F.row_number().over(Window.partitionBy("folder").orderBy(*UPLOAD_ORDER))
+    ranked = files.select("folder", place.alias("place"), "file_id", "file_name", "modified_at")
+    return ranked.where(F.col("place") <= shown)
+
+
 def batch_bounds(batched: DataFrame) -> DataFrame:
     """The size and the first and last upload of every batch of files."""
     upload = F.struct(*UPLOAD_ORDER)

@@ -49,7 +49,7 @@ def misplaced_pairs(counts: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) ->
         *_MATCH, "endereco AS over_address", f"explode(sequence(0, {tiles} - 1)) AS tile"
     )
     # Tiles are small going in and large coming out; a fixed count keeps Spark from merging them.
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*_MATCH, "tile"]
     return (
         short.repartition(tasks, *tile)

@@ -6,8 +6,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_form
 from tallyhouse.functions.numbers import comma_number, local_number, plain_number
 from tallyhouse.functions.text import any_filled, is_filled, row_digest
-from tallyhouse.operators.records import count_readings, parse_once, type_count_lines
-from tallyhouse.schemas import COUNT_COLUMNS, COUNT_QUANTITIES, RECON_NUMBERS, ROW_ID
+from tallyhouse.operators.records import (
+    count_readings,
+    filled_quantities,
+    parse_once,
+    type_count_lines,
+)
+from tallyhouse.schemas import (
+    COUNT_COLUMNS,
+    COUNT_QUANTITIES,
+    QUANTITY_TOLERANCE,
+    RECON_NUMBERS,
+    RECON_QUANTITIES,
+    ROW_ID,
+)
 
 
 def quantity_readings(lines: DataFrame) -> DataFrame:
@@ -90,3 +102,35 @@ def number_census(lines: DataFrame) -> DataFrame:
             "if(local_cells > 0, 'local', if(comma_cells > 0, 'comma', 'plain')) AS rule_needed",
         )
     )
+
+
+def misread_quantities(lines: DataFrame) -> DataFrame:
+    """The reconciliation quantities that come out wrong when read by the comma rule.
+
+    That rule takes ``1.234,56`` for a gap, and filling then puts another number in its place, or in
+    a neighbour's. Where filling happens to restore the value, nothing is reported.
+    """
+    readings = {
+        f"{side}_{name}": rule(name)
+        for side, rule in (("loaded", comma_number), ("written", local_number))
+        for name in RECON_QUANTITIES
+    }
+    loaded, written = (
+        filled_quantities(*(f"{side}_{name}" for name in RECON_QUANTITIES))
+        for side in ("loaded", "written")
+    )
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            loaded[name].alias("loaded_value"),
+            written[name].alias("written_value"),
+        )
+        for name in RECON_QUANTITIES
+    )
+    with_comma = lines.where(F.concat_ws("", *RECON_QUANTITIES).contains(","))
+    return (
+        parse_once(with_comma, readings)
+        .select(*ROW_ID, F.inline(F.array(*cells)))
+        .where(f"abs(loaded_value - written_value) > {QUANTITY_TOLERANCE}")
+        .distinct()
+    )

@@ -56,3 +56,14 @@ def publish_counts(counts: DataFrame, path: str, run_time: datetime) -> StoredTa
 def publish_base(base: DataFrame, path: str) -> StoredTable:
     """Replace the dashboard's rolling base, with empty cells for missing text."""
     return StoredTable(base.sparkSession, path).replace(cell_safe(base, missing_text=""))
+
+
+def point_view_at(published: StoredTable, view: str) -> None:
+    """Show a published table's current rows under a fixed name to tools that speak SQL."""
+    (folder,) = published.folders()
+    name = ".".join(map(_quoted, view.split(".")))
+    published.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

@@ -21,7 +21,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import cached
+from tallyhouse.cluster import cached, folder_name
 from tallyhouse.errors import ConcurrentWriteError, EmptyOutputError, UnreadableTableError
 from tallyhouse.operators.joins import unite
 from tallyhouse.sinks.encodings import read_folders, write_folder
@@ -55,10 +55,8 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
-        if not path or not path.strip():
-            raise ValueError("a table's path must not be blank")
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = folder_name(path)
         self.slice_by = slice_by
         self.batch_id = -1
         self._version = 0
@@ -201,11 +199,11 @@ class StoredTable:
         rows = rows.where(self._in({value for folder in folders for value in folder.slices}))
         if len(folders) == 1:
             return rows
-        cases = " ".join(
-            f"WHEN contains(_metadata.file_path, '/{folder.name}/') THEN {self._in(folder.slices)}"
-            for folder in folders
+        supplied = ", ".join(
+            repr(f"{folder.name}/{value or ''}") for folder in folders for value in folder.slices
         )
-        return rows.where(f"CASE {cases} END")
+        origin = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return rows.where(f"{origin} || '/' || nvl(string({self.slice_by}), '') IN ({supplied})")
 
     def _location(self, folder: _Folder) -> str:
         return folder.name if folder.adopted else f"{self.path}/{folder.name}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, stream_reader
+from tallyhouse.cluster import checkpoint, folder_name, stream_reader
 from tallyhouse.formats import csv_text, xlsx, xml_spreadsheet
 from tallyhouse.functions.files import LEGACY_TYPE, ONLINE_SHEET_TYPE, XLSX_TYPE, has_extension
 from tallyhouse.operators.headers import (
@@ -34,10 +34,8 @@ class FileFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        if not path or not path.strip():
-            raise ValueError("the input folder must not be blank")
         self.spark = spark
-        self.path = path
+        self.path = folder_name(path)
 
     def files(self) -> DataFrame:
         """The listing, taken from the file system without opening any file."""
@@ -74,8 +72,8 @@ class FileFolder:
 
     def count_sheets(self) -> Delivery:
         """Count sheets: XLSX workbooks, and online sheets as CSV with the header on top."""
-        workbooks = self._decoded("xlsx", xlsx.read_first_sheet)
-        online = self._decoded("csv", csv_text.read_sheet)
+        workbooks = self._decoded("xlsx", xlsx.read_rows)
+        online = self._decoded("csv", csv_text.read_rows)
         headers = fixed_headers(grids_of(online), row=0)
         return Delivery(
             count_files(self.files()),
@@ -86,7 +84,7 @@ class FileFolder:
 
     def converted_sheets(self) -> Delivery:
         """Count sheets as XLSX workbooks alone."""
-        decoded = self._decoded("xlsx", xlsx.read_first_sheet)
+        decoded = self._decoded("xlsx", xlsx.read_rows)
         return Delivery(count_files(self.files()), grids_of(decoded), errors=errors_of(decoded))
 
     def legacy_exports(self) -> tuple[DataFrame, DataFrame]:
@@ -95,12 +93,12 @@ class FileFolder:
 
     def legacy_sheets(self) -> Delivery:
         """Count sheets as old ``.xls`` exports."""
-        decoded = self._decoded("xls", xml_spreadsheet.read_first_sheet)
+        decoded = self._decoded("xls", xml_spreadsheet.read_rows)
         return Delivery(legacy_files(self.files()), grids_of(decoded), errors=errors_of(decoded))
 
     def recon_sheets(self) -> Delivery:
         """Daily reconciliation workbooks."""
-        decoded = self._decoded("xlsx", xlsx.read_first_sheet)
+        decoded = self._decoded("xlsx", xlsx.read_rows)
         return Delivery(recon_files(self.files()), grids_of(decoded), errors=errors_of(decoded))
 
     def iso_sheets(self) -> Delivery:
@@ -108,7 +106,7 @@ class FileFolder:
 
         They need every column but the difference, which is recomputed; other files are errors.
         """
-        decoded = self._decoded("xlsx", xlsx.read_first_sheet)
+        decoded = self._decoded("xlsx", xlsx.read_rows)
         grids = grids_of(decoded)
         missing = lacking("names", [name for name in RECON_COLUMNS if name != "qtd_dif"])
         complaint = F.when(F.size(missing) > 0, F.concat_ws(" ", F.lit("lacks"), missing))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.formats import Sheet, UnreadableFileError, csv_text
+from tallyhouse.formats import Rows, UnreadableFileError, csv_text
 from tallyhouse.functions.dates import iso_time
 from tallyhouse.functions.numbers import plain_number
 from tallyhouse.functions.text import as_text
@@ -13,14 +13,17 @@ from tallyhouse.sources.workbooks import decode, grids_of
 REQUIRED_COLUMNS = ("dt_inventario", "ingestion_ts")
 
 
-def _read_export(content: bytes | None) -> Sheet:
+def _read_export(content: bytes | None) -> Rows:
     """A file's records, numbered from 1, with their fields in the order of the base's columns."""
-    records = csv_text.read_sheet(content)
-    places = {name: place for place, name in reversed(records.pop(0, {}).items())}
-    if missing := [name for name in REQUIRED_COLUMNS if name not in places]:
+    records = csv_text.read_rows(content)
+    _, header = next(records, (0, []))
+    if missing := [name for name in REQUIRED_COLUMNS if name not in header]:
         raise UnreadableFileError(f"lacks {' and '.join(missing)}")
-    order = [places.get(name) for name in BASE_COLUMNS]
-    return {number: dict(enumerate(map(fields.get, order))) for number, fields in records.items()}
+    places = [header.index(name) if name in header else len(header) for name in BASE_COLUMNS]
+    return (
+        (number, [fields[place] if place < len(fields) else None for place in places])
+        for number, fields in records
+    )
 
 
 def decode_exports(contents: DataFrame) -> DataFrame:

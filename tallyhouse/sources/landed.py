@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cluster import estimated_bytes, spread, stream_reader
+from tallyhouse.cluster import estimated_bytes, folder_name, spread, stream_reader
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import count_files, dated_recon_rows, legacy_files, recon_files
 from tallyhouse.operators.records import finite_history, valid_counts
@@ -41,10 +41,8 @@ class LandedTables:
     """The tables ``<root>/<name>.parquet``, each a file or a folder, read with declared schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
-        if not root or not root.strip():
-            raise ValueError("the folder of the landed tables must not be blank")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = folder_name(root)
 
     def path(self, table: str) -> str:
         """Where one of the tables lies."""
@@ -92,7 +90,7 @@ class LandedTables:
     def converted_sheets(self) -> Delivery:
         """The folder of count sheets that are kept as XLSX bytes."""
         files = count_files(self.files("converted"))
-        return decoded_delivery(files, self.read("xlsx_workbooks"), xlsx.read_first_sheet)
+        return decoded_delivery(files, self.read("xlsx_workbooks"), xlsx.read_rows)
 
     def legacy_exports(self) -> tuple[DataFrame, DataFrame]:
         """The folder of old ``.xls`` exports, undecoded: its listing and the files' bytes."""
@@ -100,7 +98,7 @@ class LandedTables:
 
     def legacy_sheets(self) -> Delivery:
         """The folder of old ``.xls`` exports."""
-        return decoded_delivery(*self.legacy_exports(), xml_spreadsheet.read_first_sheet)
+        return decoded_delivery(*self.legacy_exports(), xml_spreadsheet.read_rows)
 
     def recon_sheets(self) -> Delivery:
         """The folder of daily reconciliation workbooks."""

@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.cluster import checkpoint
-from tallyhouse.formats import Sheet, UnreadableFileError
+from tallyhouse.formats import Rows, UnreadableFileError
 from tallyhouse.operators.listing import of_files
 from tallyhouse.schemas import GRID_SCHEMA
 from tallyhouse.sources.delivery import Delivery
 
-SheetReader = Callable[[bytes | None], Sheet]
+SheetReader = Callable[[bytes | None], Rows]
 
 _ROWS_PER_BATCH = 10_000
 _DECODED_ROW = pa.struct(
@@ -36,14 +36,13 @@ def decode(contents: DataFrame, reader: SheetReader) -> DataFrame:
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
                 try:
-                    sheet = reader(content.as_py())
+                    rows = reader(content.as_py())
                 except UnreadableFileError as error:
                     yield file_id, None, None, str(error)
                     continue
                 yield file_id, None, None, None
-                for row_idx, cells in sheet.items():
-                    width = max(cells, default=-1) + 1
-                    yield file_id, row_idx, list(map(cells.get, range(width))), None
+                for row_idx, cells in rows:
+                    yield file_id, row_idx, cells, None
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = decoded_rows(batches)

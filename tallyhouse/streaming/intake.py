@@ -35,7 +35,7 @@ def load_legacy_exports(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(decode(batch, xml_spreadsheet.read_first_sheet)) as decoded:
+        with cached(decode(batch, xml_spreadsheet.read_rows)) as decoded:
             headers = found_headers(grids_of(decoded))
             rows = type_count_lines(promote(grids_of(decoded), headers, COUNT_COLUMNS))
             counts = rows.where("data_contagem IS NOT NULL")

@@ -95,14 +95,14 @@ def test_written_workbook_reads_back_and_holds_all_sheets():
 def test_csv_quotes_line_ends_and_empty_lines():
     long_text = "x" * 200_000
     content = f'a,b\r\n\r\n"1,""2""\n3",\n{long_text}'.encode("utf-8-sig")
-    assert csv_text.read_sheet(content) == {
-        0: {0: "a", 1: "b"},
-        1: {0: '1,"2"\n3'},
-        2: {0: long_text},
-    }
+    assert list(csv_text.read_rows(content)) == [
+        (0, ["a", "b"]),
+        (1, ['1,"2"\n3', ""]),
+        (2, [long_text]),
+    ]
 
 
 @pytest.mark.parametrize("content", [None, b"a\n\xff", b'a\n"open', b'a\n"', b"a\n1,2"])
 def test_broken_csv_is_rejected_whole(content):
     with pytest.raises(UnreadableFileError):
-        csv_text.read_sheet(content)
+        csv_text.read_rows(content)

@@ -180,6 +180,7 @@ def test_a_watched_folder_is_loaded_file_by_file(run, folder, table, tmp_path):
     for name in ("first.xls", "second.xls"):
         source = folder({name: legacy_bytes(COUNT_SHEET)})
         run("watch-legacy", source=source, output=tmp_path / "out")
+        assert len(run("repack", table=tmp_path / "out/files")["folders"]) == 1
     assert values(table(tmp_path / "out/files"), "data_rows", "loaded_rows") == [(3, 2), (3, 2)]
 
 

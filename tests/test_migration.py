@@ -2,11 +2,15 @@
 
 from datetime import datetime
 
+import pandas as pd
+from pandas.io.parsers import TextParser
+
 from tallyhouse.functions.files import ONLINE_SHEET_TYPE
+from tallyhouse.plans.ingestion import workbook_headers
 from tallyhouse.plans.migration import old_count_base
 from tallyhouse.queries.consolidation import compare_old_consolidation, reproduce_old_consolidation
 from tallyhouse.sources.landed import LandedTables
-from tests.support import grid, listed, values, write_tables
+from tests.support import grid, listed, rows_of, stored_rows, values, write_tables
 
 HEADER = ["Item", "Descrição", "Qtd. WMS", "Lote", "Data contagem"]
 NOON = "01/11/2025 12:00:00"
@@ -75,3 +79,32 @@ def test_the_cap_on_files_applies_only_on_request(spark, tmp_path):
     data_dir = count_folder(tmp_path, *([HEADER, [item, "x", "1", "L", NOON]] for item in "abc"))
     delivery = LandedTables(spark, data_dir).count_sheets()
     assert values(old_count_base(delivery.first_uploads(2)), "item_id") == ["a", "b"]
+
+
+def test_workbooks_lose_what_pandas_itself_loses(spark, sample_dir, tmp_path):
+    tables = {name: stored_rows(sample_dir, name) for name in ("folder_files", "sheet_rows")}
+    delivery = LandedTables(spark, write_tables(tmp_path, **tables)).count_sheets()
+    headers = workbook_headers(delivery).join(delivery.files, "file_id")
+    frames, names = {}, {}
+    for header in rows_of(headers.orderBy("modified_at", "file_id")):
+        names |= dict(zip(header["headings"][::-1], header["names"][::-1]))
+        cells = {
+            row["row_idx"]: [cell or "" for cell in row["cells"]]
+            for row in tables["sheet_rows"]
+            if row["file_id"] == header["file_id"] and any(row["cells"] or [])
+        }
+        places = range(header["header_row"], max(cells) + 1)
+        rows = [(cells.get(place, []) + [""] * 20)[:20] for place in places]
+        frame = TextParser(rows, header=0, skip_blank_lines=False).read().set_axis(places[1:])
+        frames[header["file_id"]] = frame.loc[:, frame.count() > 0].astype(object)
+    united = pd.concat(frames)
+    first_spelling = {names.get(heading): heading for heading in united.columns[::-1]}
+
+    times = pd.to_datetime(united[first_spelling["data_contagem"]], dayfirst=True, errors="coerce")
+    kept = united[times >= times.max().floor("D") - pd.DateOffset(years=1)]
+    texts = ["almox", "endereco", "item_id", "descricao", "lote"]
+    expected = [
+        (*place, *(None if pd.isna(value) else str(value) for value in row))
+        for place, *row in kept[[first_spelling[name] for name in texts]].itertuples()
+    ]
+    assert values(old_count_base(delivery), "file_id", "row_idx", *texts) == sorted(expected)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentWriteError, EmptyOutputError, UnreadableTableError
 from tallyhouse.sinks.files import FileDrop
-from tallyhouse.sinks.publish import cell_matrix, cell_safe, export_csv, publish_counts
+from tallyhouse.sinks.publish import (
+    cell_matrix,
+    cell_safe,
+    export_csv,
+    point_view_at,
+    publish_base,
+    publish_counts,
+)
 from tallyhouse.sinks.tables import StoredTable
 from tests.support import values
 
@@ -54,6 +62,26 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(days, reopen):
     assert files == {path: path.stat().st_mtime_ns for path in Path(first).iterdir()}
 
 
+def test_any_sequence_of_changes_gives_the_rows_of_a_plain_list(days, reopen):
+    draw, expected = random.Random(4), []
+    reopen().replace(days())
+    for step in range(15):
+        rows = [(day, step) for day in draw.sample([MONDAY, TUESDAY, FRIDAY, None], 2)]
+        touched = {day for day, _ in rows}
+        untouched = [row for row in expected if row[0] not in touched]
+        match draw.choice(["append", "append", "replace", "drop"]):
+            case "append":
+                reopen().append(days(*rows), step)
+                expected += rows
+            case "replace":
+                reopen().replace_slices(days(*rows))
+                expected = untouched + rows
+            case "drop":
+                reopen().drop_slices({day and day.isoformat() for day in touched})
+                expected = untouched
+        assert Counter(values(reopen().read(), "day", "n")) == Counter(expected)
+
+
 def test_a_table_without_any_slice_keeps_its_columns(days, reopen):
     reopen().replace(days((MONDAY, 1))).drop_slices({"2025-11-03"})
     assert reopen().read().columns == ["day", "n"]
@@ -132,6 +160,12 @@ def test_empty_results_replace_neither_export_nor_publication(spark, days, tmp_p
             write(days((MONDAY, 1)), " ")
 
 
+def test_a_view_follows_the_publication(spark, days, tmp_path):
+    for number in (1, 2):
+        point_view_at(publish_base(days((MONDAY, number)), str(tmp_path)), "default.dashboard")
+        assert values(spark.table("dashboard"), "n") == [number]
+
+
 def test_cells_hold_no_nan_and_no_time_objects(spark):
     rows = spark.createDataFrame(
         [(math.inf, datetime(2025, 1, 2, 3, 4, 5, 999_999), True, None)],
