@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 
 from tallyhouse import commands
-from tallyhouse.cluster import build_session, folder_name
+from tallyhouse.cluster import build_session, folder_name, size_shuffles
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.schemas import RETENTION_MONTHS
+from tallyhouse.sinks.storage import Storage
 
 logger = logging.getLogger(__name__)
 
@@ -74,8 +75,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["run_time"] = options["run_time"] or datetime.now()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = build_session()
+    inputs = (options[name] for name in ("source", "history", "table") if name in options)
+    size_shuffles(spark, sum(Storage(spark, folder).size_bytes() for folder in inputs))
     try:
-        summary = command(build_session(), **options)
+        summary = command(spark, **options)
     except (TallyhouseError, AnalysisException, ValueError) as error:
         logger.error("%s", error)
         return 1

@@ -27,12 +27,28 @@ _SMALLEST_WORTH_SPREADING = 384 << 10
 _BYTES_TO_OCCUPY_A_CORE = 1 << 20
 _BATCH_BYTES_PER_CORE = 64 << 20
 
+# Sheet text takes about eight times as much room in a shuffle as in its files.
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+_MOST_PARTITIONS = 400_000
+
 
 def build_session() -> SparkSession:
     """A session for the command line; master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName("tallyhouse").config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for this much input, unless the session names a number.
+
+    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get("spark.sql.shuffle.partitions", None) or spark.conf.get(setting, None):
+        return
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that works off a backlog in batches that the cluster can hold."""
     if files_per_batch:

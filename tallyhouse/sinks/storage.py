@@ -26,6 +26,12 @@ class Storage:
         """Whether a plain file stands where the folder should be."""
         return self._files.isFile(self._folder)
 
+    def size_bytes(self) -> int:
+        """The size of all files below the folder; 0 if it doesn't exist."""
+        if not self._files.exists(self._folder):
+            return 0
+        return self._files.getContentSummary(self._folder).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         return [found.getPath().getName() for found in self._files.globStatus(self._path(pattern))]

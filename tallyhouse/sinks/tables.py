@@ -22,7 +22,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cluster import cached, folder_name
-from tallyhouse.errors import ConcurrentWriteError, EmptyOutputError, UnreadableTableError
+from tallyhouse.errors import (
+    ConcurrentWriteError,
+    EmptyOutputError,
+    TallyhouseError,
+    UnreadableTableError,
+)
 from tallyhouse.operators.joins import unite
 from tallyhouse.sinks.encodings import read_folders, write_folder
 from tallyhouse.sinks.storage import Storage
@@ -51,14 +56,13 @@ class StoredTable:
     """A table under a fixed path, for one writer at a time and any number of readers.
 
     An instance sees the commit that was current when it was made, and its own writes after that.
-    ``batch_id`` is the last streaming batch that the table has taken in.
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
         self.spark = spark
         self.path = folder_name(path)
         self.slice_by = slice_by
-        self.batch_id = -1
+        self._batch_id = -1
         self._version = 0
         self._folders: list[_Folder] = []
         self._storage = Storage(spark, self.path)
@@ -71,6 +75,12 @@ class StoredTable:
         """Whether any write has been committed."""
         return self._version > 0
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a streaming batch is a repeat of the last one that the table has taken in."""
+        if batch_id < self._batch_id:
+            raise TallyhouseError(f"{self.path} is ahead of the stream, whose checkpoint was reset")
+        return batch_id == self._batch_id
+
     def folders(self) -> list[str]:
         """The subfolders with the current rows; exactly one after ``replace``."""
         return [self._location(folder) for folder in self._folders]
@@ -122,7 +132,7 @@ class StoredTable:
 
         ``expired`` picks, from all slices with those of the batch, the ones to drop in that commit.
         """
-        if batch_id <= self.batch_id:
+        if self.has_batch(batch_id):
             return self
         folder = self._write(rows)
         if expired is None:
@@ -161,7 +171,7 @@ class StoredTable:
     def _load(self, commit_file: str) -> None:
         try:
             commit = json.loads(self._storage.read_text(commit_file))
-            self._version, self.batch_id = commit["version"], commit["batch_id"]
+            self._version, self._batch_id = commit["version"], commit["batch_id"]
             self._folders = [_Folder(**folder) for folder in commit["folders"]]
             slice_by = commit["slice_by"] or self.slice_by
         except (OSError, ValueError, KeyError, TypeError) as error:
@@ -173,13 +183,14 @@ class StoredTable:
     def _commit(self, folders: list[_Folder], batch_id: int | None = None) -> Self:
         commit = {
             "version": self._version + 1,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
+            "batch_id": self._batch_id if batch_id is None else batch_id,
             "slice_by": self.slice_by,
             "folders": [dataclasses.asdict(folder) for folder in folders],
         }
         if not self._storage.create(f"_commits/{commit['version']:012d}.json", json.dumps(commit)):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run again")
-        self._version, self.batch_id, self._folders = commit["version"], commit["batch_id"], folders
+        self._version, self._batch_id = commit["version"], commit["batch_id"]
+        self._folders = folders
         return self
 
     def _write(self, rows: DataFrame, encoding: str = "parquet") -> _Folder:

@@ -23,7 +23,7 @@ class Delivery:
     """
 
     files: DataFrame
-    grids: DataFrame
+    grids: DataFrame | None = None
     lines: DataFrame | None = None
     errors: DataFrame | None = None
 

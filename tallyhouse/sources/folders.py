@@ -23,7 +23,7 @@ from tallyhouse.sources.workbooks import SheetReader, decode, errors_of, grids_o
 MEDIA_TYPES = {"xlsx": XLSX_TYPE, "xls": LEGACY_TYPE, "csv": ONLINE_SHEET_TYPE}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_ID = "xxhash64(path) AS file_id"
+_FILE_ID = "shiftrightunsigned(xxhash64(path), 1) AS file_id"
 
 
 class FileFolder:
@@ -115,7 +115,6 @@ class FileFolder:
         ).withColumn("error", F.coalesce("error", complaint))
         return Delivery(
             recon_files(self.files()),
-            grids,
             lines=promote(grids, checked.where("error IS NULL").drop("error"), RECON_COLUMNS),
             errors=checked.where("error IS NOT NULL").select("file_id", "error"),
         )

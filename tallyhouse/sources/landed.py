@@ -106,8 +106,7 @@ class LandedTables:
 
     def iso_sheets(self) -> Delivery:
         """The folder of the older, ISO-dated reconciliation sheets."""
-        files = recon_files(self.files("recon_iso"))
-        return Delivery(files, self.read("sheet_rows"), lines=self.read("recon_lines"))
+        return Delivery(recon_files(self.files("recon_iso")), lines=self.read("recon_lines"))
 
     def history_exports(self) -> DataFrame:
         """Saved bases as CSV bytes."""

@@ -26,7 +26,7 @@ def keep_sessions(lines: DataFrame, output: str, *, every: str | None = None) ->
         table = StoredTable(counts.sparkSession, f"{output}/sessions", slice_by="end_day")
         if not table.exists():
             table.append(_join_spans(_spans(counts)), batch_id)
-        elif batch_id > table.batch_id:
+        elif not table.has_batch(batch_id):
             with cached(_spans(counts)) as spans:
                 days = _days_in_reach(table.slices(), table.slices_of(spans))
                 table.replace_slices(_join_spans(unite(table.read(days), spans)), days, batch_id)

@@ -1,10 +1,10 @@
-"""Where scratch data may go."""
+"""Where scratch data may go, and how shuffles are sized."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.cluster import scratch_folder, scratch_root, stage
+from tallyhouse.cluster import scratch_folder, scratch_root, size_shuffles, stage
 from tallyhouse.errors import TallyhouseError
 
 
@@ -28,3 +28,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_staged_rows_are_files_in_the_scratch_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert files and all(scratch_root(spark).removeprefix("file:") in file for file in files)
+
+
+def test_shuffles_grow_with_the_input_unless_the_session_sizes_them(spark):
+    session = spark.newSession()
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 1 << 40)
+    assert session.conf.get(setting) == "32768"

@@ -9,7 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConcurrentWriteError, EmptyOutputError, UnreadableTableError
+from tallyhouse.errors import (
+    ConcurrentWriteError,
+    EmptyOutputError,
+    TallyhouseError,
+    UnreadableTableError,
+)
+from tallyhouse.queries.consolidation import count_sheet_matrix, publish_counts_table
 from tallyhouse.sinks.files import FileDrop
 from tallyhouse.sinks.publish import (
     cell_matrix,
@@ -99,8 +105,10 @@ def test_slices_work_on_csv_and_on_adopted_files(days, reopen, tmp_path):
 
 
 def test_a_batch_is_appended_once(days, reopen):
-    for batch_id in (0, 1, 1, 0):
+    for batch_id in (0, 0, 1, 1):
         reopen().append(days((MONDAY, batch_id)), batch_id)
+    with pytest.raises(TallyhouseError, match="checkpoint was reset"):
+        reopen().append(days((MONDAY, 0)), 0)
     assert values(reopen().read(), "n") == [0, 1]
 
 
@@ -184,6 +192,14 @@ def test_cell_matrix_puts_the_header_first(days):
     ]
 
 
+def test_the_count_matrix_has_the_published_rows_in_sheet_order(spark, awkward_dir):
+    published = publish_counts_table(spark, awkward_dir).drop("last_update")
+    rows = values(published, *published.columns)
+    texts = [[None if value is None else str(value) for value in row] for row in rows]
+    matrix = values(count_sheet_matrix(spark, awkward_dir), "row_no", "cells")
+    assert matrix == list(enumerate([published.columns, *texts]))
+
+
 @pytest.mark.parametrize("name", [None, "", "..", "../up.xls", "_hidden.xls", "é" * 300 + ".gz"])
 def test_any_file_name_lands_inside_the_folder(tmp_path, name):
     place = tmp_path / FileDrop(tmp_path.as_uri()).put(1, name, b"bytes")
