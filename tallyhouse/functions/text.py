@@ -63,9 +63,10 @@ def is_filled(cell: ColumnOrName) -> Column:
     return F.isnotnull(as_text(cell))
 
 
-def any_filled(cells: Sequence[ColumnOrName]) -> Column:
-    """Whether a record with these cells is more than a blank row."""
-    return F.exists(F.array(*cells), is_filled)
+@functools.cache
+def any_filled(columns: tuple[str, ...]) -> Column:
+    """Whether a record with these text columns is more than a blank row."""
+    return F.isnotnull(F.coalesce(*map(as_text, columns)))
 
 
 @functools.cache

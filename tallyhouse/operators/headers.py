@@ -102,24 +102,25 @@ def is_header_row() -> Column:
     )
 
 
+def _as_headers(rows: DataFrame, naming: Callable[[str], Column]) -> DataFrame:
+    headers = rows.selectExpr("file_id", "row_idx AS header_row", "cells AS headings")
+    return _with_names(headers, naming)
+
+
 def found_headers(grids: DataFrame) -> DataFrame:
     """The header table of the grids whose header can be found by its content."""
-    first_match = (
-        grids.where(is_header_row())
-        .groupBy("file_id")
-        .agg(F.min("row_idx").alias("header_row"), F.min_by("cells", "row_idx").alias("headings"))
+    # Naming comes first: headers compress so well that few tasks are left after the shuffle.
+    candidates = _as_headers(grids.where(is_header_row()), slug_names)
+    return candidates.groupBy("file_id").agg(
+        *(F.min_by(name, "header_row").alias(name) for name in _HEADER_COLUMNS)
     )
-    return _with_names(first_match, slug_names)
 
 
 def fixed_headers(
     grids: DataFrame, row: int = FIXED_HEADER_ROW, naming: Callable[[str], Column] = slug_names
 ) -> DataFrame:
     """The header table of grids that have their header in a known row."""
-    headers = grids.where(F.col("row_idx") == row).selectExpr(
-        "file_id", "row_idx AS header_row", "cells AS headings"
-    )
-    return _with_names(headers, naming)
+    return _as_headers(grids.where(F.col("row_idx") == row), naming)
 
 
 def lacking(names: ColumnOrName, wanted: Sequence[str]) -> Column:

@@ -187,7 +187,7 @@ def type_drift(grids: DataFrame, headers: DataFrame) -> DataFrame:
     readings = {
         "is_integer": matches("cell_text", INTEGER_PATTERN),
         "number": plain_number("cell_text"),
-        "time": count_time("cell_text"),
+        "time": F.when(F.contains("cell_text", F.lit("/")), count_time("cell_text")),
         "zero_led": matches("cell_text", r"0\d.*"),
     }
     guess = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cluster import estimated_bytes, folder_name, spread, stream_reader
+from tallyhouse.cluster import estimated_bytes, folder_name, stream_reader
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import count_files, dated_recon_rows, legacy_files, recon_files
 from tallyhouse.operators.records import finite_history, valid_counts
@@ -26,15 +26,10 @@ TABLE_SCHEMAS = {
     "history_exports": schemas.CONTENT_SCHEMA,
 }
 
-# The tables that cost far more to parse than to shuffle, with the unique key to spread each by.
-_SPREAD_BY = {
-    "count_lines": schemas.ROW_ID,
-    "sheet_rows": schemas.ROW_ID,
-    "recon_lines": (),
-    "legacy_workbooks": ("file_id",),
-    "xlsx_workbooks": ("file_id",),
-    "history_exports": ("file_id",),
-}
+# These need no parsing. The others cost far more to parse than to shuffle.
+_TYPED_TABLES = ("folder_files", "base_history")
+_SMALLEST_WORTH_SPREADING = 384 << 10
+_BYTES_TO_OCCUPY_A_CORE = 1 << 20
 
 
 class LandedTables:
@@ -51,20 +46,31 @@ class LandedTables:
     def read(self, table: str) -> DataFrame:
         """One of the tables as it is stored."""
         stored = self._scan(table)
-        return spread(stored, _SPREAD_BY[table]) if table in _SPREAD_BY else stored
+        return stored if table in _TYPED_TABLES else self._spread(stored, like=stored)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One of the tables as a stream of its files, those present and those yet to arrive."""
         reader = stream_reader(self.spark, files_per_batch).schema(TABLE_SCHEMAS[table])
         # A plain path would have to be a folder; as a pattern it may also be a single file.
         arriving = reader.parquet(f"{self.root}/{{{table}.parquet}}")
-        if table not in _SPREAD_BY:
+        if table in _TYPED_TABLES:
             return arriving
-        return spread(arriving, _SPREAD_BY[table], estimated_bytes(self._scan(table)))
+        return self._spread(arriving, like=self._scan(table))
 
     def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    def _spread(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+        """Deal rows out to all cores if their table is too small to be read by more than a few.
+
+        A row's place in its file is a key that no data can skew. Large tables are left alone.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if not _SMALLEST_WORTH_SPREADING <= estimated_bytes(like) < cores * _BYTES_TO_OCCUPY_A_CORE:
+            return rows
+        placed = rows.selectExpr("*", "hash(_metadata.file_name, _metadata.row_index) AS place")
+        return placed.repartition(cores, "place").drop("place")
+
     def files(self, folder: str | None = None) -> DataFrame:
         """The files that aren't trashed, of one folder or of all."""
         live = self.read("folder_files").where("NOT trashed")

@@ -1,12 +1,15 @@
 """What the physical plans must look like for the jobs to hold up on large data."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import valid_counts
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.sources.landed import LandedTables
+from tests.support import add_rows, values
 
 
 @pytest.fixture
@@ -72,3 +75,12 @@ def test_top_rows_are_picked_in_each_task_first(plan, name):
 
 def test_the_retention_window_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(dt_inventario,2025-01-01)" in plan("preview_rolling_base")
+
+
+def test_a_small_table_reaches_all_cores_even_if_it_is_mostly_copies(spark, tmp_path):
+    bulky = {"file_id": 1, "row_idx": 1, "motivo": random.Random(0).randbytes(400_000).hex()}
+    add_rows(tmp_path, "recon_lines", [bulky, *[{"file_id": 1, "row_idx": 2}] * 49_999])
+    rows = LandedTables(spark, str(tmp_path)).read("recon_lines")
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 50_000
+    assert max(sizes) < 1.5 * 50_000 / spark.sparkContext.defaultParallelism
