@@ -89,14 +89,15 @@ def deliver(base: DataFrame, destination: Destination) -> StoredTable | None:
 def import_exports(contents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Make saved CSV bases the typed history at ``path``; return its rows and the rejected files.
 
-    The rejected files and their reasons are also kept beside it, as ``<path>_rejected``.
+    The rejected files and their reasons are also kept beside it, as ``<path>_rejected``. An import
+    that gives no rows doesn't replace an existing history.
     """
-    spark = contents.sparkSession
+    table = history_table(contents.sparkSession, path)
     decoded = checkpoint(decode_exports(contents))
     rows, rejected = run_together(
-        spark,
-        lambda: history_table(spark, path).replace(export_rows(decoded)).read(),
-        lambda: save(errors_of(decoded), f"{path.rstrip('/')}_rejected"),
+        table.spark,
+        lambda: table.replace(export_rows(decoded), allow_empty=not table.exists()).read(),
+        lambda: save(errors_of(decoded), f"{table.path}_rejected"),
     )
     return rows, rejected
 

@@ -239,6 +239,7 @@ def test_upsert_matches_headings_by_pattern(run, folder, table, tmp_path):
     history = tmp_path / "history"
     imported = run("import-history", source=folder(exports, "exports"), history=history)
     assert imported == {"rows": 2, "rejected_files": 1}
+    assert run("import-history", source=folder({"bad.csv": b"a;b"}, "bad"), history=history) is None
 
     source = folder(
         {
