@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.sinks.storage import Storage
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
+# Settings that a running session accepts.
+_QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs hand results on through files, so a finished step's shuffle files are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+SESSION_SETTINGS = _QUERY_SETTINGS | {
+    "spark.ui.enabled": "false",
     # With thousands of partitions, Spark otherwise averages block sizes and can't see the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _BATCH_BYTES_PER_CORE = 64 << 20
 
 # Sheet text takes about eight times as much room in a shuffle as in its files.
@@ -35,16 +45,44 @@ def build_session() -> SparkSession:
     return SparkSession.builder.appName("tallyhouse").config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split hot join keys and free its shuffle files.
+
+    A setting that the session already names stays as it is.
+    """
+    for setting, value in _QUERY_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give shuffles enough partitions for this much input, unless the session names a number.
 
-    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    A later call can only raise the number. Adaptive execution merges partitions again wherever a
+    shuffle turns out to be small.
     """
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if spark.conf.get("spark.sql.shuffle.partitions", None) or spark.conf.get(setting, None):
+    last_choice = "spark.tallyhouse.chosenPartitions"
+    current = spark.conf.get(setting, None)
+    named_by_user = current is not None and current != spark.conf.get(last_choice, None)
+    if named_by_user or spark.conf.get("spark.sql.shuffle.partitions", None):
         return
-    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+    needed = max(partitions_for(spark, input_bytes, _INPUT_BYTES_PER_PARTITION), int(current or 0))
+    spark.conf.set(last_choice, needed)
+    spark.conf.set(setting, needed)
+
+
+def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
+    """How many partitions an amount of work calls for; at least one for each core."""
+    needed = min(-(-amount // per_partition), _MOST_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def prepare_for(rows: DataFrame) -> DataFrame:
+    """Prepare the session of ``rows`` and size its shuffles for them; returns ``rows``."""
+    prepare_session(rows.sparkSession)
+    size_shuffles(rows.sparkSession, scanned_bytes(rows))
+    return rows
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -96,7 +134,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` function for intermediate results, whose files go when the block ends."""
+    folder = scratch_folder(spark, "work")
+    try:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Storage(spark, folder).remove()
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -116,6 +167,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``, not counting sources whose size is unknown."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,6 @@ from tallyhouse.formats import UnreadableFileError, xlsx, xml_spreadsheet
 from tallyhouse.operators.joins import attach, with_group_stats
 from tallyhouse.operators.listing import UPLOAD_ORDER
 from tallyhouse.sinks.files import FileDrop
-from tallyhouse.sinks.storage import Storage
 from tallyhouse.sinks.tables import save
 
 logger = logging.getLogger(__name__)
@@ -46,10 +45,9 @@ def land(files: DataFrame, contents: DataFrame, output: str) -> DataFrame:
 
     In the manifest, ``first_file_id`` is the earliest upload with exactly the same bytes.
     """
-    raw_folder = Storage(files.sparkSession, f"{output}/raw").uri()
+    drop = FileDrop(files.sparkSession, f"{output}/raw")
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drop = FileDrop(raw_folder)
         for batch in batches:
             paths = pa.array((drop.put(*file) for file in _files_in(batch)), pa.string())
             yield batch.drop_columns("content").append_column("raw_path", paths)
@@ -70,10 +68,9 @@ def convert(files: DataFrame, contents: DataFrame, output: str) -> Conversion:
     Every listed file gets a row in ``<output>/files``, and one that fails stops no other. A restart
     writes only the files that are still missing.
     """
-    folder = Storage(files.sparkSession, output).uri()
+    raw, workbooks = (FileDrop(files.sparkSession, f"{output}/{name}") for name in ("raw", "xlsx"))
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, workbooks = FileDrop(f"{folder}/raw"), FileDrop(f"{folder}/xlsx")
         for batch in batches:
             done = [_convert_file(*file, raw, workbooks) for file in _files_in(batch)]
             yield pa.RecordBatch.from_pylist(done, _OUTCOME)

@@ -1,40 +1,83 @@
-"""Single files written from inside tasks: raw copies and converted workbooks."""
+"""Single files written from inside tasks, such as raw copies and converted workbooks."""
 
 import hashlib
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from tallyhouse.errors import TallyhouseError
+from tallyhouse.sinks.storage import Storage
 
 _LONGEST_NAME_BYTES = 240
+_MARKER = "_shared"
+
+
+class SharedFolder:
+    """A folder in which tasks write and read whole files; it is made before the job starts.
+
+    Making it leaves a marker file. A task that can't see the marker would be writing to its own
+    machine's disk, so it fails instead; a ``file:`` path works only if all machines mount it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        storage = Storage(spark, folder)
+        if not storage.exists(_MARKER):
+            storage.create(_MARKER, "")
+        self.uri = storage.uri()
+        self._opened: tuple[fs.FileSystem, str] | None = None
 
+    def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
+        if self._opened is None:
+            if self.uri.startswith("file:"):
+                files, root = fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", self.uri)
+            else:
+                files, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
+            if files.get_file_info(posixpath.join(root, _MARKER)).type == fs.FileType.NotFound:
+                raise TallyhouseError(f"{self.uri} is not shared by all machines of the cluster")
+            self._opened = files, root
+        return self._opened[0], posixpath.join(self._opened[1], name)
 
-class FileDrop:
+    def exists(self, name: str) -> bool:
+        """Whether a file of this name is there."""
+        files, path = self._locate(name)
+        return files.get_file_info(path).type != fs.FileType.NotFound
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for random access; on a mounted file system it is memory-mapped."""
+        files, path = self._locate(name)
+        return files.open_input_file(path)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file under ``_incoming``, which readers ignore, and then move it into place."""
+        files, target = self._locate(name)
+        _, draft = self._locate(f"_incoming/{uuid.uuid4().hex}")
+        files.create_dir(posixpath.dirname(draft))
+        with files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        files.create_dir(posixpath.dirname(target))
+        files.move(draft, target)
+
+
+class FileDrop(SharedFolder):
     """A folder that receives each file exactly once, however often a task or a job is repeated.
 
     A file lands as ``<id>-<checksum>/<name>``, so equal names never collide, and the name stays as
-    it is for the jobs that read a day or a store from it. It is first written under ``_incoming``,
-    which readers ignore, and moved into place when complete.
+    it is for the jobs that read a day or a store from it.
     """
 
-    def __init__(self, folder: str):
-        if "://" in folder and not folder.startswith("file:"):
-            self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-        else:
-            self._files, self._root = fs.LocalFileSystem(), re.sub("^file:(//)?", "", folder)
-
     def put(self, file_id: int, name: str | None, content: bytes) -> str:
         """Store the file unless it is already there, and return its path within the folder."""
         place = f"{file_id}-{hashlib.sha256(content).hexdigest()[:12]}/{_safe_name(name)}"
-        target = posixpath.join(self._root, place)
-        if self._files.get_file_info(target).type == fs.FileType.NotFound:
-            draft = posixpath.join(self._root, "_incoming", uuid.uuid4().hex)
-            self._files.create_dir(posixpath.dirname(draft))
-            with self._files.open_output_stream(draft, compression=None) as stream:
+        if not self.exists(place):
+            with self.create(place) as stream:
                 stream.write(content)
-            self._files.create_dir(posixpath.dirname(target))
-            self._files.move(draft, target)
         return place
 
 

@@ -22,6 +22,10 @@ class Storage:
         """The folder with its scheme, so that it means the same place on every machine."""
         return self._files.makeQualified(self._folder).toString()
 
+    def exists(self, name: str = ".") -> bool:
+        """Whether a name within the folder is taken; by default, whether the folder exists."""
+        return self._files.exists(self._path(name))
+
     def is_file(self) -> bool:
         """Whether a plain file stands where the folder should be."""
         return self._files.isFile(self._folder)
@@ -60,3 +64,7 @@ class Storage:
         finally:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the running job has made."""
+        self._files.delete(self._folder, True)

@@ -201,7 +201,7 @@ def test_the_count_matrix_has_the_published_rows_in_sheet_order(spark, awkward_d
 
 
 @pytest.mark.parametrize("name", [None, "", "..", "../up.xls", "_hidden.xls", "é" * 300 + ".gz"])
-def test_any_file_name_lands_inside_the_folder(tmp_path, name):
-    place = tmp_path / FileDrop(tmp_path.as_uri()).put(1, name, b"bytes")
+def test_any_file_name_lands_inside_the_folder(spark, tmp_path, name):
+    place = tmp_path / FileDrop(spark, tmp_path.as_uri()).put(1, name, b"bytes")
     assert place.resolve().parent.parent == tmp_path
     assert place.read_bytes() == b"bytes"
