@@ -175,6 +175,12 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def has_join(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a join."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().optimizedPlan().containsPattern(patterns.JOIN())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -183,6 +189,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -18,7 +18,7 @@ from tallyhouse.cluster import checkpoint, stage
 from tallyhouse.operators.joins import attach
 
 # How many links a task merges at a time; this bounds its memory, not the result.
-_LINKS_PER_MERGE = 1_000_000
+LINKS_PER_MERGE = 1_000_000
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +80,7 @@ def _merge_within_tasks(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         for batch in batches:
             pending.append(batch)
             pending_links += batch.num_rows
-            if pending_links >= _LINKS_PER_MERGE:
+            if pending_links >= LINKS_PER_MERGE:
                 yield from _stars(pa.Table.from_batches(pending)).to_batches()
                 pending, pending_links = [], 0
         if pending_links:

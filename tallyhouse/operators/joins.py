@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, fits_broadcast
+from tallyhouse.cluster import checkpoint, fits_broadcast, has_join
 
 
 def attach(
@@ -23,7 +23,10 @@ def attach(
     its own on both sides. Null-safe keys never match an aggregation's partitioning, and the
     rebalance keeps a lookup that comes out of another join from passing its partitioning on.
     """
-    lookup = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("rebalance", *keys)
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif has_join(lookup):
+        lookup = lookup.hint("rebalance", *keys)
     aliases = {key: f"lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
     same_keys = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
