@@ -41,6 +41,20 @@ def even_ranges(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)).tolist(), len(sizes)])
 
 
+def whole_groups(batches: Batches, column: str, n_rows: int) -> Batches:
+    """Regroup rows that are sorted by a column into small batches that split none of its groups."""
+    rest = []
+    for batch in batches:
+        pending, done = pa.concat_batches([*rest, batch]), 0
+        groups = pending[column].to_numpy()
+        for border in (np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist():
+            if border - done >= n_rows:
+                yield pending.slice(done, border - done)
+                done = border
+        rest = [pending.slice(done)]
+    yield from (batch for batch in rest if len(batch))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space: the space and the characters from tab to carriage return."""
     pieces = pc.ascii_split_whitespace(texts)

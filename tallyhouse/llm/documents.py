@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
-
-KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY_FIELD = f"key {_KEY_TYPE}"
 
 
 def _text() -> Column:
@@ -13,8 +12,8 @@ def _text() -> Column:
 
 
 def _key() -> Column:
-    fields = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(_text()).alias("text_hash")
-    return F.struct(*fields).alias("key")
+    # With the same nullable type as a stored key, a join can reuse an aggregation's partitioning.
+    return F.struct("doc_id", F.xxhash64(_text())).cast(_KEY_TYPE).alias("key")
 
 
 def plain_texts(docs: DataFrame) -> DataFrame:
@@ -32,16 +31,25 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(_key(), F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what was found about documents back to their ``rows``, by ``key``.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them within each partition
+    spares the texts a sort.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``key`` is not listed."""
-    return attach(keyed_rows(docs), keys.select("key"), ["key"], "left_anti").select("row.*")
+    return with_findings(keyed_rows(docs), keys, "left_anti").select("row.*")
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each listed ``key``; the other columns break ties."""
     first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
     distinct = keyed_rows(docs).groupBy("key").agg(first)
-    return distinct.join(keys, "key", "left_semi").select("row.*")
+    return with_findings(distinct, keys, "left_semi").select("row.*")
 
 
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.cluster import stage, temporary_stages
 from tallyhouse.llm.batches import Batches, as_bytes, small_batches
-from tallyhouse.llm.documents import KEY_FIELD, keyed_rows, keyed_texts
+from tallyhouse.llm.documents import KEY_FIELD, keyed_rows, keyed_texts, with_findings
 from tallyhouse.llm.fitting import SparseRows, fit_logistic, sigmoid
 from tallyhouse.llm.pii_labelers import KINDS, LABELERS, Candidate, by_format, candidates
 from tallyhouse.operators.joins import attach
@@ -93,7 +93,7 @@ def redact(docs: DataFrame, found: PersonalData) -> DataFrame:
     spans = found.spans.where("size(spans) > 0").select("key", "spans").dropDuplicates(["key"])
     masked = F.coalesce(_masked(F.col("row.text"), F.col("spans")), "row.text")
     return (
-        attach(keyed_rows(docs), spans, ["key"], "left")
+        with_findings(keyed_rows(docs), spans, "left")
         .select(F.col("row").withField("text", masked).alias("row"))
         .select("row.*")
     )

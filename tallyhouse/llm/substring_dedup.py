@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import Stage, stage, temporary_stages
-from tallyhouse.llm.batches import Batches, as_bytes, small_batches
-from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, merge_spans
+from tallyhouse.llm.batches import Batches, as_bytes, small_batches, whole_groups
+from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, merge_spans, with_findings
 from tallyhouse.llm.prefix_free import TRIGGER_BYTES, anchors, sorted_windows
 from tallyhouse.operators.joins import attach, unite
 
@@ -84,7 +84,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         .groupBy("key")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    marked = attach(keyed_texts(docs), spans, ["key"], "left").selectExpr(
+    marked = with_findings(keyed_texts(docs), stage(spans), "left").selectExpr(
         "key.doc_id",
         "bigint(octet_length(text)) AS n_bytes",
         "coalesce(spans, array()) AS spans",
@@ -148,7 +148,7 @@ def _undecided_variants(texts: DataFrame, distinct: DataFrame, most: int) -> Dat
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "size", "core", "crowded")).alias("pieces"))
     )
-    return texts.dropDuplicates(["key"]).join(wanted, "key").mapInArrow(_fetch_bytes, _VARIANTS)
+    return with_findings(texts.dropDuplicates(["key"]), wanted).mapInArrow(_fetch_bytes, _VARIANTS)
 
 
 def _fetch_bytes(batches: Batches) -> Batches:
@@ -166,7 +166,7 @@ def _fetch_bytes(batches: Batches) -> Batches:
 
 def _spans_by_suffix_order(batches: Batches, length: int) -> Batches:
     """For each piece, the bytes from its first repeated window to the end of its last."""
-    for pieces in _whole_cores(batches):
+    for pieces in whole_groups(batches, "core", _PIECES_PER_SORT):
         owners, offsets, equals_next = sorted_windows(as_bytes(pieces["text"]), length)
         repeated = np.append(equals_next, False) | np.append(False, equals_next)
         first, last = np.full(len(pieces), length), np.full(len(pieces), -1)
@@ -177,20 +177,6 @@ def _spans_by_suffix_order(batches: Batches, length: int) -> Batches:
         yield pa.record_batch(spans).filter(last >= 0)
 
 
-def _whole_cores(batches: Batches) -> Batches:
-    """Regroup rows that are sorted by core into small batches that split no core."""
-    rest = []
-    for batch in batches:
-        pending, done = pa.concat_batches([*rest, batch]), 0
-        cores = pending["core"].to_numpy()
-        for border in (np.flatnonzero(cores[1:] != cores[:-1]) + 1).tolist():
-            if border - done >= _PIECES_PER_SORT:
-                yield pending.slice(done, border - done)
-                done = border
-        rest = [pending.slice(done)]
-    yield from (batch for batch in rest if len(batch))
-
-
 def _spans_by_counting(variants: DataFrame, length: int) -> DataFrame:
     """The same spans as by suffix order, with the windows of a core spread over all tasks."""
     windows = variants.withColumn(
