@@ -21,6 +21,8 @@ _QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs hand results on through files, so a finished step's shuffle files are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold a batch several times over, outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 SESSION_SETTINGS = _QUERY_SETTINGS | {
