@@ -39,7 +39,7 @@ def find_exact_copies(
     *,
     fold_case: bool = False,
     keep: Literal["smallest", "largest"] = "smallest",
-    trie_bytes: int = 96 << 20,
+    trie_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 

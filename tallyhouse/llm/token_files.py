@@ -43,7 +43,7 @@ _SHARDS = "shard bigint, dtype string, n_documents bigint, n_tokens bigint"
 _OFFSET_TYPE = np.dtype("<u8")
 _ID_COLUMN = pa.schema({"doc_id": pa.int64()})
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 2048
 _TOKENS_PER_READ = 1 << 20
 
