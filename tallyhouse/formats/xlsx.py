@@ -12,6 +12,7 @@ from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 from tallyhouse.formats import Rows, Sheet, UnreadableFileError, dense_rows
+from tallyhouse.schemas import SHEET_MAX_COLUMNS, SHEET_MAX_ROWS
 
 # Built-in number formats that show a date or a time, and the day from which they count.
 DATE_FORMAT_IDS = range(14, 23)
@@ -152,6 +153,13 @@ def _column_letters(col_idx: int) -> str:
     return (_column_letters(rest - 1) if rest else "") + chr(ord("A") + letter)
 
 
+def check_fits(sheet: Sheet) -> None:
+    """Refuse a sheet that a spreadsheet program could not open as XLSX."""
+    for row_idx, cells in sheet.items():
+        if row_idx >= SHEET_MAX_ROWS or max(cells, default=0) >= SHEET_MAX_COLUMNS:
+            raise ValueError("a cell lies beyond the last row or column of an XLSX sheet")
+
+
 def write_workbook(sheets: Sequence[tuple[str, Sheet]]) -> bytes:
     """A workbook with the named sheets, every cell as text. Equal sheets give equal bytes."""
     members = [f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]
@@ -198,6 +206,7 @@ def _relations_xml(kind: str, targets: Sequence[str]) -> str:
 
 
 def _sheet_xml(sheet: Sheet) -> str:
+    check_fits(sheet)
     # An XML parser would turn a bare carriage return into a line feed.
     entities = {"\r": "&#13;"}
     rows = []

@@ -1,23 +1,19 @@
 """XML Spreadsheet 2003, the format behind the warehouse system's ``.xls`` exports."""
 
 import io
+from collections.abc import Iterator
+from contextlib import suppress
 from xml.etree import ElementTree
 
 from tallyhouse.formats import Rows, Sheet, UnreadableFileError, dense_rows
-from tallyhouse.schemas import SHEET_MAX_COLUMNS
+
+# Places from here on lie far beyond any spreadsheet program's sheet, so the file must be damaged.
+_IMPOSSIBLE_PLACE = 2**24
 
 
 def read_sheets(content: bytes | None) -> list[tuple[str, Sheet]]:
     """The name and the cells of every worksheet, in order."""
-    if content is None:
-        raise UnreadableFileError("no content")
-    try:
-        sheets = _parse(content)
-    except (ElementTree.ParseError, ValueError, LookupError) as error:
-        raise UnreadableFileError(f"not a well-formed XML workbook: {error}") from error
-    if not sheets:
-        raise UnreadableFileError("no worksheet")
-    return sheets
+    return list(worksheets(content))
 
 
 def read_rows(content: bytes | None) -> Rows:
@@ -26,30 +22,47 @@ def read_rows(content: bytes | None) -> Rows:
 
 
 def read_first_sheet(content: bytes | None) -> Sheet:
-    """The cells of the first worksheet."""
-    _, sheet = read_sheets(content)[0]
+    """The cells of the first worksheet, whatever the later ones hold."""
+    _, sheet = next(worksheets(content))
     return sheet
 
 
-def _parse(content: bytes) -> list[tuple[str, Sheet]]:
+def worksheets(content: bytes | None) -> Iterator[tuple[str, Sheet]]:
+    """The worksheets of a well-formed file in turn; a faulty one fails only when it is reached."""
+    if content is None:
+        raise UnreadableFileError("no content")
+    try:
+        root, cells_of = _parse(content)
+        found = root.findall(".//{*}Worksheet")
+        for worksheet in found:
+            yield _attribute(worksheet, "Name") or "", _sheet(worksheet, cells_of)
+    except (ElementTree.ParseError, ValueError, LookupError) as error:
+        raise UnreadableFileError(f"not a well-formed XML workbook: {error}") from error
+    if not found:
+        raise UnreadableFileError("no worksheet")
+
+
+def _parse(content: bytes) -> tuple[ElementTree.Element, dict]:
+    """The document, and the cells of each row element that is sound."""
     # A row's elements are dropped as soon as it is read: they are ten times the size of its text.
     cells_of = {}
     events = ElementTree.iterparse(io.BytesIO(content))
     for _, element in events:
         if element.tag.endswith("Row"):
-            cells_of[element] = _cells(element)
-            del element[:]
-
-    sheets = []
-    for worksheet in events.root.iterfind(".//{*}Worksheet"):
-        sheet, place = {}, 0
-        for table in _children(worksheet, "Table")[:1]:
-            for row in _children(table, "Row"):
-                place = _place(row, place)
-                sheet[place] = cells_of[row]
-                place += 1
-        sheets.append((_attribute(worksheet, "Name") or "", sheet))
-    return sheets
+            with suppress(ValueError):
+                cells_of[element] = _cells(element)
+                del element[:]
+    return events.root, cells_of
+
+
+def _sheet(worksheet: ElementTree.Element, cells_of: dict) -> Sheet:
+    sheet, place = {}, 0
+    for table in _children(worksheet, "Table")[:1]:
+        for row in _children(table, "Row"):
+            place = _place(row, place)
+            sheet[place] = cells_of[row] if row in cells_of else _cells(row)
+            place += 1
+    return sheet
 
 
 def _cells(row: ElementTree.Element) -> dict[int, str]:
@@ -60,18 +73,15 @@ def _cells(row: ElementTree.Element) -> dict[int, str]:
             if text := "".join(data.itertext()):
                 cells[place] = text
         place += 1 + max(0, int(_attribute(cell, "MergeAcross") or 0))
-    if cells and max(cells) >= SHEET_MAX_COLUMNS:
-        raise ValueError("a cell lies beyond the last column")
     return cells
 
 
 def _place(element: ElementTree.Element, next_free: int) -> int:
     index = _attribute(element, "Index")
-    if index is None:
-        return next_free
-    if not 1 <= int(index) < 2**31:
-        raise ValueError(f"Index {index} is out of range")
-    return int(index) - 1
+    place = next_free if index is None else int(index) - 1
+    if not 0 <= place < _IMPOSSIBLE_PLACE:
+        raise ValueError(f"Index {place + 1} is out of range")
+    return place
 
 
 def _children(element: ElementTree.Element, name: str) -> list[ElementTree.Element]:

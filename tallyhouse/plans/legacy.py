@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.formats import UnreadableFileError, xlsx, xml_spreadsheet
+from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.joins import attach, with_group_stats
 from tallyhouse.operators.listing import UPLOAD_ORDER
 from tallyhouse.sinks.files import FileDrop
@@ -65,8 +65,9 @@ def land(files: DataFrame, contents: DataFrame, output: str) -> DataFrame:
 def convert(files: DataFrame, contents: DataFrame, output: str) -> Conversion:
     """Keep each legacy file in ``<output>/raw`` and write it as a workbook to ``<output>/xlsx``.
 
-    Every listed file gets a row in ``<output>/files``, and one that fails stops no other. A restart
-    writes only the files that are still missing.
+    Every listed file gets a row in ``<output>/files``, and one that fails stops no other. A file is
+    converted up to its first faulty worksheet, which its ``error`` then names. A restart writes
+    only the files that are still missing.
     """
     raw, workbooks = (FileDrop(files.sparkSession, f"{output}/{name}") for name in ("raw", "xlsx"))
 
@@ -104,10 +105,15 @@ def _convert_file(
     file_id: int, name: str | None, content: bytes, raw: FileDrop, workbooks: FileDrop
 ) -> dict:
     outcome = {"file_id": file_id, "raw_path": raw.put(file_id, name, content)}
+    sheets = []
     try:
-        sheets = xml_spreadsheet.read_sheets(content)
-    except UnreadableFileError as error:
-        return outcome | {"error": str(error)}
+        for tab, sheet in xml_spreadsheet.worksheets(content):
+            xlsx.check_fits(sheet)
+            sheets.append((tab, sheet))
+    except ValueError as error:
+        outcome["error"] = f"worksheet {len(sheets) + 1}: {error}" if sheets else str(error)
+    if not sheets:
+        return outcome
     output_name = f"{(name or '').rsplit('.', 1)[0]}.xlsx"
     _, first_sheet = sheets[0]
     return outcome | {

@@ -1,12 +1,11 @@
 """From files as bytes to cell grids, file by file across the cluster."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, fits_broadcast
 from tallyhouse.formats import Rows, UnreadableFileError
 from tallyhouse.operators.listing import of_files
 from tallyhouse.schemas import GRID_SCHEMA
@@ -14,7 +13,7 @@ from tallyhouse.sources.delivery import Delivery
 
 SheetReader = Callable[[bytes | None], Rows]
 
-_ROWS_PER_BATCH = 10_000
+_CELLS_PER_BATCH = 200_000
 _DECODED_ROW = pa.struct(
     {
         "file_id": pa.int64(),
@@ -45,8 +44,7 @@ def decode(contents: DataFrame, reader: SheetReader) -> DataFrame:
                     yield file_id, row_idx, cells, None
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = decoded_rows(batches)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        for chunk in _chunks(decoded_rows(batches)):
             yield from pa.Table.from_struct_array(pa.array(chunk, _DECODED_ROW)).to_batches()
 
     return contents.select("file_id", "content").mapInArrow(
@@ -54,6 +52,19 @@ def decode(contents: DataFrame, reader: SheetReader) -> DataFrame:
     )
 
 
+def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Decoded rows in lists of a bounded number of cells, however wide the rows are."""
+    chunk, n_cells = [], 0
+    for row in rows:
+        chunk.append(row)
+        n_cells += 1 + len(row[2] or ())
+        if n_cells >= _CELLS_PER_BATCH:
+            yield chunk
+            chunk, n_cells = [], 0
+    if chunk:
+        yield chunk
+
+
 def grids_of(decoded: DataFrame) -> DataFrame:
     """The grid rows among decoded rows."""
     return decoded.where("row_idx IS NOT NULL").drop("error")
@@ -77,6 +88,8 @@ def cells_of(grids: DataFrame) -> DataFrame:
 
 def decoded_delivery(files: DataFrame, contents: DataFrame, reader: SheetReader) -> Delivery:
     """Decode the listed workbooks, once: jobs read the grids for headers and again for rows."""
-    workbooks = of_files(contents, files.where("kind IN ('xlsx', 'xls')"))
+    listed = files.where("kind IN ('xlsx', 'xls')").select("file_id")
+    # Decoding the few unlisted files costs less than shuffling all bytes to leave them out.
+    workbooks = of_files(contents, listed) if fits_broadcast(listed) else contents
     decoded = checkpoint(decode(workbooks, reader))
     return Delivery(files, grids_of(decoded), errors=errors_of(decoded))
