@@ -41,3 +41,15 @@ def local_number(cell: ColumnOrName) -> Column:
     """Read Brazilian ``1.234,56`` too: next to a decimal comma, points only group thousands."""
     ungrouped = _comma_to_point(F.replace(cell, F.lit(".")))
     return plain_number(F.when(F.contains(cell, F.lit(",")), ungrouped).otherwise(column(cell)))
+
+
+def decimal_text(name: str) -> Column:
+    """A column of doubles as text without an exponent, in digits that read back as the same."""
+    text = f"string(`{name}`)"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
+    point = f"(int(substring_index({text}, 'E', -1)) + 1)"
+    fraction = f"nvl(nullif(substr({digits}, {point} + 1), ''), '0')"
+    large = f"rpad({digits}, {point}, '0') || '.' || {fraction}"
+    small = f"'0.' || repeat('0', -{point}) || {digits}"
+    written_out = f"if(`{name}` < 0, '-', '') || if({point} > 0, {large}, {small})"
+    return F.expr(f"if(contains({text}, 'E'), {written_out}, {text})")

@@ -116,3 +116,8 @@ def row_digest(columns: Sequence[str]) -> list[Column]:
     """
     flagged = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
     return [F.expr(f"xxhash64('{half}', {flagged}) AS digest_{half}") for half in "ab"]
+
+
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test reaches a Parquet scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -12,6 +12,7 @@ QUANTITY_TOLERANCE = 0.0005
 # The size of the largest sheet that spreadsheet programs open.
 SHEET_MAX_ROWS = 1_048_576
 SHEET_MAX_COLUMNS = 16_384
+ONLINE_SHEET_MAX_CELLS = 10_000_000
 
 ROW_ID = ("file_id", "row_idx")
 CODE_COLUMNS = ("almox", "endereco", "item_id", "lote", "id")
@@ -68,6 +69,7 @@ LISTING_SCHEMA = (
 CONTENT_SCHEMA = "file_id bigint, content binary"
 GRID_SCHEMA = "file_id bigint, row_idx bigint, cells array<string>"
 COUNT_LINES_SCHEMA = text_schema(COUNT_COLUMNS)
+ONLINE_HEADINGS_SCHEMA = COUNT_LINES_SCHEMA.replace("row_idx bigint, ", "")
 RECON_LINES_SCHEMA = text_schema(RECON_COLUMNS)
 HISTORY_SCHEMA = (
     "line_no bigint, dt_inventario date, id string, item_id string, descricao string, "

@@ -1,7 +1,8 @@
 """How rows are laid down in files: as Parquet, or as CSV that spreadsheet programs open."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from tallyhouse.functions.numbers import decimal_text
 from tallyhouse.schemas import SHEET_MAX_ROWS
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -16,23 +17,27 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# An empty field reads as null whatever the null text is. With Unicode's non-characters as that
+# text, a quoted empty field stays empty text.
+_NEVER_A_VALUE = "￿￾"
 
-def write_folder(rows: DataFrame, folder: str, encoding: str) -> None:
-    """Write ``rows`` to a folder that doesn't exist yet, as ``parquet`` or ``csv``."""
+
+def writer_for(rows: DataFrame, encoding: str) -> DataFrameWriter:
+    """A writer of ``rows`` as ``parquet`` or ``csv``."""
     if encoding != "csv":
-        rows.write.save(folder, encoding)
-        return
+        return rows.write.format(encoding)
     # Cast to text, a time shows a fraction of a second only where it has one.
     times = {name: rows[name].cast("string") for name, kind in rows.dtypes if "timestamp" in kind}
+    numbers = {name: decimal_text(name) for name, kind in rows.dtypes if kind == "double"}
     # Every part file starts with the header, so a mark before the first name starts every file.
     first = rows.columns[0]
-    marked = rows.withColumns(times).withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.options(**_CSV_DIALECT, maxRecordsPerFile=SHEET_MAX_ROWS - 1).csv(folder)
+    marked = rows.withColumns(times | numbers).withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    return marked.write.format("csv").options(**_CSV_DIALECT, maxRecordsPerFile=SHEET_MAX_ROWS - 1)
 
 
-def read_folders(spark: SparkSession, folders: list[str], encoding: str, schema: str) -> DataFrame:
-    """Read what ``write_folder`` wrote; a damaged CSV record fails the job instead of vanishing."""
-    reader = spark.read.schema(schema)
-    if encoding == "csv":
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.load(folders, encoding)
+def reader_for(spark: SparkSession, encoding: str) -> DataFrameReader:
+    """A reader of what was so written; a damaged CSV record fails the job instead of vanishing."""
+    reader = spark.read.format(encoding)
+    if encoding != "csv":
+        return reader
+    return reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=_NEVER_A_VALUE)

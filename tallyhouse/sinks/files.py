@@ -15,30 +15,35 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.sinks.storage import Storage
 
 _LONGEST_NAME_BYTES = 240
-_MARKER = "_shared"
+
+# The subfolder in which files lie while they are being written.
+INCOMING = "_incoming"
+
+
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a task reaches a qualified path, and the path within it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 class SharedFolder:
     """A folder in which tasks write and read whole files; it is made before the job starts.
 
-    Making it leaves a marker file. A task that can't see the marker would be writing to its own
-    machine's disk, so it fails instead; a ``file:`` path works only if all machines mount it.
+    A task that can't see the folder would be writing to its own machine's disk, so it fails
+    instead: a ``file:`` path works only if all machines mount it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         storage = Storage(spark, folder)
-        if not storage.exists(_MARKER):
-            storage.create(_MARKER, "")
+        storage.make_folder(INCOMING)
         self.uri = storage.uri()
         self._opened: tuple[fs.FileSystem, str] | None = None
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         if self._opened is None:
-            if self.uri.startswith("file:"):
-                files, root = fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", self.uri)
-            else:
-                files, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
-            if files.get_file_info(posixpath.join(root, _MARKER)).type == fs.FileType.NotFound:
+            files, root = open_file_system(self.uri)
+            if files.get_file_info(posixpath.join(root, INCOMING)).type == fs.FileType.NotFound:
                 raise TallyhouseError(f"{self.uri} is not shared by all machines of the cluster")
             self._opened = files, root
         return self._opened[0], posixpath.join(self._opened[1], name)
@@ -57,7 +62,7 @@ class SharedFolder:
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under ``_incoming``, which readers ignore, and then move it into place."""
         files, target = self._locate(name)
-        _, draft = self._locate(f"_incoming/{uuid.uuid4().hex}")
+        _, draft = self._locate(f"{INCOMING}/{uuid.uuid4().hex}")
         files.create_dir(posixpath.dirname(draft))
         with files.open_output_stream(draft, compression=None) as stream:
             yield stream

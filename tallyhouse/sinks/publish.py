@@ -6,18 +6,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import UnreadableTableError
 from tallyhouse.functions.dates import time_text
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import decimal_text, finite
 from tallyhouse.operators.ordering import numbered
+from tallyhouse.schemas import ONLINE_SHEET_MAX_CELLS, SHEET_MAX_ROWS
 from tallyhouse.sinks.tables import StoredTable
 
 
 def export_csv(rows: DataFrame, path: str) -> StoredTable:
-    """Replace the CSV export at ``path``.
-
-    The new files are read back before they count; if they hold no row, the earlier export stays.
-    """
-    return StoredTable(rows.sparkSession, path).replace(rows, encoding="csv", allow_empty=False)
+    """Replace the CSV files in ``<path>/current``; without any row, the earlier export stays."""
+    export = StoredTable(rows.sparkSession, path).replace(rows, encoding="csv", allow_empty=False)
+    if export.read().isEmpty():
+        raise UnreadableTableError(f"the export at {export.location} did not arrive")
+    return export
 
 
 def cell_safe(rows: DataFrame, *, missing_text: str | None = None) -> DataFrame:
@@ -38,13 +40,26 @@ def cell_safe(rows: DataFrame, *, missing_text: str | None = None) -> DataFrame:
     return rows.withColumns({name: cell(name, kind) for name, kind in rows.dtypes})
 
 
-def cell_matrix(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows as a sheet's ``row_no, cells``: the header as row 0, then the rows in ``order``."""
-    cells = cell_safe(numbered(rows, [], order, "row_no")).select(
-        "row_no", F.array(*(F.col(name).cast("string") for name in rows.columns)).alias("cells")
+def cell_matrix(rows: DataFrame, order: Sequence[str], sheet_rows: int | None = None) -> DataFrame:
+    """The rows in ``order`` as ``sheet_no, row_no, cells``, on as many sheets as they need.
+
+    Sheets count from 1, and each has the header as row 0. By default a sheet takes as many rows as
+    both a spreadsheet program and an online sheet can hold.
+    """
+    per_sheet = sheet_rows or min(SHEET_MAX_ROWS, ONLINE_SHEET_MAX_CELLS // len(rows.columns)) - 1
+    placed = cell_safe(numbered(rows, [], order, "row_no"))
+    texts = (
+        decimal_text(name) if kind == "double" else F.col(name).cast("string")
+        for name, kind in rows.dtypes
     )
-    header = rows.sparkSession.range(1).select(F.col("id").alias("row_no"), F.lit(rows.columns))
-    return cells.union(header)
+    body = placed.select(
+        F.expr(f"(row_no - 1) div {per_sheet} + 1 AS sheet_no"),
+        F.expr(f"(row_no - 1) % {per_sheet} + 1 AS row_no"),
+        F.array(*texts).alias("cells"),
+    )
+    n_sheets = max(1, -(-placed.count() // per_sheet))
+    headers = rows.sparkSession.range(1, n_sheets + 1).select("id", F.lit(0), F.lit(rows.columns))
+    return body.union(headers)
 
 
 def publish_counts(counts: DataFrame, path: str, run_time: datetime) -> StoredTable:
@@ -53,16 +68,25 @@ def publish_counts(counts: DataFrame, path: str, run_time: datetime) -> StoredTa
     return StoredTable(counts.sparkSession, path).replace(stamped, allow_empty=False)
 
 
-def publish_base(base: DataFrame, path: str) -> StoredTable:
-    """Replace the dashboard's rolling base, with empty cells for missing text."""
-    return StoredTable(base.sparkSession, path).replace(cell_safe(base, missing_text=""))
+def export_and_publish(
+    counts: DataFrame, export_path: str, published_path: str, run_time: datetime
+) -> tuple[StoredTable, StoredTable]:
+    """Export the counts, and publish them only once the export is complete."""
+    return export_csv(counts, export_path), publish_counts(counts, published_path, run_time)
+
+
+def publish_base(saved: DataFrame, path: str) -> StoredTable:
+    """Overwrite the dashboard's rolling base from the saved one; missing text gives empty cells."""
+    return StoredTable(saved.sparkSession, path).rebuild(cell_safe(saved, missing_text=""))
 
 
-def point_view_at(published: StoredTable, view: str) -> None:
-    """Show a published table's current rows under a fixed name to tools that speak SQL."""
-    (folder,) = published.folders()
+def point_view_at(table: StoredTable, view: str) -> None:
+    """Give a Parquet table a name for tools that speak SQL; the view follows all later runs."""
+    if not table.exists() or table.encoding != "parquet":
+        raise UnreadableTableError(f"{table.path} is not a Parquet table")
     name = ".".join(map(_quoted, view.split(".")))
-    published.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
+    source = f"parquet.{_quoted(table.location)}"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {source}")
 
 
 def _quoted(identifier: str) -> str:

@@ -12,6 +12,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._folder = self._new_path(folder)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,6 +41,11 @@ class Storage:
         """The names that match a glob pattern, sorted."""
         return [found.getPath().getName() for found in self._files.globStatus(self._path(pattern))]
 
+    def parent_names(self, pattern: str) -> list[str]:
+        """The names of the folders that hold the matches of a glob pattern."""
+        matches = self._files.globStatus(self._path(pattern))
+        return [found.getPath().getParent().getName() for found in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of the names that match a glob pattern, if there is any."""
         found = self._files.globStatus(self._path(pattern))
@@ -65,6 +71,16 @@ class Storage:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def make_folder(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._files.mkdirs(self._path(name))
+
+    def copy_to(self, target: str) -> None:
+        """Copy the folder, file by file, to a new one on the same file system."""
+        files = self._files
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(files, self._folder, files, self._new_path(target), False, files.getConf())
+
     def remove(self) -> None:
-        """Delete the folder. This is only for scratch folders that the running job has made."""
+        """Delete the folder. This is only for working folders that the running job has made."""
         self._files.delete(self._folder, True)

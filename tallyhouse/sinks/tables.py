@@ -1,27 +1,27 @@
-"""Output folders that change all at once or not at all.
+"""Output tables at fixed paths that a stopped job cannot ruin.
 
-Overwriting a folder in place loses the old rows before the new ones are safe, and fails when the
-job is still reading them. Here each write goes to a fresh subfolder, and counts only once a small
-numbered commit file lists it::
+A table's rows are an ordinary Spark table in ``<table>/current``, which any program can open. It
+may be partitioned by a day column, so that Spark reads or overwrites a day without touching others.
 
-    <table>/data-000002-1f3a9c0e/part-*.parquet
-    <table>/_commits/000000000002.json
-
-A table may be sliced by a column with few values, such as a day. The commit then also says which
-slices each subfolder still supplies, so replacing or dropping a day leaves all other days' files
-untouched. Nothing is ever deleted; ``unused_folders`` names what an operator may clear away.
+Overwriting in place would lose the old rows before the new ones are safe, and fails while the job
+is still reading them. So a change is first written to a draft folder and noted in a small numbered
+commit file; only then does Spark overwrite ``current`` from the draft. After a stop in between,
+``read`` takes the changed rows from the draft, and the next write completes the change.
 """
 
 import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection
-from itertools import groupby
+from datetime import date
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.cluster import cached, folder_name
+from tallyhouse.cluster import cached, folder_name, run_together
 from tallyhouse.errors import (
     ConcurrentWriteError,
     EmptyOutputError,
@@ -29,215 +29,299 @@ from tallyhouse.errors import (
     UnreadableTableError,
 )
 from tallyhouse.operators.joins import unite
-from tallyhouse.sinks.encodings import read_folders, write_folder
+from tallyhouse.sinks.encodings import reader_for, writer_for
 from tallyhouse.sinks.storage import Storage
 
-# A slice is known by its column's value as text, or by None for null.
-Slices = Collection[str | None]
+# The rows without a day are known by None.
+Days = Collection[date | None]
+
+_BATCH = "stream_batch"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
-class _Folder:
-    """One write, or adopted files. Its ``slices`` are looked up when they are first needed."""
+class _Commit:
+    """A table's state. It has no ``schema`` while its folder is being filled from scratch.
 
-    name: str
-    encoding: str
-    schema: str
-    adopted: bool = False
-    slices: list[str | None] | None = None
-    whole: bool = True
+    A ``draft`` holds a change that ``current`` may not show yet. That replaces the whole table, or
+    else the partitions named in ``filled`` and, by no rows, those in ``emptied``.
+    """
 
-    def kind(self) -> tuple:
-        """Folders that agree in this can be read by a single scan."""
-        return self.whole, self.adopted, self.encoding, self.schema
+    version: int = 0
+    batch_id: int = -1
+    schema: dict | None = None
+    encoding: str = "parquet"
+    partitioning: list[str] = dataclasses.field(default_factory=list)
+    draft: str | None = None
+    filled: list[str] | None = None
+    emptied: list[str] = dataclasses.field(default_factory=list)
 
 
 class StoredTable:
-    """A table under a fixed path, for one writer at a time and any number of readers.
+    """A table under a fixed path, for one writer at a time.
 
-    An instance sees the commit that was current when it was made, and its own writes after that.
+    With a ``day_column``, a Parquet table is partitioned by it. CSV files keep all their columns
+    and lie side by side, as spreadsheet users expect, so any change rewrites them all. A table that
+    has never been written reads as ``initial_rows``, if those are given.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        day_column: str | None = None,
+        initial_rows: DataFrame | None = None,
+    ):
         self.spark = spark
         self.path = folder_name(path)
-        self.slice_by = slice_by
-        self._batch_id = -1
-        self._version = 0
-        self._folders: list[_Folder] = []
+        self.location = f"{self.path}/current"
+        self._initial_rows = initial_rows
         self._storage = Storage(spark, self.path)
         if self._storage.is_file():
             raise UnreadableTableError(f"{self.path} is a plain file, not a table")
-        if latest := self._storage.last_name("_commits/*.json"):
-            self._load(f"_commits/{latest}")
+        self._state = self._last_commit()
+        stored_by = next((name for name in self._state.partitioning if name != _BATCH), None)
+        if day_column and stored_by not in (None, day_column):
+            raise ValueError(f"{self.path} is partitioned by {stored_by}, not by {day_column}")
+        self.day_column = day_column or stored_by
+
+    @property
+    def encoding(self) -> str:
+        """``parquet`` or ``csv``."""
+        return self._state.encoding
 
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self._version > 0
+        """Whether there is anything to read."""
+        return self._state.schema is not None or self._initial_rows is not None
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a streaming batch is a repeat of the last one that the table has taken in."""
-        if batch_id < self._batch_id:
+        """Whether a streaming batch repeats the last one taken in, which is then completed."""
+        if batch_id < self._state.batch_id:
             raise TallyhouseError(f"{self.path} is ahead of the stream, whose checkpoint was reset")
-        return batch_id == self._batch_id
-
-    def folders(self) -> list[str]:
-        """The subfolders with the current rows; exactly one after ``replace``."""
-        return [self._location(folder) for folder in self._folders]
-
-    def unused_folders(self) -> list[str]:
-        """The subfolders of superseded or interrupted writes."""
-        present = (f"{self.path}/{name}" for name in self._storage.names("data-*"))
-        return sorted(set(present) - set(self.folders()))
-
-    def slices(self) -> set[str | None]:
-        """The slices that have rows."""
-        self._folders = [self._with_slices(folder) for folder in self._folders]
-        return {value for folder in self._folders for value in folder.slices}
-
-    def slices_of(self, rows: DataFrame) -> set[str | None]:
-        """The slices that ``rows`` fall into."""
-        distinct = rows.select(self.slice_by).distinct().selectExpr(f"string({self.slice_by})")
-        return {value for (value,) in distinct.collect()}
-
-    def read(self, slices: Slices | None = None) -> DataFrame:
-        """The current rows, or just those of some slices. Later writes don't disturb the result."""
+        self._apply_draft()
+        return batch_id == self._state.batch_id
+
+    def days(self) -> set[date | None]:
+        """The days that have rows."""
+        if not self._is_partitioned() or self._state.draft:
+            return self.days_of(self.read()) if self.exists() else set()
+        values = (name.partition("=")[2] for name in self._partitions())
+        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+
+    def days_of(self, rows: DataFrame) -> set[date | None]:
+        """The days that ``rows`` fall on."""
+        return {day for (day,) in rows.select(self.day_column).distinct().collect()}
+
+    def read(self, days: Days | None = None, batch_id: int | None = None) -> DataFrame:
+        """The rows, or just those of some days or of one appended batch, until the next write."""
+        state = self._state
         if not self.exists():
             raise UnreadableTableError(f"nothing has been written to {self.path}")
-        folders = self._folders
-        if slices is not None:
-            others = self.slices().difference(slices)
-            folders = self._without(self._folders, others)
-        alike = groupby(sorted(folders, key=_Folder.kind), _Folder.kind)
-        return unite(*(self._scan(list(group)) for _, group in alike))
+        if state.schema is None:
+            rows = self._initial_rows
+        elif state.draft is None:
+            rows = self._scan_current(days, batch_id)
+        elif state.filled is None:
+            rows = self._scan_draft(state.draft, state.schema)
+        else:
+            rows = unite(self._scan_current(days), self._scan_draft(state.draft, state.schema))
+        return rows if days is None else rows.where(self._is_among(days))
 
     def replace(
-        self, rows: DataFrame, *, encoding: str = "parquet", allow_empty: bool = True
+        self,
+        rows: DataFrame,
+        *,
+        encoding: str | None = None,
+        allow_empty: bool = True,
+        batch_id: int | None = None,
     ) -> Self:
-        """Make ``rows`` the whole table; they may be derived from its current content."""
-        folder = self._write(rows, encoding)
-        if not allow_empty and self._scan([folder]).isEmpty():
-            raise EmptyOutputError(f"refusing to replace {self.path} with an empty result")
-        return self._commit([folder])
+        """Make ``rows`` the whole table; they may be derived from its content.
 
-    def adopt(self, parquet_path: str, schema: str) -> Self:
-        """Make existing Parquet files the whole table; they are neither copied nor ever changed."""
-        location = Storage(self.spark, parquet_path).uri()
-        return self._commit([_Folder(location, "parquet", schema, adopted=True)])
+        The table keeps its encoding unless another is named.
+        """
+        self._apply_draft()
+        is_new = self._state.schema is None
+        if not is_new:
+            draft, rows = self._write_draft(rows)
+        if not allow_empty and rows.isEmpty():
+            raise EmptyOutputError(f"refusing to replace {self.path} with an empty result")
+        if is_new:
+            return self.rebuild(rows, encoding=encoding, batch_id=batch_id)
+        return self._change(draft, **self._layout_for(rows, encoding), batch_id=batch_id)
 
-    def append(
-        self, rows: DataFrame, batch_id: int, expired: Callable[[Slices], Slices] | None = None
+    def rebuild(
+        self, rows: DataFrame, *, encoding: str | None = None, batch_id: int | None = None
     ) -> Self:
-        """Add a streaming batch, unless the table already has it.
-
-        ``expired`` picks, from all slices with those of the batch, the ones to drop in that commit.
-        """
+        """Overwrite the table without a draft. A stop leaves it missing until the job is rerun."""
+        self._claim()
+        layout = self._layout_for(rows, encoding)
+        self._overwrite(rows, dataclasses.replace(self._state, **layout), "static")
+        return self._commit(**layout, batch_id=batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int) -> Self:
+        """Add a streaming batch as partitions of its own, unless the table already has it."""
         if self.has_batch(batch_id):
             return self
-        folder = self._write(rows)
-        if expired is None:
-            return self._commit([*self._folders, folder], batch_id)
-        folder = self._with_slices(folder)
-        gone = expired(self.slices().union(folder.slices))
-        return self._commit(self._without([*self._folders, folder], gone), batch_id)
-
-    def replace_slices(
-        self, rows: DataFrame, slices: Slices | None = None, batch_id: int | None = None
+        if self._state.schema is None:
+            self._claim()
+        layout = {
+            "schema": rows.schema.jsonValue(),
+            "partitioning": [name for name in (self.day_column, _BATCH) if name],
+        }
+        batch = rows.withColumn(_BATCH, F.lit(batch_id))
+        self._overwrite(batch, dataclasses.replace(self._state, **layout), "dynamic")
+        return self._commit(**layout, batch_id=batch_id)
+
+    def replace_days(
+        self, rows: DataFrame, days: Days | None = None, batch_id: int | None = None
     ) -> Self:
-        """Put ``rows`` in the place of some slices: by default, of those that they fall into."""
-        folder = self._write(rows)
-        if slices is None and self.exists():
-            folder = self._with_slices(folder)
-            slices = folder.slices
-        return self._commit([*self._without(self._folders, slices or ()), folder], batch_id)
+        """Put ``rows`` in the place of the days that they fall on, or of a wider set of days."""
+        self._apply_draft()
+        if not self.exists():
+            return self.replace(rows, batch_id=batch_id)
+        if not self._is_partitioned():
+            replaced = self._is_among(self.days_of(rows) if days is None else days)
+            others = self.read().where(~replaced.eqNullSafe(True))
+            return self.replace(unite(others, rows), batch_id=batch_id)
+        draft, rows = self._write_draft(unite(self.read(days=()), rows))
+        filled = self.days_of(rows)
+        # Spark overwrites only the innermost partitions, so a day's other batches must go first.
+        is_by_batch = _BATCH in self._state.partitioning
+        emptied = {*(days or ()), *filled} if is_by_batch else set(days or ()) - filled
+        return self._change(
+            draft,
+            schema=rows.schema.jsonValue(),
+            filled=sorted(map(self._partition, filled)),
+            emptied=sorted(map(self._partition, emptied & self.days())),
+            batch_id=batch_id,
+        )
 
-    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> Slices | None:
-        """Rewrite the slices that ``rows`` fall into and return them, or None if the table is new.
+    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> Self:
+        """Rewrite the days that ``rows`` fall on.
 
-        ``settle`` gets the stored and the new rows of those slices together and returns what stays.
+        ``settle`` gets the stored and the new rows of those days together and returns what stays.
         """
         if not self.exists():
-            self.replace(settle(rows))
-            return None
+            return self.replace(settle(rows))
         with cached(rows):
-            touched = self.slices_of(rows)
-            self.replace_slices(settle(unite(self.read(touched), rows)), touched)
-        return touched
+            days = self.days_of(rows)
+            return self.replace_days(settle(unite(self.read(days), rows)), days) if days else self
 
-    def drop_slices(self, slices: Slices) -> Self:
-        """Take whole slices out of the table without rewriting anything."""
-        return self._commit(self._without(self._folders, slices))
+    def drop_days(self, days: Days) -> Self:
+        """Take whole days out of the table."""
+        return self.replace_days(self.read(days=()), days)
 
-    def _load(self, commit_file: str) -> None:
+    def _last_commit(self) -> _Commit:
+        name = self._storage.last_name("_commits/*.json")
         try:
-            commit = json.loads(self._storage.read_text(commit_file))
-            self._version, self._batch_id = commit["version"], commit["batch_id"]
-            self._folders = [_Folder(**folder) for folder in commit["folders"]]
-            slice_by = commit["slice_by"] or self.slice_by
-        except (OSError, ValueError, KeyError, TypeError) as error:
-            raise UnreadableTableError(f"{self.path}/{commit_file} is damaged") from error
-        if self.slice_by not in (None, slice_by):
-            raise ValueError(f"{self.path} is sliced by {slice_by}, not by {self.slice_by}")
-        self.slice_by = slice_by
-
-    def _commit(self, folders: list[_Folder], batch_id: int | None = None) -> Self:
-        commit = {
-            "version": self._version + 1,
-            "batch_id": self._batch_id if batch_id is None else batch_id,
-            "slice_by": self.slice_by,
-            "folders": [dataclasses.asdict(folder) for folder in folders],
-        }
-        if not self._storage.create(f"_commits/{commit['version']:012d}.json", json.dumps(commit)):
+            fields = json.loads(self._storage.read_text(f"_commits/{name}")) if name else {}
+            return _Commit(**fields)
+        except (OSError, ValueError, TypeError) as error:
+            raise UnreadableTableError(f"{self.path}/_commits/{name} is damaged") from error
+
+    def _commit(self, batch_id: int | None = None, **changes) -> Self:
+        state = dataclasses.replace(
+            self._state,
+            version=self._state.version + 1,
+            batch_id=self._state.batch_id if batch_id is None else batch_id,
+            **{"draft": None, "filled": None, "emptied": []} | changes,
+        )
+        text = json.dumps(dataclasses.asdict(state))
+        if not self._storage.create(f"_commits/{state.version:012d}.json", text):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run again")
-        self._version, self._batch_id = commit["version"], commit["batch_id"]
-        self._folders = folders
+        self._state = state
         return self
 
-    def _write(self, rows: DataFrame, encoding: str = "parquet") -> _Folder:
-        name = f"data-{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if self.slice_by and encoding == "parquet":
-            # Sorted files let a reader of one slice skip the others by their statistics.
-            rows = rows.sortWithinPartitions(self.slice_by)
-        write_folder(rows, f"{self.path}/{name}", encoding)
-        return _Folder(name, encoding, rows.schema.toDDL())
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        """One scan over folders of one kind, less the slices that they no longer supply."""
-        paths = [self._location(folder) for folder in folders]
-        rows = read_folders(self.spark, paths, folders[0].encoding, folders[0].schema)
-        if folders[0].whole:
-            return rows
-        rows = rows.where(self._in({value for folder in folders for value in folder.slices}))
-        if len(folders) == 1:
-            return rows
-        supplied = ", ".join(
-            repr(f"{folder.name}/{value or ''}") for folder in folders for value in folder.slices
-        )
-        origin = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        return rows.where(f"{origin} || '/' || nvl(string({self.slice_by}), '') IN ({supplied})")
-
-    def _location(self, folder: _Folder) -> str:
-        return folder.name if folder.adopted else f"{self.path}/{folder.name}"
-
-    def _in(self, slices: Slices) -> str:
-        listed = ", ".join(repr(value) for value in slices if value is not None)
-        among = f"{self.slice_by} IN ({listed})" if listed else "false"
-        return f"{among} OR {self.slice_by} IS NULL" if None in slices else among
-
-    def _with_slices(self, folder: _Folder) -> _Folder:
-        if folder.slices is not None:
-            return folder
-        present = self.slices_of(self._scan([folder]))
-        return dataclasses.replace(folder, slices=sorted(present, key=str))
-
-    def _without(self, folders: list[_Folder], slices: Slices) -> list[_Folder]:
-        """The folders that supply other slices; if none does, the last stays to give the schema."""
-        narrowed = []
-        for folder in map(self._with_slices, folders):
-            kept = sorted(set(folder.slices).difference(slices), key=str)
-            whole = folder.whole and kept == folder.slices
-            narrowed.append(dataclasses.replace(folder, slices=kept, whole=whole))
-        return [folder for folder in narrowed if folder.slices] or narrowed[-1:]
+    def _claim(self) -> None:
+        """Mark ``current`` as being filled; a folder that no table has made is never touched."""
+        if not self._state.version and self._storage.exists("current"):
+            if self._last_commit().version:
+                raise ConcurrentWriteError(f"{self.path} was made by another job; run again")
+            raise TallyhouseError(f"{self.location} exists, and belongs to no table")
+        self._commit(schema=None)
+
+    def _layout_for(self, rows: DataFrame, encoding: str | None) -> dict:
+        encoding = encoding or self.encoding
+        by_day = [self.day_column] if self.day_column and encoding == "parquet" else []
+        by_batch = [name for name in self._state.partitioning if name == _BATCH]
+        schema = rows.schema.jsonValue()
+        return {"schema": schema, "encoding": encoding, "partitioning": by_day + by_batch}
+
+    def _write_draft(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{draft}")
+        return draft, self._scan_draft(draft, rows.schema.jsonValue())
+
+    def _change(self, draft: str, **changes) -> Self:
+        self._commit(draft=draft, **changes)
+        self._apply_draft()
+        Storage(self.spark, f"{self.path}/{draft}").remove()
+        return self
+
+    def _apply_draft(self) -> None:
+        """Bring ``current`` up to the last commit; this is safe to repeat."""
+        state = self._state
+        if state.draft is None:
+            return
+        rows = self._scan_draft(state.draft, state.schema)
+        run_together(self.spark, *(partial(self._empty, name) for name in state.emptied))
+        self._overwrite(rows, state, "static" if state.filled is None else "dynamic")
+        self._commit()
+
+    def _overwrite(self, rows: DataFrame, layout: _Commit, mode: str) -> None:
+        if _BATCH in layout.partitioning and _BATCH not in rows.columns:
+            rows = rows.withColumn(_BATCH, F.lit(layout.batch_id))
+        if self.day_column in layout.partitioning:
+            # A rebalance splits a large day, but stateful streams run without adaptive execution.
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            deal = partial(rows.hint, "rebalance") if is_adaptive else rows.repartition
+            rows = deal(self.day_column)
+        writer = writer_for(rows, layout.encoding).option("partitionOverwriteMode", mode)
+        writer.save(self.location, mode="overwrite", partitionBy=layout.partitioning or None)
+
+    def _empty(self, partition: str) -> None:
+        """Overwrite one partition with no rows, which a dynamic overwrite can't do."""
+        nothing = self.spark.range(0).withColumn(_BATCH, F.lit(0))
+        nothing.write.parquet(f"{self.location}/{partition}", "overwrite", partitionBy=_BATCH)
+
+    def _is_partitioned(self) -> bool:
+        return self._state.schema is not None and self.day_column in self._state.partitioning
+
+    def _partition(self, day: date | None) -> str:
+        return f"{self.day_column}={day or _NULL_PARTITION}"
+
+    def _partitions(self) -> set[str]:
+        """The day folders that have rows."""
+        pattern = f"current/{self.day_column}=*"
+        if _BATCH in self._state.partitioning:
+            return set(self._storage.parent_names(f"{pattern}/{_BATCH}=*"))
+        # Only an emptied folder has a success marker of its own.
+        emptied = self._storage.parent_names(f"{pattern}/_SUCCESS")
+        return set(self._storage.names(pattern)).difference(emptied)
+
+    def _scan_current(self, days: Days | None, batch_id: int | None = None) -> DataFrame:
+        state, folders = self._state, [self.location]
+        if self._is_partitioned() and (days is not None or state.draft):
+            wanted = self._partitions().difference(state.filled or (), state.emptied)
+            wanted = wanted if days is None else wanted.intersection(map(self._partition, days))
+            folders = [f"{self.location}/{name}" for name in sorted(wanted)]
+        schema = StructType.fromJson(state.schema)
+        columns = schema.fieldNames()
+        reader = reader_for(self.spark, state.encoding).option("basePath", self.location)
+        if _BATCH not in state.partitioning:
+            return reader.schema(schema).load(folders).select(*columns)
+        rows = reader.schema(schema.add(_BATCH, "long")).load(folders)
+        committed = rows[_BATCH] <= state.batch_id if batch_id is None else rows[_BATCH] == batch_id
+        return rows.where(committed).select(*columns)
+
+    def _scan_draft(self, draft: str, schema: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{draft}")
+
+    def _is_among(self, days: Days) -> Column:
+        # As one SQL text, hundreds of days cost a single call into the JVM.
+        listed = ", ".join(f"DATE '{day}'" for day in days if day is not None)
+        among = f"{self.day_column} IN ({listed})" if listed else "false"
+        return F.expr(f"{among} OR {self.day_column} IS NULL" if None in days else among)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

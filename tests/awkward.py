@@ -162,6 +162,7 @@ def _tables(draw):
             *files("converted", range(400, 432), XLSX_TYPE),
         ],
         "count_lines": count_lines,
+        "online_headings": [{"file_id": 3, "lote": "LOTE "}, {"file_id": 7, "situacao": "Status"}],
         "sheet_rows": [
             {"file_id": file_id, "row_idx": row_idx, "cells": cells}
             for file_id, columns in layouts.items()

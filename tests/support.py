@@ -30,7 +30,9 @@ def add_rows(root, table, rows):
     folder = Path(root) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     part = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), part)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_draft")
+    (folder / "_draft").rename(part)
 
 
 def write_tables(root, **tables):
@@ -45,6 +47,11 @@ def stored_rows(root, table):
     return pq.read_table(Path(root) / f"{table}.parquet").to_pylist()
 
 
+def data_files(root):
+    """The data files below a folder, each with the time at which it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(root).rglob("part-*")}
+
+
 def listed(file_id, name, folder="counts", mime_type=XLSX_TYPE, uploaded=datetime(2025, 12, 1)):
     """A live file of the listing."""
     return {
@@ -62,10 +69,10 @@ def grid(file_id, *rows):
     return [{"file_id": file_id, "row_idx": i, "cells": cells} for i, cells in enumerate(rows)]
 
 
-def run_sql(root, statement):
-    """The rows, as dicts, of a DuckDB statement over the landed tables."""
+def run_sql(root, statement, tables=TABLE_SCHEMAS):
+    """The rows, as dicts, of a DuckDB statement over the landed tables, or over other ones."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
+        for table in tables:
             connection.read_parquet(f"{root}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table().to_pylist()
 

@@ -1,10 +1,18 @@
 """Where scratch data may go, and how shuffles are sized."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.cluster import scratch_folder, scratch_root, size_shuffles, stage
+from tallyhouse.cluster import (
+    prepare_session,
+    scratch_folder,
+    scratch_root,
+    size_shuffles,
+    stage,
+    temporary_stages,
+)
 from tallyhouse.errors import TallyhouseError
 
 
@@ -38,3 +46,22 @@ def test_shuffles_grow_with_the_input_unless_the_session_sizes_them(spark):
     session.conf.unset("spark.sql.shuffle.partitions")
     size_shuffles(session, 1 << 40)
     assert session.conf.get(setting) == "32768"
+    for size, partitions in ((1 << 30, "32768"), (1 << 41, "65536")):
+        size_shuffles(session, size)
+        assert session.conf.get(setting) == partitions
+
+
+def test_a_callers_session_gets_the_settings_that_it_does_not_name(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    prepare_session(session)
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert session.conf.get("spark.sql.adaptive.enabled") == "false"
+
+
+def test_temporary_stages_leave_nothing_behind(spark):
+    with temporary_stages(spark) as keep:
+        files = [Path.from_uri(file) for file in keep(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)

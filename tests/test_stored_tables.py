@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -16,17 +17,18 @@ from tallyhouse.errors import (
     UnreadableTableError,
 )
 from tallyhouse.queries.consolidation import count_sheet_matrix, publish_counts_table
-from tallyhouse.sinks.files import FileDrop
+from tallyhouse.sinks.files import FileDrop, SharedFolder
 from tallyhouse.sinks.publish import (
     cell_matrix,
     cell_safe,
+    export_and_publish,
     export_csv,
     point_view_at,
     publish_base,
     publish_counts,
 )
 from tallyhouse.sinks.tables import StoredTable
-from tests.support import values
+from tests.support import data_files, values
 
 MONDAY, TUESDAY, FRIDAY = date(2025, 11, 3), date(2025, 11, 4), date(2025, 11, 7)
 
@@ -38,40 +40,57 @@ def days(spark):
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: StoredTable(spark, str(tmp_path / "new folder" / "table"), slice_by="day")
+    return lambda: StoredTable(spark, str(tmp_path / "new folder" / "table"), "day")
+
+
+def seen_from_outside(table):
+    """The numbers that plain Spark finds at the table's fixed place."""
+    return values(table.spark.read.schema("n int").parquet(table.location), "n")
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(days, reopen):
     before = reopen().replace(days((MONDAY, 1))).read()
     reopen().replace(before.withColumn("n", F.col("n") + 1))
-    assert values(reopen().read(), "n") == [2]
-    assert values(before, "n") == [1]
-    assert len(reopen().folders()) == len(reopen().unused_folders()) == 1
+    assert values(reopen().read(), "n") == seen_from_outside(reopen()) == [2]
+    assert len(data_files(reopen().path)) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(days, reopen):
     reopen().replace(days((MONDAY, 1)))
     failing = days((MONDAY, 2), (MONDAY, 3)).where("if(n < 3, true, raise_error('stop'))")
-    with pytest.raises(Exception, match="stop"):
-        reopen().replace_slices(failing)
-    assert values(reopen().read(), "n") == [1]
+    for change in (StoredTable.replace_days, StoredTable.replace):
+        with pytest.raises(Exception, match="stop"):
+            change(reopen(), failing)
+        assert values(reopen().read(), "n") == seen_from_outside(reopen()) == [1]
     assert values(reopen().replace(days((MONDAY, 4))).read(), "n") == [4]
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(days, reopen):
-    (first,) = reopen().replace(days((MONDAY, 1), (TUESDAY, 2), (None, 3))).folders()
-    files = {path: path.stat().st_mtime_ns for path in Path(first).iterdir()}
-    reopen().replace_slices(days((TUESDAY, 20), (FRIDAY, 50)))
-    reopen().replace_slices(days((FRIDAY, 500)))
+def test_a_change_that_stops_half_way_is_readable_and_gets_completed(days, reopen, monkeypatch):
+    reopen().replace(days((MONDAY, 1), (TUESDAY, 2), (FRIDAY, 5)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_empty", lambda *_: 1 / 0)
+        reopen().replace_days(days((MONDAY, 10)), {MONDAY, TUESDAY})
+    assert values(reopen().read(), "n") == [5, 10]
+    reopen().replace_days(days((None, 7)))
+    assert values(reopen().read(), "n") == seen_from_outside(reopen()) == [5, 7, 10]
+
+
+def test_a_day_is_read_and_replaced_without_touching_the_files_of_others(days, reopen):
+    reopen().replace(days((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    others = {file for file in data_files(reopen().path) if str(TUESDAY) not in str(file[0])}
+    reopen().replace_days(days((TUESDAY, 20), (FRIDAY, 50)))
+    reopen().replace_days(days((FRIDAY, 500)))
     assert values(reopen().read(), "n") == [1, 3, 20, 500]
-    assert values(reopen().read({"2025-11-04", None}), "n") == [3, 20]
-    assert files == {path: path.stat().st_mtime_ns for path in Path(first).iterdir()}
+    assert values(reopen().read({TUESDAY, None}), "n") == [3, 20]
+    assert len(others) == 2 and others <= data_files(reopen().path)
+    (opened,) = reopen().read({FRIDAY}).inputFiles()
+    assert f"/day={FRIDAY}/" in opened
 
 
 def test_any_sequence_of_changes_gives_the_rows_of_a_plain_list(days, reopen):
     draw, expected = random.Random(4), []
-    reopen().replace(days())
-    for step in range(15):
+    reopen().append(days(), 0)
+    for step in range(1, 16):
         rows = [(day, step) for day in draw.sample([MONDAY, TUESDAY, FRIDAY, None], 2)]
         touched = {day for day, _ in rows}
         untouched = [row for row in expected if row[0] not in touched]
@@ -80,28 +99,38 @@ def test_any_sequence_of_changes_gives_the_rows_of_a_plain_list(days, reopen):
                 reopen().append(days(*rows), step)
                 expected += rows
             case "replace":
-                reopen().replace_slices(days(*rows))
+                reopen().replace_days(days(*rows))
                 expected = untouched + rows
             case "drop":
-                reopen().drop_slices({day and day.isoformat() for day in touched})
+                reopen().drop_days(touched)
                 expected = untouched
         assert Counter(values(reopen().read(), "day", "n")) == Counter(expected)
+        assert reopen().days() == {day for day, _ in expected}
+    assert seen_from_outside(reopen()) == sorted(n for _, n in expected)
 
 
-def test_a_table_without_any_slice_keeps_its_columns(days, reopen):
-    reopen().replace(days((MONDAY, 1))).drop_slices({"2025-11-03"})
+def test_a_table_without_any_day_keeps_its_columns(days, reopen):
+    reopen().replace(days((MONDAY, 1))).drop_days({MONDAY})
     assert reopen().read().columns == ["day", "n"]
     assert reopen().read().isEmpty()
-    assert values(reopen().replace_slices(days((TUESDAY, 2))).read(), "n") == [2]
+    assert values(reopen().replace_days(days((TUESDAY, 2))).read(), "n") == [2]
+
 
+def test_days_are_replaced_in_initial_rows_and_in_csv(spark, days, reopen):
+    rows = days((MONDAY, 1), (TUESDAY, 2), (None, 3))
+    StoredTable(spark, reopen().path, "day", initial_rows=rows).replace_days(days((MONDAY, 10)))
+    assert values(reopen().read(), "n") == [2, 3, 10]
+    reopen().replace(rows, encoding="csv").replace_days(days((TUESDAY, 20)))
+    assert values(reopen().read(), "n") == [1, 3, 20]
+    assert {path.suffix for path, _ in data_files(reopen().path)} == {".csv"}
 
-def test_slices_work_on_csv_and_on_adopted_files(days, reopen, tmp_path):
-    rows = days((MONDAY, 1), (TUESDAY, 2))
-    rows.write.parquet(str(tmp_path / "existing"))
-    reopen().adopt(str(tmp_path / "existing"), "day date, n int").replace_slices(days((MONDAY, 10)))
-    assert values(reopen().read(), "n") == [2, 10]
-    reopen().replace(rows, encoding="csv").replace_slices(days((TUESDAY, 20)))
-    assert values(reopen().read(), "n") == [1, 20]
+
+def test_a_folder_that_no_table_made_is_never_overwritten(spark, days, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current/notes.txt").write_text("mine")
+    with pytest.raises(TallyhouseError, match="belongs to no table"):
+        StoredTable(spark, str(tmp_path)).replace(days((MONDAY, 1)))
+    assert (tmp_path / "current/notes.txt").read_text() == "mine"
 
 
 def test_a_batch_is_appended_once(days, reopen):
@@ -123,7 +152,7 @@ def test_a_writer_notices_that_another_came_first(days, reopen):
 def test_missing_and_damaged_tables_are_reported(days, reopen):
     with pytest.raises(UnreadableTableError):
         reopen().read()
-    (commit,) = Path(reopen().replace(days((MONDAY, 1))).path).glob("_commits/*.json")
+    commit = max(Path(reopen().replace(days((MONDAY, 1))).path).glob("_commits/*.json"))
     commit.write_text("{")
     with pytest.raises(UnreadableTableError):
         reopen()
@@ -134,7 +163,7 @@ def test_csv_files_open_in_spreadsheet_programs(spark, tmp_path):
         [("048", ' a, "b" ', 2.5, datetime(2025, 3, 9, 2, 30)), ("ç", None, None, None)],
         "item string, text string, qty double, at timestamp_ntz",
     )
-    (folder,) = export_csv(rows.repartition(2, "item"), str(tmp_path)).folders()
+    folder = export_csv(rows.repartition(2, "item"), str(tmp_path)).location
     files = [path.read_bytes() for path in Path(folder).glob("*.csv")]
     assert all(content.startswith(b"\xef\xbb\xbfitem,text,qty,at\n") for content in files)
     assert sorted(line for content in files for line in content.decode().splitlines()[1:]) == [
@@ -147,7 +176,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     draw = random.Random(3)
     pieces = [*' \t\r\n",;\\#a\0é📦', "\r\n", '""', "\N{ZERO WIDTH NO-BREAK SPACE}", "\x85"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(4000)]
-    rows = [*zip(texts, range(4000), texts[::-1]), ("a", -1, "b"), (None, -2, "x" * 100_000)]
+    rows = [*zip(texts, range(4000), texts[::-1]), ("", -1, "b"), (None, -2, "x" * 100_000)]
     frame = spark.createDataFrame(rows, "a string, n int, b string")
     assert values(export_csv(frame, str(tmp_path)).read(), "n", "a", "b") == sorted(
         (n, a, b) for a, n, b in rows
@@ -168,10 +197,49 @@ def test_empty_results_replace_neither_export_nor_publication(spark, days, tmp_p
             write(days((MONDAY, 1)), " ")
 
 
-def test_a_view_follows_the_publication(spark, days, tmp_path):
+def test_numbers_are_written_without_an_exponent_and_read_back_the_same(spark, tmp_path):
+    draw = random.Random(5)
+    numbers = [12345678.5, 0.0005, -1e7, 5e-324, 1.5e300]
+    numbers += [draw.uniform(-1, 1) * 10.0 ** draw.randrange(-25, 25) for _ in range(500)]
+    export = export_csv(spark.createDataFrame(enumerate(numbers), "n int, x double"), str(tmp_path))
+    texts = [text for _, text in values(export_as_text(export).selectExpr("int(n)", "x"), "n", "x")]
+    assert texts[:3] == ["12345678.5", "0.0005", "-10000000.0"]
+    assert "E" not in "".join(texts)
+    assert values(export.read(), "n", "x") == list(enumerate(numbers))
+
+
+def export_as_text(export):
+    return export.spark.read.csv(export.location, header=True)
+
+
+def test_plain_spark_finds_only_the_last_run_at_the_fixed_places(spark, days, tmp_path):
+    places = str(tmp_path / "export"), str(tmp_path / "published")
     for number in (1, 2):
-        point_view_at(publish_base(days((MONDAY, number)), str(tmp_path)), "default.dashboard")
-        assert values(spark.table("dashboard"), "n") == [number]
+        export, published = export_and_publish(days((MONDAY, number)), *places, datetime.now())
+    assert values(export_as_text(export), "n") == ["2"]
+    assert spark.read.csv(places[0], header=True, recursiveFileLookup=True).count() == 1
+    assert seen_from_outside(published) == [2]
+
+
+def test_a_failed_export_leaves_the_publication_alone(days, tmp_path):
+    published = publish_counts(days((MONDAY, 1)), str(tmp_path / "published"), datetime.now())
+    (tmp_path / "export").write_text("in the way")
+    with pytest.raises(UnreadableTableError):
+        export_and_publish(days((MONDAY, 2)), tmp_path / "export", published.path, datetime.now())
+    assert seen_from_outside(published) == [1]
+
+
+def test_a_view_follows_the_publication(spark, days, tmp_path):
+    point_view_at(publish_base(days((MONDAY, 1)), str(tmp_path)), "default.dashboard")
+    assert values(spark.table("dashboard"), "n") == [1]
+    publish_base(days((MONDAY, 2)), str(tmp_path))
+    assert values(spark.table("dashboard"), "n") == [2]
+
+
+def test_a_view_shows_no_dropped_day(spark, days, reopen):
+    point_view_at(reopen().replace(days((MONDAY, 1), (FRIDAY, 5), (None, 0))), "default.history")
+    reopen().drop_days({MONDAY, None})
+    assert values(spark.table("history"), "day", "n") == [(FRIDAY, 5)]
 
 
 def test_cells_hold_no_nan_and_no_time_objects(spark):
@@ -183,23 +251,37 @@ def test_cells_hold_no_nan_and_no_time_objects(spark):
     assert cell_safe(rows, missing_text="").first().note == ""
 
 
-def test_cell_matrix_puts_the_header_first(days):
-    matrix = cell_matrix(days((None, 2), (MONDAY, 1)), order=["n"])
-    assert values(matrix, "row_no", "cells") == [
-        (0, ["day", "n"]),
-        (1, ["2025-11-03 00:00:00", "1"]),
-        (2, [None, "2"]),
+def test_cell_matrix_puts_a_header_on_every_sheet(days):
+    matrix = cell_matrix(days((None, 2), (MONDAY, 1), (None, 3)), order=["n"], sheet_rows=2)
+    assert values(matrix, "sheet_no", "row_no", "cells") == [
+        (1, 0, ["day", "n"]),
+        (1, 1, ["2025-11-03 00:00:00", "1"]),
+        (1, 2, [None, "2"]),
+        (2, 0, ["day", "n"]),
+        (2, 1, [None, "3"]),
     ]
 
 
 def test_the_count_matrix_has_the_published_rows_in_sheet_order(spark, awkward_dir):
+    def text(value):
+        if not isinstance(value, float):
+            return None if value is None else str(value)
+        digits = format(Decimal(repr(value)), "f")
+        return digits if "." in digits else f"{digits}.0"
+
     published = publish_counts_table(spark, awkward_dir).drop("last_update")
-    rows = values(published, *published.columns)
-    texts = [[None if value is None else str(value) for value in row] for row in rows]
+    texts = [list(map(text, row)) for row in values(published, *published.columns)]
     matrix = values(count_sheet_matrix(spark, awkward_dir), "row_no", "cells")
     assert matrix == list(enumerate([published.columns, *texts]))
 
 
+def test_a_task_refuses_a_folder_that_it_cannot_see(spark, tmp_path):
+    folder = SharedFolder(spark, str(tmp_path / "mounted"))
+    folder.uri = (tmp_path / "own disk").as_uri()
+    with pytest.raises(TallyhouseError, match="not shared"):
+        folder.exists("any")
+
+
 @pytest.mark.parametrize("name", [None, "", "..", "../up.xls", "_hidden.xls", "é" * 300 + ".gz"])
 def test_any_file_name_lands_inside_the_folder(spark, tmp_path, name):
     place = tmp_path / FileDrop(spark, tmp_path.as_uri()).put(1, name, b"bytes")
