@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import RejectedFileError
 from tallyhouse.functions.text import (
     ColumnOrName,
     as_text,
@@ -20,8 +21,9 @@ from tallyhouse.functions.text import (
     trimmed,
 )
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.listing import of_files
 from tallyhouse.operators.records import parse_once
-from tallyhouse.schemas import ROW_ID
+from tallyhouse.schemas import ROW_ID, SHEET_MAX_COLUMNS
 
 HEADER_SEARCH_ROWS = 30
 FIXED_HEADER_ROW = 1
@@ -45,10 +47,6 @@ HEADING_PATTERNS = {
 # The columns that jobs add themselves. A sheet's column of such a name gets a trailing underscore.
 RESERVED_NAMES = (*ROW_ID, "data_contagem_raw", "last_update")
 
-# Beyond this many unusual names, the rarer ones share one JSON column, so the schema stays bounded.
-EXTRA_COLUMNS = 200
-OTHER_CELLS = "other_cells_"
-
 _HEADER_COLUMNS = ("header_row", "headings", "names")
 
 
@@ -107,10 +105,14 @@ def _as_headers(rows: DataFrame, naming: Callable[[str], Column]) -> DataFrame:
     return _with_names(headers, naming)
 
 
-def found_headers(grids: DataFrame) -> DataFrame:
-    """The header table of the grids whose header can be found by its content."""
+def found_headers(grids: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The header table of the grids whose header can be found by its content.
+
+    Given ``files``, only their headings are named.
+    """
+    rows = grids.where(is_header_row())
     # Naming comes first: headers compress so well that few tasks are left after the shuffle.
-    candidates = _as_headers(grids.where(is_header_row()), slug_names)
+    candidates = _as_headers(rows if files is None else of_files(rows, files), slug_names)
     return candidates.groupBy("file_id").agg(
         *(F.min_by(name, "header_row").alias(name) for name in _HEADER_COLUMNS)
     )
@@ -129,29 +131,25 @@ def lacking(names: ColumnOrName, wanted: Sequence[str]) -> Column:
 
 
 def column_names(headers: DataFrame, usual: Sequence[str]) -> list[str]:
-    """The columns of the files' union: the ``usual`` ones, then the others by frequency."""
-    others = (
-        headers.select(F.explode(_names_besides(usual)).alias("name"))
-        .groupBy("name")
-        .count()
-        .orderBy(F.desc("count"), "name")
-    )
-    names = [row.name for row in others.take(EXTRA_COLUMNS + 1)]
-    if len(names) > EXTRA_COLUMNS:
-        names[-1] = OTHER_CELLS
-    return [*usual, *names]
-
+    """The columns of the files' union: the ``usual`` ones, then all others by frequency.
 
-def _names_besides(columns: Sequence[str]) -> Column:
-    return F.expr(f"array_except(names, array(null, {', '.join(map(repr, columns))}))")
+    A union that is wider than a sheet could not be exported, so the job stops before it writes.
+    """
+    besides = f"array_except(names, array(null, {', '.join(map(repr, usual))}))"
+    others = headers.selectExpr(f"explode({besides}) AS name").groupBy("name").count()
+    room = SHEET_MAX_COLUMNS - len(usual) - len(RESERVED_NAMES)
+    names = [row.name for row in others.orderBy(F.desc("count"), "name").take(room + 1)]
+    if len(names) > room:
+        raise RejectedFileError(
+            f"the files have more column names than the {SHEET_MAX_COLUMNS} that a sheet can hold;"
+            f" look for files with headings such as {names[-1]!r}"
+        )
+    return [*usual, *names]
 
 
-def with_column_names(rows: DataFrame) -> DataFrame:
-    """Name the columns of a frame that has raw headings, dropping unnamed and doubled ones."""
-    header = rows.sparkSession.range(1).select(F.lit(rows.columns).alias("headings"))
-    names = _with_names(header, slug_names).first().names
-    by_place = rows.toDF(*map(str, range(len(names))))
-    return by_place.select(*(by_place[i].alias(name) for i, name in enumerate(names) if name))
+def unreserved(name: str) -> str:
+    """The name under which a sheet's column is stored."""
+    return f"{name}_" if name in RESERVED_NAMES else name
 
 
 def has_values() -> Column:
@@ -168,21 +166,8 @@ def promote(grids: DataFrame, headers: DataFrame, columns: Sequence[str]) -> Dat
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in columns)
     layouts = headers.drop("headings").selectExpr("*", f"array({places}) AS places")
     rows = attach(grids.where(has_values()), layouts, ["file_id"], condition="row_idx > header_row")
-    cells = {
-        f"{name}_" if name in RESERVED_NAMES else name: f"get(cells, places[{i}])"
-        for i, name in enumerate(columns)
-    }
-    if OTHER_CELLS in columns:
-        rows = rows.withColumn(OTHER_CELLS, _cells_as_json(_names_besides(columns)))
-        cells[OTHER_CELLS] = f"nullif({OTHER_CELLS}, '{{}}')"
-    return rows.selectExpr(
-        *ROW_ID, *(f"{cell} AS `{name}`" for name, cell in cells.items()), *passed_on
-    )
-
-
-def _cells_as_json(names: Column) -> Column:
-    texts = F.transform(names, lambda name: F.get("cells", F.array_position("names", name) - 1))
-    return F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: is_filled(text)))
+    cells = (f"get(cells, places[{i}]) AS `{unreserved(name)}`" for i, name in enumerate(columns))
+    return rows.selectExpr(*ROW_ID, *cells, *passed_on)
 
 
 def named_cells(grids: DataFrame, headers: DataFrame) -> DataFrame:

@@ -32,11 +32,6 @@ def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return attach(rows, files.select("file_id"), ["file_id"], "left_semi")
 
 
-def first_uploads(files: DataFrame, max_files: int | None) -> DataFrame:
-    """The earliest ``max_files`` files; all of them for None."""
-    return files if max_files is None else files.orderBy(*UPLOAD_ORDER).limit(max_files)
-
-
 def with_batch_numbers(files: DataFrame, size: int = FILES_PER_RUN) -> DataFrame:
     """Cut each folder's files, in upload order, into batches of ``size`` numbered from 1."""
     if size < 1:

@@ -116,11 +116,3 @@ def recompute_difference(rows: DataFrame) -> DataFrame:
             F.expr("rint(reported_dif * 100) IS DISTINCT FROM rint(qtd_dif * 100)"),
         )
     )
-
-
-def drop_empty_columns(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Drop those of the ``candidates`` that are null in every row."""
-    if not candidates:
-        return rows
-    filled = rows.agg(*(F.count(name) for name in candidates)).first()
-    return rows.drop(*(name for name, values in zip(candidates, filled) if not values))

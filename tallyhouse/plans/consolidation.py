@@ -1,24 +1,24 @@
 """From a folder of count sheets to the typed twelve-month count base."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, run_together
 from tallyhouse.errors import RejectedFileError
+from tallyhouse.functions.dates import time_literal
 from tallyhouse.operators.headers import column_names
-from tallyhouse.operators.history import latest_months, window_start
-from tallyhouse.operators.records import drop_empty_columns, type_count_lines
+from tallyhouse.operators.history import window_start
+from tallyhouse.operators.records import type_count_lines
 from tallyhouse.plans.ingestion import file_outcomes, unite_sheets, workbook_headers
 from tallyhouse.reports.sheets import structure_check
 from tallyhouse.schemas import COUNT_COLUMNS, RETENTION_MONTHS, ROW_ID
-from tallyhouse.sinks.publish import export_csv, publish_counts
-from tallyhouse.sinks.tables import save
+from tallyhouse.sinks.publish import export_and_publish
+from tallyhouse.sinks.tables import StoredTable, save
 from tallyhouse.sources.delivery import Delivery
 
 logger = logging.getLogger(__name__)
@@ -49,9 +49,10 @@ def consolidate(
 ) -> Consolidation:
     """Build the base, export it to ``<output>/counts_csv`` and publish it for the dashboard.
 
-    The published table is ``<output>/published`` unless ``published_path`` names another place. An
-    empty base replaces neither. With ``fail_fast``, nor does a run that meets an unreadable or
-    headerless workbook; otherwise such files are only logged in ``<output>/files``.
+    The published table is ``<output>/published`` unless ``published_path`` names another place; it
+    changes only after the export has succeeded. An empty base replaces neither. With ``fail_fast``,
+    nor does a run that meets an unreadable or headerless workbook; otherwise such files are only
+    logged in ``<output>/files``.
     """
     published_path = f"{output}/published" if published_path is None else published_path
     return _run(
@@ -59,8 +60,7 @@ def consolidate(
         output,
         months,
         fail_fast,
-        lambda base: export_csv(base, f"{output}/counts_csv"),
-        lambda base: publish_counts(base, published_path, run_time),
+        lambda base: export_and_publish(base, f"{output}/counts_csv", published_path, run_time),
     )
 
 
@@ -72,36 +72,40 @@ def backfill(
 
 
 def _run(
-    delivery: Delivery, output: str, months: int, fail_fast: bool, *writers: Callable
+    delivery: Delivery, output: str, months: int, fail_fast: bool, write: Callable
 ) -> Consolidation:
-    """Build the base and hand it to the ``writers``, while the run's three reports are stored.
+    """Build the base and hand it to ``write``, while the run's three reports are stored.
 
     The sheets are parsed once, into ``<output>/typed_rows``, which also keeps the dropped rows.
+    One pass over those gives the file log, the audit, the window and the columns that are empty.
     """
+    spark = delivery.files.sparkSession
     headers = checkpoint(workbook_headers(delivery))
     raw = unite_sheets(delivery, headers, column_names(headers, SHEET_COLUMNS))
     typed, structure = run_together(
-        raw.sparkSession,
-        lambda: save(type_count_lines(raw), f"{output}/typed_rows"),
+        spark,
+        lambda: StoredTable(spark, f"{output}/typed_rows").rebuild(type_count_lines(raw)).read(),
         lambda: _check_structure(headers, f"{output}/structure"),
     )
-    outcomes = file_outcomes(delivery, headers, typed)
+    extra_columns = [name for name in typed.columns if name not in COUNT_BASE_COLUMNS]
+    days = day_statistics(typed, extra_columns)
+    outcomes = file_outcomes(delivery, headers, days)
     if fail_fast and (bad := outcomes.where("status IN ('unreadable', 'no_header')").first()):
         raise RejectedFileError(f"{bad.file_name}: {bad.error or 'no header found'}")
 
-    def write_base() -> DataFrame:
-        extra_columns = [name for name in typed.columns if name not in COUNT_BASE_COLUMNS]
-        base = latest_months(drop_empty_columns(typed, extra_columns), months)
-        run_together(base.sparkSession, *(partial(write, base) for write in writers))
-        return base
-
-    base, files, audit = run_together(
-        raw.sparkSession,
-        write_base,
+    files, audit, filled = run_together(
+        spark,
         lambda: save(outcomes, f"{output}/files"),
-        lambda: save(row_audit(typed, months), f"{output}/audit").first().asDict(),
+        lambda: save(row_audit(days, months), f"{output}/audit").first().asDict(),
+        lambda: days.select(F.explode("filled_columns")).distinct().collect(),
     )
     logger.info("row audit: %s", audit)
+    base = typed.drop(*set(extra_columns).difference(name for (name,) in filled))
+    if audit["data_min"] is None:
+        base = base.limit(0)
+    else:
+        base = base.where(F.col("data_contagem") >= time_literal(audit["data_min"]))
+    write(base)
     return Consolidation(base, files, structure, audit)
 
 
@@ -112,15 +116,21 @@ def _check_structure(headers: DataFrame, path: str) -> DataFrame:
     return structure
 
 
-def row_audit(typed: DataFrame, months: int = RETENTION_MONTHS) -> DataFrame:
-    """One row that accounts for all typed rows: dropped for their date, too old, or kept."""
-    days = checkpoint(
+def day_statistics(typed: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Per file and count day: its rows, its first and last time, and the extra columns it fills."""
+    filled = ", ".join(f"if(count(`{name}`) > 0, '{name}', null)" for name in extra_columns)
+    return checkpoint(
         typed.groupBy("file_id", F.to_date("data_contagem").alias("count_day")).agg(
             F.count("*").alias("row_count"),
             F.min("data_contagem").alias("first_count"),
             F.max("data_contagem").alias("last_count"),
+            F.expr(f"array_compact(cast(array({filled}) AS array<string>)) AS filled_columns"),
         )
     )
+
+
+def row_audit(days: DataFrame, months: int = RETENTION_MONTHS) -> DataFrame:
+    """One row that accounts for all rows of ``day_statistics``: undated, too old, or kept."""
     kept = F.col("count_day") >= window_start(days, "count_day", months)
     return days.withColumn("kept", kept).selectExpr(
         "count(DISTINCT file_id) AS arquivos_lidos",

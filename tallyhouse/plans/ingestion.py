@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, run_together
 from tallyhouse.functions.text import as_text
-from tallyhouse.operators.headers import OTHER_CELLS, column_names, found_headers, promote
+from tallyhouse.operators.headers import (
+    HEADER_SEARCH_ROWS,
+    column_names,
+    found_headers,
+    has_values,
+    is_header_row,
+    promote,
+)
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import of_files
 from tallyhouse.schemas import COUNT_COLUMNS, ROW_ID
@@ -30,17 +37,19 @@ def ingest(delivery: Delivery, output: str) -> Ingestion:
     headers = checkpoint(workbook_headers(delivery))
     united = unite_sheets(delivery, headers, column_names(headers, COUNT_COLUMNS))
     rows = save(united, f"{output}/raw_rows")
+    filled = (F.count(as_text(name)).alias(name) for name in rows.columns if name not in ROW_ID)
+    per_file = checkpoint(rows.groupBy("file_id").agg(F.count("*").alias("row_idx"), *filled))
+    row_counts = per_file.selectExpr("file_id", "row_idx AS row_count")
+    outcomes = file_outcomes(delivery, headers, row_counts)
     files, shape = run_together(
-        rows.sparkSession,
-        lambda: save(file_outcomes(delivery, headers, rows), f"{output}/files"),
-        lambda: table_shape(rows),
+        rows.sparkSession, lambda: save(outcomes, f"{output}/files"), lambda: _shape(per_file)
     )
     return Ingestion(rows, files, shape)
 
 
 def workbook_headers(delivery: Delivery) -> DataFrame:
     """The header table of the delivery's workbooks."""
-    return of_files(found_headers(delivery.grids), delivery.files.where("kind IN ('xlsx', 'xls')"))
+    return found_headers(delivery.grids, delivery.files.where("kind IN ('xlsx', 'xls')"))
 
 
 def unite_sheets(delivery: Delivery, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,49 +63,78 @@ def unite_sheets(delivery: Delivery, headers: DataFrame, columns: Sequence[str])
     return unite(rows, of_files(delivery.lines, delivery.files.where("kind = 'gsheet'")))
 
 
-def file_outcomes(delivery: Delivery, headers: DataFrame, rows: DataFrame) -> DataFrame:
-    """For every listed file, its ``status`` and how many ``data_rows`` it gave to ``rows``."""
+def file_outcomes(delivery: Delivery, headers: DataFrame, loaded: DataFrame) -> DataFrame:
+    """For every listed file, its ``status`` and its ``data_rows``.
+
+    ``loaded`` has the ``row_count`` that each ``file_id`` gave, in one or several parts.
+    """
     traces = unite(
         delivery.grids.selectExpr("file_id", "true AS has_grid"),
         headers.selectExpr("file_id", "true AS has_header"),
-        rows.selectExpr("file_id", "true AS is_data_row"),
+        loaded.select("file_id", "row_count"),
     )
     facts = traces.groupBy("file_id").agg(
         F.max("has_grid").alias("has_grid"),
         F.max("has_header").alias("has_header"),
-        F.count("is_data_row").alias("data_rows"),
+        F.sum("row_count").alias("data_rows"),
+    )
+    return _with_status(attach(delivery.files_with_errors(), facts, ["file_id"], "left"))
+
+
+def expected_outcomes(delivery: Delivery) -> DataFrame:
+    """The outcomes that a load would give, from one pass over the sheets and without loading."""
+    # A header can only be among a grid's top rows, so all lower rows are counted as one place.
+    places = unite(
+        delivery.grids.select(
+            "file_id",
+            F.least("row_idx", F.lit(HEADER_SEARCH_ROWS)).alias("place"),
+            is_header_row().alias("is_header"),
+            has_values().alias("is_filled"),
+        ),
+        delivery.lines.selectExpr("file_id", "true AS is_filled"),
     )
+    below_header = "aggregate(places, 0L, (n, p) -> n + if(p.place > header_row, p.filled, 0))"
+    facts = (
+        places.groupBy("file_id", "place")
+        .agg(F.bool_or("is_header").alias("is_header"), F.count_if("is_filled").alias("filled"))
+        .groupBy("file_id")
+        .agg(
+            F.expr("count(place) > 0 AS has_grid"),
+            F.expr("bool_or(is_header) AS has_header"),
+            F.expr("min(place) FILTER (WHERE is_header) AS header_row"),
+            F.expr("collect_list(struct(place, filled)) AS places"),
+            F.expr("sum(filled) FILTER (WHERE place IS NULL) AS records"),
+        )
+    )
+    files = attach(delivery.files_with_errors(), facts, ["file_id"], "left")
+    data_rows = F.expr(f"CASE kind WHEN 'gsheet' THEN records WHEN 'xlsx' THEN {below_header} END")
+    return _with_status(files.withColumn("data_rows", data_rows))
+
+
+def _with_status(files: DataFrame) -> DataFrame:
     status = """
         CASE
             WHEN kind = 'unknown' THEN 'unknown_kind'
             WHEN error IS NOT NULL THEN 'unreadable'
             WHEN data_rows > 0 THEN 'loaded'
-            WHEN kind = 'gsheet' OR has_grid IS NULL THEN 'no_content'
-            WHEN has_header IS NULL THEN 'no_header'
+            WHEN kind = 'gsheet' OR has_grid IS NOT TRUE THEN 'no_content'
+            WHEN has_header IS NOT TRUE THEN 'no_header'
             ELSE 'empty'
         END AS status"""
-    return attach(delivery.files_with_errors(), facts, ["file_id"], "left").selectExpr(
+    return files.selectExpr(
         "file_id", "file_name", "kind", status, "coalesce(data_rows, 0) AS data_rows", "error"
     )
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
+def _shape(filled_per_file: DataFrame) -> DataFrame:
     """For each column with values, its files and cells, beside the totals of the whole table."""
-    columns = [name for name in rows.columns if name not in (*ROW_ID, OTHER_CELLS)]
-    # Every row has a row_idx, so that column's figures are those of the whole table.
-    per_file = (
-        rows.groupBy("file_id")
-        .agg(F.count("*").alias("row_idx"), *(F.count(as_text(c)).alias(c) for c in columns))
-        .unpivot(["file_id"], None, "column_name", "filled_cells")
-    )
-    if OTHER_CELLS in rows.columns:
-        others = rows.select("file_id", F.explode(F.json_object_keys(OTHER_CELLS)).alias("name"))
-        per_file = per_file.union(others.groupBy("file_id", "name").count())
     per_column = checkpoint(
-        per_file.where("filled_cells > 0")
+        filled_per_file.unpivot(["file_id"], None, "column_name", "filled_cells")
+        .where("filled_cells > 0")
         .groupBy("column_name")
         .agg(F.count("*").alias("files"), F.sum("filled_cells").alias("filled_cells"))
     )
+    # Every row has a row_idx, so that column's figures are those of the whole table.
     whole = per_column.where("column_name = 'row_idx'")
     return per_column.where("column_name != 'row_idx'").withColumns(
         {

@@ -1,9 +1,24 @@
-"""A folder of spreadsheet files on any file system that Spark reads."""
+"""A folder of spreadsheet files on a file system that all machines of the cluster reach."""
 
+from collections.abc import Collection, Iterator
+from functools import cached_property, partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallyhouse.cluster import checkpoint, folder_name, stream_reader
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyhouse.cluster import (
+    checkpoint,
+    folder_name,
+    partitions_for,
+    prepare_session,
+    size_shuffles,
+    stage,
+    stream_reader,
+)
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.formats import csv_text, xlsx, xml_spreadsheet
 from tallyhouse.functions.files import LEGACY_TYPE, ONLINE_SHEET_TYPE, XLSX_TYPE, has_extension
 from tallyhouse.operators.headers import (
@@ -16,6 +31,8 @@ from tallyhouse.operators.headers import (
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import count_files, legacy_files, recon_files
 from tallyhouse.schemas import COUNT_COLUMNS, RECON_COLUMNS
+from tallyhouse.sinks.files import INCOMING, open_file_system
+from tallyhouse.sinks.storage import Storage
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.workbooks import SheetReader, decode, errors_of, grids_of, outcomes_of
 
@@ -25,47 +42,86 @@ MEDIA_TYPES = {"xlsx": XLSX_TYPE, "xls": LEGACY_TYPE, "csv": ONLINE_SHEET_TYPE}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_ID = "shiftrightunsigned(xxhash64(path), 1) AS file_id"
 
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
+        "modified": pa.timestamp("us", "UTC"),
+    }
+)
+_CONTENT = pa.schema({"file_id": pa.int64(), "content": pa.binary()})
+
+# Where writers keep files that aren't finished.
+_UNFINISHED = (INCOMING, "_temporary")
+
+_FOLDERS_PER_TASK = 100
+_BYTES_PER_TASK = 64 << 20
+_BYTES_TO_OPEN_A_FILE = 64 << 10
+
 
 class FileFolder:
-    """The files below ``path``, offered to jobs in the same way as by ``LandedTables``.
+    """The files below ``path``, or that one file, offered in the same way as by ``LandedTables``.
 
-    A file's id is the hash of its path. As everywhere in Spark, empty files and names that start
-    with ``_`` or ``.`` are invisible.
+    A file's id is the hash of its path. Tasks list and read the files themselves, because Spark's
+    readers pass over empty files and names that start with ``_`` or ``.``, and a failed upload is
+    just what a job's log must show. Only a stream, which Spark has to list, misses those.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, skipped_folders: Collection[str] = ()):
+        prepare_session(spark)
         self.spark = spark
         self.path = folder_name(path)
+        self._uri = Storage(spark, self.path).uri()
+        self._skipped = {*_UNFINISHED, *skipped_folders}
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """All files, found level by level with the folders of a level shared out over tasks."""
+        if not Storage(self.spark, self.path).exists():
+            raise TallyhouseError(f"{self.path} does not exist")
+        list_level = partial(_list_folders, self._uri, self._skipped)
+        folders, levels = self.spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+        while True:
+            levels.append(stage(folders.mapInArrow(list_level, from_arrow_schema(_ENTRY))))
+            folders = levels[-1].where("is_folder")
+            if not (n_folders := folders.count()):
+                found = unite(*levels).where("NOT is_folder").selectExpr("*", _FILE_ID)
+                return found.withColumn("file_name", F.substring_index("path", "/", -1))
+            n_tasks = min(n_folders, partitions_for(self.spark, n_folders, _FOLDERS_PER_TASK))
+            folders = folders.repartition(n_tasks, "path")
 
     def files(self) -> DataFrame:
         """The listing, taken from the file system without opening any file."""
         media_type = F.coalesce(
             *(F.when(has_extension(extension), name) for extension, name in MEDIA_TYPES.items())
         )
-        return (
-            self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-            .withColumn("file_name", F.substring_index("path", "/", -1))
-            .select(
-                F.expr(_FILE_ID),
-                F.lit(self.path).alias("folder"),
-                "file_name",
-                media_type.alias("mime_type"),
-                F.lit(False).alias("trashed"),
-                F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            )
+        return self._entries.select(
+            "file_id",
+            F.lit(self.path).alias("folder"),
+            "file_name",
+            media_type.alias("mime_type"),
+            F.lit(False).alias("trashed"),
+            F.col("modified").cast("timestamp_ntz").alias("modified_at"),
         )
 
-    def contents(self, extension: str, *, streaming: bool = False) -> DataFrame:
+    def contents(self, extension: str) -> DataFrame:
         """``file_id, content`` of the files with an extension; other files are never opened."""
+        wanted = self._entries.where(has_extension(extension))
+        n_files, size = wanted.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        size_shuffles(self.spark, size)
+        work = size + n_files * _BYTES_TO_OPEN_A_FILE
+        n_tasks = partitions_for(self.spark, work, _BYTES_PER_TASK)
+        dealt = wanted.select("file_id", "path").repartition(min(n_tasks, n_files or 1), "file_id")
+        return dealt.mapInArrow(partial(_read_files, self._uri), from_arrow_schema(_CONTENT))
+
+    def arriving(self, extension: str) -> DataFrame:
+        """The same as a stream of the files that are there and those yet to arrive."""
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        reader = stream_reader(self.spark) if streaming else self.spark.read
-        return reader.load(
-            self.path,
-            "binaryFile",
-            _FILE_SCHEMA,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*.{any_case}",
-        ).selectExpr(_FILE_ID, "content")
+        reader = stream_reader(self.spark).options(
+            recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}"
+        )
+        return reader.load(self.path, "binaryFile", _FILE_SCHEMA).selectExpr(_FILE_ID, "content")
 
     def _decoded(self, extension: str, reader: SheetReader) -> DataFrame:
         return checkpoint(decode(self.contents(extension), reader))
@@ -122,3 +178,27 @@ class FileFolder:
     def history_exports(self) -> DataFrame:
         """Saved bases as CSV bytes."""
         return self.contents("csv")
+
+
+def _list_folders(
+    uri: str, skipped: Collection[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder; an empty path stands for the top, which may be a file."""
+    files, top = open_file_system(uri)
+    for path in (path or top for batch in batches for path in batch["path"].to_pylist()):
+        itself = files.get_file_info(path)
+        entries = []
+        for found in [itself] if itself.is_file else files.get_file_info(fs.FileSelector(path)):
+            is_folder = found.type == fs.FileType.Directory
+            if found.is_file or (is_folder and found.base_name not in skipped):
+                values = found.path, is_folder, found.size, found.mtime
+                entries.append(dict(zip(_ENTRY.names, values)))
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, _ = open_file_system(uri)
+    for batch in batches:
+        for file_id, path in zip(*batch.to_pydict().values()):
+            with files.open_input_stream(path, compression=None) as stream:
+                yield pa.record_batch([[file_id], [stream.read()]], schema=_CONTENT)

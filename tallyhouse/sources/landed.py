@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.cluster import estimated_bytes, folder_name, stream_reader
+from tallyhouse.cluster import folder_name, prepare_for, prepare_session, stream_reader
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.operators.listing import count_files, dated_recon_rows, legacy_files, recon_files
 from tallyhouse.operators.records import finite_history, valid_counts
+from tallyhouse.sinks.storage import Storage
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.workbooks import decoded_delivery
 
 TABLE_SCHEMAS = {
     "folder_files": schemas.LISTING_SCHEMA,
     "count_lines": schemas.COUNT_LINES_SCHEMA,
+    "online_headings": schemas.ONLINE_HEADINGS_SCHEMA,
     "sheet_rows": schemas.GRID_SCHEMA,
     "recon_lines": schemas.RECON_LINES_SCHEMA,
     "base_history": schemas.HISTORY_SCHEMA,
@@ -26,11 +28,6 @@ TABLE_SCHEMAS = {
     "history_exports": schemas.CONTENT_SCHEMA,
 }
 
-# These need no parsing. The others cost far more to parse than to shuffle.
-_TYPED_TABLES = ("folder_files", "base_history")
-_SMALLEST_WORTH_SPREADING = 384 << 10
-_BYTES_TO_OCCUPY_A_CORE = 1 << 20
-
 
 class LandedTables:
     """The tables ``<root>/<name>.parquet``, each a file or a folder, read with declared schemas."""
@@ -44,32 +41,19 @@ class LandedTables:
         return f"{self.root}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """One of the tables as it is stored."""
-        stored = self._scan(table)
-        return stored if table in _TYPED_TABLES else self._spread(stored, like=stored)
+        """One of the tables as it is stored; the session is set up for a job of its size."""
+        return prepare_for(self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table)))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One of the tables as a stream of its files, those present and those yet to arrive."""
+        prepare_session(self.spark)
         reader = stream_reader(self.spark, files_per_batch).schema(TABLE_SCHEMAS[table])
         # A plain path would have to be a folder; as a pattern it may also be a single file.
-        arriving = reader.parquet(f"{self.root}/{{{table}.parquet}}")
-        if table in _TYPED_TABLES:
-            return arriving
-        return self._spread(arriving, like=self._scan(table))
-
-    def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        return reader.parquet(f"{self.root}/{{{table}.parquet}}")
 
-    def _spread(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Deal rows out to all cores if their table is too small to be read by more than a few.
-
-        A row's place in its file is a key that no data can skew. Large tables are left alone.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if not _SMALLEST_WORTH_SPREADING <= estimated_bytes(like) < cores * _BYTES_TO_OCCUPY_A_CORE:
-            return rows
-        placed = rows.selectExpr("*", "hash(_metadata.file_name, _metadata.row_index) AS place")
-        return placed.repartition(cores, "place").drop("place")
+    def streams(self, *tables: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """Several of the tables as streams."""
+        return [self.stream(table, files_per_batch) for table in tables]
 
     def files(self, folder: str | None = None) -> DataFrame:
         """The files that aren't trashed, of one folder or of all."""
@@ -80,9 +64,17 @@ class LandedTables:
         """The online sheets' records that have a valid time, typed."""
         return valid_counts(self.read("count_lines"))
 
-    def history(self) -> DataFrame:
-        """The base that earlier runs saved."""
-        return finite_history(self.read("base_history"))
+    def history(self, stored_as: str = "true") -> DataFrame:
+        """The base that earlier runs saved, or its rows whose stored values meet a condition.
+
+        Later filters on numbers can't reach the scan, as NaN and infinity are made null first.
+        """
+        return finite_history(self.read("base_history").where(stored_as))
+
+    def online_headings(self) -> DataFrame | None:
+        """How each online count sheet spells its headings, if that was landed."""
+        is_landed = Storage(self.spark, self.path("online_headings")).exists()
+        return self.read("online_headings") if is_landed else None
 
     def dated_recon_rows(self) -> DataFrame:
         """The typed reconciliation records of the live files that have an ISO day in their name."""

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.headers import with_column_names
 from tallyhouse.operators.joins import attach, attach_most_recent
 from tallyhouse.operators.listing import with_batch_numbers
 from tallyhouse.operators.ordering import running_sums
@@ -18,12 +17,6 @@ from tests.support import values
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_a_frame_with_raw_headings_gets_column_names(spark):
-    headings = ["Item", "Unnamed: 1", "Qtd. Físico", "QTD FISICO", "%"]
-    named = with_column_names(spark.createDataFrame([(1, 2, 3, 4, 5)], headings))
-    assert named.first().asDict() == {"item_id": 1, "qtd_fisico": 3}
-
-
 def test_running_sums_cross_range_boundaries(spark, settings):
     settings(NO_COALESCING)
     rows = [(group, place, place % 7) for group in ("a", "b", None) for place in range(300)]
