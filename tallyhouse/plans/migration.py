@@ -3,12 +3,12 @@
 That job lost data in three ways that the present consolidation avoids, and all are reproduced:
 
 * It united sheets by raw heading. Of several spellings of a column only the first kept its values.
-* It guessed types, per column in a workbook and per cell in an online sheet, so codes lost their
-  leading zeros or gained ``.0``. Text was never trimmed.
+* It guessed types, per column in a workbook and per cell in an online sheet, and once more when it
+  united the files, so codes lost their leading zeros or gained ``.0``. Text was never trimmed.
 * It took the date format from the first value and dropped all rows in another format.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import pandas as pd
 from pandas.tseries.api import guess_datetime_format
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint, stage
 from tallyhouse.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, plain_number
 from tallyhouse.functions.text import matches, trimmed
-from tallyhouse.operators.headers import found_headers, slug_names
+from tallyhouse.operators.headers import column_names, found_headers, slug_names, unreserved
 from tallyhouse.operators.history import latest_months
 from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.listing import UPLOAD_ORDER
@@ -27,7 +27,7 @@ from tallyhouse.plans.consolidation import COUNT_BASE_COLUMNS, SHEET_COLUMNS
 from tallyhouse.schemas import DELIVERY_ORDER, NUMBER_COLUMNS, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sources.delivery import Delivery
 
-# The headings of the warehouse system's export, which online sheets are taken to carry.
+# The headings of the warehouse system's export, which an online sheet has unless they were retyped.
 EXPORT_HEADINGS = {
     "almox": "Almox",
     "endereco": "Endereço",
@@ -49,19 +49,22 @@ PANDAS_MISSING_WORDS = (
 )
 
 
-def old_count_base(delivery: Delivery, months: int = RETENTION_MONTHS) -> DataFrame:
-    """The base with the former job's losses, taking the files in upload order.
+def old_count_base(
+    delivery: Delivery, online_headings: DataFrame | None = None, months: int = RETENTION_MONTHS
+) -> DataFrame:
+    """The base with the former job's losses and its extra columns, taking files in upload order.
 
-    To reproduce its cap on the listing as well, pass ``delivery.first_uploads(450)``. A workbook
-    without a header aborted that job; here it is left out.
+    ``online_headings`` gives, per ``file_id``, the heading typed above each column of an online
+    sheet. A workbook without a header aborted that job; here it is left out.
     """
-    files = delivery.files.select(*UPLOAD_ORDER, "kind")
-    online = attach(delivery.lines, files.where("kind = 'gsheet'"), ["file_id"])
-    columns = checkpoint(_workbook_columns(delivery.grids, files.where("kind = 'xlsx'")))
-    spellings = _first_spellings(columns, online)
-    rows = stage(
-        unite(_workbook_rows(delivery.grids, columns, spellings), _online_rows(online, spellings))
+    layouts = checkpoint(_layouts(delivery, online_headings))
+    records = delivery.lines.select(*ROW_ID, F.array(*_online_columns(delivery)).alias("cells"))
+    grids = unite(
+        delivery.grids.selectExpr("*", "false AS online"), records.selectExpr("*", "true AS online")
     )
+    columns = checkpoint(_first_spellings(checkpoint(_guessed_columns(grids, layouts))))
+    names = column_names(columns.selectExpr("array(name) AS names"), SHEET_COLUMNS)
+    rows = stage(_printed_rows(grids, columns, names))
     dated = parse_once(
         rows,
         {
@@ -70,31 +73,61 @@ def old_count_base(delivery: Delivery, months: int = RETENTION_MONTHS) -> DataFr
             "data_contagem_raw": F.col("data_contagem"),
         },
     )
-    return latest_months(dated, months).select(*COUNT_BASE_COLUMNS)
+    extra_columns = map(unreserved, names[len(SHEET_COLUMNS) :])
+    return latest_months(dated, months).select(*COUNT_BASE_COLUMNS, *extra_columns)
+
+
+def _online_columns(delivery: Delivery) -> list[str]:
+    return [name for name in delivery.lines.columns if name not in ROW_ID]
 
 
-def _workbook_columns(grids: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Every workbook column with values: its raw heading, its name and the type guessed for it."""
-    layouts = attach(found_headers(grids), workbooks, ["file_id"]).withColumn(
-        "names", slug_names("headings")
+def _layouts(delivery: Delivery, online_headings: DataFrame | None) -> DataFrame:
+    """Each sheet's headings as pandas labelled them, a repeat of ``Lote`` being ``Lote.1``."""
+    files = delivery.files.select(*UPLOAD_ORDER, "kind")
+    workbooks, online = files.where("kind = 'xlsx'"), files.where("kind = 'gsheet'")
+    if online_headings is not None:
+        online = attach(online, online_headings, ["file_id"], "left")
+    standard = {name: F.lit(EXPORT_HEADINGS.get(name, name)) for name in _online_columns(delivery)}
+    retyped = () if online_headings is None else online_headings.columns
+    typed = (F.coalesce(name, text) if name in retyped else text for name, text in standard.items())
+    earlier = "size(filter(slice(headings, 1, i), other -> other = heading))"
+    numbered = f"heading || if(heading = '' OR {earlier} = 0, '', '.' || {earlier})"
+    return (
+        unite(
+            attach(found_headers(delivery.grids, workbooks), workbooks, ["file_id"]),
+            online.select(*files.columns, F.array(*typed).alias("headings")),
+        )
+        .withColumn("headings", F.expr(f"transform(headings, (heading, i) -> {numbered})"))
+        .withColumns({"names": slug_names("headings"), "online": F.expr("kind = 'gsheet'")})
     )
+
+
+def _below_headers(grids: DataFrame, layouts: DataFrame) -> DataFrame:
+    return attach(grids, layouts, ["file_id", "online"], condition="online OR row_idx > header_row")
+
+
+def _guessed_columns(grids: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every column that a file brought to the union: its heading, its name and its guessed type."""
     cells = (
-        attach(grids, layouts, ["file_id"], condition="row_idx > header_row")
-        .where("exists(cells, cell -> cell != '')")
+        _below_headers(grids, layouts)
+        .where("online OR exists(cells, cell -> cell != '')")
         .selectExpr("*", "posexplode(names) AS (col_idx, name)")
-        .where(f"name IN {SHEET_COLUMNS}")
+        .where("name IS NOT NULL")
         .selectExpr("*", "headings[col_idx] AS heading", f"{_value_at('col_idx')} AS value")
-        .where("array_position(headings, heading) = col_idx + 1")
-    )
-    # A column of integers with a gap became a column of floats.
-    has_no_gap = F.count("value") == F.max("row_idx") - F.col("header_row")
-    guess = F.when(_all_values_are(INTEGER_PATTERN) & has_no_gap, "integer").when(
-        _all_values_are(NUMBER_PATTERN), "float"
     )
+    # A gap made floats of a workbook's integers. In an online sheet it was text, like any other.
+    height = F.expr("if(online, count(*), max(row_idx) - header_row)")
+    has_no_gap = F.count("value") == height
+    # An integer that is too large for its machine type left the whole column as text.
+    integers = F.when(matches("value", INTEGER_PATTERN), plain_number("value"))
+    largest = F.coalesce(F.max(F.abs(integers)), F.lit(0))
+    is_numeric = _all_values_are(NUMBER_PATTERN) & (has_no_gap | ~F.col("online"))
+    is_whole = _all_values_are(INTEGER_PATTERN) & has_no_gap & (largest < 2.0**64)
+    guess = F.when(is_whole, "integer").when(is_numeric & (largest < 2.0**63), "float")
     return (
-        cells.groupBy(*UPLOAD_ORDER, "header_row", "col_idx", "name", "heading")
+        cells.groupBy(*UPLOAD_ORDER, "online", "header_row", "col_idx", "name", "heading")
         .agg(F.count("value").alias("filled_cells"), guess.alias("guess"))
-        .where("filled_cells > 0")
+        .where("online OR filled_cells > 0")
     )
 
 
@@ -104,57 +137,62 @@ def _all_values_are(pattern: str) -> Column:
 
 
 def _value_at(place: str) -> str:
-    return f"if(get(cells, {place}) IN {PANDAS_MISSING_WORDS}, null, get(cells, {place}))"
-
+    cell = f"get(cells, {place})"
+    return f"if(if(online, {cell} = '', {cell} IN {PANDAS_MISSING_WORDS}), null, {cell})"
 
-def _first_spellings(columns: DataFrame, online: DataFrame) -> dict[str, str]:
-    """For each of the base's columns, the heading under which it was uploaded first."""
-    headings = F.create_map(*(F.lit(text) for pair in EXPORT_HEADINGS.items() for text in pair))
-    first_online = online.select(*UPLOAD_ORDER).orderBy(*UPLOAD_ORDER).limit(1)
-    uses = unite(columns, first_online.select("*", F.explode(headings).alias("name", "heading")))
-    first_use = F.min_by("heading", F.struct(*UPLOAD_ORDER, "col_idx"))
-    return dict(uses.groupBy("name").agg(first_use).collect())
 
+def _first_spellings(columns: DataFrame) -> DataFrame:
+    """The columns whose heading is the first uploaded for its name, typed as the union left them.
 
-def _as_guessed(name: str, value: Column, guess: Column) -> Column:
-    """How a cell was printed after its type had been guessed; quantities are parsed later."""
-    if name in NUMBER_COLUMNS:
-        return value
-    number = F.when(guess == "integer", trimmed(value).try_cast("bigint").cast("string")).when(
-        guess == "float", plain_number(value).cast("string")
+    A column that was numeric in every file became float if any file had floats in it or lacked it.
+    """
+    n_files = columns.agg(F.count_distinct("file_id")).scalar()
+    first = (
+        columns.groupBy("name", "heading")
+        .agg(
+            F.min(F.struct(*UPLOAD_ORDER, "col_idx")).alias("first_use"),
+            F.expr("count(guess) = count(*) AS is_numeric"),
+            F.expr("count_if(guess = 'integer') AS integer_files"),
+        )
+        .withColumn("widened", F.col("is_numeric") & (F.col("integer_files") < n_files))
+        .groupBy("name")
+        .agg(F.min_by(F.struct("heading", "widened"), "first_use").alias("first"))
+        .select("first.*")
     )
-    return F.coalesce(number, value)
+    guess = F.expr("if(widened, 'float', guess)")
+    return attach(columns, first, ["heading"]).withColumn("guess", guess)
 
 
-def _workbook_rows(grids: DataFrame, columns: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
-    layouts = (
-        columns.where(F.col("heading").isin(list(spellings.values())))
-        .groupBy(*UPLOAD_ORDER, "header_row")
-        .agg(F.expr("map_from_entries(collect_list(struct(name, struct(col_idx, guess)))) AS kept"))
-    )
-    values = (
-        _as_guessed(
-            name, F.expr(_value_at(f"kept['{name}'].col_idx")), F.expr(f"kept['{name}'].guess")
-        ).alias(name)
-        for name in SHEET_COLUMNS
+def _printed_rows(grids: DataFrame, columns: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data rows, each cell printed as it was after its type had been guessed."""
+    layouts = columns.groupBy(*UPLOAD_ORDER, "online", "header_row").agg(
+        F.expr("map_from_entries(collect_list(struct(name, struct(col_idx, guess)))) AS kept")
     )
-    return attach(grids, layouts, ["file_id"], condition="row_idx > header_row").select(
-        *DELIVERY_ORDER, *values
-    )
-
 
-def _online_rows(online: DataFrame, spellings: Mapping[str, str]) -> DataFrame:
-    def value(name: str) -> Column:
-        guess = F.when(matches(name, INTEGER_PATTERN), "integer").otherwise("float")
-        return _as_guessed(name, F.nullif(F.col(name), F.lit("")), guess).alias(name)
-
-    kept = [name for name, heading in EXPORT_HEADINGS.items() if spellings.get(name) == heading]
-    return online.select(*DELIVERY_ORDER, *(value(name) for name in kept if name in online.columns))
+    @F.pandas_udf("string")
+    def as_python_prints(numbers: pd.Series) -> pd.Series:
+        return numbers.astype(str).where(numbers.notna(), None)
+
+    def printed(name: str) -> Column:
+        value = F.expr(_value_at(f"kept['{name}'].col_idx"))
+        if name in NUMBER_COLUMNS:
+            return value
+        by_cell = F.when(matches(value, INTEGER_PATTERN), "integer").otherwise("float")
+        guess = F.coalesce(F.expr(f"kept['{name}'].guess"), F.when(F.col("online"), by_cell))
+        as_integer = F.when(guess == "integer", trimmed(value).try_cast("decimal(38)"))
+        as_float = F.when(guess == "float", plain_number(value))
+        return F.coalesce(as_integer.cast("string"), as_python_prints(as_float), value)
+
+    return _below_headers(grids, layouts).select(
+        *ROW_ID,
+        F.struct(*DELIVERY_ORDER).alias("_delivered"),
+        *(printed(name).alias(unreserved(name)) for name in names),
+    )
 
 
 def _time_in_first_format(rows: DataFrame) -> Column:
     """Parse with pandas itself, which reads each value on its own if it can't guess the format."""
-    first = rows.select(*DELIVERY_ORDER, "data_contagem").dropna().orderBy(*DELIVERY_ORDER).first()
+    first = rows.select("_delivered", "data_contagem").dropna().orderBy("_delivered").first()
     time_format = (first and guess_datetime_format(first.data_contagem, dayfirst=True)) or "mixed"
 
     @F.pandas_udf("timestamp_ntz")

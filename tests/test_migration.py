@@ -10,7 +10,7 @@ from tallyhouse.plans.ingestion import workbook_headers
 from tallyhouse.plans.migration import old_count_base
 from tallyhouse.queries.consolidation import compare_old_consolidation, reproduce_old_consolidation
 from tallyhouse.sources.landed import LandedTables
-from tests.support import grid, listed, rows_of, stored_rows, values, write_tables
+from tests.support import add_rows, grid, listed, rows_of, stored_rows, values, write_tables
 
 HEADER = ["Item", "Descrição", "Qtd. WMS", "Lote", "Data contagem"]
 NOON = "01/11/2025 12:00:00"
@@ -75,10 +75,36 @@ def test_the_first_time_sets_the_format_for_all(spark, tmp_path):
     ]
 
 
-def test_the_cap_on_files_applies_only_on_request(spark, tmp_path):
-    data_dir = count_folder(tmp_path, *([HEADER, [item, "x", "1", "L", NOON]] for item in "abc"))
-    delivery = LandedTables(spark, data_dir).count_sheets()
-    assert values(old_count_base(delivery.first_uploads(2)), "item_id") == ["a", "b"]
+def as_pandas_prints(frame):
+    """A frame's rows as text, with None for empty cells."""
+    rows = frame.mask(frame == "").itertuples(index=False)
+    return [tuple(None if pd.isna(value) else str(value) for value in row) for row in rows]
+
+
+def test_long_codes_gaps_and_extra_columns_come_out_as_in_a_real_union(spark, tmp_path):
+    workbooks = [
+        [
+            [*HEADER, "Turno", "Nota", "Lote"],
+            ["0048", "a", "1", "20251101", NOON, "1", "01", "07"],
+            ["12345678901", "b", "1", "", NOON, "2", "", "08"],
+            ["9", "c", "1", "12000000000000000", NOON, "3", "12345678901234567890", "09"],
+        ],
+        [[*HEADER, "Nota"], ["7", "d", "1", "016", NOON, "06"], ["8", "e", "1", "3", NOON, "7"]],
+        [HEADER, ["5", "f", "1", "0.00002", NOON]],
+    ]
+    united = pd.concat([TextParser(rows, header=0).read() for rows in workbooks])
+    expected = as_pandas_prints(united[["Descrição", "Item", "Lote", "Turno", "Nota", "Lote.1"]])
+    old = reproduce_old_consolidation(spark, count_folder(tmp_path, *workbooks))
+    assert values(old, "descricao", "item_id", "lote", "turno", "nota", "lote_1") == expected
+    assert (expected[0][2], expected[3][2]) == ("20251101.0", "16.0")
+
+
+def test_a_retyped_online_heading_loses_its_values(spark, tmp_path):
+    record = {"item_id": "b", "lote": "L2", "data_contagem": NOON}
+    data_dir = count_folder(tmp_path, [HEADER, ["a", "x", "1", "L1", NOON]], online=[record])
+    add_rows(tmp_path, "online_headings", [{"file_id": 99, "lote": "LOTE"}])
+    old = reproduce_old_consolidation(spark, data_dir)
+    assert values(old, "item_id", "lote") == [("a", "L1"), ("b", None)]
 
 
 def test_workbooks_lose_what_pandas_itself_loses(spark, sample_dir, tmp_path):
@@ -96,7 +122,7 @@ def test_workbooks_lose_what_pandas_itself_loses(spark, sample_dir, tmp_path):
         places = range(header["header_row"], max(cells) + 1)
         rows = [(cells.get(place, []) + [""] * 20)[:20] for place in places]
         frame = TextParser(rows, header=0, skip_blank_lines=False).read().set_axis(places[1:])
-        frames[header["file_id"]] = frame.loc[:, frame.count() > 0].astype(object)
+        frames[header["file_id"]] = frame.loc[:, frame.count() > 0]
     united = pd.concat(frames)
     first_spelling = {names.get(heading): heading for heading in united.columns[::-1]}
 
