@@ -6,8 +6,10 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import stage
 from tallyhouse.functions.dates import months_before, time_literal
 from tallyhouse.functions.text import ColumnOrName
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schemas import BASE_KEY, RECON_QUANTITIES, RETENTION_MONTHS
 
@@ -17,17 +19,24 @@ _TIE_BREAKERS = ("modified_at", "file_id", "row_idx", "line_no")
 
 def mark_replaced(saved: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``replaced``: whether new rows exist for the saved row's day, in whichever store."""
-    days = new.select("dt_inventario").distinct().withColumn("replaced", F.lit(True))
-    # One row per calendar day stays small however many rows arrive.
-    return saved.join(F.broadcast(days), "dt_inventario", "left").fillna({"replaced": False})
+    days = new.select("dt_inventario").dropna().distinct().withColumn("replaced", F.lit(True))
+    # Once stored, the days have a known size, so they are broadcast and the history isn't shuffled.
+    return attach(saved, stage(days), ["dt_inventario"], "left").fillna({"replaced": False})
 
 
 def latest_versions(
-    rows: DataFrame, *stats: Column, only: Sequence[str] | None = None
+    rows: DataFrame,
+    *stats: Column,
+    only: Sequence[str] | None = None,
+    preferring: Column | None = None,
 ) -> DataFrame:
-    """One row per base key: the one loaded last, an unknown load time counting as the latest."""
+    """One row per base key: the one loaded last, an unknown load time counting as the latest.
+
+    Rows for which ``preferring`` holds beat all others.
+    """
     tie_breakers = [name for name in _TIE_BREAKERS if name in rows.columns]
     order = [F.isnull("ingestion_ts"), "ingestion_ts", *tie_breakers]
+    order = order if preferring is None else [preferring, *order]
     return latest_per_key(rows, BASE_KEY, order, *stats, only=only)
 
 

@@ -1,6 +1,7 @@
 """The stored history: loading, saving, publishing, importing and upkeep."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -10,19 +11,26 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, run_together, stage
+from tallyhouse.cluster import checkpoint, folder_name, run_together, temporary_stages
 from tallyhouse.errors import UnreadableTableError
+from tallyhouse.functions.dates import months_before
+from tallyhouse.functions.measures import accuracy_columns
 from tallyhouse.functions.text import as_text
 from tallyhouse.operators.history import compacted, is_retained
 from tallyhouse.operators.records import finite_history
 from tallyhouse.schemas import BASE_COLUMNS, HISTORY_SCHEMA, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sinks.publish import publish_base
+from tallyhouse.sinks.storage import Storage
 from tallyhouse.sinks.tables import StoredTable, save
+from tallyhouse.sources.folders import FileFolder
 from tallyhouse.sources.history_csv import decode_exports, export_rows
-from tallyhouse.sources.workbooks import errors_of
+from tallyhouse.sources.workbooks import errors_of, outcomes_of
 
 logger = logging.getLogger(__name__)
 
+# What a stored table keeps in its folder.
+_TABLE_PARTS = ("current", "_commits", "_drafts")
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -43,9 +51,12 @@ class Destination:
         return f"{self.history_path.rstrip('/')}_files"
 
 
-def history_table(spark: SparkSession, path: str) -> StoredTable:
-    """The history at ``path``, sliced by stock day."""
-    return StoredTable(spark, path, slice_by="dt_inventario")
+def history_table(
+    spark: SparkSession, path: str, if_missing: DataFrame | None = None
+) -> StoredTable:
+    """The history at ``path``; that of a plain file is continued beside it, in ``<path>_table``."""
+    folder = f"{folder_name(path)}_table" if Storage(spark, folder_name(path)).is_file() else path
+    return StoredTable(spark, folder, "dt_inventario", if_missing)
 
 
 def save_history(base: DataFrame, path: str) -> StoredTable:
@@ -59,31 +70,79 @@ def read_history(table: StoredTable) -> DataFrame:
     return rows.withColumns({name: as_text(name) for name, kind in rows.dtypes if kind == "string"})
 
 
-def load_history(spark: SparkSession, path: str, *, ignore_unreadable: bool = False) -> DataFrame:
-    """The history that a refresh starts from, read to its end before anything is written.
+def load_history(
+    spark: SparkSession,
+    path: str,
+    *,
+    if_missing: DataFrame | None = None,
+    ignore_unreadable: bool = False,
+) -> DataFrame:
+    """The history that a refresh starts from, checked to its end before anything is written.
 
-    A missing history is empty. A damaged one is an error, or a warning if ``ignore_unreadable``.
+    That is what the last run saved at ``path``, or else the plain CSV file or folder found there.
+    Only a path with nothing in it is a missing history, which is empty or ``if_missing``. Anything
+    that can't be read is an error. With ``ignore_unreadable`` it is a warning, and a copy of the
+    damaged files is kept below ``<path>_damaged``.
     """
     try:
-        table = history_table(spark, path)
-        if table.exists():
-            return stage(read_history(table))
-        logger.info("no history at %s; starting with an empty base", path)
-    except (Py4JJavaError, PySparkException) as error:
+        saved = _saved_rows(spark, path)
+    except (Py4JJavaError, PySparkException, UnreadableTableError) as error:
         if not ignore_unreadable:
-            raise UnreadableTableError(f"the history at {path} can't be read") from error
+            reason = f": {error}" if isinstance(error, UnreadableTableError) else ""
+            raise UnreadableTableError(f"the history at {path} can't be read{reason}") from error
         logger.warning("the history at %s can't be read; going on without it", path)
-    return spark.createDataFrame([], HISTORY_SCHEMA)
+        _keep_copy(spark, path)
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    if saved is not None:
+        return saved
+    logger.info("no history at %s yet", path)
+    return spark.createDataFrame([], HISTORY_SCHEMA) if if_missing is None else if_missing
+
+
+def open_history(spark: SparkSession, path: str) -> StoredTable:
+    """The history at ``path`` for upkeep; plain CSV files found there are its first content."""
+    table = history_table(spark, path)
+    return table if table.exists() else history_table(spark, path, _saved_rows(spark, path))
+
+
+def _saved_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    table = history_table(spark, path)
+    if table.exists():
+        table.read().write.save(format="noop", mode="append")
+        return table.read()
+    if not Storage(spark, path).exists():
+        return None
+    plain = FileFolder(spark, path, skipped_folders=_TABLE_PARTS)
+    if plain.files().isEmpty():
+        return None
+    decoded = checkpoint(decode_exports(plain.history_exports()))
+    if outcomes_of(decoded).where("error IS NULL").isEmpty():
+        raise UnreadableTableError("none of its files is a history in CSV")
+    return take_over(decoded, path)
 
 
-def deliver(base: DataFrame, destination: Destination) -> StoredTable | None:
-    """Save the CSV history first; then publish the base if the destination asks for it."""
-    save_history(base, destination.history_path)
-    if not destination.publish:
-        return None
-    if not destination.published_path:
-        raise ValueError("the history was saved, but no table is named to publish it to")
-    return publish_base(base, destination.published_path)
+def _keep_copy(spark: SparkSession, path: str) -> None:
+    damaged = Storage(spark, history_table(spark, path).location)
+    if damaged.exists():
+        damaged.copy_to(f"{folder_name(path)}_damaged/{uuid.uuid4().hex}")
+
+
+def take_over(decoded: DataFrame, path: str) -> DataFrame:
+    """The rows of decoded CSV bases; the rejected files are recorded in ``<path>_rejected``."""
+    log_path = f"{folder_name(path)}_rejected"
+    if rejected := save(errors_of(decoded), log_path).count():
+        logger.warning("history files that were rejected: %d; see %s", rejected, log_path)
+    return export_rows(decoded)
+
+
+def deliver(base: DataFrame, destination: Destination) -> DataFrame:
+    """Save the CSV history, then publish it if the destination says so; returns it as saved."""
+    saved = save_history(base, destination.history_path).read()
+    if destination.publish:
+        if not destination.published_path:
+            raise ValueError("the history was saved, but no table is named to publish it to")
+        publish_base(saved, destination.published_path)
+    return saved
 
 
 def import_exports(contents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -93,22 +152,30 @@ def import_exports(contents: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     that gives no rows doesn't replace an existing history.
     """
     table = history_table(contents.sparkSession, path)
-    decoded = checkpoint(decode_exports(contents))
-    rows, rejected = run_together(
-        table.spark,
-        lambda: table.replace(export_rows(decoded), allow_empty=not table.exists()).read(),
-        lambda: save(errors_of(decoded), f"{table.path}_rejected"),
-    )
+    with temporary_stages(table.spark) as keep:
+        decoded = keep(decode_exports(contents))
+        rows, rejected = run_together(
+            table.spark,
+            lambda: table.replace(export_rows(decoded), allow_empty=not table.exists()).read(),
+            lambda: save(errors_of(decoded), f"{folder_name(path)}_rejected"),
+        )
     return rows, rejected
 
 
 def replace_days(table: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Swap each delivered day for its new rows in one commit; no other day is rewritten.
+    """Swap each delivered day for its new rows; a Parquet history's other days aren't touched.
 
     A row's load time is its file's upload time, so a rerun stores exactly the same rows.
     """
     new = delivered.withColumnRenamed("modified_at", "ingestion_ts").select(*ROW_ID, *BASE_COLUMNS)
-    return finite_history(table.replace_slices(new.distinct()).read())
+    new = new.distinct()
+    columns = table.read(days=()).columns if table.exists() else []
+    if "acuracia" in columns:
+        new = new.withColumns(accuracy_columns())
+    if table.encoding == "csv":
+        new = new.select(*(name for name in columns if name in new.columns))
+    with temporary_stages(table.spark) as keep:
+        return finite_history(table.replace_days(keep(new)).read())
 
 
 def compact(table: StoredTable) -> tuple[DataFrame, int]:
@@ -122,13 +189,18 @@ def compact(table: StoredTable) -> tuple[DataFrame, int]:
 
 def expire(table: StoredTable, run_day: date, months: int = RETENTION_MONTHS) -> DataFrame:
     """Drop undated rows and days beyond the retention; report per store what stays and goes."""
-    before = table.read()
     kept_day = F.when(is_retained(run_day, months), F.col("dt_inventario"))
-    table.drop_slices(table.slices_of(before.where(F.isnull(kept_day))))
-    return before.groupBy("loja").agg(
-        F.count(kept_day).alias("kept_rows"),
-        F.count_if(F.isnull(kept_day)).alias("expired_rows"),
-        F.count_if(F.isnull("dt_inventario")).alias("undated_rows"),
-        F.min(kept_day).alias("first_kept"),
-        F.max(kept_day).alias("last_kept"),
+    report = checkpoint(
+        table.read()
+        .groupBy("loja")
+        .agg(
+            F.count(kept_day).alias("kept_rows"),
+            F.count_if(F.isnull(kept_day)).alias("expired_rows"),
+            F.count_if(F.isnull("dt_inventario")).alias("undated_rows"),
+            F.min(kept_day).alias("first_kept"),
+            F.max(kept_day).alias("last_kept"),
+        )
     )
+    first_kept = months_before(run_day, months)
+    table.drop_days({day for day in table.days() if day is None or day < first_kept})
+    return report

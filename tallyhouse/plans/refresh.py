@@ -4,10 +4,10 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, run_together, stage
+from tallyhouse.cluster import run_together, stage, temporary_stages
 from tallyhouse.functions.measures import accuracy_columns
 from tallyhouse.functions.numbers import comma_number
 from tallyhouse.operators.history import is_retained, latest_versions, mark_replaced
@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import unite
 from tallyhouse.operators.records import NumberRule
 from tallyhouse.plans.history import Destination, deliver
 from tallyhouse.plans.recon_sheets import check_files, check_iso_files, daily_rows, iso_rows
-from tallyhouse.schemas import BASE_COLUMNS, BASE_KEY, RETENTION_MONTHS
+from tallyhouse.schemas import BASE_COLUMNS, RETENTION_MONTHS
 from tallyhouse.sinks.tables import save
 from tallyhouse.sources.delivery import Delivery
 
@@ -46,24 +46,21 @@ def refresh(
     """
     spark, run_day = saved.sparkSession, run_time.date()
     files = stage(check_files(delivery))
-    new = stage(daily_rows(delivery.grids, files, run_time, number_rule))
-    remaining = mark_replaced(saved, new).where("NOT replaced").drop("replaced")
-    base = rolling_base(unite(remaining, new), run_day, months)
-
-    def summarise() -> dict:
-        return refresh_summary(files, saved, new, run_day, months).first().asDict()
-
-    if files.where("status = 'accepted'").isEmpty():
-        logger.warning("no file was accepted; the history stays as it is")
-        return Refresh(base.limit(0), files, summarise())
-    return Refresh(
-        *run_together(
+    with temporary_stages(spark) as keep:
+        new = keep(daily_rows(delivery.grids, files, run_time, number_rule))
+        if files.where("status = 'accepted'").isEmpty():
+            logger.warning("no file was accepted; the history stays as it is")
+            summary = refresh_summary(files, saved.limit(0), new, run_day, months).first().asDict()
+            return Refresh(_with_accuracy(saved.limit(0)), files, summary)
+
+        counters = Observation()
+        keys = settled_keys(saved, new, run_day, months).observe(counters, *_stage_counters())
+        base, files = run_together(
             spark,
-            lambda: _store(base, destination),
+            lambda: deliver(_with_accuracy(keys.where("is_final")), destination),
             lambda: save(files, destination.file_log_path),
-            summarise,
         )
-    )
+    return Refresh(base, files, _file_counts(files).first().asDict() | counters.get)
 
 
 def upsert(
@@ -75,10 +72,12 @@ def upsert(
     months: int = RETENTION_MONTHS,
 ) -> Refresh:
     """Merge ISO-dated sheets into the ``saved`` history key by key, then save and publish it."""
-    merged = rolling_base(unite(saved, iso_rows(delivery, run_time)), run_time.date(), months)
+    rows = unite(saved, iso_rows(delivery, run_time))
+    # The day is part of the key, so expired rows can go before the shuffle.
+    merged = latest_versions(rows.where(is_retained(run_time.date(), months)))
     base, files = run_together(
         saved.sparkSession,
-        lambda: _store(merged, destination),
+        lambda: deliver(_with_accuracy(merged), destination),
         lambda: save(check_iso_files(delivery, run_time), destination.file_log_path),
     )
     coverage = base.selectExpr(
@@ -89,19 +88,25 @@ def upsert(
     return Refresh(base, files, _with_file_counts(coverage, files).first().asDict())
 
 
-def _store(base: DataFrame, destination: Destination) -> DataFrame:
-    base = checkpoint(base)
-    deliver(base, destination)
-    return base
-
-
-def rolling_base(rows: DataFrame, run_day: date, months: int = RETENTION_MONTHS) -> DataFrame:
-    """The latest version of every key within the window, with its accuracy.
+def settled_keys(
+    saved: DataFrame, new: DataFrame, run_day: date, months: int = RETENTION_MONTHS
+) -> DataFrame:
+    """Every key of the saved and new rows: its winning row, its counts, and whether it is final.
 
-    The day is part of the key, so expired rows can go before the shuffle.
+    This is a refresh's only shuffle by key; both the base and the summary follow from it.
     """
-    latest = latest_versions(rows.where(is_retained(run_day, months)))
-    return latest.select(*BASE_COLUMNS).withColumns(accuracy_columns())
+    rows = unite(
+        mark_replaced(saved, new), new.selectExpr("*", "true AS is_new", "false AS replaced")
+    )
+    keys = latest_versions(
+        rows,
+        F.count("is_new").alias("new_rows"),
+        F.count_if("replaced").alias("replaced_rows"),
+        F.expr("count_if(NOT replaced) AS versions"),
+        only=BASE_COLUMNS,
+        preferring=~F.col("replaced"),
+    )
+    return keys.withColumn("is_final", (F.col("versions") > 0) & is_retained(run_day, months))
 
 
 def refresh_summary(
@@ -113,32 +118,33 @@ def refresh_summary(
 ) -> DataFrame:
     """One row that accounts for all saved and new rows: replaced, duplicate, expired or final."""
     any_accepted = files.selectExpr("count_if(status = 'accepted') > 0").scalar()
-    keys = (
-        unite(mark_replaced(saved, new), new.selectExpr("*", "true AS is_new", "false AS replaced"))
-        .groupBy(*BASE_KEY)
-        .agg(
-            F.count("is_new").alias("new_rows"),
-            F.count_if("replaced").alias("replaced_rows"),
-            F.expr("count_if(NOT replaced) AS versions"),
-        )
-        .where(any_accepted)
-        .withColumn("is_final", (F.col("versions") > 0) & is_retained(run_day, months))
-    )
-    stages = keys.selectExpr(
+    keys = settled_keys(saved, new, run_day, months).where(any_accepted)
+    return _with_file_counts(keys.agg(*_stage_counters()), files)
+
+
+def _with_accuracy(rows: DataFrame) -> DataFrame:
+    return rows.select(*BASE_COLUMNS).withColumns(accuracy_columns())
+
+
+def _stage_counters() -> list[Column]:
+    counters = (
         "coalesce(sum(new_rows), 0) AS new_rows",
         "coalesce(sum(replaced_rows), 0) AS replaced_rows",
         "coalesce(sum(versions), 0) - count_if(versions > 0) AS duplicate_rows",
         "count_if(versions > 0) - count_if(is_final) AS expired_rows",
         "count_if(is_final) AS linhas_finais",
-        "min(dt_inventario) FILTER (WHERE is_final) AS data_min",
-        "max(dt_inventario) FILTER (WHERE is_final) AS data_max",
+        "min(if(is_final, dt_inventario, null)) AS data_min",
+        "max(if(is_final, dt_inventario, null)) AS data_max",
     )
-    return _with_file_counts(stages, files)
+    return list(map(F.expr, counters))
 
 
-def _with_file_counts(summary: DataFrame, files: DataFrame) -> DataFrame:
-    return summary.select(
-        files.selectExpr("count(*)").scalar().alias("arquivos_encontrados"),
-        files.selectExpr("count_if(status = 'accepted')").scalar().alias("arquivos_processados"),
-        "*",
+def _file_counts(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "count(*) AS arquivos_encontrados", "count_if(status = 'accepted') AS arquivos_processados"
     )
+
+
+def _with_file_counts(summary: DataFrame, files: DataFrame) -> DataFrame:
+    counts = _file_counts(files).select(F.struct("*")).scalar().alias("file_counts")
+    return summary.select(counts, "*").select("file_counts.*", *summary.columns)

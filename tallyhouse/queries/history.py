@@ -8,15 +8,15 @@ from tallyhouse.functions.measures import accuracy_columns
 from tallyhouse.operators.history import is_retained
 from tallyhouse.plans import history
 from tallyhouse.queries import RUN_TIME, output_folder
-from tallyhouse.schemas import HISTORY_SCHEMA, RECON_QUANTITIES, RETENTION_MONTHS, ROW_ID
+from tallyhouse.schemas import RECON_QUANTITIES, RETENTION_MONTHS, ROW_ID
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.landed import LandedTables
 
 
 def _stored_history(tables: LandedTables, output: str | None) -> StoredTable:
     """The history at ``output``; a new one starts as the landed history, which stays as it is."""
-    table = history.history_table(tables.spark, output_folder(tables.spark, output))
-    return table if table.exists() else table.adopt(tables.path("base_history"), HISTORY_SCHEMA)
+    path = output_folder(tables.spark, output)
+    return history.history_table(tables.spark, path, if_missing=tables.read("base_history"))
 
 
 def import_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,8 @@ def publish_history_table(
     """Save the last twelve months as CSV, publish them, and read the published table back."""
     base = LandedTables(spark, data_dir).history().where(is_retained(run_time.date()))
     destination = history.Destination.within(output_folder(spark, output))
-    return history.deliver(base.withColumns(accuracy_columns()), destination).read()
+    history.deliver(base.withColumns(accuracy_columns()), destination)
+    return StoredTable(spark, destination.published_path).read()
 
 
 def replace_history_days(

@@ -1,15 +1,20 @@
-"""Queries that load reconciliation sheets into the rolling base, or show what that would do."""
+"""Queries that load reconciliation sheets into the rolling base, or show what that would do.
+
+A run continues the history that an earlier one left in ``output``; the first starts from the landed
+history.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cluster import stage
-from tallyhouse.plans import recon_sheets, refresh, replay
-from tallyhouse.plans.history import Destination
+from tallyhouse.cluster import checkpoint, stage
+from tallyhouse.plans import recon_sheets, refresh, replay, versions
+from tallyhouse.plans.history import Destination, history_table, load_history, take_over
 from tallyhouse.queries import RUN_TIME, output_folder
 from tallyhouse.reports import changes
 from tallyhouse.schemas import BASE_COLUMNS, BASE_KEY, ROW_ID
+from tallyhouse.sources.history_csv import decode_exports
 from tallyhouse.sources.landed import LandedTables
 
 
@@ -35,9 +40,23 @@ def refresh_rolling_base(
     """The twelve-month base after the daily workbooks have replaced their days in the history."""
     tables = LandedTables(spark, data_dir)
     destination = Destination.within(output_folder(spark, output))
-    return refresh.refresh(
-        tables.recon_sheets(), tables.history(), destination, run_time=run_time
-    ).base
+    saved = load_history(spark, destination.history_path, if_missing=tables.history())
+    return refresh.refresh(tables.recon_sheets(), saved, destination, run_time=run_time).base
+
+
+def refresh_from_csv_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The same refresh for a history that so far consists of ordinary CSV files."""
+    tables = LandedTables(spark, data_dir)
+    destination = Destination.within(output_folder(spark, output))
+    path = destination.history_path
+    if history_table(spark, path).exists():
+        saved = load_history(spark, path)
+    else:
+        saved = take_over(checkpoint(decode_exports(tables.history_exports())), path)
+    result = refresh.refresh(tables.recon_sheets(), saved, destination, run_time=run_time)
+    return result.base.select(*BASE_COLUMNS)
 
 
 def refresh_run_summary(
@@ -57,9 +76,8 @@ def upsert_rolling_base(
     """The twelve-month base after the ISO-dated sheets have been merged in key by key."""
     tables = LandedTables(spark, data_dir)
     destination = Destination.within(output_folder(spark, output))
-    return refresh.upsert(
-        tables.iso_sheets(), tables.history(), destination, run_time=run_time
-    ).base
+    saved = load_history(spark, destination.history_path, if_missing=tables.history())
+    return refresh.upsert(tables.iso_sheets(), saved, destination, run_time=run_time).base
 
 
 def day_replacement_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +96,11 @@ def replay_refresh_runs(spark: SparkSession, data_dir: str, output: str | None =
     """Rebuild the base as one refresh per upload day would, and report every run's changes."""
     delivered = LandedTables(spark, data_dir).dated_recon_rows()
     return replay.replay(delivered, output_folder(spark, output))
+
+
+def version_rolling_base(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every version that those refreshes would give a row, with the period in which it held."""
+    delivered = LandedTables(spark, data_dir).dated_recon_rows()
+    return versions.add_runs(delivered, output_folder(spark, output))
