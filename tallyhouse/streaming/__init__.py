@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files arrive.
 
 Sheets come weeks late and must still count, so no stream has a watermark. State that grows with the
-rows lives in sliced tables, of which a batch rewrites only the slices that it touches; only state
-that grows with the calendar is left to Spark's state store.
+rows lives in tables partitioned by day, of which a batch reads and rewrites only the days that it
+touches. State that grows with the calendar or the warehouses is left to Spark's state store.
 """

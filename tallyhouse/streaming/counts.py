@@ -1,8 +1,6 @@
 """Tables kept current from a stream of count records."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,40 +10,38 @@ from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.records import valid_counts
-from tallyhouse.reports.counts import aisle, daily_accuracy, slot_readings
-from tallyhouse.schemas import COUNT_QUANTITIES, RETENTION_MONTHS, ROW_ID, SLOT
-from tallyhouse.sinks.tables import Slices, StoredTable
+from tallyhouse.reports.counts import daily_accuracy
+from tallyhouse.schemas import COUNT_QUANTITIES, RETENTION_MONTHS, SLOT
+from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.streaming.runner import start
 
 # What makes a physical count the same one, wherever and however it is written down.
 COUNT_IDENTITY = (*SLOT, "colaborador", "data_contagem", *COUNT_QUANTITIES)
 
-# Counting goes aisle by aisle, so a batch touches few of the zones that aisles are hashed into.
-_ZONES = 1024
-
 
 def keep_count_base(
     lines: DataFrame, output: str, *, months: int = RETENTION_MONTHS, every: str | None = None
 ) -> StreamingQuery:
     """Keep the typed base in ``<output>/counts`` and undated raw rows in ``<output>/undated``.
 
-    A batch is appended, and the days that its newest count pushes out of the window are dropped in
-    the same commit; no stored row is rewritten.
+    A batch is appended, and the days that its newest count pushes out of the window are dropped;
+    no stored row is rewritten.
     """
 
-    def outside_window(days: Slices) -> Slices:
-        if not days:
-            return ()
-        first_kept = months_before(date.fromisoformat(max(days)), months).isoformat()
-        return [day for day in days if day < first_kept]
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        base = StoredTable(batch.sparkSession, f"{output}/counts", "count_day")
+        stored, counts = base.days(), valid_counts(batch)
+        last_day = max(stored | base.days_of(counts), default=None)
+        first_kept = last_day and months_before(last_day, months)
+        base.append(counts.where(F.col("count_day") >= F.lit(first_kept)), batch_id)
+        if expired := {day for day in stored if day < first_kept}:
+            base.drop_days(expired)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = StoredTable(spark, f"{output}/counts", slice_by="count_day")
-        undated = StoredTable(spark, f"{output}/undated")
+        undated = StoredTable(batch.sparkSession, f"{output}/undated")
         run_together(
-            spark,
-            lambda: base.append(valid_counts(batch), batch_id, expired=outside_window),
+            batch.sparkSession,
+            lambda: add_counts(batch, batch_id),
             lambda: undated.append(batch.where(F.isnull(count_time("data_contagem"))), batch_id),
         )
 
@@ -62,7 +58,7 @@ def keep_daily_accuracy(
         return latest_per_key(figures, ["almox", "count_day"], ["row_count"])
 
     def apply_batch(updated: DataFrame, _: int) -> None:
-        table = StoredTable(updated.sparkSession, f"{output}/accuracy", slice_by="count_day")
+        table = StoredTable(updated.sparkSession, f"{output}/accuracy", "count_day")
         table.merge(updated, newest_figures)
 
     return start(daily_accuracy(valid_counts(lines)), apply_batch, output, every, mode="update")
@@ -77,54 +73,13 @@ def keep_distinct_counts(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, f"{output}/counts", slice_by="count_day")
+        table = StoredTable(batch.sparkSession, f"{output}/counts", "count_day")
         if not table.exists():
             table.append(batch.distinct(), batch_id)
             return
         with cached(batch.distinct()) as counts:
-            seen = table.read(table.slices_of(counts))
+            seen = table.read(table.days_of(counts))
             table.append(attach(counts, seen, counts.columns, "left_anti"), batch_id)
 
     identities = valid_counts(lines).withColumn("colaborador", trimmed("colaborador"))
     return start(identities.select(*COUNT_IDENTITY, "count_day"), apply_batch, output, every)
-
-
-def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep the slots whose last two counts were both off in ``<output>/alerts``.
-
-    Each slot's two latest readings, which are all that a late row can compete with, are kept in
-    ``<output>/readings``.
-    """
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        readings = StoredTable(batch.sparkSession, f"{output}/readings", slice_by="zone")
-        alerts = StoredTable(batch.sparkSession, f"{output}/alerts", slice_by="zone")
-        zones = readings.merge(batch, _last_two_readings)
-        alerts.replace_slices(_open_alerts(readings.read(zones)), zones)
-
-    counts = valid_counts(lines).select(*SLOT, "data_contagem", *ROW_ID, "qtd_dif")
-    return start(_with_zone(counts), apply_batch, output, every)
-
-
-def _with_zone(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("zone", F.pmod(F.xxhash64("almox", aisle()), F.lit(_ZONES)))
-
-
-def _last_two_readings(counts: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*SLOT).orderBy(F.desc("data_contagem"))
-    ranked = slot_readings(counts).withColumn("age", F.row_number().over(newest_first))
-    return _with_zone(ranked.where("age <= 2").drop("age"))
-
-
-def _open_alerts(readings: DataFrame) -> DataFrame:
-    return (
-        readings.where("qtd_dif != 0")
-        .groupBy(*SLOT, "zone")
-        .agg(
-            F.max("data_contagem").alias("last_count"),
-            F.max_by("qtd_dif", "data_contagem").alias("last_dif"),
-            F.min("data_contagem").alias("previous_count"),
-            F.min_by("qtd_dif", "data_contagem").alias("previous_dif"),
-        )
-        .where("previous_count < last_count")
-    )

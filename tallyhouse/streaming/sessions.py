@@ -1,6 +1,6 @@
 """Counters' working sessions, kept current as counts arrive in any order."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.cluster import cached
 from tallyhouse.functions.measures import is_off
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.joins import unite
+from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.records import valid_counts
-from tallyhouse.sinks.tables import Slices, StoredTable
+from tallyhouse.sinks.tables import Days, StoredTable
 from tallyhouse.streaming.runner import start
 
 LONGEST_PAUSE_MINUTES = 30
@@ -23,13 +23,13 @@ def keep_sessions(lines: DataFrame, output: str, *, every: str | None = None) ->
     """Keep one row per working session in ``<output>/sessions``; a late count may join two."""
 
     def apply_batch(counts: DataFrame, batch_id: int) -> None:
-        table = StoredTable(counts.sparkSession, f"{output}/sessions", slice_by="end_day")
+        table = StoredTable(counts.sparkSession, f"{output}/sessions", "end_day")
         if not table.exists():
-            table.append(_join_spans(_spans(counts)), batch_id)
+            table.replace(_join_spans(_spans(counts)), batch_id=batch_id)
         elif not table.has_batch(batch_id):
             with cached(_spans(counts)) as spans:
-                days = _days_in_reach(table.slices(), table.slices_of(spans))
-                table.replace_slices(_join_spans(unite(table.read(days), spans)), days, batch_id)
+                days = _days_in_reach(table, spans)
+                table.replace_days(_join_spans(unite(table.read(days), spans)), days, batch_id)
 
     signed = valid_counts(lines).where("colaborador IS NOT NULL")
     return start(
@@ -42,12 +42,19 @@ def keep_sessions(lines: DataFrame, output: str, *, every: str | None = None) ->
     )
 
 
-def _days_in_reach(stored: Slices, arriving: Slices) -> Slices:
-    """The end days of the stored sessions that counts on the arriving days could be part of."""
+def _days_in_reach(table: StoredTable, spans: DataFrame) -> Days:
+    """The days of the new spans, and the end days of the stored sessions that come near them."""
+    arriving = table.days_of(spans)
     if not arriving:
-        return ()
-    eve = (date.fromisoformat(min(arriving)) - timedelta(days=1)).isoformat()
-    return [day for day in stored if day >= eve]
+        return arriving
+    eve = min(arriving) - timedelta(days=1)
+    pause = f"INTERVAL {LONGEST_PAUSE_MINUTES} MINUTES"
+    near = table.read({day for day in table.days() - arriving if day >= eve}).selectExpr(
+        "*", f"explode(sequence(date(session_start - {pause}), date(session_end + {pause}))) AS day"
+    )
+    counted = spans.selectExpr(*_COUNTER, "end_day AS day")
+    crossing = near.where("day != end_day")
+    return arriving | table.days_of(attach(crossing, counted, [*_COUNTER, "day"], "left_semi"))
 
 
 def _spans(counts: DataFrame) -> DataFrame:

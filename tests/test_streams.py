@@ -13,6 +13,8 @@ from tallyhouse.sources.landed import LandedTables
 from tests.support import (
     add_rows,
     assert_same_rows,
+    data_files,
+    listed,
     rows_of,
     run_sql,
     stored_rows,
@@ -29,24 +31,25 @@ KEPT = {
     "sessions": ("sessions", "stream_counter_sessions"),
     "recon-upsert": ("base", "stream_recon_upsert"),
     "latest-delivery": ("deliveries", "stream_latest_delivery"),
+    "delivery-ledger": ("ledger", "stream_delivery_ledger"),
     "arrivals": ("arrivals", "stream_file_arrivals"),
 }
 
 
 def catch_up(spark, job, root):
-    start, table = STREAMS[job]
-    tables = LandedTables(spark, str(root))
-    listing = [tables.files()] if table == "recon_lines" else []
-    start(tables.stream(table, files_per_batch=1), *listing, f"{root}/out").awaitTermination()
+    start, *tables = STREAMS[job]
+    arriving = LandedTables(spark, str(root)).streams(*tables, files_per_batch=1)
+    start(*arriving, f"{root}/out").awaitTermination()
 
 
 def stop_after_next_commit(spark, job, root):
     """Run the job until a table has taken its batch, but before Spark has recorded that."""
     commit = StoredTable._commit
 
-    def commit_then_stop(*arguments):
-        commit(*arguments)
-        raise RuntimeError("stopped on purpose")
+    def commit_then_stop(table, **changes):
+        if commit(table, **changes).exists() and not table.path.endswith("/listing"):
+            raise RuntimeError("stopped on purpose")
+        return table
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(StoredTable, "_commit", commit_then_stop)
@@ -55,7 +58,7 @@ def stop_after_next_commit(spark, job, root):
 
 @pytest.mark.parametrize("job", KEPT)
 def test_table_is_current_after_every_batch_and_every_stop(spark, awkward_dir, tmp_path, job):
-    (_, source), (kept, query) = STREAMS[job], KEPT[job]
+    (_, source, *_), (kept, query) = STREAMS[job], KEPT[job]
     listing = [] if source == "folder_files" else stored_rows(awkward_dir, "folder_files")
     write_tables(tmp_path, folder_files=listing)
     catch_up(spark, job, tmp_path)
@@ -107,6 +110,41 @@ def test_a_late_count_joins_two_sessions_across_midnight(spark, tmp_path):
     assert after_each(spark, "sessions", tmp_path, batches, "row_count") == [[1], [1, 1, 1], [1, 3]]
 
 
+def test_a_late_count_reaches_a_session_that_ends_days_later(spark, tmp_path):
+    times = [f"{day}/05/2025 {i // 2}:{i % 2 * 3}0" for day in (2, 3, 4) for i in range(48)]
+    batches = [[count(i, time) for i, time in enumerate(times)], [count(999, "01/05/2025 23:45")]]
+    assert after_each(spark, "sessions", tmp_path, batches, "row_count") == [[144], [145]]
+
+
+@pytest.mark.parametrize("job", ["sessions", "slot-alerts", "daily-accuracy"])
+def test_a_late_count_leaves_the_files_of_other_days_alone(spark, tmp_path, job):
+    def twice_off(row_idx, day):
+        return [count(row_idx + i, f"{day} 1{i}:00", "2") | {"item_id": day} for i in range(2)]
+
+    after_each(spark, job, tmp_path, [twice_off(0, "2/5/2025") + twice_off(2, "9/5/2025")], "almox")
+    before = data_files(tmp_path / "out" / KEPT[job][0])
+    after_each(spark, job, tmp_path, [twice_off(4, "1/5/2025")], "almox")
+    assert len(before) == 2 and before < data_files(tmp_path / "out" / KEPT[job][0])
+
+
+@pytest.mark.parametrize("job, kept", [("recon-upsert", "base"), ("delivery-ledger", "rows")])
+def test_rows_wait_until_a_running_stream_sees_their_file_listed(spark, tmp_path, job, kept):
+    write_tables(tmp_path, recon_lines=[{"file_id": 5, "row_idx": 1, "item_id": "7"}])
+    start, *tables = STREAMS[job]
+    arriving = LandedTables(spark, str(tmp_path)).streams(*tables)
+    stream = start(*arriving, f"{tmp_path}/out", every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert StoredTable(spark, f"{tmp_path}/out/{kept}").read().isEmpty()
+        add_rows(tmp_path, "folder_files", [listed(5, "s_2025-11-03_loja-a.xlsx", "recon_iso")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    loaded = StoredTable(spark, f"{tmp_path}/out/{kept}").read()
+    assert values(loaded, "item_id", "loja") == [("7", "A")]
+    assert StoredTable(spark, f"{tmp_path}/out/waiting").read().isEmpty()
+
+
 def test_late_counts_raise_and_clear_alerts(spark, tmp_path):
     batches = [
         [count(1, "05/05/2025", "2")],
