@@ -5,12 +5,16 @@ between runs on the same rows. Here the start comes from a histogram of the rate
 summed as integers.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 
+logger = logging.getLogger(__name__)
+
 CLUSTERS = 4
 MIN_COUNTS = 10
 RATES = {"short_rate": "qtd_dif < 0", "over_rate": "qtd_dif > 0", "empty_rate": "qtd_wms = 0"}
@@ -44,6 +48,8 @@ def cluster_items(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         previous, (centres, _) = centres, _group_means(items, _nearest(centres))
         if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED_SHIFT:
             break
+    else:
+        logger.warning("the clusters were still moving after %d passes", _MAX_PASSES)
     return items.withColumn("cluster_no", _nearest(centres))
 
 

@@ -11,8 +11,10 @@ from tallyhouse.reports import differences, stores
 from tallyhouse.sources.landed import LandedTables
 
 
-def _last_twelve_months(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    return LandedTables(spark, data_dir).history().where(is_retained(run_time.date()))
+def _last_twelve_months(
+    spark: SparkSession, data_dir: str, run_time: datetime, stored_as: str = "true"
+) -> DataFrame:
+    return LandedTables(spark, data_dir).history(stored_as).where(is_retained(run_time.date()))
 
 
 def history_row_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,32 +61,34 @@ def top_items_by_value_gap(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Each store's ten items with the most money in differences over the last twelve months."""
-    return differences.top_items(_last_twelve_months(spark, data_dir, run_time))
+    return differences.top_items(_last_twelve_months(spark, data_dir, run_time, "valor_dif != 0"))
 
 
 def item_value_classes(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """ABC classes of the items by the money in their differences, to direct recounts."""
-    return differences.value_classes(_last_twelve_months(spark, data_dir, run_time))
+    valued = _last_twelve_months(spark, data_dir, run_time, "valor_dif != 0")
+    return differences.value_classes(valued)
 
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's differences by reason, showing how much is unexplained."""
-    return differences.reasons(LandedTables(spark, data_dir).history())
+    return differences.reasons(LandedTables(spark, data_dir).history("qtd_dif != 0"))
 
 
 def discrepancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that were off at three or more reconciliations in a row."""
-    return differences.streaks(LandedTables(spark, data_dir).history())
+    return differences.streaks(LandedTables(spark, data_dir).history("qtd_dif IS NOT NULL"))
 
 
 def value_gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences of extreme value for their store, which often are typing or unit errors."""
-    return differences.outliers(LandedTables(spark, data_dir).history())
+    return differences.outliers(LandedTables(spark, data_dir).history("valor_dif != 0"))
 
 
 def match_history_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each difference beside its store's most recent physical count of the item."""
     tables = LandedTables(spark, data_dir)
-    return differences.beside_counts(tables.history(), tables.counts(), tables.files())
+    history = tables.history("qtd_dif != 0")
+    return differences.beside_counts(history, tables.counts(), tables.files())

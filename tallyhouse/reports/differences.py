@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.files import store
 from tallyhouse.functions.measures import is_off, total
-from tallyhouse.functions.text import wording
+from tallyhouse.functions.text import all_known, wording
 from tallyhouse.operators.joins import attach, attach_most_recent, with_group_stats
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.ordering import running_sums
@@ -91,7 +91,7 @@ def reasons(history: DataFrame) -> DataFrame:
 def streaks(history: DataFrame, shortest: int = SHORTEST_STREAK) -> DataFrame:
     """The runs of reconciliations at which a store's item was off each time."""
     days = (
-        history.dropna(subset=["dt_inventario", "loja", "item_id", "qtd_dif"])
+        history.where(all_known("dt_inventario", "loja", "item_id", "qtd_dif"))
         .groupBy("loja", "item_id", "dt_inventario")
         .agg(F.bool_or(is_off()).alias("is_off"))
     )
@@ -156,7 +156,7 @@ def beside_counts(history: DataFrame, counts: DataFrame, files: DataFrame) -> Da
     )
     differences = (
         history.where(is_off())
-        .dropna(subset=["dt_inventario", "loja", "item_id"])
+        .where(all_known("dt_inventario", "loja", "item_id"))
         .select("line_no", "dt_inventario", "loja", "item_id", "qtd_erp", "qtd_wms")
     )
     return attach_most_recent(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import is_off
+from tallyhouse.cluster import partitions_for
+from tallyhouse.functions.measures import is_off, total
 from tallyhouse.functions.text import as_code, wording
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import with_group_stats
@@ -49,7 +50,8 @@ def misplaced_pairs(counts: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE) ->
         *_MATCH, "endereco AS over_address", f"explode(sequence(0, {tiles} - 1)) AS tile"
     )
     # Tiles are small going in and large coming out; a fixed count keeps Spark from merging them.
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (n_pairs,) = differences.where("is_short").agg(total("surpluses")).first()
+    tasks = partitions_for(counts.sparkSession, n_pairs, pairs_per_tile)
     tile = [*_MATCH, "tile"]
     return (
         short.repartition(tasks, *tile)

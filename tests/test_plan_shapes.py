@@ -2,14 +2,17 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.records import valid_counts
+from tallyhouse.operators.records import type_count_lines, valid_counts
+from tallyhouse.plans.consolidation import day_statistics, row_audit
+from tallyhouse.plans.ingestion import file_outcomes, workbook_headers
+from tallyhouse.plans.refresh import settled_keys
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.sources.landed import LandedTables
-from tests.support import add_rows, values
+from tests.support import add_rows
 
 
 @pytest.fixture
@@ -77,10 +80,39 @@ def test_the_retention_window_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(dt_inventario,2025-01-01)" in plan("preview_rolling_base")
 
 
-def test_a_small_table_reaches_all_cores_even_if_it_is_mostly_copies(spark, tmp_path):
-    bulky = {"file_id": 1, "row_idx": 1, "motivo": random.Random(0).randbytes(400_000).hex()}
-    add_rows(tmp_path, "recon_lines", [bulky, *[{"file_id": 1, "row_idx": 2}] * 49_999])
-    rows = LandedTables(spark, str(tmp_path)).read("recon_lines")
-    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(sizes) == 50_000
-    assert max(sizes) < 1.5 * 50_000 / spark.sparkContext.defaultParallelism
+def test_a_table_is_scanned_without_a_shuffle_whatever_its_size(spark, plan, tmp_path):
+    for size in (10, 400_000, 4_000_000):
+        add_rows(tmp_path, "recon_lines", [{"motivo": random.Random(0).randbytes(size).hex()}])
+        assert "Exchange" not in steps(plan(LandedTables(spark, str(tmp_path)).read("recon_lines")))
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("match_history_to_counts", "Not(EqualTo(qtd_dif,0.0))"),
+        ("match_history_to_counts", "IsNotNull(loja)"),
+        ("top_items_by_value_gap", "Not(EqualTo(valor_dif,0.0))"),
+        ("value_gap_outliers", "Not(EqualTo(valor_dif,0.0))"),
+        ("discrepancy_streaks", "IsNotNull(qtd_dif)"),
+    ],
+)
+def test_filters_on_the_history_reach_the_scan(plan, settings, name, pushed):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert any(pushed in line for line in re.findall("PushedFilters: .*", plan(name)))
+
+
+def test_file_statuses_need_one_scan_of_each_table(plan):
+    assert steps(plan("count_file_status")).count("Scan") == 3
+
+
+def test_a_refresh_shuffles_its_keys_once(spark, awkward_dir, plan):
+    history = LandedTables(spark, awkward_dir).history()
+    keys = settled_keys(history, history.where("loja = 'A'"), date(2026, 1, 1))
+    assert steps(plan(keys)).count("Exchange") == 1
+
+
+def test_a_consolidation_takes_all_its_figures_from_one_pass(spark, awkward_dir, plan):
+    delivery = LandedTables(spark, awkward_dir).count_sheets()
+    days = day_statistics(type_count_lines(delivery.lines))
+    for figures in (row_audit(days), file_outcomes(delivery, workbook_headers(delivery), days)):
+        assert "count_lines" not in plan(figures)
