@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 
@@ -43,7 +43,9 @@ OPTIONS = {
     "ignore_unreadable": {"action": "store_true", "help": "go on without a damaged history"},
     "xlsx_only": {"action": "store_true", "help": "take only the workbooks kept as XLSX bytes"},
     "extension": {"required": True, "choices": tuple(commands.SHEET_READERS)},
-    "max_files": {"type": int, "help": "take only this many of the earliest files, as a trial"},
+    "day": {"type": date.fromisoformat, "required": True, "help": "as yyyy-MM-dd"},
+    "first_month": {"type": date.fromisoformat, "required": True, "help": "any day of the month"},
+    "n_months": {"type": int, "default": 1, "help": "how many months to close"},
     "rows": {"type": int, "default": 5, "help": "how many rows to show"},
     "every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
     "job": {"required": True, "choices": tuple(commands.STREAMS)},

@@ -1,14 +1,15 @@
 """The jobs' entry points: each takes folders and settings, and returns a summary of its run."""
 
 import inspect
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.formats import xlsx, xml_spreadsheet
 from tallyhouse.functions.numbers import comma_number, local_number, plain_number
-from tallyhouse.operators.listing import first_uploads
+from tallyhouse.operators.listing import UPLOAD_ORDER
 from tallyhouse.plans import (
+    accounting,
     consolidation,
     ingestion,
     legacy,
@@ -16,8 +17,10 @@ from tallyhouse.plans import (
     recon_sheets,
     refresh,
     unpacking,
+    versions,
 )
 from tallyhouse.plans import history as stored_history
+from tallyhouse.plans.release import release
 from tallyhouse.plans.replay import replay
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.reports.files import classify
@@ -25,20 +28,21 @@ from tallyhouse.sinks.publish import point_view_at
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.folders import FileFolder
 from tallyhouse.sources.landed import LandedTables
-from tallyhouse.streaming import counts, intake, recon, sessions
+from tallyhouse.streaming import alerts, counts, intake, recon, sessions
 
 NUMBER_RULES = {"plain": plain_number, "comma": comma_number, "local": local_number}
 SHEET_READERS = {"xls": xml_spreadsheet.read_rows, "xlsx": xlsx.read_rows}
 
-# Each streaming job with the landed table that it follows.
+# Each streaming job with the landed tables that it follows.
 STREAMS = {
     "count-base": (counts.keep_count_base, "count_lines"),
     "daily-accuracy": (counts.keep_daily_accuracy, "count_lines"),
     "distinct-counts": (counts.keep_distinct_counts, "count_lines"),
-    "slot-alerts": (counts.keep_slot_alerts, "count_lines"),
+    "slot-alerts": (alerts.keep_slot_alerts, "count_lines"),
     "sessions": (sessions.keep_sessions, "count_lines"),
-    "recon-upsert": (recon.keep_upserted, "recon_lines"),
-    "latest-delivery": (recon.keep_latest_deliveries, "recon_lines"),
+    "recon-upsert": (recon.keep_upserted, "recon_lines", "folder_files"),
+    "latest-delivery": (recon.keep_latest_deliveries, "recon_lines", "folder_files"),
+    "delivery-ledger": (recon.keep_delivery_ledger, "recon_lines", "folder_files"),
     "legacy-intake": (intake.load_legacy_exports, "legacy_workbooks"),
     "arrivals": (intake.keep_arrivals, "folder_files"),
 }
@@ -59,7 +63,7 @@ def _preview(frame: DataFrame, rows: int) -> list[dict]:
 def list_files(spark: SparkSession, source: str, landed: bool, rows: int) -> dict:
     """Count a folder's files by reader and show the first uploads, without opening any."""
     files = _open(spark, source, landed).files()
-    first = classify(first_uploads(files, rows))
+    first = classify(files.orderBy(*UPLOAD_ORDER).limit(rows))
     return {"files": _tally(classify(files), "kind"), "first": _preview(first, rows)}
 
 
@@ -70,12 +74,10 @@ def unpack(spark: SparkSession, source: str, extension: str, output: str) -> dic
     return {"rows": grids.count(), "unreadable_files": errors.count()}
 
 
-def ingest(
-    spark: SparkSession, source: str, landed: bool, output: str, max_files: int | None
-) -> dict:
+def ingest(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
     """Unite a count folder's sheets into one raw table."""
     delivery = _open(spark, source, landed).count_sheets()
-    result = ingestion.ingest(delivery.first_uploads(max_files), output)
+    result = ingestion.ingest(delivery, output)
     return {
         "files": _tally(result.files),
         "rows": result.rows.count(),
@@ -93,13 +95,12 @@ def consolidate(
     months: int,
     fail_fast: bool,
     xlsx_only: bool,
-    max_files: int | None,
 ) -> dict:
     """Build the typed count base from a count folder, export it as CSV and publish it."""
     folder = _open(spark, source, landed)
     delivery = folder.converted_sheets() if xlsx_only else folder.count_sheets()
     result = consolidation.consolidate(
-        delivery.first_uploads(max_files),
+        delivery,
         output,
         run_time=run_time,
         published_path=published,
@@ -109,6 +110,26 @@ def consolidate(
     return {"files": _tally(result.files), **result.audit}
 
 
+def release_counts(
+    spark: SparkSession,
+    source: str,
+    landed: bool,
+    output: str,
+    published: str | None,
+    run_time: datetime,
+    months: int,
+) -> dict:
+    """Export and publish the online sheets' counts as uploaded up to the run time."""
+    log = release(
+        _open(spark, source, landed).count_sheets(),
+        f"{output}/counts_csv",
+        published or f"{output}/published",
+        run_time=run_time,
+        months=months,
+    )
+    return {"rows": dict(sorted(log.groupBy("target").sum("row_count").collect()))}
+
+
 def backfill(
     spark: SparkSession, source: str, landed: bool, output: str, months: int, fail_fast: bool
 ) -> dict:
@@ -118,12 +139,10 @@ def backfill(
     return {"files": _tally(result.files), **result.audit}
 
 
-def convert(
-    spark: SparkSession, source: str, landed: bool, output: str, max_files: int | None
-) -> dict:
+def convert(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
     """Convert old .xls exports to XLSX workbooks, keeping a raw copy of each."""
     files, contents = _open(spark, source, landed).legacy_exports()
-    return legacy.convert(first_uploads(files, max_files), contents, output).totals
+    return legacy.convert(files, contents, output).totals
 
 
 def land(spark: SparkSession, source: str, landed: bool, output: str) -> dict:
@@ -196,7 +215,7 @@ def import_history(spark: SparkSession, source: str, landed: bool, history: str)
 
 def replace_days(spark: SparkSession, source: str, history: str) -> dict:
     """Replace the stored history's re-delivered days by the landed reconciliation records."""
-    table = stored_history.history_table(spark, history)
+    table = stored_history.open_history(spark, history)
     rows = stored_history.replace_days(table, LandedTables(spark, source).dated_recon_rows())
     return {"rows": rows.count()}
 
@@ -208,20 +227,50 @@ def replay_history(spark: SparkSession, source: str, history: str, months: int)
     return totals.first().asDict()
 
 
+def version_base(spark: SparkSession, source: str, table: str) -> dict:
+    """Add the landed reconciliation runs to the table of all versions of the base's rows."""
+    stored = versions.add_runs(LandedTables(spark, source).dated_recon_rows(), table)
+    return {"versions": stored.count()}
+
+
+def base_as_of(spark: SparkSession, table: str, day: date, output: str) -> dict:
+    """Store the base as it stood on a day, read from the table of versions."""
+    restored = StoredTable(spark, output).replace(versions.base_as_of(spark, table, day))
+    return {"rows": restored.read().count(), "location": restored.location}
+
+
 def compact_history(spark: SparkSession, history: str) -> dict:
     """Reduce the stored history to the latest row per key."""
-    _, removed = stored_history.compact(stored_history.history_table(spark, history))
+    _, removed = stored_history.compact(stored_history.open_history(spark, history))
     return {"removed_rows": removed}
 
 
 def expire_history(spark: SparkSession, history: str, run_time: datetime, months: int) -> dict:
     """Drop the stored history's undated rows and those beyond the retention."""
-    table = stored_history.history_table(spark, history)
+    table = stored_history.open_history(spark, history)
     stores = stored_history.expire(table, run_time.date(), months)
     totals = stores.selectExpr("sum(kept_rows) AS kept_rows", "sum(expired_rows) AS expired_rows")
     return totals.first().asDict()
 
 
+def post_adjustments(spark: SparkSession, source: str, output: str) -> dict:
+    """Write the journal of stock gains and losses that the landed counts call for."""
+    tables = LandedTables(spark, source)
+    journal = accounting.post_adjustments(tables.counts(), tables.history(), output)
+    totals = journal.selectExpr("count(*) AS entries", "count_if(price_day IS NULL) AS unvalued")
+    return totals.first().asDict()
+
+
+def close_months(
+    spark: SparkSession, source: str, table: str, first_month: date, n_months: int
+) -> dict:
+    """Close months of the landed history, storing the items still open at each month's end."""
+    history = LandedTables(spark, source).history()
+    closed = accounting.close_months(history, first_month, n_months, table)
+    still_open = closed.groupBy("month_start").sum("closing_items").collect()
+    return {"open_items": {str(month): items for month, items in sorted(still_open)}}
+
+
 def quarantine_counts(spark: SparkSession, source: str, output: str) -> dict:
     """Split the landed count records into sound and faulty ones."""
     return quarantine.quarantine(LandedTables(spark, source).read("count_lines"), output).totals
@@ -229,16 +278,14 @@ def quarantine_counts(spark: SparkSession, source: str, output: str) -> dict:
 
 def stream(spark: SparkSession, job: str, source: str, output: str, every: str | None) -> dict:
     """Keep a table current from a landed table's arriving files, resuming where it stopped."""
-    start, table = STREAMS[job]
-    tables = LandedTables(spark, source)
-    listing = [tables.files()] if table == "recon_lines" else []
-    start(tables.stream(table), *listing, output, every=every).awaitTermination()
+    start, *tables = STREAMS[job]
+    start(*LandedTables(spark, source).streams(*tables), output, every=every).awaitTermination()
     return {"output": output}
 
 
 def watch_legacy(spark: SparkSession, source: str, output: str, every: str | None) -> dict:
     """Load the counts of .xls exports as they arrive in a folder."""
-    contents = FileFolder(spark, source).contents("xls", streaming=True)
+    contents = FileFolder(spark, source).arriving("xls")
     intake.load_legacy_exports(contents, output, every=every).awaitTermination()
     return {"output": output}
 
@@ -250,27 +297,24 @@ def query(spark: SparkSession, name: str, source: str, output: str, run_time: da
     taken = settings.keys() & inspect.signature(run).parameters
     result = run(spark, source, **{key: settings[key] for key in taken})
     table = StoredTable(spark, f"{output}/result").replace(result)
-    return {"rows": table.read().count(), "folders": table.folders()}
+    return {"rows": table.read().count(), "location": table.location}
 
 
 def show(spark: SparkSession, table: str, rows: int) -> dict:
-    """Show a stored table's first rows, its current folders and those no longer in use."""
+    """Show a stored table's first rows, and the folder at which other programs open it."""
     stored = StoredTable(spark, table)
-    return {
-        "first": _preview(stored.read(), rows),
-        "folders": stored.folders(),
-        "unused_folders": stored.unused_folders(),
-    }
+    first = _preview(stored.read(), rows)
+    return {"first": first, "location": stored.location, "encoding": stored.encoding}
 
 
 def repack(spark: SparkSession, table: str) -> dict:
-    """Rewrite a stream's table, which gains a subfolder with every batch, as a single one."""
+    """Rewrite a stream's table, which gains small files with every batch, as few large ones."""
     stored = StoredTable(spark, table)
-    return {"folders": stored.replace(stored.read().hint("rebalance")).folders()}
+    return {"rows": stored.replace(stored.read().hint("rebalance")).read().count()}
 
 
 def expose(spark: SparkSession, table: str, view: str) -> dict:
-    """Point a catalog view at a published table's current rows."""
+    """Name a Parquet table in the catalog, through a view that follows all later runs."""
     point_view_at(StoredTable(spark, table), view)
     return {"view": view}
 
@@ -280,6 +324,7 @@ COMMANDS = (
     unpack,
     ingest,
     consolidate,
+    release_counts,
     backfill,
     convert,
     land,
@@ -289,8 +334,12 @@ COMMANDS = (
     import_history,
     replace_days,
     replay_history,
+    version_base,
+    base_as_of,
     compact_history,
     expire_history,
+    post_adjustments,
+    close_months,
     quarantine_counts,
     stream,
     watch_legacy,

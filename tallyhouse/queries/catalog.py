@@ -7,6 +7,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from tallyhouse.queries import (
+    accounting,
     consolidation,
     counts,
     files,
@@ -28,6 +29,7 @@ _MODULES = (
     quality,
     stores,
     counts,
+    accounting,
     streams,
     predictions,
 )

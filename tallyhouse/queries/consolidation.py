@@ -1,12 +1,15 @@
 """Queries that build, export and publish the count base."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.history import latest_months
+from tallyhouse.operators.joins import unite
 from tallyhouse.operators.records import type_count_lines
 from tallyhouse.plans import consolidation, ingestion, migration
+from tallyhouse.plans.release import release
 from tallyhouse.queries import RUN_TIME, output_folder
 from tallyhouse.schemas import COUNT_COLUMNS, ROW_ID
 from tallyhouse.sinks.publish import cell_matrix, export_csv, publish_counts
@@ -56,11 +59,7 @@ def ingest_count_folder(spark: SparkSession, data_dir: str, output: str | None =
 
 def count_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether consolidation loads each file of the count folder, and why not."""
-    delivery = LandedTables(spark, data_dir).count_sheets()
-    headers = ingestion.workbook_headers(delivery)
-    outcomes = ingestion.file_outcomes(
-        delivery, headers, ingestion.unite_sheets(delivery, headers, columns=[])
-    )
+    outcomes = ingestion.expected_outcomes(LandedTables(spark, data_dir).count_sheets())
     return outcomes.select("file_id", "kind", "status", "data_rows")
 
 
@@ -72,12 +71,14 @@ def _typed_count_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every row of a consolidation goes: dropped for its date, too old, or kept."""
-    return consolidation.row_audit(_typed_count_folder(spark, data_dir))
+    days = consolidation.day_statistics(_typed_count_folder(spark, data_dir))
+    return consolidation.row_audit(days)
 
 
 def reproduce_old_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count base as the former single-machine job built it, lost values included."""
-    return migration.old_count_base(LandedTables(spark, data_dir).count_sheets())
+    tables = LandedTables(spark, data_dir)
+    return migration.old_count_base(tables.count_sheets(), tables.online_headings())
 
 
 def compare_old_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,20 @@ def publish_counts_table(
     return publish_counts(counts, output_folder(spark, output), run_time).read()
 
 
+def release_count_base(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = (datetime(2025, 12, 1, 6), RUN_TIME),
+) -> DataFrame:
+    """Release the online sheets' counts run after run, and log what readers find after each."""
+    delivery = LandedTables(spark, data_dir).count_sheets()
+    folder = output_folder(spark, output)
+    places = f"{folder}/counts_csv", f"{folder}/published"
+    return unite(*(release(delivery, *places, run_time=run_time) for run_time in run_times))
+
+
 def count_sheet_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last twelve months of counts as numbered sheet rows of text, below a header row."""
+    """The last twelve months of counts as numbered rows of text on sheets with a header each."""
     counts = latest_months(LandedTables(spark, data_dir).counts()).select(*_COUNT_ROW)
     return cell_matrix(counts, order=ROW_ID)

@@ -10,12 +10,15 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.errors import RejectedFileError
 from tallyhouse.formats import xlsx, xml_spreadsheet
-from tallyhouse.operators.headers import EXTRA_COLUMNS, OTHER_CELLS
+from tallyhouse.operators.headers import column_names
+from tallyhouse.plans.history import history_table
+from tallyhouse.schemas import SHEET_MAX_COLUMNS
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.sources.folders import FileFolder
-from tests.support import assert_same_rows, rows_of, values
-from tests.workbooks import csv_bytes, legacy_bytes, xlsx_bytes
+from tests.support import assert_same_rows, data_files, listed, rows_of, values, write_tables
+from tests.workbooks import csv_bytes, legacy_bytes, legacy_xml, xlsx_bytes
 
 RUN_TIME = "2026-01-01T06:00:00"
 COUNT_SHEET = [
@@ -129,15 +132,48 @@ def test_ingestion_replaces_its_raw_table(run, folder, table, tmp_path):
     assert values(table(tmp_path / "out/raw_rows"), "qtd_wms") == ["1.234,5", "2", "3"]
 
 
-def test_no_value_is_lost_among_very_many_column_names(run, folder, table, tmp_path):
-    headings = [f"Nota {number:03}" for number in range(EXTRA_COLUMNS + 2)]
+def wide_sheet(headings):
     rows = [["Item", "Descrição", *headings], ["7", "Piso", *headings]]
-    sheet = {row_idx: dict(enumerate(cells)) for row_idx, cells in enumerate(rows)}
-    source = folder({"wide.xlsx": xlsx.write_workbook([("wide", sheet)])})
-    summary = run("ingest", source=source, output=tmp_path / "out")
-    assert len(summary["filled_cells"]) == len(rows[0])
-    (others,) = values(table(tmp_path / "out/raw_rows"), OTHER_CELLS)
-    assert list(json.loads(others).values()) == headings[-2:]
+    return xlsx.write_workbook([("wide", {i: dict(enumerate(row)) for i, row in enumerate(rows)})])
+
+
+def test_every_column_name_gets_a_column(run, folder, table, tmp_path):
+    headings = [f"Nota {number:03}" for number in range(250)]
+    source = folder({"wide.xlsx": wide_sheet(headings)})
+    assert len(run("ingest", source=source, output=tmp_path / "out")["filled_cells"]) == 252
+    stored = table(tmp_path / "out/raw_rows").first()
+    assert [stored[f"nota_{number:03}"] for number in range(250)] == headings
+
+
+def test_a_union_wider_than_any_sheet_stops_before_writing(spark):
+    headers = spark.range(SHEET_MAX_COLUMNS).selectExpr("array('nota_' || id) AS names")
+    with pytest.raises(RejectedFileError, match="more column names"):
+        column_names(headers, ["item_id"])
+
+
+def test_empty_and_hidden_files_get_an_outcome(run, folder, table, tmp_path):
+    sheet = legacy_bytes(COUNT_SHEET)
+    source = folder({"a.xls": sheet, "_b.xls": sheet, "_c/.d.xls": sheet, "e.xls": b"", "f": b""})
+    totals = run("convert", source=source, output=tmp_path / "out")
+    assert totals == {"converted": 3, "skipped": 1, "failed": 1}
+    assert run("land", source=source, output=tmp_path / "raw") == {"files": 4}
+    assert values(table(tmp_path / "raw/manifest"), "size_bytes")[0] == 0
+
+
+def test_a_faulty_later_worksheet_does_not_block_the_first(run, folder, table, tmp_path):
+    cell = "<Row><Cell {}><Data>a</Data></Cell></Row>".format
+    source = folder(
+        {
+            "second.xls": legacy_xml(cell(""), cell('ss:MergeAcross="1.0"')),
+            "far.xls": legacy_xml(cell('ss:Index="20000"')),
+        }
+    )
+    unpacked = run("unpack", source=source, extension="xls", output=tmp_path / "grids")
+    assert unpacked == {"rows": 2, "unreadable_files": 0}
+    run("convert", source=source, output=tmp_path / "out")
+    far, second = values(table(tmp_path / "out/files"), "file_name", "status", "error")
+    assert far[1] == "failed" and "last row or column" in far[2]
+    assert second[1] == "converted" and second[2].startswith("worksheet 2")
 
 
 def test_conversion_restarts_and_feeds_the_consolidation(run, folder, table, tmp_path):
@@ -177,10 +213,11 @@ def test_landing_keeps_twins_apart(run, folder, table, tmp_path):
 
 
 def test_a_watched_folder_is_loaded_file_by_file(run, folder, table, tmp_path):
-    for name in ("first.xls", "second.xls"):
+    for n_files, name in enumerate(("first.xls", "second.xls"), start=1):
         source = folder({name: legacy_bytes(COUNT_SHEET)})
         run("watch-legacy", source=source, output=tmp_path / "out")
-        assert len(run("repack", table=tmp_path / "out/files")["folders"]) == 1
+        assert run("repack", table=tmp_path / "out/files") == {"rows": n_files}
+        assert len(data_files(tmp_path / "out/files")) == 1
     assert values(table(tmp_path / "out/files"), "data_rows", "loaded_rows") == [(3, 2), (3, 2)]
 
 
@@ -218,18 +255,59 @@ def test_refreshes_build_on_each_others_history(run, folder, table, tmp_path):
     assert values(table(places["published"]), "item_id", "motivo") == [("007", ""), ("8", "")]
 
 
-def test_a_damaged_history_is_reported_and_never_lost(spark, run, folder, table, tmp_path):
+def test_a_damaged_history_is_reported_and_never_lost(run, folder, table, tmp_path):
     source = folder({"Contagem031125.xlsx": recon_sheet(["1", "7", "1", "1", "0"])})
     options = {"source": source, "history": tmp_path / "history", "run_time": RUN_TIME}
     assert run("refresh-base", **options) is None
     assert table(tmp_path / "history").count() == 1
 
-    (saved,) = StoredTable(spark, str(tmp_path / "history")).folders()
+    saved = run("show", table=tmp_path / "history")["location"]
     Path(saved, "edited.csv").write_text("header\nnot a day,1\n")
     assert run("refresh-base", destination="csv", **options) is None
+    assert Path(saved, "edited.csv").exists()
     summary = run("refresh-base", destination="csv", ignore_unreadable=True, **options)
     assert summary["replaced_rows"] == 0
-    assert saved in run("show", table=tmp_path / "history")["unused_folders"]
+    (copy,) = tmp_path.glob("history_damaged/*/edited.csv")
+    assert copy.read_text() == "header\nnot a day,1\n"
+
+
+@pytest.mark.parametrize("place", ["old", "old/base.csv"])
+def test_a_plain_csv_history_is_taken_over_and_continued(spark, run, folder, tmp_path, place):
+    saved = {"dt_inventario": "2025-10-01", "item_id": "007", "ingestion_ts": "2025-10-02"}
+    old = folder({"base.csv": csv_bytes([saved]), "bad.csv": b"a;b"}, "old")
+    options = {"history": tmp_path / place, "destination": "csv", "run_time": RUN_TIME}
+    for day in ("03", "04"):
+        source = folder({f"Contagem{day}1125.xlsx": recon_sheet(["1", day, "1", "1", "0"])}, day)
+        run("refresh-base", source=source, **options)
+    history = history_table(spark, str(tmp_path / place))
+    assert values(spark.read.csv(history.location, header=True), "item_id") == ["007", "03", "04"]
+    assert (old / "base.csv").read_bytes() == csv_bytes([saved])
+
+
+def test_a_folder_of_other_files_is_not_taken_for_a_missing_history(run, folder):
+    source = folder({"Contagem031125.xlsx": recon_sheet(["1", "7", "1", "1", "0"])})
+    history = folder({"2025/base.parquet": b"PAR1"}, "history")
+    assert run("refresh-base", source=source, history=history, destination="csv") is None
+    assert [path.name for path in history.iterdir()] == ["2025"]
+
+
+def test_upkeep_leaves_a_csv_history_as_csv_with_its_measures(run, folder, table, tmp_path):
+    source = folder({"Contagem031125.xlsx": recon_sheet(["1", "7", "1", "1", "0"])})
+    history = tmp_path / "history"
+    run("refresh-base", source=source, history=history, destination="csv", run_time=RUN_TIME)
+    columns = table(history).columns
+    landed = write_tables(
+        tmp_path / "landed",
+        folder_files=[listed(1, "s_2025-11-04.xlsx", "recon_iso")],
+        recon_lines=[{"file_id": 1, "row_idx": 1, "item_id": "8", "qtd_wms": "4", "qtd_dif": "-1"}],
+    )
+    run("replace-days", source=landed, history=history)
+    run("compact-history", history=history)
+    run("expire-history", history=history, run_time=RUN_TIME)
+    run("repack", table=history)
+    assert {path.suffix for path, _ in data_files(history)} == {".csv"}
+    assert table(history).columns == columns
+    assert values(table(history), "item_id", "dif_abs", "acuracia") == [("7", 0, 1), ("8", 1, 0.75)]
 
 
 def test_upsert_matches_headings_by_pattern(run, folder, table, tmp_path):
