@@ -3,6 +3,8 @@
 ``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare_for(spark.read.parquet(f"{folder_name(data_dir)}/{name}.parquet"))
 
 
+def statement(name: str) -> str:
+    """DuckDB SQL that computes ``exact_copies`` or ``near_duplicate_groups`` the plain way."""
+    return (resources.files("tallyhouse.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, where it overlaps the benchmark in 11 or more of 13 words."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

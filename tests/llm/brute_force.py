@@ -71,7 +71,7 @@ def certain_personal_data(text):
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: max(map(int, ip.split("."))) <= 255),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda ip: max(map(float, ip.split("."))) <= 255),
         "card": (r"[0-9]([ -]?[0-9])+", lambda no: 13 <= len(digits(no)) <= 19 and passes_luhn(no)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda number: 9 <= len(digits(number)) <= 15),
     }
