@@ -122,7 +122,7 @@ def estimate_reliabilities(
         by_kind = np.bincount(kind_of, real), np.bincount(kind_of, counts)
         prevalence = smoothed(*by_kind, _PREVALENCE_PRIOR, _PREVALENCE_RANGE)
         updated = sigmoid(_logit(prevalence)[kind_of] + votes @ _logit(reliability))
-        if np.allclose(updated, beliefs, rtol=0, atol=1e-7):
+        if np.allclose(updated, beliefs, rtol=0, atol=1e-5):
             return reliability, updated
         beliefs = updated
 

@@ -60,7 +60,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = 10_000
 ) -> QualityModel:
-    """Fit on at most ``max_examples`` distinct rated texts, whose features go to the driver.
+    """Fit on at most ``max_examples`` distinct rated texts, whose features are held in memory.
 
     ``ratings`` has ``doc_id`` and a ``grade`` from 0 to ``n_grades - 1``; other grades and nulls
     are ignored, and a text with several grades gets the highest. Every grade counts as seen once
