@@ -115,7 +115,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
     """
-    manifest = _manifest(spark, folder_name(folder))
+    folder = folder_name(folder)
+    manifest = _manifest(spark, folder)
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
     return one_per_task.mapInArrow(
         partial(_read_shards, SharedFolder(spark, folder), packed),

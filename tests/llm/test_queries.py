@@ -146,4 +146,5 @@ def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows):
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     written = values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")
-    assert written == ([-906, 904, 905, None] if rows else [])
+    # Beside the very long text, each short one is a small source that is repeated to the limit.
+    assert written == ([-906, 904, 904, 905, 905, None, None] if rows else [])
