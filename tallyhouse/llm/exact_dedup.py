@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import stage, temporary_stages
 from tallyhouse.llm.batches import Batches, as_bytes, small_batches
-from tallyhouse.llm.documents import plain_texts
+from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, one_row_per_key
 from tallyhouse.llm.radix_trie import Entry, RadixTrie
 from tallyhouse.operators.joins import attach, unite
 
@@ -41,7 +41,7 @@ def find_exact_copies(
     keep: Literal["smallest", "largest"] = "smallest",
     trie_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and its ``key``.
 
     Texts are equal if their bytes are, after lower-casing A to Z if ``fold_case`` is set. Null and
     empty texts form one group. ``keep`` says which id of a group stays; a null id stays only in a
@@ -54,19 +54,27 @@ def find_exact_copies(
     def oriented(name: str) -> Column:
         return F.col(name) if keep == "smallest" else F.bitwise_not(name)
 
-    texts = plain_texts(docs)
-    distinct = texts.select("text", oriented("doc_id").alias("owner")).mapInArrow(
+    texts = keyed_texts(docs)
+    distinct = texts.select("text", oriented("key.doc_id").alias("owner")).mapInArrow(
         partial(_combine, fold_case=fold_case, trie_bytes=trie_bytes), _ENTRIES
     )
     groups = _settle_all(distinct, trie_bytes).withColumn("keep_id", oriented("owner"))
     members = texts.mapInArrow(
-        partial(_digests, fold_case=fold_case), "doc_id bigint, text_sha256 string"
+        partial(_digests, fold_case=fold_case), f"{KEY_FIELD}, text_sha256 string"
     )
-    return attach(members, groups, ["text_sha256"]).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
+    return (
+        attach(members, groups, ["text_sha256"])
+        .withColumn("kept", F.expr("key.doc_id <=> keep_id"))
+        .select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256", "key")
     )
 
 
+def drop_exact_copies(docs: DataFrame, *, fold_case: bool = False) -> DataFrame:
+    """Exactly one unchanged row for each distinct text, the one with the smallest id."""
+    kept = find_exact_copies(docs, fold_case=fold_case).where("kept")
+    return one_row_per_key(docs, kept.select("key"))
+
+
 def _settle_all(entries: DataFrame, trie_bytes: int) -> DataFrame:
     """Each group's digest, ``owner`` and size, from as many passes as the spills call for."""
     settled = []
@@ -87,7 +95,7 @@ def _normalised(batch: pa.RecordBatch, fold_case: bool) -> list[bytes]:
 def _digests(batches: Batches, fold_case: bool) -> Batches:
     for batch in small_batches(batches):
         digests = [hashlib.sha256(text).hexdigest() for text in _normalised(batch, fold_case)]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text_sha256": digests})
+        yield pa.record_batch({"key": batch["key"], "text_sha256": digests})
 
 
 def _combine(batches: Batches, fold_case: bool, trie_bytes: int) -> Batches:

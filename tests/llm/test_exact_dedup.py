@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.exact_dedup import find_exact_copies
+from tallyhouse.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tallyhouse.llm.radix_trie import RadixTrie
 from tests.llm.corpus import ODD_ROWS, frame, prose
-from tests.support import rows_of
+from tests.support import rows_of, values
 
 KEYS = st.lists(st.sampled_from([0, 1, 255]), max_size=6).map(bytes)
 
@@ -48,9 +48,16 @@ def test_groups_equal_those_of_a_dictionary(spark, options):
         keep_id = (max if options else min)((i for i in ids if i is not None), default=None)
         digest = hashlib.sha256(normalised(text)).hexdigest()
         expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, digest))
-    found = find_exact_copies(frame(spark, rows), **options)
+    found = find_exact_copies(frame(spark, rows), **options).drop("key")
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_dropping_copies_leaves_one_whole_row_of_each_text(spark):
+    docs = frame(spark, ODD_ROWS)
+    remaining = drop_exact_copies(docs)
+    assert remaining.columns == docs.columns
+    assert values(remaining, "doc_id") == [-906, 901, 903, 904, 905, 905, None]
+
+
 def test_empty_table(spark):
     assert rows_of(find_exact_copies(frame(spark, []))) == []
