@@ -7,39 +7,45 @@ many segments. By the pigeonhole principle, they agree on one of any allowance +
    segments all to itself than its allowance has no partner; that settles most of a corpus.
 2. Each remaining distinct set enters the *buckets* of its allowance + 1 rarest segments. Linked
    sets share a bucket, while boilerplate, being common, fills none.
-3. Each bucket's members are compared with one pivot, first by the Hamming distance of their bit
-   sketches and then shingle by shingle. A group of near copies so costs one comparison a member.
+3. Each set is verified against one pivot, the most typical set of its buckets. A group of near
+   copies so costs one comparison a member.
 4. Buckets whose members now lie in one component are finished. In the others, the members outside
-   the largest component are compared with the rest, in tiles of bounded size.
+   the largest component are compared with the rest, in tiles of bounded size: first by the Hamming
+   distance of their bit sketches, and then shingle by shingle.
 
 A pair is thus skipped only if it provably has no link, or if its ends are connected already. The
 components are exact, up to collisions of 64-bit hashes.
 """
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import Stage, partitions_for, stage, temporary_stages
+from tallyhouse.cluster import Stage, stage, temporary_stages
 from tallyhouse.llm.batches import Batches, small_batches
-from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, one_row_per_key, plain_texts
+from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, one_row_per_key, with_findings
 from tallyhouse.llm.parity_sketch import (
-    BIT_SKETCH_WORDS,
     Similarity,
     bit_sketch,
     segment_keys,
     segment_sketch,
     shingle_sets,
 )
-from tallyhouse.operators.components import connected_components
+from tallyhouse.llm.sketch_tiles import (
+    FIRST_BUCKETS,
+    MEMBER_COLUMNS,
+    pairs_with_outsiders,
+    pairs_with_pivots,
+)
+from tallyhouse.llm.unshared_segments import unshared_segments
+from tallyhouse.operators.components import LINKS_PER_MERGE, connected_components
 from tallyhouse.operators.joins import attach, unite
 
 _SKETCHES = (
@@ -48,7 +54,7 @@ _SKETCHES = (
 )
 _SETS = (
     "set_id string, n_shingles bigint, shingles array<bigint>, bits array<bigint>,"
-    " bands array<struct<allowance: bigint, segments: array<bigint>>>"
+    " bands array<struct<allowance: bigint, segments: array<bigint>>>, oddness double"
 )
 
 # Segments for each difference allowed. More of them tell apart texts that share more boilerplate,
@@ -58,9 +64,11 @@ _FINE = 2.0
 # Without these, the few segments of a short text would often be empty, and so agree by chance.
 _EXTRA_SEGMENTS = 8
 
-_TILE_SIDE = 1024
 # Further pivots are worth a round only while a member has more comparisons ahead than this.
-_COMPARISONS_PER_ROUND = 256
+_COMPARISONS_PER_ROUND = 1024
+# An outsider that is close to more members of a tile than this will almost surely join them. Only
+# its closest pair is verified at first; the others wait for the next round, if they still matter.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -69,31 +77,33 @@ class NearDuplicates:
 
     ``members`` has one row per input row: ``doc_id``, ``n_shingles``, ``component_id``,
     ``component_size``, ``kept``, its ``key``, and the ``set_id`` that rows with equal shingles
-    share. ``links`` has ``set_id``, ``peer_set_id`` and ``jaccard`` for enough pairs to span every
-    component.
+    share. ``links`` has ``set_id``, ``peer_set_id`` and ``jaccard`` for at least enough pairs to
+    span every component.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, all_links: bool = False
+) -> NearDuplicates:
     """Group the rows that a chain of similar texts connects.
 
     Words lie between ASCII white space and are compared with A to Z lower-cased. A text with fewer
     words than a shingle is one shingle; a text without words links to nothing. ``component_id`` is
     the group's smallest id, or null if it has no other, and ``kept`` marks the row with that id
     and its repeats. Among different texts under that id, the one with the smallest hash is kept.
+
+    With ``all_links``, every linked pair of distinct sets is returned. The groups are the same, but
+    the links of a group of near copies grow with the square of its size.
     """
     with temporary_stages(docs.sparkSession) as keep:
-        rows, suspects = _screen(docs, similarity, keep)
-        sets = keep(
-            one_row_per_key(plain_texts(docs), suspects)
-            .mapInArrow(partial(_describe_sets, similarity=similarity), _SETS)
-            .withColumn("node", F.xxhash64("set_id"))
-        )
-        links, roots = _link_within_buckets(_buckets(sets, keep), sets, similarity, keep)
-        return NearDuplicates(stage(_members(rows, roots)), stage(links))
+        rows, sets = _screen(docs, similarity, keep)
+        linked = keep(_verified(_buckets_and_pivots(sets), sets, similarity))
+        find_links = _all_links if all_links else _spanning_links
+        links = stage(find_links(linked, sets, similarity, keep))
+    return NearDuplicates(_members(rows, stage(_roots(links))), links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -145,193 +155,171 @@ def _describe_sets(batches: Batches, similarity: Similarity) -> Batches:
 
     for batch in small_batches(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
-        yield pa.RecordBatch.from_pylist([describe(shingles) for shingles in sets])
+        described = pa.RecordBatch.from_pylist([describe(shingles) for shingles in sets])
+        yield described.append_column("oddness", batch["oddness"])
 
 
 def _screen(docs: DataFrame, similarity: Similarity, keep: Stage) -> tuple[DataFrame, DataFrame]:
-    """Every row's set, and the ``key`` of one row for each set that may link to another set."""
+    """Every row's set, and the distinct sets that may link to another, each named by a ``node``.
+
+    A set's ``oddness`` is the part of its allowance that its unshared segments use up; a trace of
+    its name is added to break ties.
+    """
+    texts = keyed_texts(docs)
     with temporary_stages(docs.sparkSession) as keep_briefly:
         sketches = keep_briefly(
-            keyed_texts(docs).mapInArrow(partial(_sketch_texts, similarity=similarity), _SKETCHES)
+            texts.mapInArrow(partial(_sketch_texts, similarity=similarity), _SKETCHES)
         ).withColumn("sketch", F.xxhash64("set_id", "band"))
-        unshared = (
-            sketches.select("sketch", F.explode("segments").alias("segment"))
-            .groupBy("segment")
-            .agg(F.min("sketch").alias("sketch"), F.max("sketch").alias("last"))
-            .where("sketch = last")
+        suspects = keep(
+            unite(sketches.select("sketch", "key", "allowance"), unshared_segments(sketches))
             .groupBy("sketch")
-            .agg(F.count("*").alias("unshared"))
-        )
-        distinct = sketches.groupBy("sketch", "allowance").agg(F.min("key").alias("key"))
-        suspects = attach(distinct, unshared, ["sketch"], "left").where(
-            "allowance > 0 AND coalesce(unshared, 0) <= allowance"
+            .agg(
+                F.min("key").alias("key"),
+                F.expr("try_divide(coalesce(sum(unshared), 0), max(allowance)) AS oddness"),
+            )
+            .where("oddness <= 1")
         )
-        rows = sketches.where("band >= n_shingles").select("key", "set_id", "n_shingles")
-        return keep(rows), keep(suspects.select("key"))
+        rows = stage(sketches.where("band >= n_shingles").select("key", "set_id", "n_shingles"))
+    suspects = suspects.groupBy("key").agg(F.min("oddness").alias("oddness"))
+    return rows, keep(
+        with_findings(texts.dropDuplicates(["key"]), suspects)
+        .mapInArrow(partial(_describe_sets, similarity=similarity), _SETS)
+        .withColumn("node", F.xxhash64("set_id"))
+        .withColumn("oddness", F.col("oddness") + F.col("node") / 2.0**83)
+    )
 
 
-def _buckets(sets: DataFrame, keep: Stage) -> DataFrame:
-    """Each ``bucket``'s nodes, with how ``typical`` of its neighbourhood each one is.
+def _buckets_and_pivots(sets: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``buckets``, and as its ``peer`` the least odd set that they hold.
 
-    Of buckets with the same members only one is returned, and none with a single member.
+    A bucket is named after the sets that have its segment, so segments that go together are one.
     """
-    entries = sets.select("node", F.posexplode("bands").alias("band_no", "band")).select(
+    entries = sets.select("node", F.posexplode("bands").alias("band_no", "band")).selectExpr(
         "node",
         "band_no",
-        "band.allowance",
-        F.size("band.segments").alias("n_segments"),
-        F.explode("band.segments").alias("bucket"),
-    )
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
-    sketch = Window.partitionBy("node", "band_no")
-    commonest_first = sketch.orderBy(F.desc("holders"), "bucket")
-    rarest = keep(
-        attach(entries, shared, ["bucket"])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .withColumn("typical", F.sum("holders").over(sketch) / F.col("n_segments"))
-        .where("n_segments - place <= allowance")
-        .select("bucket", "node", "typical")
+        "size(band.segments) - band.allowance AS first_rare_place",
+        "explode(band.segments) AS segment",
     )
-    distinct = (
-        rarest.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor("node").alias("membership"))
-        .where("size > 1")
-        .groupBy("size", "membership")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    return keep(attach(rarest, distinct, ["bucket"], "left_semi"))
-
-
-def _link_within_buckets(
-    buckets: DataFrame, sets: DataFrame, similarity: Similarity, keep: Stage
-) -> tuple[DataFrame, DataFrame]:
-    """The verified links, and each linked ``set_id`` with the ``root`` set of its component."""
-    members = buckets.withColumn("component", F.col("node"))
-    links, earlier_comparisons = [], math.inf
-    for round_no in count():
-        # The most typical member is the likeliest original; later pivots are drawn at random.
-        lot = F.xxhash64(F.lit(round_no), "bucket", "node")
-        members = keep(_unfinished(members, lot if round_no else F.col("typical")))
-        n_members, comparisons = members.selectExpr(
-            "count(*)", "coalesce(sum(if(outside, size, 0)), 0)"
-        ).first()
-        exhaustive = round_no > 0 and not (
-            _COMPARISONS_PER_ROUND * n_members < comparisons < earlier_comparisons / 2
-        )
-        pairs = _close_pairs(members, sets, similarity, comparisons if exhaustive else None)
-        links.append(keep(_verified(pairs, sets, similarity)))
-        graph = unite(*links).selectExpr("set_id AS node", "peer_set_id AS peer")
-        roots = keep(connected_components(graph).selectExpr("node AS set_id", "root"))
-        if exhaustive:
-            return unite(*links), roots
-        merged = roots.selectExpr("xxhash64(set_id) AS node", "xxhash64(root) AS merged")
-        members = attach(members, merged, ["node"], "left").selectExpr(
-            "bucket", "node", "typical", "coalesce(merged, node) AS component"
-        )
-        earlier_comparisons = comparisons
-
-
-def _unfinished(members: DataFrame, preference: Column) -> DataFrame:
-    """The members of buckets that span several components.
-
-    Each is told its bucket's ``size``, whether it is among the ``n_outside`` members ``outside``
-    the bucket's largest component, and whether it is the bucket's pivot.
-    """
-    favourite = F.max(F.struct(preference.alias("preference"), "node")).alias("favourite")
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), favourite)
-    buckets = (
-        parts.groupBy("bucket")
+    shared = (
+        sets.select("oddness", "node", F.explode(F.flatten("bands.segments")).alias("segment"))
+        .groupBy("segment")
         .agg(
-            F.sum("n").alias("size"),
-            F.max(F.struct("n", "component")).alias("largest"),
-            F.max("favourite")["node"].alias("pivot"),
+            F.count("*").alias("holders"),
+            F.bit_xor("node").alias("bucket"),
+            F.min("oddness").alias("oddness"),
+            F.min_by("node", "oddness").alias("pivot"),
         )
-        .where("largest.n < size")
+        .where("holders > 1")
     )
-    return attach(members, buckets, ["bucket"]).selectExpr(
-        *members.columns,
-        "size",
-        "size - largest.n AS n_outside",
-        "component != largest.component AS outside",
-        "node = pivot AS is_pivot",
+    commonest_first = Window.partitionBy("node", "band_no").orderBy(F.desc("holders"), "segment")
+    first_buckets = (F.expr(f"buckets[{i} % size(buckets)]") for i in range(FIRST_BUCKETS))
+    return (
+        attach(entries, shared, ["segment"])
+        .repartition("node")
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where("place >= first_rare_place")
+        .groupBy("node")
+        .agg(
+            F.sort_array(F.collect_set("bucket")).alias("buckets"),
+            F.min_by("pivot", "oddness").alias("peer"),
+        )
+        .withColumn("first_buckets", F.array(*first_buckets))
     )
 
 
-def _close_pairs(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, comparisons: int | None
+def _all_links(
+    linked: DataFrame, sets: DataFrame, similarity: Similarity, keep: Stage
 ) -> DataFrame:
-    """Pairs of ``node`` and ``peer`` from different components that the bit sketches let through.
+    """Every link, found by taking each set as a component of its own."""
+    members = _bucket_members(linked.withColumn("component", F.col("node")))
+    buckets = keep(_unfinished_buckets(members, 0))
+    (comparisons,) = buckets.selectExpr("coalesce(sum(size * n_outside), 0)").first()
+    members = attach(members, buckets, ["bucket"])
+    pairs = pairs_with_outsiders(members, similarity, comparisons, crowd=math.inf)
+    return _links_among(_verified(pairs, sets, similarity))
 
-    Given the number of ``comparisons`` that it takes, all such pairs within a bucket are found.
-    Without it, members are compared with pivots only, and each component gets its closest pair.
-    """
-    sketched = attach(members, sets.select("node", "n_shingles", "bits"), ["node"])
-    if comparisons is None:
-        pivots = sketched.where("is_pivot").select("bucket", _as_peer())
-        pairs = _passing(attach(sketched, pivots, ["bucket"]), similarity)
-        closest = F.min(F.struct("distance", "node", "peer")).alias("pair")
-        return pairs.groupBy("component").agg(closest).select("pair.node", "pair.peer")
-
-    n_tasks = partitions_for(members.sparkSession, comparisons, 64 * _TILE_SIDE**2)
-    tile = ["bucket", "tile_row", "tile_column"]
-    down, across = ("tile_row", "size"), ("tile_column", "n_outside")
-    everyone = _tiled(sketched, down, across)
-    outsiders = _tiled(sketched.where("outside"), across, down)
-    met = everyone.repartition(n_tasks, *tile).join(
-        outsiders.select(*tile, _as_peer()).repartition(n_tasks, *tile), tile
-    )
-    once = met.where("NOT outside OR node < peer.node")
-    return _passing(once, similarity).select("node", "peer").distinct()
 
+def _spanning_links(
+    linked: DataFrame, sets: DataFrame, similarity: Similarity, keep: Stage
+) -> DataFrame:
+    """The links to the pivots, and all further ones that connect more of a bucket.
 
-def _as_peer() -> Column:
-    return F.struct("node", "component", "n_shingles", "bits").alias("peer")
+    While that would take very many comparisons, rounds with pivots drawn at random come first. The
+    last round is one that has compared all outsiders and verified all their close pairs.
+    """
+    links, earlier_comparisons = _links_among(linked), math.inf
+    labelled = linked.withColumn("component", F.expr("if(is_link, peer, node)"))
+    for round_no in count():
+        members = _bucket_members(labelled)
+        buckets = keep(_unfinished_buckets(members, round_no))
+        n_members, comparisons = buckets.selectExpr("sum(size)", "sum(size * n_outside)").first()
+        if not comparisons:
+            return links
+        members = attach(members, buckets, ["bucket"])
+        by_pivots = _COMPARISONS_PER_ROUND * n_members < comparisons < earlier_comparisons / 2
+        if by_pivots:
+            pairs = pairs_with_pivots(members, similarity, n_members)
+        else:
+            pairs = pairs_with_outsiders(members, similarity, comparisons, _CROWD * 4**round_no)
+        verified = keep(_verified(pairs, sets, similarity).drop("bits"))
+        links = unite(links, _links_among(verified))
+        if not by_pivots and not verified.where("is_deferring").count():
+            return links
+        labelled = attach(linked, keep(_roots(links)), ["set_id"], "left").withColumn(
+            "component", F.xxhash64(F.coalesce("root", "set_id"))
+        )
+        earlier_comparisons = comparisons
 
 
-def _tiled(rows: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
-    """Deal rows out along one axis of their bucket's grid of tiles, and copy them along the other.
-
-    An axis is given as the column to add and the column with the number of rows along it.
-    """
-    n_own, n_other = (F.ceil(F.col(extent) / _TILE_SIDE) for _, extent in (own, other))
-    return rows.withColumn(own[0], F.pmod("node", n_own)).withColumn(
-        other[0], F.explode(F.sequence(F.lit(0), n_other - 1))
-    )
+def _bucket_members(labelled: DataFrame) -> DataFrame:
+    return labelled.select(*MEMBER_COLUMNS, F.explode("buckets").alias("bucket"))
 
 
-def _passing(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop pairs that are connected already, or whose sizes or bit sketches rule out a link."""
-    ours, theirs = F.col("n_shingles"), F.col("peer.n_shingles")
-    differing = (
-        F.bit_count(F.get("bits", i).bitwiseXOR(F.get("peer.bits", i)))
-        for i in range(BIT_SKETCH_WORDS)
-    )
-    hamming = F.greatest(reduce(operator.add, differing), F.abs(ours - theirs))
+def _unfinished_buckets(members: DataFrame, round_no: int) -> DataFrame:
+    """Each ``bucket`` with ``n_outside`` of its ``size`` members outside its largest component."""
+    lot = F.struct(F.xxhash64(F.lit(round_no), "bucket", "node"), "node")
     return (
-        pairs.where("component != peer.component")
-        .where(hamming * (100 + similarity.percent) <= (ours + theirs) * (100 - similarity.percent))
-        .select(
-            "component",
-            "node",
-            F.col("peer.node").alias("peer"),
-            (hamming / (ours + theirs)).alias("distance"),
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"), F.max(lot).alias("lot"))
+        .groupBy("bucket")
+        .agg(
+            F.sum("n").alias("size"),
+            (F.sum("n") - F.max("n")).alias("n_outside"),
+            F.max(F.struct("n", "component"))["component"].alias("largest"),
+            F.max("lot")["node"].alias("pivot"),
         )
+        .where("n_outside > 0")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose shingle sets do overlap enough."""
-    ours = sets.select("node", "set_id", "shingles")
-    theirs = ours.toDF("peer", "peer_set_id", "peer_shingles")
+    """Add to each ``node`` its set, and whether its shingles make it a link with its ``peer``."""
+    theirs = sets.selectExpr("node AS peer", "set_id AS peer_set_id", "shingles AS peer_shingles")
+    common = F.size(F.array_intersect("shingles", "peer_shingles")).cast("bigint")
     return (
-        attach(attach(pairs, ours, ["node"]), theirs, ["peer"])
-        .withColumn("common", F.size(F.array_intersect("shingles", "peer_shingles")).cast("bigint"))
+        attach(attach(pairs, sets.drop("bands", "oddness"), ["node"]), theirs, ["peer"])
+        .withColumn("common", common)
         .withColumn("either", F.size("shingles") + F.size("peer_shingles") - F.col("common"))
-        .where(100 * F.col("common") >= similarity.percent * F.col("either"))
-        .selectExpr("set_id", "peer_set_id", "common / either AS jaccard")
+        .selectExpr(
+            "* EXCEPT (shingles, peer_shingles, common, either)",
+            f"100 * common >= {similarity.percent} * either AS is_link",
+            "common / either AS jaccard",
+        )
     )
 
 
+def _links_among(verified: DataFrame) -> DataFrame:
+    return verified.where("is_link AND node != peer").select("set_id", "peer_set_id", "jaccard")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Each linked ``set_id`` with the ``root`` set of its component."""
+    # Tasks that get full chunks of links merge most of them at once, which saves whole passes.
+    chunks = links.coalesce(links.count() // LINKS_PER_MERGE + 1)
+    graph = chunks.selectExpr("set_id AS node", "peer_set_id AS peer")
+    return connected_components(graph).selectExpr("node AS set_id", "root")
+
+
 def _members(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Carry the components of the distinct sets over to the rows."""
     grouped = attach(rows, roots, ["set_id"], "left").withColumn(

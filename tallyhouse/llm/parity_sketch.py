@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import hash_texts, split_words
 
-BIT_SKETCH_WORDS = 32
+_SKETCH_BITS = 2048
 
 _FIRST_BAND_TOP = 8
 # Wider bands oversize the sketches of small sets; narrower ones put more sets into two bands.
@@ -77,8 +77,7 @@ def segment_keys(sketch: np.ndarray, band: int) -> np.ndarray:
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
     """The parity of the number of shingles on each bit, packed into 64-bit words."""
-    n_bits = 64 * BIT_SKETCH_WORDS
-    counts = np.bincount((shingles >> 32).view(np.int64) % n_bits, minlength=n_bits)
+    counts = np.bincount((shingles >> 32).view(np.int64) % _SKETCH_BITS, minlength=_SKETCH_BITS)
     return np.packbits(counts % 2).view(np.int64)
 
 

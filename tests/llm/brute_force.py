@@ -28,19 +28,27 @@ def shingles(text, width=5):
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
 
 
-def components(sets, percent=80):
-    """For each set, the lowest-numbered set that a chain of similar sets leads to."""
+def links(sets, percent=80):
+    """The numbers of all pairs of sets that are similar enough."""
     holders = defaultdict(list)
     for number, own in enumerate(sets):
         for shingle in own:
             holders[shingle].append(number)
     common = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
+    return [
+        (left, right)
+        for (left, right), shared in common.items()
+        if 100 * shared >= percent * (len(sets[left]) + len(sets[right]) - shared)
+    ]
+
+
+def components(sets, percent=80):
+    """For each set, the lowest-numbered set that a chain of similar sets leads to."""
     roots = list(range(len(sets)))
-    for (left, right), shared in common.items():
-        if 100 * shared >= percent * (len(sets[left]) + len(sets[right]) - shared):
-            low, high = sorted((roots[left], roots[right]))
-            if low != high:
-                roots = [low if root == high else root for root in roots]
+    for left, right in links(sets, percent):
+        low, high = sorted((roots[left], roots[right]))
+        if low != high:
+            roots = [low if root == high else root for root in roots]
     return roots
 
 
