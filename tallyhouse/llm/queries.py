@@ -57,7 +57,7 @@ def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id with the same text, ignoring the case of A to Z."""
     docs = read_table(spark, data_dir, "documents")
-    return find_exact_copies(docs, fold_case=True, keep="largest")
+    return find_exact_copies(docs, fold_case=True, keep="largest").drop("key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
