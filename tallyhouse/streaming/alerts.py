@@ -39,10 +39,12 @@ def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None)
         table = StoredTable(changes.sparkSession, f"{output}/alerts", "alert_day")
         table.merge(changes.withColumn("alert_day", F.to_date("last_count")), settle)
 
+    counts = located(valid_counts(lines)).where("qtd_dif IS NOT NULL")
+    counts = counts.select(*SLOT, *COUNT_ORDER, "qtd_dif")
+    # Each task thins its own counts first, so that a much-counted slot sends few rows on.
     changes = (
-        located(valid_counts(lines))
-        .where("qtd_dif IS NOT NULL")
-        .select(*SLOT, *COUNT_ORDER, "qtd_dif", aisle().alias("aisle"))
+        counts.mapInPandas(lambda frames: map(_last_two, frames), counts.schema)
+        .withColumn("aisle", aisle())
         .groupBy("almox", "aisle")
         .applyInPandasWithState(
             _update_aisle, _CHANGES, "readings binary", "append", GroupStateTimeout.NoTimeout
