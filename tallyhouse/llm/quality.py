@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import stage, temporary_stages
+from tallyhouse.cluster import temporary_stages
 from tallyhouse.llm.batches import (
     Batches,
     as_bytes,
@@ -25,7 +25,7 @@ from tallyhouse.llm.batches import (
     small_batches,
     split_words,
 )
-from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, without_keys
+from tallyhouse.llm.documents import KEY_FIELD, keyed_texts
 from tallyhouse.llm.fitting import SparseRows, labelled_sample, minimise, sigmoid
 
 _WORD_FEATURES = 1 << 16
@@ -93,8 +93,7 @@ def grade_documents(
     The tail probability is that of ``min_grade`` or better, and a row is selected if it reaches
     ``min_probability``. A text without words has the lowest grade for certain.
     """
-    if not 1 <= min_grade <= len(model.thresholds):
-        raise ValueError(f"min_grade must lie between 1 and {len(model.thresholds)}")
+    _check_grade(model, min_grade)
 
     def grade(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -115,9 +114,21 @@ def grade_documents(
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_grade: int = 1, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs`` that ``grade_documents`` selects, repeated rows included."""
-    graded = grade_documents(docs, model, min_grade, min_probability)
-    return without_keys(docs, stage(graded.where("NOT selected").select("key")))
+    """The rows that ``grade_documents`` selects, repeated rows included, without any shuffle."""
+    _check_grade(model, min_grade)
+
+    @F.arrow_udf("boolean")
+    def is_selected(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts.fill_null("")})])
+        tails = np.concatenate([model.tail_probabilities(batch["text"]) for batch in batches])
+        return pa.array(tails[:, min_grade - 1] >= min_probability)
+
+    return docs.where(is_selected("text"))
+
+
+def _check_grade(model: QualityModel, min_grade: int) -> None:
+    if not 1 <= min_grade <= len(model.thresholds):
+        raise ValueError(f"min_grade must lie between 1 and {len(model.thresholds)}")
 
 
 def _features(texts: pa.Array) -> SparseRows:
