@@ -119,11 +119,11 @@ def drop_low_quality(
 
     @F.arrow_udf("boolean")
     def is_selected(texts: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": texts.fill_null("")})])
+        batches = small_batches([pa.record_batch({"text": texts})])
         tails = np.concatenate([model.tail_probabilities(batch["text"]) for batch in batches])
         return pa.array(tails[:, min_grade - 1] >= min_probability)
 
-    return docs.where(is_selected("text"))
+    return docs.where(is_selected(F.coalesce("text", F.lit(""))))
 
 
 def _check_grade(model: QualityModel, min_grade: int) -> None:

@@ -44,6 +44,7 @@ _OFFSET_TYPE = np.dtype("<u8")
 _ID_COLUMN = pa.schema({"doc_id": pa.int64()})
 
 _REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED_WORD = 64
 _WORDS_PER_CALL = 2048
 _TOKENS_PER_READ = 1 << 20
 
@@ -160,6 +161,9 @@ def _word_encoder(tokenizer: Tokenizer, dtype: str) -> _Encoder:
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             learn(unknown[start : start + _WORDS_PER_CALL])
         by_word = pa.array([known[word] for word in spellings], pa.large_binary()).take(words.codes)
+        for word in unknown:
+            if len(word) > _LONGEST_REMEMBERED_WORD:
+                del known[word]
         ends = np.cumulative_sum(pc.binary_length(by_word).to_numpy(), include_initial=True)
         ids = np.frombuffer(by_word.buffers()[2], dtype, ends[-1] // id_bytes)
         return ids, ends[words.bounds[1:]] // id_bytes

@@ -1,11 +1,13 @@
 """Temperature mixing: the exponent, the budgets and the draws."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tallyhouse.llm.mixing import MixTarget, choose_exponent, mix_sources
+from tallyhouse.llm.queries import temperature_mixture
 from tests.llm.corpus import ODD_ROWS, frame, prose
 from tests.support import rows_of, values
 
@@ -62,6 +64,14 @@ def test_draws_fill_each_budget_without_gaps_in_whole_epochs(spark):
     assert values(again, "doc_id") == values(mixture.documents(), "doc_id")
 
 
+def test_a_report_of_the_draws_stays_in_the_jvm_and_shuffles_no_text(spark, sample_dir, capsys):
+    temperature_mixture(spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas|Cartesian", plan)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not re.search("text#|document#", "".join(shuffled))
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ODD_ROWS, ["wordless"] * 2 + [None] * 7)
     drawn = mix_sources(docs, MixTarget(size=1)).documents()

@@ -22,6 +22,7 @@ AWKWARD_TEXT = "It's ΟΔΟΣ İ e\u0301 \u0301x a\xa0b\x0bc\x1cd \u2003 <|endof
 )
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, end_id, by_word, dtype):
     rows = [*((i * 37 % 101, prose(i, i)) for i in range(101)), (-1, AWKWARD_TEXT), *ODD_ROWS]
+    rows += [(-2, "one" * 5000)] * 2
     vocabulary = Vocabulary.load(name, end_id, by_word)
     manifest = rows_of(write_token_files(frame(spark, rows), tmp_path, vocabulary).orderBy("shard"))
     found = rows_of(read_token_files(spark, tmp_path).orderBy("start"))
