@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.cluster import stage
 from tallyhouse.llm.fitting import labelled_sample
 from tallyhouse.llm.quality import drop_low_quality, fit_quality_model, grade_documents
+from tallyhouse.llm.queries import read_table
 from tests.llm.corpus import ODD_ROWS, frame, numbered, prose
 from tests.support import rows_of, values
 
@@ -37,6 +38,14 @@ def test_held_out_texts_get_their_grade(spark, model):
     assert np.mean([row["selected"] == (row["doc_id"] % 4 >= 2) for row in rows]) > 0.97
 
 
+def test_held_out_documents_of_the_sample_corpus_are_sorted_right(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    known = labels.where("doc_id % 2 = 0").withColumnRenamed("quality", "grade")
+    graded = grade_documents(docs, fit_quality_model(docs, known, n_grades=2))
+    held_out = values(graded.join(labels.where("doc_id % 2 = 1"), "doc_id"), "selected", "quality")
+    assert np.mean([selected == quality for selected, quality in held_out]) > 0.97
+
+
 def test_thresholds_are_ordered_and_tails_fall_with_the_grade(model):
     assert (np.diff(model.thresholds) > 0).all()
     tails = model.tail_probabilities(pa.array(map(graded_text, range(400))))
