@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame
 from tallyhouse.cluster import scanned_bytes
 from tallyhouse.llm.batches import Batches, even_ranges
 
-_SEGMENTS_PER_SORT = 1_000_000
+_PACKED = "range bigint, keys array<bigint>, values array<bigint>"
+
+_SEGMENTS_PER_SORT = 2_000_000
 # In the place of a sketch's hash, this says that several sketches hold a segment.
 _SEVERAL = 0
 
 
 def unshared_segments(sketches: DataFrame) -> DataFrame:
-    """Partial counts, for each ``sketch``, of its ``segments`` that no other sketch has.
+    """For each ``sketch``, the number of its ``segments`` that no other sketch has, if any.
 
-    These are the most numerous rows of the join, so they travel packed, as one list for each batch
-    and range of keys.
+    Segments are grouped by value, and their sole holders then by sketch. These are the most
+    numerous records of the join, so they travel packed, as one list per batch and range of keys.
     """
     n_ranges = scanned_bytes(sketches) // (8 * _SEGMENTS_PER_SORT) + 1
     return (
         sketches.select("sketch", "segments")
-        .mapInArrow(
-            partial(_pack_segments, n_ranges=n_ranges),
-            "range bigint, segments array<bigint>, holders array<bigint>",
-        )
+        .mapInArrow(partial(_pack_segments, n_ranges=n_ranges), _PACKED)
+        .groupBy("range")
+        .applyInArrow(lambda segments: _pack_sole_holders(segments, n_ranges), _PACKED)
         .groupBy("range")
-        .applyInArrow(_count_unshared, "sketch bigint, unshared bigint")
+        .applyInArrow(_sum_counts, "sketch bigint, unshared bigint")
     )
 
 
@@ -45,26 +46,35 @@ def _sole_holders(segments: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray
     return segments[distinct], holders[distinct]
 
 
+def _pack(keys: np.ndarray, values: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    ranges = (keys % n_ranges).astype(np.min_scalar_type(n_ranges))
+    order = np.argsort(ranges, kind="stable")
+    numbers, counts = np.unique(ranges, return_counts=True)
+    bounds = np.cumulative_sum(counts, include_initial=True)
+    lists = (pa.ListArray.from_arrays(bounds, part[order]) for part in (keys, values))
+    return pa.record_batch([numbers.astype(np.int64), *lists], names=["range", "keys", "values"])
+
+
+def _unpack(packed: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(packed[name]).to_numpy() for name in ("keys", "values")]
+
+
 def _pack_segments(batches: Batches, n_ranges: int) -> Batches:
     for batch in batches:
         sizes = batch["segments"].value_lengths().to_numpy()
         for start, stop in even_ranges(sizes, _SEGMENTS_PER_SORT):
-            segments, holders = _sole_holders(
-                batch["segments"][start:stop].flatten().to_numpy(),
-                np.repeat(batch["sketch"][start:stop].to_numpy(), sizes[start:stop]),
-            )
-            ranges = (segments % n_ranges).astype(np.min_scalar_type(n_ranges))
-            order = np.argsort(ranges, kind="stable")
-            numbers, counts = np.unique(ranges, return_counts=True)
-            bounds = np.cumulative_sum(counts, include_initial=True)
-            lists = (pa.ListArray.from_arrays(bounds, part[order]) for part in (segments, holders))
-            yield pa.record_batch(
-                [numbers.astype(np.int64), *lists], names=["range", "segments", "holders"]
-            )
-
-
-def _count_unshared(packed: pa.Table) -> pa.Table:
-    lists = (pc.list_flatten(packed[name]).to_numpy() for name in ("segments", "holders"))
-    _, holders = _sole_holders(*lists)
+            segments = batch["segments"][start:stop].flatten().to_numpy()
+            holders = np.repeat(batch["sketch"][start:stop].to_numpy(), sizes[start:stop])
+            yield _pack(*_sole_holders(segments, holders), n_ranges)
+
+
+def _pack_sole_holders(segments: pa.Table, n_ranges: int) -> pa.Table:
+    _, holders = _sole_holders(*_unpack(segments))
     sketches, counts = np.unique(holders[holders != _SEVERAL], return_counts=True)
-    return pa.table({"sketch": sketches, "unshared": counts})
+    return pa.Table.from_batches([_pack(sketches, counts, n_ranges)])
+
+
+def _sum_counts(packed: pa.Table) -> pa.Table:
+    holders, counts = _unpack(packed)
+    sketches, numbers = np.unique(holders, return_inverse=True)
+    return pa.table({"sketch": sketches, "unshared": np.bincount(numbers, counts).astype(np.int64)})
