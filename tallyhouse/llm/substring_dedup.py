@@ -16,11 +16,12 @@ of a corpus is unique and needn't be sorted, so the order is built only where it
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import Stage, stage, temporary_stages
@@ -29,7 +30,7 @@ from tallyhouse.llm.documents import KEY_FIELD, keyed_texts, merge_spans, with_f
 from tallyhouse.llm.prefix_free import TRIGGER_BYTES, anchors, sorted_windows
 from tallyhouse.operators.joins import attach, unite
 
-_PIECES = f"{KEY_FIELD}, start bigint, size int, core bigint, digest bigint"
+_PIECES = f"{KEY_FIELD}, start bigint, size int, extent bigint, core bigint, digest bigint"
 _VARIANTS = f"{KEY_FIELD}, start bigint, core bigint, crowded boolean, text binary"
 _SPANS = f"{KEY_FIELD}, start bigint, end bigint"
 
@@ -54,10 +55,10 @@ def find_repeated_spans(
         pieces = _pieces_with_shared_cores(texts, min_bytes, keep)
         distinct = keep(
             pieces.groupBy("core", "digest").agg(
-                F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("first")
+                _recurs(), F.min(F.struct("key", "start", "size")).alias("first")
             )
         )
-        copied = attach(pieces, distinct.where("copies > 1"), ["core", "digest"], "left_semi")
+        copied = attach(pieces, distinct.where("recurs"), ["core", "digest"], "left_semi")
         variants = keep(_undecided_variants(texts, distinct, variants_per_task))
         neighbours = (
             variants.where("NOT crowded")
@@ -66,7 +67,7 @@ def find_repeated_spans(
             .mapInArrow(partial(_spans_by_suffix_order, length=min_bytes), _SPANS)
         )
         spans = unite(
-            copied.selectExpr("key", "start", "start + size AS end"),
+            copied.selectExpr("key", "start", "start + extent AS end"),
             neighbours,
             _spans_by_counting(variants.where("crowded"), min_bytes),
         )
@@ -97,10 +98,15 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
+def _recurs() -> Column:
+    """Aggregate: whether a group of rows stands for more than one piece."""
+    return F.expr("count(*) > 1 OR bool_or(extent > size) AS recurs")
+
+
 def _pieces_with_shared_cores(texts: DataFrame, length: int, keep: Stage) -> DataFrame:
     with temporary_stages(texts.sparkSession) as keep_briefly:
         pieces = keep_briefly(texts.mapInArrow(partial(_cut_into_pieces, length=length), _PIECES))
-        shared = pieces.groupBy("core").count().where("count > 1").select("core")
+        shared = pieces.groupBy("core").agg(_recurs()).where("recurs").select("core")
         return keep(attach(pieces, keep_briefly(shared), ["core"], "left_semi"))
 
 
@@ -109,15 +115,24 @@ def _cut_into_pieces(batches: Batches, length: int) -> Batches:
         found = (
             (row, *piece)
             for row, text in enumerate(as_bytes(batch["text"]))
-            for piece in _pieces_of(text, length)
+            for piece in _fold_runs(_pieces_of(text, length))
         )
-        rows, starts, sizes, cores, digests = np.fromiter(found, (np.uint64, 5)).view(np.int64).T
+        rows, starts, sizes, *others = np.fromiter(found, (np.uint64, 6)).view(np.int64).T
         yield pa.record_batch(
-            [batch["key"].take(rows), starts, sizes.astype(np.int32), cores, digests],
-            names=["key", "start", "size", "core", "digest"],
+            [batch["key"].take(rows), starts, sizes.astype(np.int32), *others],
+            names=["key", "start", "size", "extent", "core", "digest"],
         )
 
 
+def _fold_runs(pieces: Iterator[tuple[int, int, int, int]]) -> Iterator[tuple[int, ...]]:
+    """One piece for each run of identical ones, as in periodic text, with the extent of the run."""
+    for hashes, run in groupby(pieces, key=lambda piece: piece[2:]):
+        first = next(run)
+        last = max(run, default=first)
+        start, size = first[:2]
+        yield start, size, last[0] + size - start, *hashes
+
+
 def _pieces_of(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """Each piece's start, its size up to the end of its last window, and its two hashes."""
     stride = min(length // 3, _MOST_WINDOWS_PER_PIECE)
@@ -139,8 +154,8 @@ def _undecided_variants(texts: DataFrame, distinct: DataFrame, most: int) -> Dat
     """The bytes of all distinct pieces of each core that has several, one of them without copy."""
     cores = (
         distinct.groupBy("core")
-        .agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
-        .where("variants > 1 AND fewest = 1")
+        .agg(F.count("*").alias("variants"), F.bool_and("recurs").alias("all_recur"))
+        .where("variants > 1 AND NOT all_recur")
         .select("core", (F.col("variants") > most).alias("crowded"))
     )
     wanted = (
