@@ -6,6 +6,11 @@ those under its zeros. The masks are chosen so that, wherever the substitutions
 the run avoids them all (Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration", 2005). Equal
 seeds therefore lead to every overlap, and comparing the words around them removes chance hits.
 
+A seed is *crowded* if many items have it in different contexts, as in the wording of a question
+template. Its hits aren't compared with each of those. Both sides blank out every choice of
+substituted words instead, and equal remainders are joined, so a hit costs the same for any number
+of items.
+
 All steps are Spark SQL expressions. The corpus is probed as it is scanned, and only the few words
 around each hit are shuffled.
 """
@@ -69,18 +74,21 @@ def find_overlaps(
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     seeds_per_pass: int = 8_000_000,
+    contexts_per_seed: int = 32,
 ) -> DataFrame:
     """One row per contaminated passage: ``key``, word range ``start`` to ``end``, ``item_ids``.
 
     Words are runs of letters and digits, compared in lower case. ``benchmark`` has ``item_id`` and
     ``text``; a run that several items share is put down to the smallest id, and an item with a
     null id contaminates without being named. The benchmark's seed hashes are broadcast in blocks
-    of about ``seeds_per_pass``, with one scan of the corpus for each block.
+    of about ``seeds_per_pass``, with one scan of the corpus for each block. A seed with more than
+    ``contexts_per_seed`` is crowded. Neither number has any effect on the result.
     """
     with temporary_stages(docs.sparkSession) as keep:
         index = keep(_benchmark_index(benchmark, rule))
-        seeds = keep(index.select("seed").distinct())
-        n_passes = max(1, -(-seeds.count() // seeds_per_pass))
+        seeds = keep(index.groupBy("seed").agg((F.count("*") > contexts_per_seed).alias("crowded")))
+        n_seeds, n_crowded = seeds.selectExpr("count(*)", "count_if(crowded)").first()
+        n_passes = max(1, -(-n_seeds // seeds_per_pass))
         probes = _seeds(keyed_texts(docs).select("key", _words()), rule)
         blocks = (seeds.where(F.pmod("seed", F.lit(n_passes)) == i) for i in range(n_passes))
         hits = unite(
@@ -89,8 +97,13 @@ def find_overlaps(
                 for block in blocks
             )
         )
+        runs = _compared_runs(hits.where("NOT crowded"), index, rule)
+        if n_crowded:
+            crowd = attach(index, seeds.where("crowded"), ["seed"], "left_semi")
+            runs = unite(runs, _looked_up_runs(hits.where("crowded"), crowd, rule))
+        named = runs.groupBy("key", "start", "end").agg(F.min("item_id").alias("item_id"))
         item_ids = F.array_sort(F.collect_set("item_id")).alias("item_ids")
-        return stage(merge_spans(_verified_runs(hits, index, rule), item_ids))
+        return stage(merge_spans(named, item_ids))
 
 
 def contamination_report(
@@ -178,7 +191,7 @@ def _benchmark_index(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def _verified_runs(hits: DataFrame, index: DataFrame, rule: OverlapRule) -> DataFrame:
+def _compared_runs(hits: DataFrame, index: DataFrame, rule: OverlapRule) -> DataFrame:
     """Slide a window over each pair of contexts, and keep the places with few enough changes."""
     # A word beyond the edge of either text costs more than any run can afford.
     costs = F.zip_with(
@@ -195,6 +208,44 @@ def _verified_runs(hits: DataFrame, index: DataFrame, rule: OverlapRule) -> Data
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead))))
         .where(F.size(run) == F.col("run_words"))
         .where(F.aggregate(run, F.lit(0), lambda total, cost: total + cost) <= allowed)
-        .groupBy("key", start.alias("start"), (start + F.col("run_words")).alias("end"))
-        .agg(F.min("item_id").alias("item_id"))
+        .select("key", start.alias("start"), (start + F.col("run_words")).alias("end"), "item_id")
+    )
+
+
+def _looked_up_runs(hits: DataFrame, index: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The same places without pairing contexts: each distinct run looks up its blanked forms."""
+    smallest_id = F.min("item_id").alias("item_id")
+    item_runs = _runs(index.withColumnRenamed("item_context", "context"), rule)
+    forms = _blanked(item_runs.groupBy("run").agg(smallest_id), rule)
+    runs = _runs(attach(hits, index.select("seed", "run_words").distinct(), ["seed"]), rule)
+    asked = _blanked(runs.select("run").distinct(), rule)
+    found = attach(asked, forms.groupBy("form").agg(smallest_id), ["form"])
+    return attach(runs, found.groupBy("run").agg(smallest_id), ["run"]).selectExpr(
+        "key", "first_word + shift AS start", "first_word + shift + run_words AS end", "item_id"
+    )
+
+
+def _runs(contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each whole ``run`` of ``run_words`` within a context, as text, and its ``shift`` there."""
+    words = F.array_compact(F.slice("context", F.col("shift") + 1, F.col("run_words")))
+    return (
+        contexts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead))))
+        .where(F.size(words) == F.col("run_words"))
+        .withColumn("run", F.array_join(words, " "))
+    )
+
+
+def _blanked(runs: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``form`` that a run takes when as many of its words as may differ are left blank."""
+    choices = combinations(range(rule.window), rule.substitutions)
+    masks = F.lit([sum(1 << place for place in places) for places in choices])
+    shown = (
+        F.when(F.getbit("blanks", F.lit(place)) == 0, F.get("words", place)).otherwise("")
+        for place in range(rule.window)
+    )
+    blanks = F.when(F.size("words") == rule.window, masks).otherwise(F.lit([0]))
+    return (
+        runs.withColumn("words", F.split("run", " "))
+        .withColumn("blanks", F.explode(blanks))
+        .select(*runs.columns, F.concat_ws(" ", *shown).alias("form"))
     )

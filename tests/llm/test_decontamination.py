@@ -30,8 +30,8 @@ def test_any_two_substitutions_are_found_and_three_are_not(spark):
     assert values(report, "doc_id", "item_ids") == expected
 
 
-@pytest.mark.parametrize("seeds_per_pass", [10**6, 60])
-def test_passages_equal_those_of_brute_force(spark, seeds_per_pass):
+@pytest.mark.parametrize("bounds", [{}, {"seeds_per_pass": 60}, {"contexts_per_seed": 0}], ids=str)
+def test_passages_equal_those_of_brute_force(spark, bounds):
     draw = random.Random(1)
     items = [prose(i, size) for i, size in enumerate([40, 20, 13, 12, 7, 6])] + ["la " * 15]
     texts = []
@@ -43,13 +43,28 @@ def test_passages_equal_those_of_brute_force(spark, seeds_per_pass):
         restyled = quoted.upper().replace(" ", ", ", 2)
         texts.append(f"{before} “{restyled}” {prose(-number, number % 3)}")
     docs, tests = numbered(spark, texts), benchmark(spark, enumerate(items))
-    found = find_overlaps(docs, tests, seeds_per_pass=seeds_per_pass)
+    found = find_overlaps(docs, tests, **bounds)
     runs = [brute_force.overlaps(text, items) for text in texts]
     expected = [(doc_id, *run) for doc_id, own in enumerate(runs) for run in own]
     assert len(expected) > 20
     assert values(found, "key.doc_id", "start", "end") == expected
 
 
+def test_items_from_one_template_are_told_apart(spark):
+    template = prose("template", 9)
+    items = [f"{template} {prose(i, 1 + i % 8)}" for i in range(80)]
+    quoting = [edited(items[i], i % 9, 9) for i in range(0, 80, 3)] + items[:4]
+    texts = quoting + [f"{template} but not this {prose(i, 20)}" for i in range(20)]
+    docs, tests = frame(spark, [*enumerate(texts), *ODD_ROWS]), benchmark(spark, enumerate(items))
+    columns = "key.doc_id", "start", "end", "item_ids"
+    looked_up = values(find_overlaps(docs, tests), *columns)
+    runs = [brute_force.overlaps(text, items) for text in texts]
+    assert any(runs[: len(quoting)]) and not any(runs[len(quoting) :])
+    expected = [(doc_id, *run) for doc_id, own in enumerate(runs) for run in own]
+    assert [row[:3] for row in looked_up] == expected
+    assert looked_up == values(find_overlaps(docs, tests, contexts_per_seed=1000), *columns)
+
+
 def test_odd_rows(spark):
     ending = " ".join(LONG_TEXT.split()[-13:])
     items = [(None, prose("no id", 20)), (1, prose("one", 20)), (2, ending), (3, None), (4, "")]
