@@ -22,6 +22,7 @@ from tallyhouse.cluster import stage, temporary_stages
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import running_sums
 
+_WORD = r"\S+"
 _BISECTION_STEPS = 50
 
 
@@ -78,16 +79,18 @@ def mix_sources(
     tokens are never drawn. Rows with a null source form one source, and repeated rows are drawn
     independently. The result depends on the rows and the ``seed``, not on their partitioning.
     """
-    size = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
-    sized = docs.select(
+    size = (F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens).cast("bigint")
+    # Blocks are sized in tokens, so one block could gather any number of rows that have none.
+    has_tokens = F.col("text").rlike(_WORD) if tokens is None else size > 0
+    sized = docs.where(has_tokens).select(
         "source",
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("n_tokens"),
+        size.alias("n_tokens"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
         F.struct("*").alias("document"),
     )
     with temporary_stages(docs.sparkSession) as keep:
         sizes = keep(sized.drop("document"))
-        totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+        totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
         # A corpus of n tokens has fewer than sqrt(2 n) different source sizes.
         sources_of_size = dict(totals.groupBy("tokens").count().collect())
         exponent = choose_exponent(sources_of_size, target)
@@ -171,7 +174,7 @@ def _draws(docs: DataFrame, schedule: DataFrame) -> DataFrame:
         docs.withColumn("offset", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
         .join(schedule, "block")
         .withColumn("position", F.col("block_start") + F.col("offset"))
-        .where("n_tokens > 0 AND 2 * position + n_tokens <= 2 * budget")
+        .where("2 * position + n_tokens <= 2 * budget")
         .selectExpr(
             "document",
             "source",

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import MixTarget, choose_exponent, mix_sources
 from tallyhouse.llm.queries import temperature_mixture
@@ -72,6 +73,17 @@ def test_a_report_of_the_draws_stays_in_the_jvm_and_shuffles_no_text(spark, samp
     assert shuffled and not re.search("text#|document#", "".join(shuffled))
 
 
+def test_rows_without_tokens_go_before_any_shuffle(spark, sample_dir, capsys):
+    temperature_mixture(spark, sample_dir).explain()
+    assert re.search(r"FileScan .*DataFilters: \[[^\]]*RLIKE\(text", capsys.readouterr().out)
+
+
+def test_given_token_counts_replace_the_words(spark):
+    docs = frame(spark, [(i, None) for i in (None, -3, 0, 4, 9)])
+    draws = mix_sources(docs, MixTarget(size=1), tokens=F.col("doc_id")).draws
+    assert values(draws, "document.doc_id", "n_tokens") == [(4, 4), (9, 9)]
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ODD_ROWS, ["wordless"] * 2 + [None] * 7)
     drawn = mix_sources(docs, MixTarget(size=1)).documents()
