@@ -285,8 +285,7 @@ def stream(spark: SparkSession, job: str, source: str, output: str, every: str |
 
 def watch_legacy(spark: SparkSession, source: str, output: str, every: str | None) -> dict:
     """Load the counts of .xls exports as they arrive in a folder."""
-    contents = FileFolder(spark, source).arriving("xls")
-    intake.load_legacy_exports(contents, output, every=every).awaitTermination()
+    intake.watch_legacy_folder(spark, source, output, every=every).awaitTermination()
     return {"output": output}
 
 

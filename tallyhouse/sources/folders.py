@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.cluster import (
+    Stage,
     checkpoint,
     folder_name,
     partitions_for,
     prepare_session,
     size_shuffles,
     stage,
-    stream_reader,
 )
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.formats import csv_text, xlsx, xml_spreadsheet
@@ -39,7 +39,8 @@ from tallyhouse.sources.workbooks import SheetReader, decode, errors_of, grids_o
 # A file system keeps no media types, so extensions stand in. An online sheet is downloaded as CSV.
 MEDIA_TYPES = {"xlsx": XLSX_TYPE, "xls": LEGACY_TYPE, "csv": ONLINE_SHEET_TYPE}
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+UPLOAD_COLUMNS = ("path", "size", "modified")
+
 _FILE_ID = "shiftrightunsigned(xxhash64(path), 1) AS file_id"
 
 _ENTRY = pa.schema(
@@ -65,15 +66,22 @@ class FileFolder:
 
     A file's id is the hash of its path. Tasks list and read the files themselves, because Spark's
     readers pass over empty files and names that start with ``_`` or ``.``, and a failed upload is
-    just what a job's log must show. Only a stream, which Spark has to list, misses those.
+    just what a job's log must show. The folder is listed once, and ``keep`` stores that listing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, skipped_folders: Collection[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        skipped_folders: Collection[str] = (),
+        keep: Stage = stage,
+    ):
         prepare_session(spark)
         self.spark = spark
         self.path = folder_name(path)
         self._uri = Storage(spark, self.path).uri()
         self._skipped = {*_UNFINISHED, *skipped_folders}
+        self._keep = keep
 
     @cached_property
     def _entries(self) -> DataFrame:
@@ -83,7 +91,7 @@ class FileFolder:
         list_level = partial(_list_folders, self._uri, self._skipped)
         folders, levels = self.spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
         while True:
-            levels.append(stage(folders.mapInArrow(list_level, from_arrow_schema(_ENTRY))))
+            levels.append(self._keep(folders.mapInArrow(list_level, from_arrow_schema(_ENTRY))))
             folders = levels[-1].where("is_folder")
             if not (n_folders := folders.count()):
                 found = unite(*levels).where("NOT is_folder").selectExpr("*", _FILE_ID)
@@ -105,9 +113,16 @@ class FileFolder:
             F.col("modified").cast("timestamp_ntz").alias("modified_at"),
         )
 
+    def uploads(self, extension: str) -> DataFrame:
+        """``file_id, path, size, modified`` of the files with an extension."""
+        return self._entries.where(has_extension(extension)).select("file_id", *UPLOAD_COLUMNS)
+
     def contents(self, extension: str) -> DataFrame:
         """``file_id, content`` of the files with an extension; other files are never opened."""
-        wanted = self._entries.where(has_extension(extension))
+        return self.contents_of(self.uploads(extension))
+
+    def contents_of(self, wanted: DataFrame) -> DataFrame:
+        """``file_id, content`` of some ``uploads``; a file that has since gone has null content."""
         n_files, size = wanted.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
         size_shuffles(self.spark, size)
         work = size + n_files * _BYTES_TO_OPEN_A_FILE
@@ -115,14 +130,6 @@ class FileFolder:
         dealt = wanted.select("file_id", "path").repartition(min(n_tasks, n_files or 1), "file_id")
         return dealt.mapInArrow(partial(_read_files, self._uri), from_arrow_schema(_CONTENT))
 
-    def arriving(self, extension: str) -> DataFrame:
-        """The same as a stream of the files that are there and those yet to arrive."""
-        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
-        reader = stream_reader(self.spark).options(
-            recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}"
-        )
-        return reader.load(self.path, "binaryFile", _FILE_SCHEMA).selectExpr(_FILE_ID, "content")
-
     def _decoded(self, extension: str, reader: SheetReader) -> DataFrame:
         return checkpoint(decode(self.contents(extension), reader))
 
@@ -197,8 +204,17 @@ def _list_folders(
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, _ = open_file_system(uri)
+    files, top = open_file_system(uri)
+    if files.get_file_info(top).type == fs.FileType.NotFound:
+        raise TallyhouseError(f"{uri} is gone, or not shared by all machines of the cluster")
     for batch in batches:
         for file_id, path in zip(*batch.to_pydict().values()):
-            with files.open_input_stream(path, compression=None) as stream:
-                yield pa.record_batch([[file_id], [stream.read()]], schema=_CONTENT)
+            yield pa.record_batch([[file_id], [_content(files, path)]], schema=_CONTENT)
+
+
+def _content(files: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None

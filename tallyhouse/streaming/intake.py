@@ -1,17 +1,18 @@
 """Logs kept current from streams of arriving files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.cluster import cached, run_together
+from tallyhouse.cluster import cached, run_together, temporary_stages
 from tallyhouse.formats import xml_spreadsheet
 from tallyhouse.operators.headers import found_headers, promote
-from tallyhouse.operators.joins import unite
+from tallyhouse.operators.joins import attach, unite
 from tallyhouse.operators.records import type_count_lines
 from tallyhouse.reports.files import arrivals
 from tallyhouse.schemas import COUNT_COLUMNS
 from tallyhouse.sinks.tables import StoredTable
+from tallyhouse.sources.folders import UPLOAD_COLUMNS, FileFolder
 from tallyhouse.sources.workbooks import decode, grids_of, outcomes_of
 from tallyhouse.streaming.runner import start
 
@@ -34,21 +35,66 @@ def load_legacy_exports(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         with cached(decode(batch, xml_spreadsheet.read_rows)) as decoded:
-            headers = found_headers(grids_of(decoded))
-            rows = type_count_lines(promote(grids_of(decoded), headers, COUNT_COLUMNS))
-            counts = rows.where("data_contagem IS NOT NULL")
-            log = _load_log(outcomes_of(decoded), headers, rows)
-            run_together(
-                spark,
-                lambda: StoredTable(spark, f"{output}/counts").append(counts, batch_id),
-                lambda: StoredTable(spark, f"{output}/files").append(log, batch_id),
-            )
+            _append(*_counts_and_log(decoded), output, batch_id)
 
     return start(contents, apply_batch, output, every)
 
 
+def watch_legacy_folder(
+    spark: SparkSession, path: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the same two tables from a folder of real files, and give the log each file's path.
+
+    Spark's file stream passes over empty and hidden files, so each trigger lists the folder in
+    tasks. A loaded file is never read again. Any other is read again once its size or time has
+    changed, and gets a further row in the log. A batch's cells go to ``<output>/last_batch`` first,
+    so that it is repeated with the same content after a stop, however the folder has changed.
+    """
+
+    def apply_batch(_: DataFrame, batch_id: int) -> None:
+        batch, logged = (StoredTable(spark, f"{output}/{name}") for name in ("last_batch", "files"))
+        if not batch.has_batch(batch_id):
+            with temporary_stages(spark) as keep:
+                folder = FileFolder(spark, path, keep=keep)
+                new = keep(_still_to_read(folder.uploads("xls"), logged))
+                if new.isEmpty():
+                    return
+                decoded = decode(folder.contents_of(new), xml_spreadsheet.read_rows)
+                batch.rebuild(unite(decoded, new), batch_id=batch_id)
+        uploads = batch.read().where("path IS NOT NULL").select("file_id", *UPLOAD_COLUMNS)
+        counts, log = _counts_and_log(batch.read().where("path IS NULL").drop(*UPLOAD_COLUMNS))
+        _append(counts, attach(log, uploads, ["file_id"]), output, batch_id)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start(ticks, apply_batch, output, every)
+
+
+def _still_to_read(uploads: DataFrame, logged: StoredTable) -> DataFrame:
+    if not logged.exists():
+        return uploads
+    tried = logged.read().selectExpr(
+        "file_id", "status", "size AS tried_size", "modified AS tried_modified"
+    )
+    settled = "status = 'loaded' OR (size = tried_size AND modified <=> tried_modified)"
+    return attach(uploads, tried, ["file_id"], "left_anti", settled)
+
+
+def _counts_and_log(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    headers = found_headers(grids_of(decoded))
+    rows = type_count_lines(promote(grids_of(decoded), headers, COUNT_COLUMNS))
+    return rows.where("data_contagem IS NOT NULL"), _load_log(outcomes_of(decoded), headers, rows)
+
+
+def _append(counts: DataFrame, log: DataFrame, output: str, batch_id: int) -> None:
+    spark = counts.sparkSession
+    run_together(
+        spark,
+        lambda: StoredTable(spark, f"{output}/counts").append(counts, batch_id),
+        lambda: StoredTable(spark, f"{output}/files").append(log, batch_id),
+    )
+
+
 def _load_log(outcomes: DataFrame, headers: DataFrame, rows: DataFrame) -> DataFrame:
     status = """
         CASE

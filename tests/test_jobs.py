@@ -221,6 +221,44 @@ def test_a_watched_folder_is_loaded_file_by_file(run, folder, table, tmp_path):
     assert values(table(tmp_path / "out/files"), "data_rows", "loaded_rows") == [(3, 2), (3, 2)]
 
 
+def test_a_watch_logs_failed_uploads_and_takes_their_second_try(run, folder, table, tmp_path):
+    def watch(files):
+        run("watch-legacy", source=folder(files), output=tmp_path / "out")
+        log = values(table(tmp_path / "out/files"), "path", "status")
+        return [(Path(path).name, status) for path, status in log]
+
+    sheet, log = legacy_bytes(COUNT_SHEET), [("_b.xls", "loaded"), ("a.xls", "unreadable")]
+    assert watch({"a.xls": b"", "_b.xls": sheet}) == log
+    assert watch({}) == log
+    assert watch({"a.xls": sheet, "_b.xls": sheet}) == sorted([*log, ("a.xls", "loaded")])
+    assert table(tmp_path / "out/counts").count() == 4
+
+
+def test_a_stopped_watch_repeats_its_batch_with_the_same_content(run, folder, table, tmp_path):
+    append = StoredTable.append
+
+    def stop_at_the_log(stored, rows, batch_id):
+        if stored.path.endswith("/files"):
+            raise RuntimeError("stopped on purpose")
+        return append(stored, rows, batch_id)
+
+    source = folder({"a.xls": legacy_bytes(COUNT_SHEET), "b.xls": b""})
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(StoredTable, "append", stop_at_the_log)
+        run("watch-legacy", source=source, output=tmp_path / "out")
+    folder(dict.fromkeys(["b.xls", "c.xls"], legacy_bytes(COUNT_SHEET)))
+    run("watch-legacy", source=source, output=tmp_path / "out")
+    assert values(table(tmp_path / "out/files"), "loaded_rows") == [0, 2, 2, 2]
+    assert table(tmp_path / "out/counts").count() == 6
+
+
+def test_a_file_that_goes_after_the_listing_has_no_content(spark, folder):
+    source = folder({"a.xls": b"1", "b.xls": b"2"})
+    contents = FileFolder(spark, str(source)).contents("xls")
+    (source / "a.xls").unlink()
+    assert values(contents, "content") == [b"2", None]
+
+
 def recon_sheet(*rows, header=RECON_HEADER):
     return xlsx_bytes([["Saldos"], header, *rows])
 
