@@ -37,6 +37,10 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES_PER_CORE = 64 << 20
 
+# Left alone, Spark lists a table with one task for each day, however few cores there are.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEWEST_LISTING_TASKS = 32
+
 # Sheet text takes about eight times as much room in a shuffle as in its files.
 _INPUT_BYTES_PER_PARTITION = 32 << 20
 _MOST_PARTITIONS = 400_000
@@ -52,7 +56,8 @@ def prepare_session(spark: SparkSession) -> None:
 
     A setting that the session already names stays as it is.
     """
-    for setting, value in _QUERY_SETTINGS.items():
+    n_listing_tasks = max(2 * spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    for setting, value in (_QUERY_SETTINGS | {_LISTING_TASKS: n_listing_tasks}).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 
