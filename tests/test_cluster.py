@@ -60,6 +60,13 @@ def test_a_callers_session_gets_the_settings_that_it_does_not_name(spark):
     assert session.conf.get("spark.sql.adaptive.enabled") == "false"
 
 
+def test_listing_tasks_follow_the_cores(spark):
+    session = spark.newSession()
+    prepare_session(session)
+    n_tasks = int(session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert n_tasks == max(2 * spark.sparkContext.defaultParallelism, 32)
+
+
 def test_temporary_stages_leave_nothing_behind(spark):
     with temporary_stages(spark) as keep:
         files = [Path.from_uri(file) for file in keep(spark.range(3)).inputFiles()]
