@@ -7,6 +7,9 @@ above a score ``s`` turn up at the rate ``K n exp(-decay s)`` (Karlin and Altsch
 segment has a p-value that allows for the text's length. The evidence of all segments is summed,
 and a logistic curve turns it into a probability.
 
+Every occurrence of a lexicon word adds evidence. A term that clean texts use too says less by being
+repeated, so the ``k``-th occurrence in a run of such a word gets ``1 / k`` of its log-odds.
+
 The extreme-value law and the curve are fitted on cross-validated scores, since a lexicon overrates
 the texts that it was counted from.
 """
@@ -17,7 +20,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +44,8 @@ _PRIOR_COUNTS = 2.0
 # A term must reach these log-odds, and this log-likelihood ratio against being neutral.
 _MIN_LOG_ODDS = 2.0
 _MIN_EVIDENCE = 8.0
-# A word that stood this many words ago or fewer is an echo, and no new evidence.
-_ECHO_WORDS = 32
+# A word that stood this many words ago or fewer continues a run of that word.
+_RUN_GAP = 32
 
 _SCORES = (
     "doc_id bigint, score double,"
@@ -71,24 +74,29 @@ class Hits(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Toxic ``terms`` with their ``log_odds``; a whole word ends in a space, a stem does not."""
+    """Toxic ``terms`` with their ``log_odds``; a whole word ends in a space, a stem does not.
+
+    ``is_ambiguous`` marks the terms that were also seen in clean texts.
+    """
 
     terms: pa.Array
     log_odds: np.ndarray
+    is_ambiguous: np.ndarray
 
     def hits(self, texts: pa.Array) -> list[Hits]:
-        """For each text, the words that match a term, each with its best term's log-odds."""
+        """For each text, all words that match a term, each scored by its best term."""
         words = _tokens(texts)
         forms = [pc.utf8_slice_codeunits(words.vocabulary, 0, size) for size in _STEM_LENGTHS]
         forms.append(pc.binary_join_element_wise(words.vocabulary, "", " "))
         matches = pc.index_in(pa.concat_arrays(forms), self.terms).fill_null(-1).to_numpy()
-        scores = np.append(self.log_odds, 0)[matches].reshape(len(forms), -1).max(axis=0)
+        matches = matches.reshape(len(forms), -1)
+        best_terms = np.choose(np.append(self.log_odds, 0)[matches].argmax(axis=0), matches)
 
-        distances = repeat_distances(words.codes, words.rows)
-        is_new = (distances == 0) | (distances > _ECHO_WORDS)
-        found = np.flatnonzero(is_new & (scores > 0)[words.codes])
+        found = np.flatnonzero((best_terms >= 0)[words.codes])
+        terms = best_terms[words.codes[found]]
+        damping = np.where(self.is_ambiguous[terms], _ranks_in_runs(words, found), 1)
         places = (found - words.bounds[words.rows[found]]).tolist()
-        found_scores = scores[words.codes[found]].tolist()
+        found_scores = (self.log_odds[terms] / damping).tolist()
         ranges = pairwise(np.searchsorted(found, words.bounds).tolist())
         return [
             Hits(n_words, places[start:stop], found_scores[start:stop])
@@ -108,7 +116,7 @@ class ChanceLaw:
         log_expected = math.log(self.rate * n_words) - self.decay * (score - _MIN_LOG_ODDS)
         if log_expected < -30:
             return -log_expected
-        return -math.log(-math.expm1(-math.exp(log_expected)))
+        return -math.log(-math.expm1(-math.exp(min(log_expected, 30))))
 
     def evidence(self, segments: Sequence[Segment], n_words: int) -> float:
         """The surprise of all segments of a text together."""
@@ -224,6 +232,21 @@ def _tokens(texts: pa.Array) -> Words:
     return words._replace(vocabulary=tokens.dictionary, codes=codes)
 
 
+def _ranks_in_runs(words: Words, found: np.ndarray) -> np.ndarray:
+    """For the words at the ascending indices ``found``, each one's rank in its run, from 1."""
+    order = np.argsort(words.codes[found], kind="stable")
+    earlier, later = found[order[:-1]], found[order[1:]]
+    starts_run = np.ones(len(found), bool)
+    starts_run[1:] = (
+        (words.codes[earlier] != words.codes[later])
+        | (words.rows[earlier] != words.rows[later])
+        | (later - earlier > _RUN_GAP)
+    )
+    steps, ranks = np.arange(len(found)), np.empty_like(found)
+    ranks[order] = steps - np.maximum.accumulate(steps * starts_run) + 1
+    return ranks
+
+
 def _cells() -> list[str]:
     """The count columns, one for each fold and class."""
     return [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
@@ -252,28 +275,31 @@ def _lexicons(word_counts: DataFrame, max_terms: int) -> list[Lexicon]:
     terms = F.array_compact(F.array(F.concat("word", F.lit(" ")), *stems))
     term_counts = _summed(word_counts.withColumn("term", F.explode(terms)), "term")
 
-    log_odds, evidence = [], []
+    entries, evidence = [], []
     for left_out in range(_FOLDS + 1):
         toxic, clean = (
             [f"{kind}_{fold}" for fold in range(_FOLDS) if fold != left_out]
             for kind in ("toxic", "clean")
         )
         n_toxic, n_clean = (sum(totals[cell] for cell in cells) + 1 for cells in (toxic, clean))
-        odds, support = _term_statistics(
-            sum(map(F.col, toxic)), sum(map(F.col, clean)), n_toxic / (n_toxic + n_clean)
-        )
+        in_toxic, in_clean = (sum(map(F.col, cells)) for cells in (toxic, clean))
+        odds, support = _term_statistics(in_toxic, in_clean, n_toxic / (n_toxic + n_clean))
         qualifies = (odds >= _MIN_LOG_ODDS) & (support >= _MIN_EVIDENCE)
-        log_odds.append(F.when(qualifies, odds).alias(f"without_{left_out}"))
+        entries.append(F.when(qualifies, odds).alias(f"without_{left_out}"))
+        entries.append((in_clean > 0).alias(f"ambiguous_without_{left_out}"))
         evidence.append(F.when(qualifies, support))
     chosen = (
-        term_counts.select("term", F.greatest(*evidence).alias("evidence"), *log_odds)
+        term_counts.select("term", F.greatest(*evidence).alias("evidence"), *entries)
         .where("evidence IS NOT NULL")
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .toArrow()
     )
-    parts = (chosen.select(["term", name]).drop_null() for name in chosen.column_names[2:])
-    return [Lexicon(part[0].combine_chunks(), part[1].to_numpy()) for part in parts]
+    parts = (chosen.select(["term", *names]) for names in batched(chosen.column_names[2:], 2))
+    return [
+        Lexicon(terms.combine_chunks(), log_odds.to_numpy(), is_ambiguous.to_numpy())
+        for terms, log_odds, is_ambiguous in (part.drop_null().columns for part in parts)
+    ]
 
 
 def _term_statistics(toxic: Column, clean: Column, toxic_share: float) -> tuple[Column, Column]:
@@ -307,7 +333,9 @@ def _calibrate(lexicon: Lexicon, examples: Sequence[Hits], is_toxic: np.ndarray)
     other_word_score = min(math.log(toxic_share / clean_share), -1e-3)
 
     segments = [maximal_segments(hits.places, hits.scores, other_word_score) for hits in examples]
-    by_chance = [segment.score for i in np.flatnonzero(~is_toxic) for segment in segments[i]]
+    clean_scores = (segment.score for i in np.flatnonzero(~is_toxic) for segment in segments[i])
+    # The law is fitted from the lowest log-odds of a term upwards; a damped repeat can lie below.
+    by_chance = [score for score in clean_scores if score >= _MIN_LOG_ODDS]
     chance = ChanceLaw(
         rate=(len(by_chance) + 1) / (n_words[~is_toxic].sum() + 1),
         decay=(len(by_chance) + 1) / (sum(score - _MIN_LOG_ODDS for score in by_chance) + 1),

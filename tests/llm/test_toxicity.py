@@ -3,11 +3,13 @@
 import random
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
+from tallyhouse.llm.toxicity import Lexicon, fit_toxicity_model, maximal_segments, score_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, numbered, prose
 from tests.support import rows_of, values
 
@@ -57,6 +59,34 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert row["score"] > 0.7
 
 
+def test_a_repeated_insult_is_one_whole_passage(spark, model):
+    run = " ".join(["quorch"] * 40)
+    texts = [f"{prose('start', 300)} {insults} {prose('end', 300)}" for insults in ("quorch", run)]
+    once, repeated = rows_of(score_toxicity(numbered(spark, texts), model).orderBy("doc_id"))
+    assert repeated["score"] > max(once["score"], 0.98)
+    assert [texts[1][found["start"] : found["end"]] for found in repeated["passages"]] == [run]
+
+
+def test_only_runs_of_a_term_that_clean_texts_use_are_damped():
+    lexicon = Lexicon(pa.array(["whax", "whaxo "]), np.array([3.0, 5.0]), np.array([True, False]))
+    texts = ["whaxo " * 3, "whax whaxi Whax! whax " + "ba " * 32 + "whax", "whax", ""]
+    scores = [hits.scores for hits in lexicon.hits(pa.array(texts))]
+    assert scores == [[5, 5, 5], [3, 3, 1.5, 1, 3], [3], []]
+
+
+def test_an_insult_that_a_clean_text_quotes_still_counts_when_repeated(spark):
+    insults = ["quorch whax yolp" if i % 8 == 0 else "quorch" * (i == 1) for i in range(400)]
+    docs = numbered(spark, [f"{prose(i, 100)} {added}" for i, added in enumerate(insults)])
+    model = fit_toxicity_model(docs, labels(spark, [(i, int(i % 8 == 0)) for i in range(400)]))
+    is_ambiguous = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.is_ambiguous))
+    assert is_ambiguous["quorch "] and not is_ambiguous["whax "]
+
+    run = " ".join(["quorch"] * 40)
+    (row,) = rows_of(score_toxicity(numbered(spark, [f"{run} {prose('end', 300)}"]), model))
+    assert row["score"] > 0.7
+    assert [(found["start"], found["end"]) for found in row["passages"]] == [(0, len(run))]
+
+
 def test_odd_rows_and_clean_texts_score_low(spark, model):
     rows = [*ODD_ROWS, *((i, prose(f"clean {i}", 200)) for i in range(50))]
     scored = rows_of(score_toxicity(frame(spark, rows), model))
