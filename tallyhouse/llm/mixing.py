@@ -32,11 +32,12 @@ class MixTarget:
 
     ``entropy`` is a fraction of the entropy of equal weights. ``size`` is the token budget as a
     multiple of the corpus. No source is run through more than ``max_epochs`` times, even if the
-    entropy then falls short.
+    entropy then falls short. At the default size, documents are left out or repeated only where a
+    source's weight differs from its share.
     """
 
     entropy: float = 0.98
-    size: float = 0.8
+    size: float = 1.0
     max_epochs: float = 2.0
 
     def __post_init__(self) -> None:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_by_temperature
 from tallyhouse.llm.mixing import MixTarget, choose_exponent, mix_sources
 from tallyhouse.llm.queries import temperature_mixture
 from tests.llm.corpus import ODD_ROWS, frame, prose
@@ -65,6 +66,19 @@ def test_draws_fill_each_budget_without_gaps_in_whole_epochs(spark):
     assert values(again, "doc_id") == values(mixture.documents(), "doc_id")
 
 
+def test_even_sources_keep_every_document_once(spark, tmp_path):
+    docs = frame(spark, [(i, prose(i, 10)) for i in range(100)], ["a"] * 52 + ["b"] * 48)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(temperature_mixture(spark, str(tmp_path)), "doc_id") == list(range(100))
+    assert values(mix_by_temperature(spark, docs, str(tmp_path)), "doc_id") == list(range(100))
+
+
+def test_uneven_sources_are_rebalanced_at_the_size_of_the_corpus(spark, tmp_path):
+    docs = frame(spark, [(i, prose(i, 10)) for i in range(100)], ["a"] * 90 + ["b"] * 10)
+    drawn = values(mix_by_temperature(spark, docs, str(tmp_path)), "source")
+    assert Counter(drawn) == {"a": 80, "b": 20}
+
+
 def test_a_report_of_the_draws_stays_in_the_jvm_and_shuffles_no_text(spark, sample_dir, capsys):
     temperature_mixture(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
