@@ -1,9 +1,11 @@
 """The slots whose last two counts were both off, kept current as counts arrive in any order."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.records import valid_counts
-from tallyhouse.reports.counts import aisle, located
-from tallyhouse.schemas import COUNT_ORDER, SLOT
+from tallyhouse.reports.counts import located
+from tallyhouse.schemas import COUNT_ORDER, ROW_ID, SLOT
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.streaming.runner import start
 
@@ -20,14 +22,33 @@ _CHANGES = (
     "almox string, endereco string, item_id string, lote string, last_count timestamp_ntz, "
     "last_dif double, previous_count timestamp_ntz, previous_dif double, is_raised boolean"
 )
+_CHANGE_COLUMNS = pd.Index([field.split()[0] for field in _CHANGES.split(",")])
+_STATE = (
+    "last_micros bigint, last_file_id bigint, last_row_idx bigint, last_dif double, "
+    "previous_micros bigint, previous_file_id bigint, previous_row_idx bigint, previous_dif double"
+)
+# A null file or row number comes before all others.
+_NO_ID = -(1 << 63)
+
+
+class _Reading(NamedTuple):
+    """A count's difference; readings sort by count time, then by delivery."""
+
+    micros: int
+    file_id: int
+    row_idx: int
+    dif: float
+
+
+_NO_READING = (None,) * len(_Reading._fields)
 
 
 def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep the open alerts in ``<output>/alerts``, partitioned by the day of their last count.
 
     Each slot's two latest readings, which are all that a late row can compete with, are kept in
-    Spark's state store. Counting goes aisle by aisle, so they are keyed by warehouse and aisle, and
-    a batch touches only the aisles that it counts and the days whose alerts it changes.
+    Spark's state store. They are one row of fixed size, keyed by the slot, so a batch touches only
+    the slots that it counts and the days whose alerts it changes.
     """
 
     def settle(alerts: DataFrame) -> DataFrame:
@@ -40,32 +61,37 @@ def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None)
         table.merge(changes.withColumn("alert_day", F.to_date("last_count")), settle)
 
     counts = located(valid_counts(lines)).where("qtd_dif IS NOT NULL")
-    counts = counts.select(*SLOT, *COUNT_ORDER, "qtd_dif")
+    row_id = (F.coalesce(name, F.lit(_NO_ID)).alias(name) for name in ROW_ID)
+    counts = counts.select(*SLOT, "data_contagem", *row_id, "qtd_dif")
     # Each task thins its own counts first, so that a much-counted slot sends few rows on.
     changes = (
         counts.mapInPandas(lambda frames: map(_last_two, frames), counts.schema)
-        .withColumn("aisle", aisle())
-        .groupBy("almox", "aisle")
+        .groupBy(*SLOT)
         .applyInPandasWithState(
-            _update_aisle, _CHANGES, "readings binary", "append", GroupStateTimeout.NoTimeout
+            _update_slot, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
         )
     )
     return start(changes, apply_batch, output, every)
 
 
-def _update_aisle(
-    _: tuple, arriving: Iterator[pd.DataFrame], state: GroupState
+def _update_slot(
+    slot: tuple, arriving: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take new counts into an aisle's readings, and give the alerts that they raise or withdraw."""
-    readings = pa.ipc.deserialize_pandas(state.get[0], use_threads=False) if state.exists else None
-    before = None if readings is None else _alerts(readings).assign(is_raised=False)
+    """Take new counts into a slot's readings, and give the alerts that they raise or withdraw."""
+    stored = batched(state.get if state.exists else (), len(_NO_READING))
+    readings = [_Reading(*fields) for fields in stored if fields != _NO_READING]
+    before = _alert(readings)
     for counts in arriving:
-        readings = _last_two(pd.concat([readings, counts], ignore_index=True))
-    stored = pa.ipc.serialize_pandas(readings, nthreads=1, preserve_index=False)
-    state.update((stored.to_pybytes(),))
-    after = _alerts(readings)
-    both = pd.concat([before, after.assign(is_raised=True)])
-    yield both.drop_duplicates(list(after.columns), keep=False)
+        micros = counts["data_contagem"].to_numpy("datetime64[us]").view(np.int64).tolist()
+        new = map(_Reading, micros, *(counts[name].tolist() for name in (*ROW_ID, "qtd_dif")))
+        by_time = {reading.micros: reading for reading in sorted([*readings, *new])}
+        readings = sorted(by_time.values(), reverse=True)[:2]
+    state.update(tuple(chain.from_iterable([*readings, _NO_READING][:2])))
+    after = _alert(readings)
+    if after != before:
+        changes = ((before, False), (after, True))
+        rows = [(*slot, *alert, is_raised) for alert, is_raised in changes if alert]
+        yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
 def _last_two(counts: pd.DataFrame) -> pd.DataFrame:
@@ -77,8 +103,9 @@ def _last_two(counts: pd.DataFrame) -> pd.DataFrame:
     return readings.drop(earlier.index[earlier.duplicated(list(SLOT), keep="last")])
 
 
-def _alerts(readings: pd.DataFrame) -> pd.DataFrame:
-    off = readings.loc[readings["qtd_dif"] != 0, [*SLOT, "data_contagem", "qtd_dif"]]
-    last = off.set_axis([*SLOT, "last_count", "last_dif"], axis=1)
-    pairs = last.merge(off.set_axis([*SLOT, "previous_count", "previous_dif"], axis=1))
-    return pairs[pairs["previous_count"] < pairs["last_count"]]
+def _alert(readings: Sequence[_Reading]) -> tuple | None:
+    """The times and differences of a slot's readings, newest first, if both are there and off."""
+    if len(readings) < 2 or any(reading.dif == 0 for reading in readings):
+        return None
+    last, previous = ((np.datetime64(reading.micros, "us"), reading.dif) for reading in readings)
+    return (*last, *previous)

@@ -154,6 +154,15 @@ def test_late_counts_raise_and_clear_alerts(spark, tmp_path):
     assert after_each(spark, "slot-alerts", tmp_path, batches, "previous_dif") == [[], [1], []]
 
 
+def test_each_slot_of_an_aisle_has_a_state_row_of_its_own(spark, tmp_path):
+    first = [count(i, "01/05/2025", "1") | {"item_id": f"{i:02}"} for i in range(40)]
+    second = [count(40, "02/05/2025", "2") | {"item_id": "07"}]
+    assert after_each(spark, "slot-alerts", tmp_path, [first, second], "item_id") == [[], ["07"]]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoint")
+    partitions = values(state, "partition_id")
+    assert len(partitions) == 40 and len(set(partitions)) > 1
+
+
 def test_legacy_intake_logs_and_loads_each_file_once(spark, awkward_dir, tmp_path):
     files = stored_rows(awkward_dir, "legacy_workbooks")
     for part in range(2):
