@@ -11,6 +11,7 @@ That job lost data in three ways that the present consolidation avoids, and all
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pandas.tseries.api import guess_datetime_format
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ PANDAS_MISSING_WORDS = (
     *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
 )
 
+# The forms of a value, each of which can also hold those before it.
+_INTEGER, _FLOAT, _TEXT = range(3)
+# An integer of this many digits always fits into 64 bits.
+_SAFE_DIGITS = 18
+
 
 def old_count_base(
     delivery: Delivery, online_headings: DataFrame | None = None, months: int = RETENTION_MONTHS
@@ -108,37 +114,60 @@ def _below_headers(grids: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _guessed_columns(grids: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every column that a file brought to the union: its heading, its name and its guessed type."""
+    # Cells are counted by their place alone; headings and names join the far fewer totals.
+    extents = layouts.selectExpr("file_id", "online", "header_row", "size(names) AS width")
     cells = (
-        _below_headers(grids, layouts)
-        .where("online OR exists(cells, cell -> cell != '')")
-        .selectExpr("*", "posexplode(names) AS (col_idx, name)")
-        .where("name IS NOT NULL")
-        .selectExpr("*", "headings[col_idx] AS heading", f"{_value_at('col_idx')} AS value")
+        _below_headers(grids, extents)
+        .where("online OR array_max(cells) != ''")
+        .selectExpr("*", "posexplode(cells) AS (col_idx, cell)")
+        .where("col_idx < width")
+        .withColumn("value", _value_of(F.col("cell")))
+    )
+    form = (
+        F.when(~_value_is(NUMBER_PATTERN), _TEXT)
+        .when(_value_is(INTEGER_PATTERN), _INTEGER)
+        .when(F.isnotnull("value"), _FLOAT)
     )
-    # A gap made floats of a workbook's integers. In an online sheet it was text, like any other.
-    height = F.expr("if(online, count(*), max(row_idx) - header_row)")
-    has_no_gap = F.count("value") == height
     # An integer that is too large for its machine type left the whole column as text.
-    integers = F.when(matches("value", INTEGER_PATTERN), plain_number("value"))
-    largest = F.coalesce(F.max(F.abs(integers)), F.lit(0))
-    is_numeric = _all_values_are(NUMBER_PATTERN) & (has_no_gap | ~F.col("online"))
-    is_whole = _all_values_are(INTEGER_PATTERN) & has_no_gap & (largest < 2.0**64)
-    guess = F.when(is_whole, "integer").when(is_numeric & (largest < 2.0**63), "float")
+    is_long = (F.octet_length("value") > _SAFE_DIGITS) & matches("value", INTEGER_PATTERN)
+    totals = cells.groupBy("file_id", "online", "col_idx").agg(
+        F.count("*").alias("n_cells"),
+        F.max("row_idx").alias("last_row"),
+        F.count("value").alias("filled_cells"),
+        F.max(form).alias("form"),
+        F.coalesce(F.max(F.when(is_long, F.abs(plain_number("value")))), F.lit(0)).alias("largest"),
+    )
+    # A gap made floats of a workbook's integers. In an online sheet it was text, like any other.
+    last_row = "max(last_row) OVER (PARTITION BY file_id, online)"
+    has_no_gap = F.expr(f"filled_cells = if(online, n_cells, {last_row} - header_row)")
+    form, largest = F.col("form"), F.col("largest")
+    is_numeric = (form != _TEXT) & (has_no_gap | ~F.col("online"))
+    is_whole = (form == _INTEGER) & has_no_gap & (largest < 2.0**64)
+    guess = F.when(is_whole, _INTEGER).when(is_numeric & (largest < 2.0**63), _FLOAT)
     return (
-        cells.groupBy(*UPLOAD_ORDER, "online", "header_row", "col_idx", "name", "heading")
-        .agg(F.count("value").alias("filled_cells"), guess.alias("guess"))
-        .where("online OR filled_cells > 0")
+        attach(totals, layouts, ["file_id", "online"])
+        .select(
+            *UPLOAD_ORDER,
+            "online",
+            "header_row",
+            "col_idx",
+            F.expr("names[col_idx] AS name"),
+            F.expr("headings[col_idx] AS heading"),
+            "filled_cells",
+            guess.alias("guess"),
+        )
+        .where("name IS NOT NULL AND (online OR filled_cells > 0)")
     )
 
 
-def _all_values_are(pattern: str) -> Column:
-    """Aggregate. pandas skips ASCII white space around a number, but no no-break space."""
-    return F.bool_and(F.rlike("value", F.lit(rf"\A\s*{pattern}\s*\z")))
+def _value_is(pattern: str) -> Column:
+    """pandas skips ASCII white space around a number, but no no-break space."""
+    return F.rlike("value", F.lit(rf"\A\s*{pattern}\s*\z"))
 
 
-def _value_at(place: str) -> str:
-    cell = f"get(cells, {place})"
-    return f"if(if(online, {cell} = '', {cell} IN {PANDAS_MISSING_WORDS}), null, {cell})"
+def _value_of(cell: Column) -> Column:
+    is_missing = F.when(F.col("online"), cell == "").otherwise(cell.isin(*PANDAS_MISSING_WORDS))
+    return F.when(~is_missing, cell)
 
 
 def _first_spellings(columns: DataFrame) -> DataFrame:
@@ -152,41 +181,50 @@ def _first_spellings(columns: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(*UPLOAD_ORDER, "col_idx")).alias("first_use"),
             F.expr("count(guess) = count(*) AS is_numeric"),
-            F.expr("count_if(guess = 'integer') AS integer_files"),
+            F.expr(f"count_if(guess = {_INTEGER}) AS integer_files"),
         )
         .withColumn("widened", F.col("is_numeric") & (F.col("integer_files") < n_files))
         .groupBy("name")
         .agg(F.min_by(F.struct("heading", "widened"), "first_use").alias("first"))
         .select("first.*")
     )
-    guess = F.expr("if(widened, 'float', guess)")
+    guess = F.expr(f"if(widened, {_FLOAT}, guess)")
     return attach(columns, first, ["heading"]).withColumn("guess", guess)
 
 
 def _printed_rows(grids: DataFrame, columns: DataFrame, names: Sequence[str]) -> DataFrame:
     """The data rows, each cell printed as it was after its type had been guessed."""
-    layouts = columns.groupBy(*UPLOAD_ORDER, "online", "header_row").agg(
+    kept = columns.groupBy(*UPLOAD_ORDER, "online", "header_row").agg(
         F.expr("map_from_entries(collect_list(struct(name, struct(col_idx, guess)))) AS kept")
     )
-
-    @F.pandas_udf("string")
-    def as_python_prints(numbers: pd.Series) -> pd.Series:
-        return numbers.astype(str).where(numbers.notna(), None)
-
-    def printed(name: str) -> Column:
-        value = F.expr(_value_at(f"kept['{name}'].col_idx"))
+    # Names are looked up once for each file, so that its rows find their cells by position.
+    layouts = kept.withColumns(
+        {
+            "places": F.transform(F.lit(list(names)), lambda name: F.col("kept")[name].col_idx),
+            "guesses": F.transform(F.lit(list(names)), lambda name: F.col("kept")[name].guess),
+        }
+    ).drop("kept")
+    cells = {f"cell_{i}": _value_of(F.expr(f"get(cells, places[{i}])")) for i in range(len(names))}
+
+    @F.arrow_udf("string")
+    def as_python_prints(numbers: pa.Array) -> pa.Array:
+        coded = numbers.dictionary_encode()
+        return pa.array(map(repr, coded.dictionary.to_pylist()), pa.string()).take(coded.indices)
+
+    def printed(place: int, name: str) -> Column:
+        value = F.col(f"cell_{place}")
         if name in NUMBER_COLUMNS:
             return value
-        by_cell = F.when(matches(value, INTEGER_PATTERN), "integer").otherwise("float")
-        guess = F.coalesce(F.expr(f"kept['{name}'].guess"), F.when(F.col("online"), by_cell))
-        as_integer = F.when(guess == "integer", trimmed(value).try_cast("decimal(38)"))
-        as_float = F.when(guess == "float", plain_number(value))
+        by_cell = F.when(matches(value, INTEGER_PATTERN), _INTEGER).otherwise(_FLOAT)
+        guess = F.coalesce(F.col("guesses")[place], F.when(F.col("online"), by_cell))
+        as_integer = F.when(guess == _INTEGER, trimmed(value).try_cast("decimal(38)"))
+        as_float = F.when(guess == _FLOAT, plain_number(value))
         return F.coalesce(as_integer.cast("string"), as_python_prints(as_float), value)
 
-    return _below_headers(grids, layouts).select(
+    return parse_once(_below_headers(grids, layouts), cells).select(
         *ROW_ID,
         F.struct(*DELIVERY_ORDER).alias("_delivered"),
-        *(printed(name).alias(unreserved(name)) for name in names),
+        *(printed(place, name).alias(unreserved(name)) for place, name in enumerate(names)),
     )
 
 

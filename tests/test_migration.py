@@ -6,6 +6,7 @@ import pandas as pd
 from pandas.io.parsers import TextParser
 
 from tallyhouse.functions.files import ONLINE_SHEET_TYPE
+from tallyhouse.plans import migration
 from tallyhouse.plans.ingestion import workbook_headers
 from tallyhouse.plans.migration import old_count_base
 from tallyhouse.queries.consolidation import compare_old_consolidation, reproduce_old_consolidation
@@ -134,3 +135,25 @@ def test_workbooks_lose_what_pandas_itself_loses(spark, sample_dir, tmp_path):
         for place, *row in kept[[first_spelling[name] for name in texts]].itertuples()
     ]
     assert values(old_count_base(delivery), "file_id", "row_idx", *texts) == sorted(expected)
+
+
+def test_each_cell_is_fetched_once_for_printing(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(migration, "stage", explained)
+    data_dir = count_folder(tmp_path, [HEADER, ["07", "x", "1", "-0.0", NOON]])
+    old = reproduce_old_consolidation(spark, data_dir)
+    printing = [line for line in capsys.readouterr().out.splitlines() if "decimal(38" in line]
+    assert printing and not any("cells#" in line.partition("Input")[0] for line in printing)
+    assert values(old, "item_id", "lote") == [("7", "-0.0")]
+
+
+def test_short_rows_are_gaps_and_both_zeros_keep_their_sign(spark, tmp_path):
+    header = ["Data contagem", "Item", "Descrição", "Lote"]
+    data_dir = count_folder(tmp_path, [header, [NOON, "-0.0", "a", "5"], [NOON, "0.0", "b"]])
+    assert values(reproduce_old_consolidation(spark, data_dir), "descricao", "item_id", "lote") == [
+        ("a", "-0.0", "5.0"),
+        ("b", "0.0", None),
+    ]
