@@ -256,9 +256,12 @@ def compare_bases(old: DataFrame, new: DataFrame) -> DataFrame:
         END AS {name}"""
         for name in SHEET_COLUMNS
     )
+    # Rows show few patterns of outcomes, so these are counted before they are split by column.
     return (
         pairs.selectExpr(*outcomes)
-        .unpivot([], list(SHEET_COLUMNS), "column_name", "outcome")
+        .groupBy(*SHEET_COLUMNS)
+        .count()
+        .unpivot("count", list(SHEET_COLUMNS), "column_name", "outcome")
         .groupBy("column_name", "outcome")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
     )

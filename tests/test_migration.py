@@ -157,3 +157,14 @@ def test_short_rows_are_gaps_and_both_zeros_keep_their_sign(spark, tmp_path):
         ("a", "-0.0", "5.0"),
         ("b", "0.0", None),
     ]
+
+
+def test_outcomes_are_counted_before_they_are_split_by_column(spark, capsys):
+    cells = [f"'x' AS {name}" for name in migration.SHEET_COLUMNS]
+    base = spark.range(5).selectExpr("1L AS file_id", "id AS row_idx", *cells)
+    compared = migration.compare_bases(base.where("row_idx > 1"), base)
+    compared.explain()
+    below_split = capsys.readouterr().out.partition("Expand")[2]
+    assert "Aggregate" in below_split
+    lots = compared.where("column_name = 'lote'")
+    assert values(lots, "outcome", "row_count") == [("row_lost", 2), ("same", 3)]
