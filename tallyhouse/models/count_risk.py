@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import stage
 from tallyhouse.functions.measures import is_off
 from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.joins import attach
@@ -32,7 +32,7 @@ def score_counts(counts: DataFrame, first_day: date) -> DataFrame:
         "counter": trimmed("colaborador"),
         "is_empty": F.expr("string(qtd_wms = 0)"),
     }
-    known = checkpoint(
+    known = stage(
         counts.where("qtd_dif IS NOT NULL").select(
             *ROW_ID,
             is_off().alias("is_off"),
@@ -43,15 +43,19 @@ def score_counts(counts: DataFrame, first_day: date) -> DataFrame:
     (rate,) = known.where("is_past").selectExpr("(count_if(is_off) + 1) / (count(*) + 2)").first()
     log_odds = math.log(rate / (1 - rate))
 
-    values = known.unpivot([*ROW_ID, "is_off", "is_past"], list(features), "feature", "value")
+    past = known.where("is_past").unpivot("is_off", list(features), "feature", "value")
     off = F.count_if("is_off") + PRIOR_COUNTS * rate
     exact = F.count_if(~F.col("is_off")) + PRIOR_COUNTS * (1 - rate)
     weight = ((F.log(off / exact) - log_odds) * _WEIGHT_SCALE).cast("bigint")
-    weights = values.where("is_past").groupBy("feature", "value").agg(weight.alias("weight"))
-
-    score = log_odds + F.coalesce(F.sum("weight"), F.lit(0)) / _WEIGHT_SCALE
-    return (
-        attach(values.where("NOT is_past"), weights, ["feature", "value"], "left")
-        .groupBy(*ROW_ID, "is_off")
-        .agg((1 / (1 + F.exp(-score))).alias("risk"))
-    )
+    weights = stage(past.groupBy("feature", "value").agg(weight.alias("weight")))
+
+    # A feature with few values would send most counts to one task. Stored on their own, its
+    # weights are known to be small and are broadcast, however many values the others have.
+    coming = known.where("NOT is_past")
+    for name in features:
+        own = weights.where(F.col("feature") == name)
+        lookup = stage(own.selectExpr(f"value AS {name}", f"weight AS {name}_weight"))
+        coming = attach(coming, lookup, [name], "left")
+    shift = sum(F.coalesce(f"{name}_weight", F.lit(0)) for name in features)
+    score = log_odds + F.sum(shift) / _WEIGHT_SCALE
+    return coming.groupBy(*ROW_ID, "is_off").agg((1 / (1 + F.exp(-score))).alias("risk"))

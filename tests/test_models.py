@@ -120,3 +120,17 @@ def test_models_cope_with_nothing_to_learn_from(spark, awkward_dir):
     assert set(values(suggested, "suggested_reason", "confidence")) == {(None, None)}
     named = column_names.suggest_names(tables.read("sheet_rows"), tables.files(), LONG_AGO)
     assert set(values(named, "suggested_name")) == {None}
+
+
+def test_many_items_do_not_make_counts_meet_by_their_other_features(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    counts = spark.range(20_000).selectExpr(
+        *("1L AS file_id", "id AS row_idx", "md5(string(id)) AS item_id", "'1' AS almox"),
+        *("'A1-1-1' AS endereco", "'c' AS colaborador", "1D AS qtd_wms", "id % 3 AS qtd_dif"),
+        "if(id % 2 = 0, DATE '2025-01-01', DATE '2025-11-01') AS count_day",
+    )
+    scored = count_risk.score_counts(counts, LAST_QUARTER)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 1)
+    assert scored.where("risk BETWEEN 0.3 AND 0.9").count() == 10_000
