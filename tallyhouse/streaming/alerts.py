@@ -1,5 +1,7 @@
 """The slots whose last two counts were both off, kept current as counts arrive in any order."""
 
+import json
+import struct
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from typing import NamedTuple
@@ -41,6 +43,7 @@ class _Reading(NamedTuple):
 
 
 _NO_READING = (None,) * len(_Reading._fields)
+_PACKED_READING = "<qqqd"
 
 
 def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -62,11 +65,13 @@ def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None)
 
     counts = located(valid_counts(lines)).where("qtd_dif IS NOT NULL")
     row_id = (F.coalesce(name, F.lit(_NO_ID)).alias(name) for name in ROW_ID)
-    counts = counts.select(*SLOT, "data_contagem", *row_id, "qtd_dif")
-    # Each task thins its own counts first, so that a much-counted slot sends few rows on.
+    slot = F.to_json(F.array(*SLOT)).alias("slot")
+    counts = counts.select(slot, "data_contagem", *row_id, "qtd_dif")
+    # Each task thins its own counts first, so that a much-counted slot sends few rows on. Spark
+    # converts every column to pandas anew for each slot, so slot and reading are one column each.
     changes = (
-        counts.mapInPandas(lambda frames: map(_last_two, frames), counts.schema)
-        .groupBy(*SLOT)
+        counts.mapInPandas(lambda frames: map(_last_two, frames), "slot string, reading binary")
+        .groupBy("slot")
         .applyInPandasWithState(
             _update_slot, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout
         )
@@ -75,32 +80,37 @@ def keep_slot_alerts(lines: DataFrame, output: str, *, every: str | None = None)
 
 
 def _update_slot(
-    slot: tuple, arriving: Iterator[pd.DataFrame], state: GroupState
+    key: tuple[str], arriving: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take new counts into a slot's readings, and give the alerts that they raise or withdraw."""
     stored = batched(state.get if state.exists else (), len(_NO_READING))
     readings = [_Reading(*fields) for fields in stored if fields != _NO_READING]
     before = _alert(readings)
     for counts in arriving:
-        micros = counts["data_contagem"].to_numpy("datetime64[us]").view(np.int64).tolist()
-        new = map(_Reading, micros, *(counts[name].tolist() for name in (*ROW_ID, "qtd_dif")))
+        fields = struct.iter_unpack(_PACKED_READING, b"".join(counts["reading"].tolist()))
+        new = map(_Reading._make, fields)
         by_time = {reading.micros: reading for reading in sorted([*readings, *new])}
         readings = sorted(by_time.values(), reverse=True)[:2]
     state.update(tuple(chain.from_iterable([*readings, _NO_READING][:2])))
     after = _alert(readings)
     if after != before:
-        changes = ((before, False), (after, True))
+        slot, changes = json.loads(*key), ((before, False), (after, True))
         rows = [(*slot, *alert, is_raised) for alert, is_raised in changes if alert]
         yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
 
 
 def _last_two(counts: pd.DataFrame) -> pd.DataFrame:
-    """Each slot's readings at its two latest times, in order of time."""
-    readings = counts.sort_values(list(COUNT_ORDER), na_position="first").drop_duplicates(
-        [*SLOT, "data_contagem"], keep="last"
+    """Each slot's packed readings at its two latest times."""
+    kept = (
+        counts.sort_values(list(COUNT_ORDER))
+        .drop_duplicates(["slot", "data_contagem"], keep="last")
+        .groupby("slot", sort=False)
+        .tail(2)
     )
-    earlier = readings[readings.duplicated(list(SLOT), keep="last")]
-    return readings.drop(earlier.index[earlier.duplicated(list(SLOT), keep="last")])
+    micros = kept["data_contagem"].to_numpy("datetime64[us]").view(np.int64).tolist()
+    readings = zip(micros, *(kept[name].tolist() for name in (*ROW_ID, "qtd_dif")))
+    packed = [struct.pack(_PACKED_READING, *reading) for reading in readings]
+    return pd.DataFrame({"slot": kept["slot"], "reading": packed}, dtype=object)
 
 
 def _alert(readings: Sequence[_Reading]) -> tuple | None:

@@ -175,3 +175,16 @@ def test_legacy_intake_logs_and_loads_each_file_once(spark, awkward_dir, tmp_pat
     loaded = StoredTable(spark, f"{tmp_path}/out/counts").read().count()
     assert loaded == sum(row["loaded_rows"] for row in log) > 0
     assert len(list(Path(tmp_path, "out/_checkpoint/commits").glob("[0-9]*"))) == 2
+
+
+def test_a_slot_is_one_key_column_and_its_codes_come_back_unchanged(spark, tmp_path):
+    lots = ['a","b', "null x", "é\\📦", None]
+    counts = [
+        count(2 * i + day, f"0{day}/05/2025", str(i + 1)) | {"lote": lot}
+        for i, lot in enumerate(lots)
+        for day in (1, 2)
+    ]
+    states = after_each(spark, "slot-alerts", tmp_path, [counts], "last_dif", "lote")
+    assert states == [list(enumerate(lots, 1))]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoint")
+    assert len(state.select("key.*").columns) == 1
