@@ -95,3 +95,50 @@ def test_odd_rows(spark):
 def test_tables_without_words(spark, texts):
     found = find_near_duplicates(numbered(spark, texts))
     assert len(rows_of(found.members)) == len(texts) and found.links.isEmpty()
+
+
+@pytest.mark.parametrize("side, most_rows", [(64, 40), (16, 200)])
+def test_a_probe_meets_each_member_once_and_enters_no_tile_twice(
+    spark, monkeypatch, side, most_rows
+):
+    monkeypatch.setattr(sketch_tiles, "_TILE_SIDE", side)
+    members = spark.range(40).selectExpr(
+        *(f"id AS {name}" for name in sketch_tiles.MEMBER_COLUMNS),
+        *("7L AS bucket", "40L AS size", "true AS probes", "40L AS n_probes"),
+    )
+    rows = rows_of(sketch_tiles._tiles(members, 1600))
+    assert len(rows) <= most_rows
+    met = Counter(
+        (probe["node"], member["node"])
+        for probe in rows
+        for member in rows
+        if probe["tile"] == member["tile"] and probe["is_probe"] and member["is_member"]
+    )
+    assert met == Counter((left, right) for left in range(40) for right in range(40))
+
+
+def test_a_crowded_bucket_gets_pivots_however_many_small_ones_there_are(spark, monkeypatch):
+    most_outsiders = []
+
+    def watched(members, *args):
+        most_outsiders.append(max(values(members, "n_outside")))
+        return sketch_tiles.pairs_with_outsiders(members, *args)
+
+    monkeypatch.setattr(jaccard_join, "pairs_with_outsiders", watched)
+    monkeypatch.setattr(jaccard_join, "_COMPARISONS_PER_ROUND", 16)
+    # Sixty linked sets share one bucket, and a thousand unlinked ones lie in buckets of two.
+    sets = spark.range(1060).selectExpr(
+        "id AS node",
+        "string(id) AS set_id",
+        "20L AS n_shingles",
+        "if(id < 60, sequence(-19L, -1L), sequence(id * 100, id * 100 + 18)) || array(id) shingles",
+        "array(if(id < 60, 0L, xxhash64(id))) AS bits",
+    )
+    linked = sets.selectExpr(
+        "* EXCEPT (shingles)",
+        "array(if(node < 60, 0L, node div 2)) AS buckets",
+        "buckets AS first_buckets",
+        *("node AS peer", "set_id AS peer_set_id", "false AS is_link", "0D AS jaccard"),
+    )
+    links = jaccard_join._spanning_links(linked, sets, Similarity(), jaccard_join.stage)
+    assert max(most_outsiders) == 1 and links.count() == 59
