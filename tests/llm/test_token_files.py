@@ -1,8 +1,11 @@
 """Token files against the tokenizer itself, read back by Spark and by NumPy."""
 
+import subprocess
+import sys
 from collections import Counter
 from functools import partial
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -56,3 +59,22 @@ def test_tables_without_words_give_files_that_are_never_overwritten(spark, tmp_p
 def test_encoding_by_words_is_refused_where_spacing_matters():
     with pytest.raises(ValueError, match="spacing"):
         Vocabulary.load("byte_bpe_50k.json", 2, ignores_spacing=True).tokenizer()
+
+
+def test_a_worker_does_not_grow_with_the_shards_that_it_has_written():
+    script = """
+import resource
+import pyarrow as pa
+from tokenizers import Tokenizer, models
+from tallyhouse.llm.token_files import _word_encoder
+
+texts = pa.array([" ".join(f"{i:020}" for i in range(10_000))])
+for shard in range(25):
+    tokenizer = Tokenizer(models.BPE({str(i): i for i in range(10)}, []))
+    _word_encoder(tokenizer, "<u2")(texts)
+    with open("/proc/self/statm") as pages:
+        print(int(pages.read().split()[1]) * resource.getpagesize())
+"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[2])
+    resident = list(map(int, printed.split()))
+    assert resident[-1] - resident[4] < 40 << 20
