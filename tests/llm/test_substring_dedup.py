@@ -72,3 +72,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert rows_of(remove_repeated_spans(frame(spark, []))) == []
+
+
+def test_bytes_decide_what_is_a_repeat_however_many_words_it_has(spark):
+    short, long = prose("short", 200).encode(), prose("long enough", 200).encode()
+    passages = short.decode("ascii", "ignore")[:399], long.decode("ascii", "ignore")[:400]
+    assert all(len(passage.split()) > 50 for passage in passages)
+    texts = [f"{mark}{passage}{mark}" for passage in passages for mark in "12"]
+    found = remove_repeated_spans(numbered(spark, texts))
+    sizes = found.selectExpr("doc_id", "n_bytes", "length(kept) AS n_kept")
+    assert values(sizes, *sizes.columns) == [(0, 401, 401), (1, 401, 401), (2, 402, 2), (3, 402, 2)]
